@@ -15,17 +15,18 @@ VALUE = "decimal(38,8)"
 _NUMBER_PATTERN = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})? *\z"
 
 
-def parse_amount(text: Column) -> Column:
-    """Read text as an amount, half away from zero; null if it is no number or does not fit."""
-    return F.when(text.rlike(_NUMBER_PATTERN), text.try_cast(AMOUNT))
+def parse_amount(name: str) -> Column:
+    """Read a column's text as an amount, half away from zero; null if it is no number or does not fit."""
+    text = f"string(`{name}`)"
+    return F.expr(f"if({text} RLIKE r'{_NUMBER_PATTERN}', try_cast({text} AS {AMOUNT}), NULL)")
 
 
-def parse_id(text: Column) -> Column:
-    """Read text as a 64-bit id with every digit intact, or null.
+def parse_id(name: str) -> Column:
+    """Read a column's text as a 64-bit id with every digit intact, or null.
 
     A trailing ".0" is allowed, because tools that hold ids as floats write one.
     """
-    return F.coalesce(text.try_cast("bigint"), F.regexp_replace(text, r"\.0* *\z", "").try_cast("bigint"))
+    return F.expr(rf"coalesce(try_cast(`{name}` AS BIGINT), try_cast(regexp_replace(`{name}`, r'\.0* *\z', '') AS BIGINT))")
 
 
 def or_zero(number: Column | str) -> Column:

@@ -17,34 +17,37 @@ EXACT_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# An ISO date, optionally with a time of day, a fraction and an offset.
-_TIME_PATTERN = (
-    r"^ *(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)? *\z"
-)
+# The parts of an ISO time: the date, the time of day with an optional fraction, and the offset.
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 
-def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
-    """Read ISO text as a timestamp; anything else, or an impossible date, gives null.
+def parse_time(name: str, formats: Sequence[str] = ()) -> Column:
+    """Read a column's ISO text as a timestamp; anything else, or an impossible date, gives null.
 
     No offset means UTC and a bare date means midnight. ``formats`` are further Spark datetime
     patterns, without a zone, to try in turn.
     """
-    bare = F.trim(text)
-    zoned = (
-        F.when(F.length(bare) == len("yyyy-MM-dd"), F.concat(bare, F.lit("T00:00:00Z")))
-        .when(bare.endswith("Z") | F.substring(bare, -len("+HH:mm"), 1).isin("+", "-"), bare)
-        .otherwise(F.concat(bare, F.lit("Z")))
-    )
-    others = [F.try_to_timestamp(F.concat(bare, F.lit(" Z")), F.lit(f"{form} X")) for form in formats]
-    return F.coalesce(F.when(text.rlike(_TIME_PATTERN), zoned.try_cast("timestamp")), *others)
+    text = f"string(`{name}`)"
+    iso = rf"""
+        CASE
+            WHEN {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z' THEN timestamp_micros(
+                timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', try_cast({text} AS TIMESTAMP_NTZ))
+            )
+            WHEN {text} RLIKE r'^ *{_DATE}{_CLOCK}{_OFFSET} *\z' THEN try_cast({text} AS TIMESTAMP_LTZ)
+        END
+    """
+    others = (F.try_to_timestamp(F.expr(f"trim({text}) || ' Z'"), F.lit(f"{form} X")) for form in formats)
+    return F.coalesce(F.expr(iso), *others)
 
 
-def utc_date(time: Column | str) -> Column:
-    """The UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
+def utc_date(time: str) -> Column:
+    """The UTC calendar day of a timestamp, given as a column name or SQL."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / {SECONDS_PER_DAY})))")
 
 
-def utc_month(time: Column | str) -> Column:
+def utc_month(time: str) -> Column:
     """The first day of the UTC month of a timestamp."""
     return F.trunc(utc_date(time), "month")
 

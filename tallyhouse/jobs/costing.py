@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from tallyhouse.jobs.stock import stock_upsert, touched_rows
 from tallyhouse.model import COSTING_LEDGER, STOCK, STOCK_IN_BATCHES
 from tallyhouse.operators.booking import booked_batches, booked_stock, booking_audit, ledger_entries
+from tallyhouse.operators.layers import open_batches
 from tallyhouse.operators.ledger import valid_movements
 from tallyhouse.operators.numbering import last_id
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.store import Append, TableStore, Upsert
 
 LEDGER = COSTING_LEDGER.name
@@ -49,15 +50,21 @@ def book(
         ids_above = last_id(store.read(BATCHES), "movement_id")
     entries = materialize(ledger_entries(fresh.withColumnRenamed("request_id", "movement_id"), ids_above))
 
-    stock = materialize(touched_rows(store.read(STOCK.name), entries))
-    batches = materialize(touched_rows(store.read(BATCHES).where("remaining_qty > 0"), entries))
-    batch_id_offset = last_id(store.read(BATCHES), "batch_id") - ids_above
-    closing = booked_stock(stock, entries).drop("n_movements")
+    stock, batches, last_batch_id = run_together(
+        store.spark,
+        [
+            lambda: materialize(touched_rows(store.read(STOCK.name), entries)),
+            lambda: materialize(touched_rows(open_batches(store.read(BATCHES)), entries)),
+            lambda: last_id(store.read(BATCHES), "batch_id"),
+        ],
+    )
+    batch_id_offset = last_batch_id - ids_above
+    closing = booked_stock(stock, entries)
     changes = {
         LEDGER: Append(entries),
-        STOCK.name: stock_upsert(store, stock, closing, as_of or datetime.now(UTC)),
-        BATCHES: Upsert(booked_batches(batches, entries, batch_id_offset), ["batch_id"]),
+        STOCK.name: lambda: stock_upsert(store, stock, closing, as_of or datetime.now(UTC)),
+        BATCHES: lambda: Upsert(booked_batches(batches, entries, batch_id_offset), ["batch_id"]),
     }
     if audit:
-        changes[COSTING_LOG] = Append(booking_audit(stock, batches, entries, batch_id_offset))
+        changes[COSTING_LOG] = lambda: Append(booking_audit(stock, batches, entries, batch_id_offset))
     store.commit(changes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +43,16 @@ def post_movements(
     judged = materialize(validate_movements(store.unseen(movements, key, LEDGER, REJECTED), strict))
     valid = judged.where("reject_reason IS NULL").drop("reject_reason")
     opening = materialize(touched_rows(store.read(STOCK.name), legs_with_copies(valid)))
+
+    def append_derived(derive: Derivation) -> Append:
+        return Append(derive(opening, valid))
+
     store.commit(
         {
             LEDGER: Append(valid),
             REJECTED: Append(judged.where("reject_reason IS NOT NULL")),
             MOVEMENT_LOG: Append(log_inserts(valid, LEDGER, key, F.col("created_by"), as_of)),
-            STOCK.name: stock_upsert(store, opening, closing_stock(opening, valid), as_of),
-            **{name: Append(derive(opening, valid)) for name, derive in (derived or {}).items()},
+            STOCK.name: lambda: stock_upsert(store, opening, closing_stock(opening, valid), as_of),
+            **{name: partial(append_derived, derive) for name, derive in (derived or {}).items()},
         }
     )

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.times import instant
 from tallyhouse.model import PRODUCTS, STOCK, STOCK_KEY, WAREHOUSES
 from tallyhouse.operators.integrity import apply_defaults, with_declared_types
-from tallyhouse.operators.numbering import assign_ids, last_id, with_unordered_ids
+from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.numbering import assign_ids
 from tallyhouse.session import materialize
 from tallyhouse.sources.store import Append, TableStore, Upsert
 
 
 def touched_rows(table: DataFrame, legs: DataFrame) -> DataFrame:
     """The rows of ``table`` with the product and warehouse of any leg; a job need not look at the rest."""
-    return table.join(legs.select(*STOCK_KEY).distinct(), STOCK_KEY, "left_semi").select(*table.columns)
+    return lookup(table, legs.select(*STOCK_KEY).distinct(), STOCK_KEY, "left_semi")
 
 
 def stock_upsert(store: TableStore, opening: DataFrame, closing: DataFrame, as_of: datetime) -> Upsert:
@@ -27,10 +28,8 @@ def stock_upsert(store: TableStore, opening: DataFrame, closing: DataFrame, as_o
     unchanged = opening.drop(*(name for name in closing.columns if name not in STOCK_KEY))
     rows = materialize(closing.join(unchanged, STOCK_KEY, "left"))
     created = rows.where(f"{STOCK.key} IS NULL").select(*closing.columns)
-    created = with_unordered_ids(created, STOCK.key, last_id(store.read(STOCK.name), STOCK.key))
-    changed = rows.where(f"{STOCK.key} IS NOT NULL").unionByName(
-        apply_defaults(created, STOCK, as_of), allowMissingColumns=True
-    )
+    created = assign_ids(store.read(STOCK.name), created, STOCK.key, STOCK_KEY)
+    changed = stack([rows.where(f"{STOCK.key} IS NOT NULL"), apply_defaults(created, STOCK, as_of)])
     return Upsert(changed.withColumn("updated_at", instant(as_of)), STOCK_KEY)
 
 

@@ -15,7 +15,7 @@ from tallyhouse.model import COSTING_LEDGER, STOCK_IN_BATCHES, STOCK_KEY, STOCK_
 from tallyhouse.operators.audit import STOCK_TRAIL_TABLE, stock_image
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.layers import costing_entries, draws, final_layers, layer_queue
-from tallyhouse.operators.ledger import LEG_ORDER
+from tallyhouse.operators.ledger import LEG_ORDER, opening_legs
 from tallyhouse.operators.numbering import numbered
 from tallyhouse.operators.ordered import Ordered, row_count, total
 from tallyhouse.session import materialize
@@ -43,13 +43,9 @@ def ledger_entries(requests: DataFrame, last_ledger_id: int) -> DataFrame:
 
 
 def booked_stock(stock: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per stock row, old or new: its ``quantity`` after the entries, and ``n_movements`` among them."""
-    changes = entries.selectExpr(*STOCK_KEY, f"{_SIGNED_QUANTITY} AS quantity", "ledger_id")
-    return (
-        stack([changes, stock.select(*STOCK_KEY, "quantity")])
-        .groupBy(*STOCK_KEY)
-        .agg(sum_or_zero("quantity").alias("quantity"), F.count("ledger_id").alias("n_movements"))
-    )
+    """The ``quantity`` of each stock row, old or new, after the entries."""
+    changes = stack([entries.selectExpr(*STOCK_KEY, f"{_SIGNED_QUANTITY} AS change"), opening_legs(stock)])
+    return changes.groupBy(*STOCK_KEY).agg(sum_or_zero("change").alias("quantity"))
 
 
 def with_quantity_after(stock: DataFrame, entries: DataFrame) -> DataFrame:

@@ -50,16 +50,14 @@ def conform_columns(rows: DataFrame, defaults: Mapping[str, tuple[object, str]])
 
 def coerce_numeric(rows: DataFrame, *names: str) -> DataFrame:
     """Read those of the columns that exist as amounts. Null and unreadable values become 0."""
-    return rows.withColumns(
-        {name: or_zero(parse_amount(F.col(name).cast("string"))) for name in names if name in rows.columns}
-    )
+    return rows.withColumns({name: or_zero(parse_amount(name)) for name in names if name in rows.columns})
 
 
 def coerce_timestamp(rows: DataFrame, name: str, formats: Sequence[str] = ()) -> DataFrame:
     """Read a column, if it exists, as a UTC timestamp. Unreadable values become null."""
     if dict(rows.dtypes).get(name, "timestamp") == "timestamp":
         return rows
-    return rows.withColumn(name, parse_time(F.col(name).cast("string"), formats))
+    return rows.withColumn(name, parse_time(name, formats))
 
 
 def drop_null_keys(rows: DataFrame, *names: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyhouse.operators.cleaning import drop_null_keys, with_amounts
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import Ordered, row_count, total
 from tallyhouse.operators.turnover import dead_stock_report
-from tallyhouse.session import materialize
+from tallyhouse.session import checkpoint
 from tallyhouse.settings import DEFAULTS, Settings
 
 # One digit narrower than VALUE: Spark gives up a decimal place when it adds two 38-digit numbers.
@@ -69,7 +69,7 @@ def product_values(inventory: DataFrame) -> DataFrame:
 
 def abc_classification(inventory: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's rank by value, running value, share of the total and class."""
-    values = materialize(product_values(inventory))
+    values = checkpoint(product_values(inventory))
     limits = _Limits.of(values.agg(sum_or_zero("inventory_value", VALUE)).first()[0], settings)
     ranked = Ordered.of(values, [], _by_value()).running(
         position=row_count(), cum_value=total("inventory_value", _RUNNING_VALUE)
@@ -96,7 +96,7 @@ def approximate_abc_classes(
     """
     value = F.col("inventory_value")
     magnitude = F.floor(F.log1p(F.abs(value) / float(_SMALLEST_VALUE)) * _BINS_PER_E_FOLD)
-    binned = materialize(product_values(inventory).withColumn("bin", F.signum(value).cast("int") * magnitude))
+    binned = checkpoint(product_values(inventory).withColumn("bin", F.signum(value).cast("int") * magnitude))
     histogram = sorted(binned.groupBy("bin").agg(F.sum(value)).collect(), reverse=True)
     edges = list(accumulate((bin_value for _, bin_value in histogram), _EXACT.add, initial=Decimal(0)))
     limits = _Limits.of(edges[-1], settings)

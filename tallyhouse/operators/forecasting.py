@@ -18,7 +18,7 @@ from tallyhouse.functions.numbers import TOTAL, sum_or_zero
 from tallyhouse.functions.times import utc_month
 from tallyhouse.operators.cleaning import is_outbound
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import materialize
+from tallyhouse.session import checkpoint
 from tallyhouse.settings import DEFAULTS, Settings
 
 
@@ -54,7 +54,7 @@ def demand_forecast(
     start = F.lit(first_month.replace(day=1))
     demand = F.when(is_outbound(movements, settings), F.greatest("quantity", F.lit(0)))
     # ``step`` counts months from the first one forecast, so the history has negative steps.
-    monthly = materialize(
+    monthly = checkpoint(
         movements.groupBy("product_id", F.months_between(utc_month("modified_date"), start).cast("int").alias("step"))
         .agg(F.count("*").alias("lines"), sum_or_zero(demand).alias("demand"))
     )

@@ -17,10 +17,17 @@ from tallyhouse.functions.times import utc_date, utc_month
 from tallyhouse.model import STOCK_KEY
 from tallyhouse.operators.cleaning import drop_null_keys
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.ledger import applied_legs, marked_legs, running_balances, side_name
+from tallyhouse.operators.ledger import (
+    LEG_ORDER,
+    in_posting_order,
+    legs_with_copies,
+    marked_legs,
+    opening_legs,
+    running_balances,
+    side_name,
+)
 from tallyhouse.operators.ordered import Ordered, highest, total
 from tallyhouse.operators.turnover import with_turnover
-from tallyhouse.session import materialize
 from tallyhouse.settings import DEFAULTS, Settings
 
 
@@ -61,7 +68,6 @@ def stockout_episodes(stock: DataFrame, movements: DataFrame) -> DataFrame:
 
 def stock_rollforward(stock: DataFrame, movements: DataFrame) -> DataFrame:
     """Each closing balance explained by kind of movement, with the debits that were lost."""
-    opening = stock.selectExpr(*STOCK_KEY, "quantity AS change", "true AS applied")
     figures = {
         "opening_qty": ("change", "movement_id IS NULL"),
         "received": ("change", "movement_type = 'IN'"),
@@ -73,7 +79,7 @@ def stock_rollforward(stock: DataFrame, movements: DataFrame) -> DataFrame:
         "closing_qty": ("change", "applied"),
     }
     sums = (sum_or_zero(F.expr(f"if({when}, {units}, NULL)")).alias(name) for name, (units, when) in figures.items())
-    return stack([marked_legs(stock, movements, "movement_type"), opening]).groupBy(*STOCK_KEY).agg(*sums)
+    return marked_legs(stock, movements, "movement_type").rows.groupBy(*STOCK_KEY).agg(*sums)
 
 
 def month_end_stock(stock: DataFrame, movements: DataFrame, first_month: date, n_months: int) -> DataFrame:
@@ -132,13 +138,13 @@ def count_reconciliation(inventory: DataFrame, stock: DataFrame, movements: Data
     counts = drop_null_keys(inventory, "product_id", "site_id", "last_updated").selectExpr(
         "inventory_id", "product_id", "site_id AS warehouse_id", "quantity AS counted_qty", "last_updated AS moment"
     )
-    changes = drop_null_keys(applied_legs(stock, movements, "created_at"), "created_at").selectExpr(
-        *STOCK_KEY, "movement_id", "is_credit", "created_at AS moment", "change"
+    legs = legs_with_copies(movements, "created_at AS moment")
+    booked = (
+        in_posting_order(stack([counts, legs, opening_legs(stock)]), "inventory_id")
+        .where("movement_id IS NULL OR applied AND moment IS NOT NULL")
+        .reordered(["moment", "inventory_id", *LEG_ORDER])
+        .running(book_qty=total("change"))
     )
-    opening = stock.selectExpr(*STOCK_KEY, "quantity AS change")
-    timeline = materialize(stack([counts, changes, opening]))
-    order = ["moment", "inventory_id", "movement_id", "is_credit"]
-    booked = Ordered.of(timeline, STOCK_KEY, order).running(book_qty=total("change"))
     return booked.rows.where("inventory_id IS NOT NULL").selectExpr(
         "inventory_id",
         "product_id",
@@ -151,8 +157,8 @@ def count_reconciliation(inventory: DataFrame, stock: DataFrame, movements: Data
 
 def _changes(stock: DataFrame, movements: DataFrame, period: Column, *carried: str) -> DataFrame:
     """The applied legs, each in its numbered ``period``, with the opening stock in period -1."""
-    legs = applied_legs(stock, movements, "created_at", *carried).withColumn("period", period)
-    return stack([legs, stock.selectExpr(*STOCK_KEY, "quantity AS change", "-1 AS period")])
+    legs = marked_legs(stock, movements, "created_at", *carried).rows.where("applied")
+    return legs.withColumn("period", F.when(F.col("movement_id").isNull(), -1).otherwise(period))
 
 
 def _balance_per_period(changes: DataFrame, keys: Sequence[str], n_periods: int) -> DataFrame:

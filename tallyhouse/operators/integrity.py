@@ -46,7 +46,7 @@ def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def orphans(parent: str) -> DataFrame:
         known = tables[parent].selectExpr(f"{TABLES[parent].key} AS parent_id")
-        return references(tables, parent).join(known, "parent_id", "left_anti")
+        return lookup(references(tables, parent), known, ["parent_id"], "left_anti")
 
     found = stack(orphans(parent) for parent in tables if links_to(tables, parent))
     return found.selectExpr("table_name", "record_id", "column_name", "parent_id AS missing_id").distinct()
@@ -103,7 +103,7 @@ def screen(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> D
         if field.parent in parents and field.parent != table.name:
             known = parents[field.parent].selectExpr(f"{TABLES[field.parent].key} AS {field.name}", "true AS _found")
             missing = f"{field.name} IS NOT NULL AND _found IS NULL"
-            screened = _reject(screened.join(known, field.name, "left"), missing, "orphan")
+            screened = _reject(lookup(screened, known, [field.name]), missing, "orphan")
     for field in table.foreign_keys:
         if field.parent == table.name:
             nodes = screened.where("reject_reason IS NULL").selectExpr(f"{table.key} AS node", f"{field.name} AS parent")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import days_before
 from tallyhouse.operators.trends import daily_profile
-from tallyhouse.session import materialize
+from tallyhouse.session import checkpoint
 from tallyhouse.settings import DEFAULTS, Settings
 
 # Days added to every span that a pace is measured over, so that a single line gives a finite pace.
@@ -32,7 +32,7 @@ def dead_stock_risk(movements: DataFrame, cut: datetime, settings: Settings = DE
     Later lines give only ``went_dead``, to judge the risk by.
     """
     horizon = settings.dead_stock_days
-    products = materialize(
+    products = checkpoint(
         movements.withColumn("age", days_before(cut, "modified_date"))
         .groupBy("product_id")
         .agg(
@@ -60,7 +60,7 @@ def product_segments(movements: DataFrame, n_segments: int = 5, seed: int = 42)
     """Group products by k-means on the standardized logarithms of how often and how much they move."""
     n_partitions = int(movements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Seeding samples each partition in row order, so both are fixed to make a rerun agree.
-    profiles = materialize(
+    profiles = checkpoint(
         daily_profile(movements).repartition(n_partitions, "product_id").sortWithinPartitions("product_id")
     )
     logs = [F.expr(f"log1p(greatest(double({name}), 0))") for name in SEGMENT_FEATURES]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import TOTAL, sum_or_zero
 from tallyhouse.model import MOVEMENT_TYPES, STOCK_KEY, one_of
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordered import Ordered, highest, total
 
 LEG_ORDER = ["movement_id", "is_credit"]
@@ -84,27 +84,20 @@ def legs_with_copies(movements: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def marked_legs(stock: DataFrame, movements: DataFrame, *carried: str) -> DataFrame:
-    """Each leg once, with ``applied`` false for the debits that are lost.
+def opening_legs(stock: DataFrame, *carried: str) -> DataFrame:
+    """The stock rows as credits without a ``movement_id``, which therefore come before all other legs."""
+    return stock.selectExpr(*STOCK_KEY, "true AS is_credit", "quantity AS change", *carried)
 
-    Only a row that is debited before it is first credited, and is not in ``stock``, loses any. An
-    aggregate finds those few rows, so nothing needs sorting.
-    """
-    firsts = legs_with_copies(movements).groupBy(*STOCK_KEY).agg(
-        F.expr("min(movement_id) FILTER (WHERE is_credit) AS first_credit"),
-        F.expr("min(movement_id) FILTER (WHERE NOT is_credit) AS first_debit"),
-    )
-    opened_late = firsts.where("first_debit <= coalesce(first_credit, first_debit)").join(
-        stock, STOCK_KEY, "left_anti"
-    )
-    applied = F.expr("is_credit OR first_debit IS NULL OR (movement_id > first_credit) IS TRUE")
-    legs = lookup(legs_with_copies(movements, *carried).distinct(), opened_late, STOCK_KEY)
-    return legs.withColumn("applied", applied).drop("first_credit", "first_debit")
 
+def in_posting_order(legs: DataFrame, *tie_breakers: str) -> Ordered:
+    """Each leg once, with whether its stock row ``existed`` before it and so whether it is ``applied``."""
+    history = Ordered.of(legs, STOCK_KEY, [*LEG_ORDER, *tie_breakers], drop_copies=True)
+    return history.preceding(existed=highest("is_credit")).with_columns(applied=F.expr("is_credit OR existed IS TRUE"))
 
-def applied_legs(stock: DataFrame, movements: DataFrame, *carried: str) -> DataFrame:
-    """Each leg that changes a stock row, once."""
-    return marked_legs(stock, movements, *carried).where("applied").drop("applied")
+
+def marked_legs(stock: DataFrame, movements: DataFrame, *carried: str) -> Ordered:
+    """The opening stock and the legs of the movements, ``in_posting_order``."""
+    return in_posting_order(stack([legs_with_copies(movements, *carried), opening_legs(stock)]))
 
 
 def closing_stock(stock: DataFrame, movements: DataFrame) -> DataFrame:
@@ -113,16 +106,14 @@ def closing_stock(stock: DataFrame, movements: DataFrame) -> DataFrame:
     ``last_movement_at`` follows the movements' own times and not the clock, so posting a ledger in
     consecutive parts, or again after a failure, gives the same rows.
     """
-    opening = stock.select(*STOCK_KEY, "quantity", *STOCK_SETTINGS, "last_movement_at", F.lit(True).alias("existed"))
-    changes = applied_legs(stock, movements, "created_at").selectExpr(
-        *STOCK_KEY, "change AS quantity", "created_at AS last_movement_at"
-    )
+    changes = legs_with_copies(movements, "created_at AS last_movement_at")
+    legs = in_posting_order(stack([changes, opening_legs(stock, *STOCK_SETTINGS, "last_movement_at")]))
     return (
-        stack([opening, changes])
+        legs.rows.where("applied")
         .groupBy(*STOCK_KEY)
         .agg(
-            sum_or_zero("quantity").alias("quantity"),
-            *(F.expr(f"if(any(existed), max({name}), 0) AS {name}") for name in STOCK_SETTINGS),
+            sum_or_zero("change").alias("quantity"),
+            *(F.expr(f"if(any(movement_id IS NULL), max({name}), 0) AS {name}") for name in STOCK_SETTINGS),
             F.max("last_movement_at").alias("last_movement_at"),
         )
     )
@@ -133,13 +124,9 @@ def running_balances(stock: DataFrame, movements: DataFrame, *carried: str) -> O
 
     ``balance_before`` is null for the credit that creates the row.
     """
-    opening = stock.selectExpr(*STOCK_KEY, "true AS is_credit", "quantity AS change")
-    history = Ordered.of(
-        stack([legs_with_copies(movements, *carried), opening]), STOCK_KEY, LEG_ORDER, drop_copies=True
-    )
     return (
-        history.preceding(existed=highest("is_credit"))
-        .where("is_credit OR existed")
+        marked_legs(stock, movements, *carried)
+        .where("applied")
         .running(balance=total("change"))
         .where("movement_id IS NOT NULL")
         .with_columns(balance_before=F.expr(f"if(existed, CAST(balance - change AS {TOTAL}), NULL)"))

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import Ordered, row_count
 
-# monotonically_increasing_id() keeps a row's index within its partition in the low 33 bits.
-_INDEX_MASK = (1 << 33) - 1
-
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str = "position", after: int = 0) -> DataFrame:
     """Number a whole table consecutively in the given order, starting at ``after`` plus one."""
@@ -29,15 +24,3 @@ def last_id(rows: DataFrame, id_column: str) -> int:
 def assign_ids(existing: DataFrame, new_rows: DataFrame, id_column: str, order: Sequence[Column | str]) -> DataFrame:
     """Give ``new_rows`` the ids that follow those of ``existing``, in the given order."""
     return numbered(new_rows, order, id_column, last_id(existing, id_column))
-
-
-def with_unordered_ids(materialized: DataFrame, id_column: str, after: int = 0) -> DataFrame:
-    """Consecutive ids in no particular order, which takes no shuffle and suits identical rows.
-
-    The rows must come from ``materialize``, at most filtered or projected since. Each then keeps its
-    place in its partition, and so its id, when a task is run again.
-    """
-    sizes = dict(materialized.groupBy(F.spark_partition_id()).count().collect())
-    first_ids = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_id = F.from_json(F.lit(json.dumps(list(first_ids))), "array<bigint>")[F.spark_partition_id()]
-    return materialized.withColumn(id_column, first_id + F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))

@@ -89,12 +89,14 @@ class Ordered:
     Attributes:
         whole: the rows of the groups that are not cut, or None if there can be none.
         sliced: the rows of the hot groups with their ``SLICE``, or None if no group is hot.
+        slice_rows: the intended size of a slice.
     """
 
     whole: DataFrame | None
     sliced: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[Column, ...]
+    slice_rows: float
     descending: bool = False
 
     @classmethod
@@ -104,18 +106,32 @@ class Ordered:
         """Sort each group ascending, nulls first. With no keys the whole table is one group.
 
         ``order`` must tell the rows of a group apart, except for identical rows that ``drop_copies``
-        removes. ``rows`` is counted and sampled here, so materialize it if it is costly to compute.
+        removes. ``rows`` is sampled here, so materialize it first if it is costly to compute.
         """
-        sort_keys = tuple(_column(key) for key in order)
-        cuts = _find_cuts(rows, keys, sort_keys)
+        keys, order = tuple(keys), tuple(map(_column, order))
+        return (cls._of_groups if keys else cls._of_table)(rows, keys, order, drop_copies)
+
+    @classmethod
+    def _of_groups(cls, rows: DataFrame, keys: tuple[str, ...], order: tuple[Column, ...], drop_copies: bool) -> Ordered:
+        is_hot, slice_rows = _find_hot_groups(rows, keys)
+        whole, sliced = rows, None
+        if is_hot is not None:
+            whole, hot = rows.where(~is_hot), rows.where(is_hot)
+            sliced = _cut(materialize(hot.distinct() if drop_copies else hot), keys, order, slice_rows)
         if drop_copies:
-            rows = rows.distinct()
-        if cuts is None:
-            return cls(rows, None, tuple(keys), sort_keys)
-        sliced = rows.where(cuts.is_hot).withColumn(SLICE, cuts.slice_number)
-        if not keys:
-            return cls(None, sliced, (), sort_keys)
-        return cls(rows.where(~cuts.is_hot), materialize(sliced), tuple(keys), sort_keys)
+            # These groups are small even with their copies, so one shuffle serves this and the windows.
+            whole = whole.repartition(*keys).distinct()
+        return cls(whole, sliced, keys, order, slice_rows)
+
+    @classmethod
+    def _of_table(cls, rows: DataFrame, keys: tuple[str, ...], order: tuple[Column, ...], drop_copies: bool) -> Ordered:
+        smallest = min(_min_slice_rows(rows.sparkSession), _MIN_UNKEYED_SLICE_ROWS)
+        n_rows, slice_rows = rows.selectExpr("count(*)", _slice_rows_sql(rows.sparkSession, "count(*)", smallest)).first()
+        if n_rows < 2 * slice_rows:
+            ordered = cls(rows, None, keys, order, slice_rows)
+        else:
+            ordered = cls(None, _cut(rows, keys, order, slice_rows), keys, order, slice_rows)
+        return ordered._each_part(lambda part: part.distinct()) if drop_copies else ordered
 
     @property
     def rows(self) -> DataFrame:
@@ -151,11 +167,10 @@ class Ordered:
 
     def reordered(self, order: Sequence[Column | str]) -> Ordered:
         """The same groups in another order. Only the hot ones are cut and shuffled again."""
-        if self.sliced is None:
-            return Ordered(self.whole, None, self.keys, tuple(_column(key) for key in order))
-        recut = Ordered.of(materialize(self.sliced.drop(SLICE)), self.keys, order)
-        uncut = [part for part in (self.whole, recut.whole) if part is not None]
-        return replace(recut, whole=stack(uncut) if uncut else None)
+        order, sliced = tuple(map(_column, order)), self.sliced
+        if sliced is not None:
+            sliced = _cut(materialize(sliced.drop(SLICE)), self.keys, order, self.slice_rows)
+        return replace(self, sliced=sliced, order=order, descending=False)
 
     def _each_part(self, step: Callable[[DataFrame], DataFrame]) -> Ordered:
         whole, sliced = (None if part is None else step(part) for part in (self.whole, self.sliced))
@@ -204,58 +219,63 @@ def nulls_last(name: str) -> list[Column]:
     return [F.col(name).isNull(), F.col(name)]
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Where the hot groups are cut. Both are functions of the row alone, so recomputing is safe."""
-
-    is_hot: Column
-    slice_number: Column
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> _Cuts | None:
-    """Sample the rows and cut each group that fills two slices or more; None if none does."""
-    n_rows = rows.count()
-    slice_rows = _slice_rows(rows.sparkSession, n_rows, keyed=bool(keys))
-    if n_rows < 2 * slice_rows:
-        return None
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    place = _place([group, *order])
-    sample = rows.select(place.alias("place")).sample(_SAMPLES_PER_SLICE / slice_rows, seed=0)
-    slice_starts = F.expr(f"filter(places, (place, i) -> i > 0 AND i % {_SAMPLES_PER_SLICE} = 0)")
-    hot_groups = sorted(
-        sample.groupBy(F.col("place._0").alias("group"))
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .where(F.size("places") >= 2 * _SAMPLES_PER_SLICE)
-        .select("group", F.to_json(slice_starts, EXACT_TIME_OPTIONS), F.size(slice_starts))
+def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, float]:
+    """Whether a row's group fills two slices or more (None if none does), and the size of a slice.
+
+    Sizes are estimated from a sample in one scan. At most half of ``_MAX_SLICES`` groups can be hot.
+    """
+    smallest = _min_slice_rows(rows.sparkSession)
+    rate = _SAMPLES_PER_SLICE / smallest
+    group = _group_sql(keys)
+    sample = rows.selectExpr(f"{group} AS hash").sample(rate, seed=0)
+    sizes = sample.groupBy("hash").agg(F.expr(f"count(*) / {rate}D AS n_rows"))
+    slice_rows = sizes.selectExpr(_slice_rows_sql(rows.sparkSession, "sum(n_rows)", smallest)).scalar()
+    hot = sizes.withColumn("slice_rows", slice_rows).where("n_rows >= 2 * slice_rows").collect()
+    if not hot:
+        return None, smallest
+    return F.expr(f"{group} IN ({', '.join(str(row.hash) for row in hot)})"), hot[0].slice_rows
+
+
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_rows: float) -> DataFrame:
+    """Add ``SLICE``, cutting each group at evenly spaced rows of a sample.
+
+    The cuts become a literal, so a row lands in the same slice however often it is recomputed.
+    """
+    placed = rows.withColumns({"_place": _place([F.expr(_group_sql(keys)), *order]), SLICE: F.lit(0)})
+    starts = f"filter(places, (place, i) -> i > 0 AND i % {_SAMPLES_PER_SLICE} = 0)"
+    per_group = sorted(
+        placed.select("_place")
+        .sample(_SAMPLES_PER_SLICE / slice_rows, seed=0)
+        .groupBy("_place._0")
+        .agg(F.expr("sort_array(collect_list(_place)) AS places"))
+        .where(f"size(places) > {_SAMPLES_PER_SLICE}")
+        .select("_0", F.to_json(F.expr(starts), EXACT_TIME_OPTIONS).alias("cuts"), F.expr(f"size({starts}) AS n_cuts"))
         .collect()
     )
-    if not hot_groups:
-        return None
-    groups, json_arrays, sizes = zip(*hot_groups)
-    all_cuts = "[" + ",".join(array[1:-1] for array in json_arrays) + "]"
-    sorted_cuts = F.from_json(F.lit(all_cuts), ArrayType(sample.schema["place"].dataType), EXACT_TIME_OPTIONS)
-    return _Cuts(group.isin(*groups), _count_at_most(sorted_cuts, sum(sizes), place))
+    all_cuts = "[" + ",".join(group.cuts[1:-1] for group in per_group) + "]"
+    cuts = F.from_json(F.lit(all_cuts), ArrayType(placed.schema["_place"].dataType), EXACT_TIME_OPTIONS)
+    # Binary search for the number of cuts at or before the row, one bit at a time.
+    placed = placed.withColumn("_cuts", cuts)
+    for bit in reversed(range(sum(group.n_cuts for group in per_group).bit_length())):
+        further = f"{SLICE} + {1 << bit}"
+        placed = placed.withColumn(SLICE, F.expr(f"if(try_element_at(_cuts, {further}) <= _place, {further}, {SLICE})"))
+    return placed.drop("_place", "_cuts")
 
 
-def _slice_rows(spark: SparkSession, n_rows: int, keyed: bool) -> float:
-    """Rows per slice: a few slices for each shuffle task, within the fixed bounds."""
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    fair_share = min(n_rows / (n_tasks * _SLICES_PER_TASK), _PREFERRED_MAX_SLICE_ROWS)
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    if not keyed:
-        smallest = min(smallest, _MIN_UNKEYED_SLICE_ROWS)
-    return max(fair_share, smallest, n_rows / _MAX_SLICES, _SAMPLES_PER_SLICE)
+def _min_slice_rows(spark: SparkSession) -> int:
+    return max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))), _SAMPLES_PER_SLICE)
 
 
-def _count_at_most(sorted_values: Column, size: int, value: Column) -> Column:
-    """Binary search: how many of ``size`` sorted values are at most ``value``."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+def _slice_rows_sql(spark: SparkSession, n_rows: str, smallest: int) -> str:
+    """SQL for the rows per slice: a few slices for each shuffle task, within the fixed bounds."""
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    fair_share = f"least({n_rows} / {n_tasks * _SLICES_PER_TASK}, {_PREFERRED_MAX_SLICE_ROWS})"
+    return f"greatest({fair_share}, {n_rows} / {_MAX_SLICES}, {smallest})"
 
-    def advance(found: Column, step: Column) -> Column:
-        further = found + step
-        return F.when(F.try_element_at(sorted_values, further) <= value, further).otherwise(found)
 
-    return F.aggregate(steps, F.lit(0), advance)
+def _group_sql(keys: Sequence[str]) -> str:
+    """SQL for a number that stands for a row's group. Groups that share one are merely cut together."""
+    return f"xxhash64({', '.join(keys)})" if keys else "0"
 
 
 def _place(sort_keys: Sequence[Column]) -> Column:

@@ -41,7 +41,7 @@ def order_receipt_match(order_lines: DataFrame, movements: DataFrame) -> DataFra
 
 def supplier_delivery_performance(orders: DataFrame, movements: DataFrame) -> DataFrame:
     """Lead time and punctuality per supplier. An order is delivered on the day of its last receipt."""
-    deliveries = _receipts(movements).groupBy("purchase_order_id").agg(utc_date(F.max("created_at")).alias("delivered"))
+    deliveries = _receipts(movements).groupBy("purchase_order_id").agg(utc_date("max(created_at)").alias("delivered"))
     return (
         drop_null_keys(orders, "supplier_id")
         .join(deliveries, "purchase_order_id", "left")

@@ -13,7 +13,7 @@ from tallyhouse.functions.times import MICROS_PER_SECOND, utc_date
 from tallyhouse.operators.cleaning import outbound_movements
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordered import Ordered, highest, total
-from tallyhouse.session import materialize
+from tallyhouse.session import checkpoint
 from tallyhouse.settings import DEFAULTS, Settings
 
 REFERENCE_LENGTH = 8
@@ -31,7 +31,7 @@ def defect_profile(raw_lines: DataFrame, reference_length: int = REFERENCE_LENGT
 
     A ``reference`` that k lines hold counts as repeated k - 1 times.
     """
-    lines = raw_lines.select("reference", parse_amount(F.col("quantity").cast("string")).alias("quantity"))
+    lines = raw_lines.select("reference", parse_amount("quantity").alias("quantity"))
     defects = {
         "null_quantity": "count_if(quantity IS NULL)",
         "negative_quantity": "count_if(quantity < 0)",
@@ -48,7 +48,7 @@ def late_movement_report(movements: DataFrame) -> DataFrame:
 
     An incremental extract that ran after every delivery would miss exactly those lines.
     """
-    deliveries = materialize(movements.groupBy("delivered_at").agg(F.max("modified_date").alias("newest")))
+    deliveries = checkpoint(movements.groupBy("delivered_at").agg(F.max("modified_date").alias("newest")))
     marks = Ordered.of(deliveries, [], ["delivered_at"]).preceding(mark=highest("newest")).rows
     lines = lookup(movements, marks.drop("newest"), ["delivered_at"]).withColumn(
         "late_by", F.expr("if(modified_date < mark, unix_micros(mark) - unix_micros(modified_date), NULL)")
@@ -68,9 +68,8 @@ def quantity_spikes(movements: DataFrame, factor: float = 5, settings: Settings
     Lines are counted per quantity first. The middle quantities are those with at most half of the
     product's lines on either side.
     """
-    lines = materialize(outbound_movements(movements, settings).select("line_no", "product_id", "quantity"))
-    lines = lines.where("quantity > 0")
-    histogram = materialize(lines.groupBy("product_id", "quantity").agg(F.count("*").alias("n")))
+    lines = outbound_movements(movements, settings).where("quantity > 0")
+    histogram = checkpoint(lines.groupBy("product_id", "quantity").agg(F.count("*").alias("n")))
     middle = (
         Ordered.of(histogram, ["product_id"], ["quantity"])
         .preceding(below=total("n", "bigint"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import AMOUNT
 from tallyhouse.operators.numbering import numbered
 from tallyhouse.operators.ordered import Ordered, latest, total
-from tallyhouse.session import materialize
 
 # The defects that picked lines take in turn, and the length that a reference is cut to.
 DEFECTS = ("null_quantity", "negative_quantity", "short_reference", "copied_reference")
@@ -54,7 +53,7 @@ def inject_defects(lines: DataFrame, key: str = "line_no", share: float = 0.05,
     The lines with the lowest hashes are picked. A copied reference is the original one of the
     previous line by ``key``, so defects never compound.
     """
-    keys = materialize(lines.select(key))
+    keys = lines.select(key)
     n_picked = int(keys.count() * Decimal(str(share)))
     turn = F.col("turn")
     picked = (

@@ -20,7 +20,7 @@ from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.layers import costing_entries, draws, layer_queue
 from tallyhouse.operators.ledger import valid_movements
 from tallyhouse.operators.ordered import SLICE, Ordered
-from tallyhouse.session import materialize, materialize_counting
+from tallyhouse.session import checkpoint, materialize
 
 _TRANSFER_COLUMNS = ["movement_id", "product_id", "from_warehouse_id", "to_warehouse_id", "quantity"]
 
@@ -101,11 +101,11 @@ def _spread_by_slice(steps: DataFrame) -> DataFrame:
         sources = reached.selectExpr("product_id", "warehouse_id AS via_warehouse_id", "reached_by AS since")
         unreached = lookup(transfers, reached.select(*STOCK_KEY), STOCK_KEY, "left_anti")
         leaving = lookup(unreached, sources, ["product_id", "via_warehouse_id"], "inner").where("reached_by > since")
-        next_slices = materialize(leaving.groupBy("product_id").agg(F.min(SLICE).alias(SLICE)))
+        next_slices = checkpoint(leaving.groupBy("product_id").agg(F.min(SLICE).alias(SLICE)))
         if next_slices.isEmpty():
             return reached
-        due = transfers.join(next_slices, ["product_id", SLICE], "left_semi").drop(SLICE)
-        reached = materialize(_spread(reached.unionByName(due)))
+        due = lookup(transfers, next_slices, ["product_id", SLICE], "left_semi").drop(SLICE)
+        reached = checkpoint(_spread(reached.unionByName(due)))
 
 
 def _carry(shares: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -136,10 +136,10 @@ def _carry_by_slice(shares: DataFrame) -> Iterator[DataFrame]:
     Every pass settles at least the earliest slice that is left of each product.
     """
     while True:
-        shares, n_open = materialize_counting(_carry(shares, ["product_id", SLICE]), F.col("value").isNull())
+        shares = materialize(_carry(shares, ["product_id", SLICE]))
         settled = _per_transfer(shares)
         yield settled
-        if not n_open:
+        if shares.where("value IS NULL").isEmpty():
             return
         costs = settled.selectExpr("movement_id AS source_id", "unit_cost")
         waiting = lookup(shares, settled.select("movement_id"), ["movement_id"], "left_anti")

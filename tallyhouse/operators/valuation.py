@@ -12,7 +12,7 @@ from tallyhouse.functions.times import utc_date
 from tallyhouse.model import STOCK_KEY
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.layers import costing_entries, final_layers, layer_queue, open_batches
-from tallyhouse.operators.ledger import closing_stock, running_balances
+from tallyhouse.operators.ledger import marked_legs
 from tallyhouse.operators.ordered import Ordered, nulls_last, row_count, total
 from tallyhouse.operators.reorder import product_thresholds
 
@@ -61,21 +61,22 @@ def moving_average_cost(stock: DataFrame, movements: DataFrame) -> DataFrame:
     costs, in which each is thinned by the shares that all later receipts kept. Those shares are
     multiplied by adding their logarithms from the newest receipt back.
     """
-    receipts = (
-        running_balances(stock, movements, "if(movement_type = 'IN', unit_cost, NULL) AS price")
-        .where("price IS NOT NULL")
-        .preceding(earlier_receipts=row_count())
-        .with_columns(
-            kept=F.expr("if(earlier_receipts > 0 AND balance_before > 0, double(balance_before) / double(balance), 0)")
-        )
+    priced = "if(movement_type = 'IN', unit_cost, NULL) AS price"
+    kept = "if(is_credit AND n_priced > 1 AND balance > change, double(balance - change) / double(balance), 0)"
+    log_kept = "if(price IS NULL, 0, coalesce(ln(kept), double('-infinity')))"
+    legs = (
+        marked_legs(stock, movements, priced)
+        .where("applied")
+        .running(balance=total("change"), n_priced=total(F.expr("int(price IS NOT NULL)"), "bigint"))
+        .with_columns(kept=F.expr(kept))
         .reversed()
-        .preceding(log_kept_later=total(F.expr("coalesce(ln(kept), double('-infinity'))"), "double"))
+        .preceding(log_kept_later=total(F.expr(log_kept), "double"))
     )
-    averages = receipts.rows.groupBy(*STOCK_KEY).agg(
-        F.expr("sum(price * if(kept > 0, double(change) / double(balance), 1) * exp(log_kept_later)) AS avg_cost")
+    closing = legs.rows.groupBy(*STOCK_KEY).agg(
+        sum_or_zero("change").alias("quantity"),
+        F.expr("sum(price * if(kept > 0, double(change) / double(balance), 1) * exp(log_kept_later)) AS avg_cost"),
     )
-    closing = closing_stock(stock, movements).select(*STOCK_KEY, "quantity")
-    return closing.join(averages, STOCK_KEY, "left").withColumn("total_value", F.col("quantity") * F.col("avg_cost"))
+    return closing.withColumn("total_value", F.col("quantity") * F.col("avg_cost"))
 
 
 def period_close(products: DataFrame, stock: DataFrame, batches: DataFrame, movements: DataFrame) -> DataFrame:

@@ -67,24 +67,29 @@ def clean_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_lines(spark, data_dir).select(*MOVEMENT_COLUMNS)
 
 
+_DAY_PATTERN = r"\d{4}-\d\d-\d\d"
+_CLOCK_PATTERN = r"[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
+
 FEED_LINES_SQL = rf"""
-SELECT * EXCLUDE (quantity, modified_date, text),
-       coalesce({amount_sql("quantity")}, 0) AS quantity,
+SELECT line_no, delivered_at, movement_id, product_id, movement_type,
+       coalesce({amount_sql("quantity")}, 0) AS quantity, from_site, to_site,
        CASE
-           WHEN regexp_full_match(text, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?)?')
+           WHEN regexp_full_match(text, '{_DAY_PATTERN}({_CLOCK_PATTERN})?')
                THEN TRY_CAST(text AS TIMESTAMP) AT TIME ZONE 'UTC'
-           WHEN regexp_full_match(text, '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)')
+           WHEN regexp_full_match(text, '{_DAY_PATTERN}{_CLOCK_PATTERN}(Z|[+-]\d\d:\d\d)')
                THEN TRY_CAST(text AS TIMESTAMPTZ)
        END AS modified_date,
-       coalesce(lower(movement_type) IN ('out', 'sale', 'dispatch', 'issued'), false) AS outbound
+       reference, notes
 FROM (SELECT *, trim(modified_date, ' ') AS text FROM external_movements)
 WHERE product_id IS NOT NULL
 """
 
+_OUTBOUND_SQL = "coalesce(lower(movement_type) IN ('out', 'sale', 'dispatch', 'issued'), false)"
+
 CLEAN_MOVEMENTS_SQL = f"SELECT {', '.join(MOVEMENT_COLUMNS)} FROM ({FEED_LINES_SQL})"
 
 # The start of a statement in which ``counts`` is the cleaned inventory and ``lines`` the cleaned feed.
-WITH_INPUTS = f"WITH counts AS ({CLEAN_INVENTORY_SQL}), lines AS ({FEED_LINES_SQL})"
+WITH_INPUTS = f"WITH counts AS ({CLEAN_INVENTORY_SQL}), lines AS (SELECT *, {_OUTBOUND_SQL} AS outbound FROM ({FEED_LINES_SQL}))"
 
 
 def outbound_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +97,4 @@ def outbound_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.outbound_movements(clean_movements(spark, data_dir))
 
 
-OUTBOUND_MOVEMENTS_SQL = f"{CLEAN_MOVEMENTS_SQL} WHERE outbound"
+OUTBOUND_MOVEMENTS_SQL = f"{CLEAN_MOVEMENTS_SQL} WHERE {_OUTBOUND_SQL}"

@@ -264,7 +264,8 @@ GROUP BY site_id, class
 
 def summary_report_preview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The data behind the run report: the first ten rows of each of the four summaries."""
-    return etl.report_preview(etl.summarize(clean_inventory(spark, data_dir), feed_lines(spark, data_dir), as_of))
+    summaries = etl.summarize(clean_inventory(spark, data_dir), feed_lines(spark, data_dir), as_of)
+    return etl.report_preview({name: make() for name, make in summaries.items()})
 
 
 SUMMARY_REPORT_PREVIEW_SQL = " UNION ALL ".join(

@@ -9,7 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.files import locate
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -58,15 +60,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a Parquet table in the shared folder, where it outlives any executor.
+
+    Readers fetch only the columns they need, and Spark plans with the table's true size. The table
+    is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "intermediate")
+    rows.write.parquet(path)
+    file_system, location = locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``materialize``, along with the number of rows that meet a condition; for ending loops."""
-    stored = materialize(rows)
-    return stored, stored.where(condition).count()
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions and order.
+
+    It costs less than ``materialize`` for aggregates and the state of loops, which are read whole.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

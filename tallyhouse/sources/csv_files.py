@@ -75,5 +75,5 @@ def _typed(text: DataFrame, table: Table) -> DataFrame:
     for field in table.fields:
         if field.name in rows.columns and field.data_type != "string":
             parse = parsers.get(field.data_type)
-            typed[field.name] = parse(F.col(field.name)) if parse else F.col(field.name).try_cast(field.data_type)
+            typed[field.name] = parse(field.name) if parse else F.col(field.name).try_cast(field.data_type)
     return rows.withColumns(typed)

@@ -9,15 +9,21 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether any file or folder matches ``path``, which may be a glob."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return bool(file_system.globStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -27,7 +33,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(text.encode())
@@ -68,15 +74,9 @@ class Journal:
         """Add an entry, failing if that number is taken."""
         draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
         write_text(self._spark, draft, json.dumps(contents, indent=1))
-        file_system, target = _locate(self._spark, self._path(number))
-        if file_system.exists(target) or not file_system.rename(_locate(self._spark, draft)[1], target):
+        file_system, target = locate(self._spark, self._path(number))
+        if file_system.exists(target) or not file_system.rename(locate(self._spark, draft)[1], target):
             raise ConcurrentWriteError(f"{self._path(number)} was written by another run")
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """Hadoop's file system and path objects for ``path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -114,7 +114,7 @@ class TableStore:
         if not stored:
             return rows
         low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-        return rows.join(stack(stored).where(F.col(id_column).between(low, high)), id_column, "left_anti")
+        return lookup(rows, stack(stored).where(F.col(id_column).between(low, high)), [id_column], "left_anti")
 
     def adopt(self, folder: str, *names: str) -> TableStore:
         """Start tables from the Parquet tables in ``folder``, which are neither copied nor changed.
@@ -130,8 +130,14 @@ class TableStore:
             self._record(layouts, {})
         return self
 
-    def commit(self, changes: Mapping[str, Change], counters: Mapping[str, int] | None = None) -> None:
-        """Apply all the changes and save the counters, or fail and change nothing."""
+    def commit(
+        self, changes: Mapping[str, Change | Callable[[], Change]], counters: Mapping[str, int] | None = None
+    ) -> None:
+        """Apply all the changes and save the counters, or fail and change nothing.
+
+        The tables are written side by side. A change that takes Spark jobs to prepare can be given as
+        a function, so that those overlap with the other writes.
+        """
         writes = [partial(self._write, name, change) for name, change in changes.items()]
         self._record(dict(zip(changes, run_together(self.spark, writes))), counters or {})
 
@@ -142,8 +148,9 @@ class TableStore:
         self._journal.write(self.version + 1, {"tables": tables, "counters": counters})
         self.version, self._layouts, self.counters = self.version + 1, layouts, counters
 
-    def _write(self, name: str, change: Change) -> _Layout:
+    def _write(self, name: str, change: Change | Callable[[], Change]) -> _Layout:
         """Write one change to a fresh folder, and return the layout that the table will then have."""
+        change = change() if callable(change) else change
         folder = f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}"
         patch = conform_columns(change.rows, {DELETED: (False, "boolean")})
         if name not in self or isinstance(change, Replace):

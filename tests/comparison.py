@@ -5,14 +5,17 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.plans.catalog import Plan
 
 # Columns whose JSON is compared by meaning, since key order and the spelling of values are free.
 JSON_COLUMNS = {"diff", "row_json"}
@@ -31,6 +34,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def compare_with_sql(spark: SparkSession, stated: Mapping[str, tuple[Plan, str]], data_dir: str) -> dict[str, Future]:
+    """Hold each plan against its SQL, several at a time. A finished future raises if the two differ."""
+
+    def compare(plan: Plan, sql: str) -> None:
+        assert_same_table(plan(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, *pair) for name, pair in stated.items()}
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times in UTC."""
     return [{name: _plain(value) for name, value in row.items()} for row in rows.toArrow().to_pylist()]
