@@ -30,11 +30,10 @@ def parse_time(name: str, formats: Sequence[str] = ()) -> Column:
     patterns, without a zone, to try in turn.
     """
     text = f"string(`{name}`)"
+    seconds = f"CAST(try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18,6))"
     iso = rf"""
         CASE
-            WHEN {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z' THEN timestamp_micros(
-                timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', try_cast({text} AS TIMESTAMP_NTZ))
-            )
+            WHEN {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z' THEN timestamp_seconds({seconds})
             WHEN {text} RLIKE r'^ *{_DATE}{_CLOCK}{_OFFSET} *\z' THEN try_cast({text} AS TIMESTAMP_LTZ)
         END
     """

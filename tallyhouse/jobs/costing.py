@@ -44,18 +44,18 @@ def book(
     starts its ids one above ``ids_above``, or else above those that the batches refer to.
     """
     fresh = store.unseen(requests.withColumnRenamed("movement_id", "request_id"), "request_id", LEDGER)
-    if LEDGER in store:
-        ids_above = max(last_id(store.read(LEDGER), "ledger_id"), ids_above or 0) or None
-    if ids_above is None:
+    if ids_above is None and LEDGER not in store.counters:
         ids_above = last_id(store.read(BATCHES), "movement_id")
+    ids_above = store.counters.get(LEDGER, ids_above)
     entries = materialize(ledger_entries(fresh.withColumnRenamed("request_id", "movement_id"), ids_above))
 
-    stock, batches, last_batch_id = run_together(
+    stock, batches, last_batch_id, n_entries = run_together(
         store.spark,
         [
             lambda: materialize(touched_rows(store.read(STOCK.name), entries)),
             lambda: materialize(touched_rows(open_batches(store.read(BATCHES)), entries)),
             lambda: last_id(store.read(BATCHES), "batch_id"),
+            entries.count,
         ],
     )
     batch_id_offset = last_batch_id - ids_above
@@ -67,4 +67,4 @@ def book(
     }
     if audit:
         changes[COSTING_LOG] = lambda: Append(booking_audit(stock, batches, entries, batch_id_offset))
-    store.commit(changes)
+    store.commit(changes, counters={LEDGER: ids_above + n_entries})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 from collections.abc import Mapping
 
@@ -26,13 +27,11 @@ _DIALECT = {
     **EXACT_TIME_OPTIONS,
 }
 WRITE_OPTIONS = _DIALECT
-
-# Quoted values may hold line breaks, so each file is read by one task. Deliver large feeds as many files.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
+READ_OPTIONS = {**_DIALECT, "enforceSchema": "false"}
 
 
 def read_feed(
-    spark: SparkSession, path: str, table: Table = EXTERNAL_MOVEMENTS, missing_ok: bool = False
+    spark: SparkSession, path: str, table: Table = EXTERNAL_MOVEMENTS, missing_ok: bool = False, multiline: bool = True
 ) -> DataFrame:
     """Read the CSV files at ``path``, a file, folder or glob, against a table's declared types.
 
@@ -40,12 +39,15 @@ def read_feed(
     once normalized are refused, and a file whose header differs from the others fails the read.
     Columns that the table does not declare stay text. A missing path is an error unless
     ``missing_ok``, which gives no rows instead.
+
+    A file whose values may hold line breaks cannot be split, so each is read by one task. Turn
+    ``multiline`` off for very large files that have none.
     """
     if missing_ok and not exists(spark, path):
         logger.warning("No CSV feed at %s", path)
         return spark.range(0).select(*(F.lit(None).cast(f.data_type).alias(f.name) for f in table.fields))
-    text = spark.read.schema(_text_schema(spark, path, table)).options(**READ_OPTIONS).csv(path)
-    return _typed(text, table)
+    schema, layout = _layout(spark, path, table)
+    return _typed(spark.read.schema(schema).options(**layout).csv(path, multiLine=multiline), table)
 
 
 def stream_feed(
@@ -56,16 +58,20 @@ def stream_feed(
     The header is that of the files already there, or else the table's declared columns. ``options``
     are further options of Spark's file source, such as ``maxFilesPerTrigger``.
     """
-    reader = spark.readStream.schema(_text_schema(spark, path, table))
-    return _typed(reader.options(**READ_OPTIONS, **(options or {})).csv(path), table)
+    schema, layout = _layout(spark, path, table)
+    reader = spark.readStream.schema(schema).options(**layout, multiLine="true").options(**(options or {}))
+    return _typed(reader.csv(path), table)
 
 
-def _text_schema(spark: SparkSession, path: str, table: Table) -> StructType:
-    """Every column of the feed as text, under the name that the header gives it."""
-    header = spark.read.options(**READ_OPTIONS).csv(path, header=False).first()
-    names = [name or "" for name in header] if header else table.columns
+def _layout(spark: SparkSession, path: str, table: Table) -> tuple[StructType, dict[str, str]]:
+    """From the header line: every column as text under its name there, and the options to read with."""
+    first = spark.read.text(path, lineSep="\n").where(r"value RLIKE r'\S'").first()
+    header = first.value if first else ",".join(table.columns)
+    names = next(csv.reader([header]))
     normalized_names(names)
-    return StructType([StructField(name, StringType()) for name in names])
+    # Unless it is told that lines end in CR LF, the parser also rewrites those inside quoted values.
+    line_end = {"lineSep": "\r\n"} if header.endswith("\r") else {}
+    return StructType([StructField(name, StringType()) for name in names]), READ_OPTIONS | line_end
 
 
 def _typed(text: DataFrame, table: Table) -> DataFrame:

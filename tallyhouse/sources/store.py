@@ -11,7 +11,7 @@ One job at a time should write to a store; one that finds another has committed
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -108,13 +108,16 @@ class TableStore:
         """The rows whose id none of the named tables holds yet.
 
         Only stored ids within the range of the new ones are read, so Parquet statistics skip
-        nearly all of a long history.
+        nearly all of a long history. The rest is narrowed to the repeated ids first, which lets a
+        small batch be broadcast against it.
         """
         stored = [self.read(name).select(id_column) for name in names if name in self]
         if not stored:
             return rows
         low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-        return lookup(rows, stack(stored).where(F.col(id_column).between(low, high)), [id_column], "left_anti")
+        in_range = stack(stored).where(F.col(id_column).between(low, high))
+        repeated = in_range.join(rows.select(id_column).distinct(), id_column, "left_semi")
+        return lookup(rows, repeated, [id_column], "left_anti")
 
     def adopt(self, folder: str, *names: str) -> TableStore:
         """Start tables from the Parquet tables in ``folder``, which are neither copied nor changed.

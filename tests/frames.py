@@ -64,14 +64,18 @@ def movement_rows(spark: SparkSession, *rows: tuple, first_id: int = 1) -> DataF
 
 @contextmanager
 def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set session settings that are otherwise at their defaults, for the length of a block."""
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _typed(value: object, data_type: pa.DataType) -> object:
