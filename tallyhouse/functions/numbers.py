@@ -10,6 +10,9 @@ AMOUNT = "decimal(18,4)"
 TOTAL = "decimal(28,4)"
 VALUE = "decimal(38,8)"
 
+# Values that are still to be added: Spark gives up a decimal place when it adds two 38-digit numbers.
+RUNNING_VALUE = "decimal(37,8)"
+
 # Sign, ASCII digits, point and exponent. A longer exponent is far outside the range of AMOUNT, and
 # would make the cast compute an enormous power of ten.
 _NUMBER_PATTERN = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})? *\z"
@@ -26,7 +29,8 @@ def parse_id(name: str) -> Column:
 
     A trailing ".0" is allowed, because tools that hold ids as floats write one.
     """
-    return F.expr(rf"coalesce(try_cast(`{name}` AS BIGINT), try_cast(regexp_replace(`{name}`, r'\.0* *\z', '') AS BIGINT))")
+    whole = rf"regexp_replace(`{name}`, r'\.0* *\z', '')"
+    return F.expr(f"coalesce(try_cast(`{name}` AS BIGINT), try_cast({whole} AS BIGINT))")
 
 
 def or_zero(number: Column | str) -> Column:

@@ -12,7 +12,7 @@ from tallyhouse.operators.booking import booked_batches, booked_stock, booking_a
 from tallyhouse.operators.layers import open_batches
 from tallyhouse.operators.ledger import valid_movements
 from tallyhouse.operators.numbering import last_id
-from tallyhouse.session import materialize, run_together
+from tallyhouse.session import discarding_intermediates, materialize, run_together
 from tallyhouse.sources.store import Append, TableStore, Upsert
 
 LEDGER = COSTING_LEDGER.name
@@ -30,6 +30,7 @@ def transfer_stock(store: TableStore, movements: DataFrame, **options) -> None:
     book(store, valid_movements(movements, "TRANSFER"), **options)
 
 
+@discarding_intermediates()
 def book(
     store: TableStore,
     requests: DataFrame,
@@ -43,11 +44,13 @@ def book(
     ``audit`` logs every row change. A request that is in the ledger already is skipped. A new ledger
     starts its ids one above ``ids_above``, or else above those that the batches refer to.
     """
-    fresh = store.unseen(requests.withColumnRenamed("movement_id", "request_id"), "request_id", LEDGER)
+    by_request_id = requests.withColumnRenamed("movement_id", "request_id")
+    fresh = store.unseen(by_request_id, "request_id", LEDGER).withColumnRenamed("request_id", "movement_id")
     if ids_above is None and LEDGER not in store.counters:
         ids_above = last_id(store.read(BATCHES), "movement_id")
     ids_above = store.counters.get(LEDGER, ids_above)
-    entries = materialize(ledger_entries(fresh.withColumnRenamed("request_id", "movement_id"), ids_above))
+    booked = store.prepare_append(LEDGER, ledger_entries(fresh, ids_above))
+    entries = booked.rows
 
     stock, batches, last_batch_id, n_entries = run_together(
         store.spark,
@@ -61,7 +64,7 @@ def book(
     batch_id_offset = last_batch_id - ids_above
     closing = booked_stock(stock, entries)
     changes = {
-        LEDGER: Append(entries),
+        LEDGER: booked,
         STOCK.name: lambda: stock_upsert(store, stock, closing, as_of or datetime.now(UTC)),
         BATCHES: lambda: Upsert(booked_batches(batches, entries, batch_id_offset), ["batch_id"]),
     }

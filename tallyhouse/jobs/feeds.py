@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.changes import VERSION_KEY, newest_versions, with_version_key
-from tallyhouse.operators.cleaning import clean_movements
+from tallyhouse.operators.cleaning import clean_movements, empty_text_to_null
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.sources.csv_files import read_feed
 from tallyhouse.sources.store import Replace, TableStore, Upsert
@@ -15,8 +15,9 @@ CURRENT_MOVEMENTS = "current_movements"
 
 
 def ingest_csv(store: TableStore, path: str, missing_ok: bool = False) -> None:
-    """Clean all the CSV files at ``path`` and store their lines as a typed table."""
-    store.commit({FEED_LINES: Replace(clean_movements(read_feed(store.spark, path, missing_ok=missing_ok)))})
+    """Clean all the CSV files at ``path`` and store their lines as a typed table, with empty text as null."""
+    lines = clean_movements(read_feed(store.spark, path, missing_ok=missing_ok))
+    store.commit({FEED_LINES: Replace(empty_text_to_null(lines))})
 
 
 def merge_corrections(store: TableStore, delivery: DataFrame) -> None:

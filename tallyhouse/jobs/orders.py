@@ -9,7 +9,7 @@ from tallyhouse.model import AUDIT_LOG, PURCHASE_ORDERS, Table
 from tallyhouse.operators.audit import log_changes
 from tallyhouse.operators.changes import effective_changes, final_images
 from tallyhouse.operators.numbering import numbered
-from tallyhouse.session import materialize
+from tallyhouse.session import discarding_intermediates, materialize
 from tallyhouse.sources.store import DELETED, Append, TableStore, Upsert
 
 # The columns of an order that its log repeats outside the JSON, for easy filtering.
@@ -21,6 +21,7 @@ def log_name(table: Table) -> str:
     return f"{table.name}_audit_log"
 
 
+@discarding_intermediates()
 def merge_changes(
     store: TableStore, feed: DataFrame, table: Table = PURCHASE_ORDERS, watched: tuple[str, ...] = WATCHED_ORDER_COLUMNS
 ) -> None:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.stock import stock_upsert, touched_rows
 from tallyhouse.model import STOCK, STOCK_MOVEMENTS
 from tallyhouse.operators.audit import log_inserts
-from tallyhouse.operators.ledger import closing_stock, legs_with_copies, validate_movements
-from tallyhouse.session import materialize
+from tallyhouse.operators.ledger import closing_stock, legs_with_copies, with_reject_reason
+from tallyhouse.session import discarding_intermediates, materialize
 from tallyhouse.sources.store import Append, TableStore
 
 LEDGER = STOCK_MOVEMENTS.name
@@ -24,6 +24,7 @@ MOVEMENT_LOG = "movement_audit_log"
 Derivation = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@discarding_intermediates()
 def post_movements(
     store: TableStore,
     movements: DataFrame,
@@ -40,8 +41,9 @@ def post_movements(
     """
     as_of = as_of or datetime.now(UTC)
     key = STOCK_MOVEMENTS.key
-    judged = materialize(validate_movements(store.unseen(movements, key, LEDGER, REJECTED), strict))
-    valid = judged.where("reject_reason IS NULL").drop("reject_reason")
+    judged = with_reject_reason(store.unseen(movements, key, LEDGER, REJECTED), strict)
+    posted = store.prepare_append(LEDGER, judged.where("reject_reason IS NULL").drop("reject_reason").distinct())
+    valid = posted.rows
     opening = materialize(touched_rows(store.read(STOCK.name), legs_with_copies(valid)))
 
     def append_derived(derive: Derivation) -> Append:
@@ -49,8 +51,8 @@ def post_movements(
 
     store.commit(
         {
-            LEDGER: Append(valid),
-            REJECTED: Append(judged.where("reject_reason IS NOT NULL")),
+            LEDGER: posted,
+            REJECTED: Append(judged.where("reject_reason IS NOT NULL").distinct()),
             MOVEMENT_LOG: Append(log_inserts(valid, LEDGER, key, F.col("created_by"), as_of)),
             STOCK.name: lambda: stock_upsert(store, opening, closing_stock(opening, valid), as_of),
             **{name: partial(append_derived, derive) for name, derive in (derived or {}).items()},

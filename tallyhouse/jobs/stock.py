@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
 from tallyhouse.model import PRODUCTS, STOCK, STOCK_KEY, WAREHOUSES
 from tallyhouse.operators.integrity import apply_defaults, with_declared_types
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.numbering import assign_ids
-from tallyhouse.session import materialize
-from tallyhouse.sources.store import Append, TableStore, Upsert
+from tallyhouse.session import discarding_intermediates, materialize
+from tallyhouse.sources.store import TableStore, Upsert
 
 
 def touched_rows(table: DataFrame, legs: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def stock_upsert(store: TableStore, opening: DataFrame, closing: DataFrame, as_o
 
     Rows found only in ``closing`` are new. They get fresh ids and the defaults of the other columns.
     """
-    unchanged = opening.drop(*(name for name in closing.columns if name not in STOCK_KEY))
+    others = (F.min_by(name, STOCK.key).alias(name) for name in opening.columns if name not in closing.columns)
+    unchanged = opening.groupBy(*STOCK_KEY).agg(*others)
     rows = materialize(closing.join(unchanged, STOCK_KEY, "left"))
     created = rows.where(f"{STOCK.key} IS NULL").select(*closing.columns)
     created = assign_ids(store.read(STOCK.name), created, STOCK.key, STOCK_KEY)
@@ -33,6 +35,7 @@ def stock_upsert(store: TableStore, opening: DataFrame, closing: DataFrame, as_o
     return Upsert(changed.withColumn("updated_at", instant(as_of)), STOCK_KEY)
 
 
+@discarding_intermediates()
 def append_stock_rows(store: TableStore, pairs: DataFrame, as_of: datetime) -> DataFrame:
     """Add an empty stock row for each pair of a known product and warehouse that has none.
 
@@ -48,6 +51,6 @@ def append_stock_rows(store: TableStore, pairs: DataFrame, as_of: datetime) -> D
         .join(store.read(PRODUCTS.name).select("product_id", "reorder_point"), "product_id")
     )
     numbered = assign_ids(stock, materialize(missing), STOCK.key, STOCK_KEY)
-    added = materialize(with_declared_types(apply_defaults(numbered, STOCK, as_of), STOCK))
-    store.commit({STOCK.name: Append(added)})
-    return added
+    added = store.prepare_append(STOCK.name, with_declared_types(apply_defaults(numbered, STOCK, as_of), STOCK))
+    store.commit({STOCK.name: added})
+    return added.rows

@@ -163,7 +163,7 @@ def _stock_images(audit: DataFrame) -> DataFrame:
     """The readable stock rows of the trail, with the quantity after each change and the one before."""
 
     def read(side: str, name: str, data_type: str) -> str:
-        nested, bare = (f"try_variant_get(parsed, '{path}', '{data_type}')" for path in (f"$.{side}.{name}", f"$.{name}"))
+        nested, bare = (f"try_variant_get(parsed, '$.{path}', '{data_type}')" for path in (f"{side}.{name}", name))
         return f"if(operation = 'UPDATE', {nested}, {bare})"
 
     logged = audit.where(f"table_name = '{STOCK_TRAIL_TABLE}' AND operation {one_of(OPERATIONS)}")

@@ -89,9 +89,9 @@ def booking_audit(stock: DataFrame, batches: DataFrame, entries: DataFrame, batc
     opened = _new_batches(entries, batch_id_offset).withColumn("created_at", F.col("received_at"))
     batch = F.struct(*STOCK_IN_BATCHES.columns)
 
-    drawn = draws(_queue(batches, entries), ["batch_id", "movement_id"], ["movement_id", "created_at"]).where("units > 0")
+    drawn = draws(_queue(batches, entries), ["batch_id", "movement_id"], ["movement_id", "created_at"])
     drained = lookup(
-        drawn.selectExpr(
+        drawn.where("units > 0").selectExpr(
             f"coalesce(layer.batch_id, layer.movement_id + {batch_id_offset}) AS batch_id",
             "issue.movement_id AS ledger_id",
             "issue.created_at",

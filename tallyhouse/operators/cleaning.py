@@ -60,6 +60,12 @@ def coerce_timestamp(rows: DataFrame, name: str, formats: Sequence[str] = ()) ->
     return rows.withColumn(name, parse_time(name, formats))
 
 
+def empty_text_to_null(rows: DataFrame) -> DataFrame:
+    """Make empty text null in every text column. CSV writers disagree on how to spell the two."""
+    texts = (name for name, data_type in rows.dtypes if data_type == "string")
+    return rows.withColumns({name: F.expr(f"nullif(`{name}`, '')") for name in texts})
+
+
 def drop_null_keys(rows: DataFrame, *names: str) -> DataFrame:
     """Drop the rows with a null in any of the columns."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))

@@ -14,7 +14,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import VALUE, sum_or_zero
+from tallyhouse.functions.numbers import RUNNING_VALUE, VALUE, sum_or_zero
 from tallyhouse.operators.cleaning import drop_null_keys, with_amounts
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import Ordered, row_count, total
@@ -22,8 +22,6 @@ from tallyhouse.operators.turnover import dead_stock_report
 from tallyhouse.session import checkpoint
 from tallyhouse.settings import DEFAULTS, Settings
 
-# One digit narrower than VALUE: Spark gives up a decimal place when it adds two 38-digit numbers.
-_RUNNING_VALUE = "decimal(37,8)"
 _SMALLEST_VALUE = Decimal("1e-8")
 _EXACT = Context(prec=76)
 
@@ -72,7 +70,7 @@ def abc_classification(inventory: DataFrame, settings: Settings = DEFAULTS) -> D
     values = checkpoint(product_values(inventory))
     limits = _Limits.of(values.agg(sum_or_zero("inventory_value", VALUE)).first()[0], settings)
     ranked = Ordered.of(values, [], _by_value()).running(
-        position=row_count(), cum_value=total("inventory_value", _RUNNING_VALUE)
+        position=row_count(), cum_value=total("inventory_value", RUNNING_VALUE)
     )
     running_value = F.col("cum_value")
     return ranked.rows.select(
@@ -118,8 +116,8 @@ def approximate_abc_classes(
     if not value_above:
         return classes
     above = F.coalesce(*(F.when(F.col("bin") == number, start) for number, start in value_above.items()))
-    ranked = Ordered.of(binned.where(on_border), ["bin"], _by_value()).running(within=total(value, _RUNNING_VALUE))
-    letter = limits.letter_column(above.cast(_RUNNING_VALUE) + F.col("within"))
+    ranked = Ordered.of(binned.where(on_border), ["bin"], _by_value()).running(within=total(value, RUNNING_VALUE))
+    letter = limits.letter_column(above.cast(RUNNING_VALUE) + F.col("within"))
     return classes.unionByName(ranked.rows.select("product_id", value, letter.alias("class")))
 
 

@@ -26,7 +26,7 @@ from tallyhouse.operators.ledger import (
     running_balances,
     side_name,
 )
-from tallyhouse.operators.ordered import Ordered, highest, total
+from tallyhouse.operators.ordered import highest, total
 from tallyhouse.operators.turnover import with_turnover
 from tallyhouse.settings import DEFAULTS, Settings
 

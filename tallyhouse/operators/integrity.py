@@ -106,7 +106,8 @@ def screen(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> D
             screened = _reject(lookup(screened, known, [field.name]), missing, "orphan")
     for field in table.foreign_keys:
         if field.parent == table.name:
-            nodes = screened.where("reject_reason IS NULL").selectExpr(f"{table.key} AS node", f"{field.name} AS parent")
+            accepted = screened.where("reject_reason IS NULL")
+            nodes = accepted.selectExpr(f"{table.key} AS node", f"{field.name} AS parent")
             cut_off = trace_ancestry(nodes).selectExpr(f"node AS {table.key}", "dangling AS _found")
             screened = _reject(screened.join(cut_off, table.key, "left"), "_found", "orphan")
     return screened.select(*rows.columns, "reject_reason")

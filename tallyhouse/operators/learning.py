@@ -22,6 +22,8 @@ _PACE_PADDING_DAYS = 90
 _MIN_EXAMPLES = 5
 
 SEGMENT_FEATURES = ("active_days", "avg_daily", "peak_daily")
+_PRODUCTS_PER_PARTITION = 250_000
+_MIN_PARTITIONS = 8
 
 
 def dead_stock_risk(movements: DataFrame, cut: datetime, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,18 +60,19 @@ def dead_stock_risk(movements: DataFrame, cut: datetime, settings: Settings = DE
 
 def product_segments(movements: DataFrame, n_segments: int = 5, seed: int = 42) -> DataFrame:
     """Group products by k-means on the standardized logarithms of how often and how much they move."""
-    n_partitions = int(movements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Seeding samples each partition in row order, so both are fixed to make a rerun agree.
-    profiles = checkpoint(
-        daily_profile(movements).repartition(n_partitions, "product_id").sortWithinPartitions("product_id")
-    )
-    logs = [F.expr(f"log1p(greatest(double({name}), 0))") for name in SEGMENT_FEATURES]
-    moments = profiles.select([F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]).first()
-    scaled = [(log - mean) / spread for log, (mean, spread, varies) in zip(logs, moments) if varies]
+    profiles = checkpoint(daily_profile(movements))
+    logs = [f"log1p(greatest(double({name}), 0))" for name in SEGMENT_FEATURES]
+    # Sums of doubles depend on row order in their last digits, which must not reach the features.
+    moments = (f"struct(round(avg({log}), 8), round(stddev_pop({log}), 8))" for log in logs)
+    n_products, *scales = profiles.selectExpr("count(*)", *moments).first()
+    scaled = [(F.expr(log) - mean) / spread for log, (mean, spread) in zip(logs, scales) if spread]
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
+    # Seeding samples each partition in row order, so both are fixed to make a rerun agree.
+    n_partitions = max(_MIN_PARTITIONS, n_products // _PRODUCTS_PER_PARTITION)
+    in_order = points.repartition(n_partitions, "product_id").sortWithinPartitions("product_id")
+    model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(in_order)
     return model.transform(points).drop("features")
 
 

@@ -86,7 +86,9 @@ def legs_with_copies(movements: DataFrame, *carried: str) -> DataFrame:
 
 def opening_legs(stock: DataFrame, *carried: str) -> DataFrame:
     """The stock rows as credits without a ``movement_id``, which therefore come before all other legs."""
-    return stock.selectExpr(*STOCK_KEY, "true AS is_credit", "quantity AS change", *carried)
+    # The id keeps two stock rows of one product and warehouse from being taken for copies.
+    row_id = ["stock_id"] if "stock_id" in stock.columns else []
+    return stock.selectExpr(*STOCK_KEY, *row_id, "true AS is_credit", "quantity AS change", *carried)
 
 
 def in_posting_order(legs: DataFrame, *tie_breakers: str) -> Ordered:

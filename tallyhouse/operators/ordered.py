@@ -14,7 +14,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.numbers import TOTAL, or_zero
 from tallyhouse.functions.times import EXACT_TIME_OPTIONS
@@ -24,13 +23,16 @@ from tallyhouse.session import materialize
 # The column that numbers the slices of a hot group, in ascending order of its rows.
 SLICE = "_slice"
 
-# Session setting: the smallest slice that is worth cutting. A table that is a single group has no
-# other parallelism, so it is cut sooner.
-MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.minSliceRows"
-_MIN_SLICE_ROWS = 8_192
-_MIN_UNKEYED_SLICE_ROWS = 128
-_PREFERRED_MAX_SLICE_ROWS = 2_000_000
-_SLICES_PER_TASK = 4
+# A group is hot if it holds half of one core's share of the rows, within these bounds. The lower one
+# is a session setting. A table that is a single group has no other parallelism, so it is cut sooner.
+MIN_HOT_ROWS_SETTING = "spark.tallyhouse.minHotGroupRows"
+_MIN_HOT_ROWS = 16_384
+_MIN_HOT_TABLE_ROWS = 256
+_ALWAYS_HOT_ROWS = 4_000_000
+_MIN_CORES = 8
+
+# The slices in a group that is just hot, and the sampled rows per slice that place the cuts.
+_SLICES_PER_HOT_GROUP = 4
 _SAMPLES_PER_SLICE = 16
 
 # Bounds the sample, the list of cuts and the broadcast carry-in table, however large the input is.
@@ -94,8 +96,8 @@ class Ordered:
 
     whole: DataFrame | None
     sliced: DataFrame | None
-    keys: tuple[str, ...]
-    order: tuple[Column, ...]
+    keys: Sequence[str]
+    order: Sequence[Column]
     slice_rows: float
     descending: bool = False
 
@@ -105,14 +107,14 @@ class Ordered:
     ) -> Ordered:
         """Sort each group ascending, nulls first. With no keys the whole table is one group.
 
-        ``order`` must tell the rows of a group apart, except for identical rows that ``drop_copies``
-        removes. ``rows`` is sampled here, so materialize it first if it is costly to compute.
+        Rows that tie on ``order`` stay in one slice, in no set order. ``drop_copies`` keeps one of each
+        set of identical rows. ``rows`` is sampled here, so materialize it first if it is costly to compute.
         """
-        keys, order = tuple(keys), tuple(map(_column, order))
-        return (cls._of_groups if keys else cls._of_table)(rows, keys, order, drop_copies)
+        order = [_column(key) for key in order]
+        return cls._of_groups(rows, keys, order, drop_copies) if keys else cls._of_table(rows, order, drop_copies)
 
     @classmethod
-    def _of_groups(cls, rows: DataFrame, keys: tuple[str, ...], order: tuple[Column, ...], drop_copies: bool) -> Ordered:
+    def _of_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], drop_copies: bool) -> Ordered:
         is_hot, slice_rows = _find_hot_groups(rows, keys)
         whole, sliced = rows, None
         if is_hot is not None:
@@ -124,13 +126,14 @@ class Ordered:
         return cls(whole, sliced, keys, order, slice_rows)
 
     @classmethod
-    def _of_table(cls, rows: DataFrame, keys: tuple[str, ...], order: tuple[Column, ...], drop_copies: bool) -> Ordered:
-        smallest = min(_min_slice_rows(rows.sparkSession), _MIN_UNKEYED_SLICE_ROWS)
-        n_rows, slice_rows = rows.selectExpr("count(*)", _slice_rows_sql(rows.sparkSession, "count(*)", smallest)).first()
-        if n_rows < 2 * slice_rows:
-            ordered = cls(rows, None, keys, order, slice_rows)
+    def _of_table(cls, rows: DataFrame, order: Sequence[Column], drop_copies: bool) -> Ordered:
+        smallest = min(_min_hot_rows(rows.sparkSession), _MIN_HOT_TABLE_ROWS)
+        n_rows, hot_rows = rows.selectExpr("count(*)", _hot_rows_sql(rows.sparkSession, "count(*)", smallest)).first()
+        slice_rows = _slice_rows(hot_rows)
+        if n_rows < hot_rows:
+            ordered = cls(rows, None, [], order, slice_rows)
         else:
-            ordered = cls(None, _cut(rows, keys, order, slice_rows), keys, order, slice_rows)
+            ordered = cls(None, _cut(rows, [], order, slice_rows), [], order, slice_rows)
         return ordered._each_part(lambda part: part.distinct()) if drop_copies else ordered
 
     @property
@@ -167,7 +170,7 @@ class Ordered:
 
     def reordered(self, order: Sequence[Column | str]) -> Ordered:
         """The same groups in another order. Only the hot ones are cut and shuffled again."""
-        order, sliced = tuple(map(_column, order)), self.sliced
+        order, sliced = [_column(key) for key in order], self.sliced
         if sliced is not None:
             sliced = _cut(materialize(sliced.drop(SLICE)), self.keys, order, self.slice_rows)
         return replace(self, sliced=sliced, order=order, descending=False)
@@ -220,20 +223,20 @@ def nulls_last(name: str) -> list[Column]:
 
 
 def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, float]:
-    """Whether a row's group fills two slices or more (None if none does), and the size of a slice.
+    """Whether a row's group is hot (None if none is), and the size of a slice.
 
-    Sizes are estimated from a sample in one scan. At most half of ``_MAX_SLICES`` groups can be hot.
+    Sizes are estimated from a sample in one scan. There are fewer hot groups than ``_MAX_SLICES``.
     """
-    smallest = _min_slice_rows(rows.sparkSession)
-    rate = _SAMPLES_PER_SLICE / smallest
+    smallest = _min_hot_rows(rows.sparkSession)
+    rate = min(2 * _SAMPLES_PER_SLICE / smallest, 1.0)
     group = _group_sql(keys)
     sample = rows.selectExpr(f"{group} AS hash").sample(rate, seed=0)
     sizes = sample.groupBy("hash").agg(F.expr(f"count(*) / {rate}D AS n_rows"))
-    slice_rows = sizes.selectExpr(_slice_rows_sql(rows.sparkSession, "sum(n_rows)", smallest)).scalar()
-    hot = sizes.withColumn("slice_rows", slice_rows).where("n_rows >= 2 * slice_rows").collect()
+    hot_rows = sizes.selectExpr(_hot_rows_sql(rows.sparkSession, "sum(n_rows)", smallest)).scalar()
+    hot = sizes.withColumn("hot_rows", hot_rows).where("n_rows >= hot_rows").collect()
     if not hot:
-        return None, smallest
-    return F.expr(f"{group} IN ({', '.join(str(row.hash) for row in hot)})"), hot[0].slice_rows
+        return None, _slice_rows(smallest)
+    return F.expr(f"{group} IN ({', '.join(str(row.hash) for row in hot)})"), _slice_rows(hot[0].hot_rows)
 
 
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_rows: float) -> DataFrame:
@@ -253,24 +256,29 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_ro
         .collect()
     )
     all_cuts = "[" + ",".join(group.cuts[1:-1] for group in per_group) + "]"
-    cuts = F.from_json(F.lit(all_cuts), ArrayType(placed.schema["_place"].dataType), EXACT_TIME_OPTIONS)
+    place_type = dict(placed.dtypes)["_place"]
+    cuts = F.from_json(F.lit(all_cuts), f"array<{place_type}>", EXACT_TIME_OPTIONS)
+    placed = placed.withColumns({"_cuts": cuts, "_place": F.col("_place").cast(place_type)})
     # Binary search for the number of cuts at or before the row, one bit at a time.
-    placed = placed.withColumn("_cuts", cuts)
     for bit in reversed(range(sum(group.n_cuts for group in per_group).bit_length())):
         further = f"{SLICE} + {1 << bit}"
         placed = placed.withColumn(SLICE, F.expr(f"if(try_element_at(_cuts, {further}) <= _place, {further}, {SLICE})"))
     return placed.drop("_place", "_cuts")
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
-    return max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))), _SAMPLES_PER_SLICE)
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+
+
+def _hot_rows_sql(spark: SparkSession, n_rows: str, smallest: int) -> str:
+    """SQL for the size from which a group is hot, among ``n_rows`` rows in all."""
+    n_cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
+    straggling = f"least({n_rows} / {2 * n_cores}, {_ALWAYS_HOT_ROWS})"
+    return f"greatest({straggling}, {n_rows} / {_MAX_SLICES // _SLICES_PER_HOT_GROUP}, {smallest})"
 
 
-def _slice_rows_sql(spark: SparkSession, n_rows: str, smallest: int) -> str:
-    """SQL for the rows per slice: a few slices for each shuffle task, within the fixed bounds."""
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    fair_share = f"least({n_rows} / {n_tasks * _SLICES_PER_TASK}, {_PREFERRED_MAX_SLICE_ROWS})"
-    return f"greatest({fair_share}, {n_rows} / {_MAX_SLICES}, {smallest})"
+def _slice_rows(hot_rows: float) -> float:
+    return max(hot_rows / _SLICES_PER_HOT_GROUP, _SAMPLES_PER_SLICE)
 
 
 def _group_sql(keys: Sequence[str]) -> str:

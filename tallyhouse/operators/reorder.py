@@ -51,9 +51,8 @@ def reorder_proposals(stock: DataFrame, orders: DataFrame, order_lines: DataFram
     """The stock rows at or below their own threshold, and what is missing once pending orders arrive."""
     pending = orders.where("status = 'PENDING'").select("purchase_order_id", "warehouse_id")
     open_units = F.greatest(or_zero("quantity") - or_zero("received_quantity"), F.lit(0))
-    on_order = (
-        order_lines.join(pending, "purchase_order_id").groupBy(*STOCK_KEY).agg(sum_or_zero(open_units).alias("on_order"))
-    )
+    pending_lines = order_lines.join(pending, "purchase_order_id")
+    on_order = pending_lines.groupBy(*STOCK_KEY).agg(sum_or_zero(open_units).alias("on_order"))
     threshold = (or_zero("reorder_point") + or_zero("safety_stock")).cast(TOTAL)
     low = stock.select(*STOCK_KEY, "quantity", threshold.alias("threshold")).where("quantity <= threshold")
     return (

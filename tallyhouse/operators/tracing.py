@@ -42,7 +42,7 @@ def receipt_trace(movements: DataFrame) -> DataFrame:
         "movement_id AS reached_by",
         "from_warehouse_id AS via_warehouse_id",
     )
-    steps = Ordered.of(materialize(stack([transfers, receipts])), ["product_id"], ["reached_by"])
+    steps = Ordered.of(materialize(stack([transfers, receipts])), ["product_id"], ["reached_by"], drop_copies=True)
     reached = _spread(steps.whole)
     return reached if steps.sliced is None else reached.unionByName(_spread_by_slice(steps.sliced))
 
@@ -62,7 +62,10 @@ def carried_transfer_costs(batches: DataFrame, movements: DataFrame) -> DataFram
             F.expr("-issue.change AS quantity"),
             F.expr("if(layer.moved AND units > 0, layer.movement_id, NULL) AS source_id"),
         )
-        .agg(F.sum("units").cast("double").alias("units"), F.sum(value_of(F.col("units"), "layer.unit_cost")).alias("value"))
+        .agg(
+            F.sum("units").cast("double").alias("units"),
+            F.sum(value_of(F.col("units"), "layer.unit_cost")).alias("value"),
+        )
         .withColumn("value", F.expr("if(source_id IS NULL, double(value), NULL)"))
     )
     ordered = Ordered.of(materialize(shares), ["product_id"], ["movement_id"])
@@ -149,5 +152,6 @@ def _carry_by_slice(shares: DataFrame) -> Iterator[DataFrame]:
 
 def _per_transfer(shares: DataFrame) -> DataFrame:
     """The transfers all of whose shares have a value."""
-    totals = shares.groupBy(*_TRANSFER_COLUMNS).agg(F.expr("if(every(value IS NOT NULL), sum(value), NULL) AS carried_value"))
+    complete_sum = F.expr("if(every(value IS NOT NULL), sum(value), NULL)")
+    totals = shares.groupBy(*_TRANSFER_COLUMNS).agg(complete_sum.alias("carried_value"))
     return totals.where("carried_value IS NOT NULL").withColumn("unit_cost", F.expr("carried_value / quantity"))

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import AMOUNT, TOTAL, VALUE, or_zero, sum_or_zero, value_of
+from tallyhouse.functions.numbers import AMOUNT, RUNNING_VALUE, TOTAL, VALUE, or_zero, sum_or_zero, value_of
 from tallyhouse.functions.times import utc_date
 from tallyhouse.model import STOCK_KEY
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.layers import costing_entries, final_layers, layer_queue, open_batches
-from tallyhouse.operators.ledger import marked_legs
-from tallyhouse.operators.ordered import Ordered, nulls_last, row_count, total
+from tallyhouse.operators.ledger import marked_legs, opening_legs
+from tallyhouse.operators.ordered import Ordered, latest, nulls_last, total
 from tallyhouse.operators.reorder import product_thresholds
 
 METHODS = ("FIFO", "LIFO", "AVG", "WAVG")
@@ -87,7 +87,7 @@ def period_close(products: DataFrame, stock: DataFrame, batches: DataFrame, move
     entries = costing_entries(movements)
     changes = entries.select("movement_id", "is_credit", *STOCK_KEY, "change").distinct()
     closing = (
-        stack([changes, stock.selectExpr(*STOCK_KEY, "quantity AS change")])
+        stack([changes, opening_legs(stock)])
         .groupBy(*STOCK_KEY)
         .agg(sum_or_zero("change").alias("total_qty"))
     )
@@ -154,11 +154,25 @@ def _cost_received(batches: DataFrame) -> DataFrame:
 
 
 def _cover_from_batches(stock: DataFrame, batches: DataFrame, newest_first: bool) -> DataFrame:
+    """Lay each row's batches end to end, and find the one in which its quantity ends.
+
+    The value is that of all batches ahead of that one, plus the units taken from it.
+    """
     layers = open_batches(batches).select(*STOCK_KEY, "received_at", "batch_id", "remaining_qty", "unit_cost")
-    queue = Ordered.of(layers, STOCK_KEY, [*nulls_last("received_at"), "batch_id"])
-    queue = (queue.reversed() if newest_first else queue).preceding(units_ahead=total("remaining_qty"))
-    values = queue.join(_on_hand(stock)).rows.groupBy(*STOCK_KEY).agg(_covered_value("units_ahead").alias("total_value"))
-    return _on_hand(stock).join(values, STOCK_KEY, "left")
+    queue = Ordered.of(stack([layers, _on_hand(stock)]), STOCK_KEY, [*nulls_last("received_at"), "batch_id"])
+    batch = F.expr("if(remaining_qty > 0, struct(units_ahead, value_ahead, remaining_qty, unit_cost), NULL)")
+    placed = (
+        (queue.reversed() if newest_first else queue)
+        .preceding(
+            units_ahead=total("remaining_qty"),
+            value_ahead=total(value_of(F.col("remaining_qty"), "unit_cost"), RUNNING_VALUE),
+        )
+        .reordered([F.expr("if(remaining_qty > 0, units_ahead, total_qty)")])
+        .running(last_batch=latest(batch))
+    )
+    taken = F.expr("least(last_batch.remaining_qty, total_qty - last_batch.units_ahead)")
+    value = F.col("last_batch.value_ahead") + value_of(taken, "last_batch.unit_cost")
+    return placed.rows.where("remaining_qty IS NULL").withColumn("total_value", value)
 
 
 def _covered_value(units_before: str) -> Column:

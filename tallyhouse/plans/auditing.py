@@ -122,7 +122,8 @@ def stock_change_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 
 def _stock_image_sql(quantity: str) -> str:
-    return f"""'{{"product_id":' || product_id || ',"warehouse_id":' || warehouse_id || ',"quantity":' || {quantity} || '}}'"""
+    template = '{"product_id":%d,"warehouse_id":%d,"quantity":%s}'
+    return f"printf('{template}', product_id, warehouse_id, {quantity}::VARCHAR)"
 
 
 _STOCK_ROW_DATA_SQL = f"""
@@ -139,7 +140,8 @@ WITH paired AS (
     ) a USING (product_id, warehouse_id)
 )
 SELECT 'stock_current' AS table_name,
-       CASE WHEN old_quantity IS NULL THEN 'INSERT' WHEN new_quantity IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS operation,
+       CASE WHEN old_quantity IS NULL THEN 'INSERT' WHEN new_quantity IS NULL THEN 'DELETE'
+            ELSE 'UPDATE' END AS operation,
        *, {AS_OF_SQL} AS changed_at, NULL::VARCHAR AS changed_by, {_STOCK_ROW_DATA_SQL} AS row_data
 FROM paired WHERE old_quantity IS DISTINCT FROM new_quantity
 """

@@ -28,7 +28,8 @@ def _batches_and_movements(spark: SparkSession, data_dir: str) -> tuple[DataFram
 def _covered_value_sql(order: str) -> str:
     return f"""
     WITH queue AS (
-        SELECT *, sum(remaining_qty) OVER (PARTITION BY product_id, warehouse_id ORDER BY {order}) - remaining_qty AS ahead
+        SELECT *, sum(remaining_qty) OVER (PARTITION BY product_id, warehouse_id ORDER BY {order})
+                      - remaining_qty AS ahead
         FROM stock_in_batches WHERE remaining_qty > 0
     )
     SELECT product_id, warehouse_id, quantity AS total_qty,
@@ -85,7 +86,8 @@ def sql_stock_value_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     register_stock_value(*_stock_and_batches(spark, data_dir))
     return spark.sql(
         """
-        SELECT method, warehouse_id, count(*) AS n_products, sum(total_qty) AS total_qty, sum(total_value) AS total_value
+        SELECT method, warehouse_id, count(*) AS n_products,
+               sum(total_qty) AS total_qty, sum(total_value) AS total_value
         FROM (
             SELECT 'FIFO' AS method, * FROM calculate_stock_value('FIFO')
             UNION ALL SELECT 'LIFO', * FROM calculate_stock_value('LIFO')
@@ -121,7 +123,8 @@ WITH RECURSIVE subtrees AS (
 rooted AS (
     SELECT category_id, category_id AS root_category_id, 0 AS depth FROM categories WHERE parent_category_id IS NULL
     UNION ALL
-    SELECT c.category_id, root_category_id, depth + 1 FROM rooted r JOIN categories c ON c.parent_category_id = r.category_id
+    SELECT c.category_id, root_category_id, depth + 1
+    FROM rooted r JOIN categories c ON c.parent_category_id = r.category_id
 )
 SELECT t.category_id, root_category_id, depth, count(DISTINCT member) AS n_categories,
        count(DISTINCT product_id) AS n_products, coalesce(sum(quantity), 0)::DECIMAL(28,4) AS quantity,
@@ -171,8 +174,8 @@ WHERE difference <> 0
 _WITH_LAYERS = f"""
 {WITH_LEDGER},
 queue AS (
-    SELECT product_id, warehouse_id, 'batch' AS origin, batch_id AS id, remaining_qty::DECIMAL(18,4) AS change, unit_cost,
-           -row_number() OVER (ORDER BY received_at DESC NULLS FIRST, batch_id DESC) AS step
+    SELECT product_id, warehouse_id, 'batch' AS origin, batch_id AS id, remaining_qty::DECIMAL(18,4) AS change,
+           unit_cost, -row_number() OVER (ORDER BY received_at DESC NULLS FIRST, batch_id DESC) AS step
     FROM ({_OPEN_BATCHES_SQL})
     UNION ALL BY NAME
     SELECT product_id, warehouse_id, 'movement' AS origin, movement_id AS id, change, unit_cost, step, created_at,
@@ -317,7 +320,8 @@ def transfer_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRANSFER_STOCK_SQL = f"""
 {WITH_LEDGER}
-SELECT (SELECT max(movement_id) FROM stock_movements) + row_number() OVER (ORDER BY movement_id, side DESC) AS ledger_id,
+SELECT (SELECT max(movement_id) FROM stock_movements) + row_number() OVER (ORDER BY movement_id, side DESC)
+           AS ledger_id,
        movement_id AS request_id, product_id, warehouse_id, if(side = 'credit', 'IN', 'OUT') AS movement_type, quantity,
        if(side = 'credit', unit_cost, NULL) AS unit_cost, created_at,
        (coalesce(opening, 0) + sum(change) OVER (PARTITION BY product_id, warehouse_id ORDER BY step))::DECIMAL(28,4)

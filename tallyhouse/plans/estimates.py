@@ -38,7 +38,8 @@ def approx_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str, first_month: date = FORECAST_START) -> DataFrame:
     """Each product's forecast outbound demand for a held-out quarter, beside the actual demand."""
-    return forecasting.demand_forecast(feed_lines(spark, data_dir), read_table(spark, data_dir, "products"), first_month)
+    products = read_table(spark, data_dir, "products")
+    return forecasting.demand_forecast(feed_lines(spark, data_dir), products, first_month)
 
 
 def dead_stock_risk(spark: SparkSession, data_dir: str, cut: datetime = RISK_CUT) -> DataFrame:

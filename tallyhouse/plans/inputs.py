@@ -89,7 +89,10 @@ _OUTBOUND_SQL = "coalesce(lower(movement_type) IN ('out', 'sale', 'dispatch', 'i
 CLEAN_MOVEMENTS_SQL = f"SELECT {', '.join(MOVEMENT_COLUMNS)} FROM ({FEED_LINES_SQL})"
 
 # The start of a statement in which ``counts`` is the cleaned inventory and ``lines`` the cleaned feed.
-WITH_INPUTS = f"WITH counts AS ({CLEAN_INVENTORY_SQL}), lines AS (SELECT *, {_OUTBOUND_SQL} AS outbound FROM ({FEED_LINES_SQL}))"
+WITH_INPUTS = f"""
+WITH counts AS ({CLEAN_INVENTORY_SQL}),
+lines AS (SELECT *, {_OUTBOUND_SQL} AS outbound FROM ({FEED_LINES_SQL}))
+"""
 
 
 def outbound_movements(spark: SparkSession, data_dir: str) -> DataFrame:

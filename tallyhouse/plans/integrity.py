@@ -165,8 +165,8 @@ UNION ALL
 SELECT 'products', product_id,
        CASE WHEN fails THEN 'check'
             WHEN product_id > min(product_id) OVER (PARTITION BY sku, fails) THEN 'duplicate'
-            WHEN category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM categories EXCEPT FROM rejected)
-                THEN 'orphan' END
+            WHEN category_id IS NOT NULL
+                AND category_id NOT IN (SELECT category_id FROM categories EXCEPT FROM rejected) THEN 'orphan' END
 FROM ({_screened_sql("products")})
 """
 
@@ -203,7 +203,8 @@ def append_stock_rows(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 
 APPEND_STOCK_ROWS_SQL = f"""
-SELECT (SELECT coalesce(max(stock_id), 0) FROM stock) + row_number() OVER (ORDER BY product_id, warehouse_id) AS stock_id,
+SELECT (SELECT coalesce(max(stock_id), 0) FROM stock) + row_number() OVER (ORDER BY product_id, warehouse_id)
+           AS stock_id,
        product_id, warehouse_id, 0::DECIMAL(18,4) AS quantity, 0::DECIMAL(18,4) AS reserved_quantity,
        reorder_point::DECIMAL(18,4) AS reorder_point, 0::DECIMAL(18,4) AS safety_stock,
        NULL::TIMESTAMPTZ AS last_movement_at, {AS_OF_SQL} AS created_at, {AS_OF_SQL} AS updated_at
@@ -248,7 +249,8 @@ def delete_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DELETE_WAREHOUSES_SQL = " UNION ".join(
     f"SELECT '{table}' AS table_name, #1 AS record_id, '{column}' AS column_name, '{action}' AS action,"
-    f" {column} AS warehouse_id FROM {table} WHERE {column} IN (SELECT warehouse_id FROM warehouses WHERE NOT is_active)"
+    f" {column} AS warehouse_id FROM {table}"
+    f" WHERE {column} IN (SELECT warehouse_id FROM warehouses WHERE NOT is_active)"
     for table, column, action in [
         ("stock", "warehouse_id", "delete"),
         ("stock_movements", "from_warehouse_id", "set_null"),

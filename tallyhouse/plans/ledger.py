@@ -62,7 +62,8 @@ sides AS (
     SELECT *, 'debit' AS side, from_warehouse_id AS warehouse_id, -quantity AS change FROM valid
     WHERE movement_type IN ('OUT', 'TRANSFER') OR movement_type = 'ADJUSTMENT' AND to_warehouse_id IS NULL
     UNION ALL
-    SELECT *, 'credit', to_warehouse_id, quantity FROM valid WHERE movement_type <> 'OUT' AND to_warehouse_id IS NOT NULL
+    SELECT *, 'credit', to_warehouse_id, quantity FROM valid
+    WHERE movement_type <> 'OUT' AND to_warehouse_id IS NOT NULL
 ),
 legs AS (
     SELECT l.*, s.quantity AS opening,

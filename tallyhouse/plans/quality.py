@@ -36,7 +36,8 @@ marked AS (
     SELECT *, epoch_us(max(modified_date) OVER earlier) - epoch_us(modified_date) AS gap
     FROM lines WINDOW earlier AS (ORDER BY epoch_us(delivered_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT {utc_date_sql("delivered_at")} AS delivery_date, count(*) AS n_lines, count(*) - count(modified_date) AS n_undated,
+SELECT {utc_date_sql("delivered_at")} AS delivery_date,
+       count(*) AS n_lines, count(*) - count(modified_date) AS n_undated,
        count(*) FILTER (gap > 0) AS n_late, coalesce(sum(quantity) FILTER (gap > 0), 0)::DECIMAL(28,4) AS late_quantity,
        max(gap) FILTER (gap > 0) // 1000000 AS max_late_seconds
 FROM marked GROUP BY ALL

@@ -104,7 +104,8 @@ def daily_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_TOTALS_SQL = f"""
 {WITH_INPUTS}
-SELECT product_id, {utc_date_sql("modified_date")} AS date, sum(quantity)::DECIMAL(28,4) AS quantity, count(*) AS n_lines
+SELECT product_id, {utc_date_sql("modified_date")} AS date,
+       sum(quantity)::DECIMAL(28,4) AS quantity, count(*) AS n_lines
 FROM lines WHERE modified_date IS NOT NULL GROUP BY ALL
 """
 

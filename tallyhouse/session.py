@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +31,8 @@ SESSION_DEFAULTS = {
 
 T = TypeVar("T")
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def build_session(
     app_name: str = "tallyhouse", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -63,16 +67,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, where it outlives any executor.
 
     Readers fetch only the columns they need, and Spark plans with the table's true size. The table
-    is removed when the application ends.
+    is removed at the end of the enclosing ``discarding_intermediates``, or else of the application.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "intermediate")
     rows.write.parquet(path)
     file_system, location = locate(spark, path)
-    file_system.deleteOnExit(location)
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove the tables that ``materialize`` wrote during a block or a decorated job, when it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order.
 
@@ -85,5 +100,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and wait for all; any failure is raised."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

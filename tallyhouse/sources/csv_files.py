@@ -27,7 +27,10 @@ _DIALECT = {
     **EXACT_TIME_OPTIONS,
 }
 WRITE_OPTIONS = _DIALECT
-READ_OPTIONS = {**_DIALECT, "enforceSchema": "false"}
+
+# An empty field is null and a quoted one ("") is empty text. Spark tells the two apart only if its
+# marker for null is something else, so this one is made of code points that text never holds.
+READ_OPTIONS = {**_DIALECT, "enforceSchema": "false", "nullValue": "\ufffe\uffff"}
 
 
 def read_feed(

@@ -41,9 +41,10 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows``, whose keys must be new."""
+    """Add ``rows``, whose keys must be new. ``folder`` is set by ``TableStore.prepare_append``."""
 
     rows: DataFrame
+    folder: str | None = None
 
 
 @dataclass(frozen=True)
@@ -133,6 +134,11 @@ class TableStore:
             self._record(layouts, {})
         return self
 
+    def prepare_append(self, name: str, rows: DataFrame) -> Append:
+        """Write rows ahead of their commit, so that other changes can be derived from the written files."""
+        layout = _write_whole(rows, self._fresh_folder(name))
+        return Append(self.spark.read.schema(layout.schema).parquet(*layout.folders), *layout.folders)
+
     def commit(
         self, changes: Mapping[str, Change | Callable[[], Change]], counters: Mapping[str, int] | None = None
     ) -> None:
@@ -154,12 +160,18 @@ class TableStore:
     def _write(self, name: str, change: Change | Callable[[], Change]) -> _Layout:
         """Write one change to a fresh folder, and return the layout that the table will then have."""
         change = change() if callable(change) else change
-        folder = f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}"
+        layout = self._layouts.get(name)
+        if isinstance(change, Append) and change.folder:
+            layout = layout or _Layout(_schema_of(change.rows), [])
+            if layout.schema == _schema_of(change.rows) and not layout.patches:
+                return replace(layout, folders=[*layout.folders, change.folder])
+
+        folder = self._fresh_folder(name)
         patch = conform_columns(change.rows, {DELETED: (False, "boolean")})
-        if name not in self or isinstance(change, Replace):
+        if layout is None or isinstance(change, Replace):
             return _write_whole(_surviving(patch), folder)
 
-        layout, stored = self._layouts[name], self.read(name)
+        stored = self.read(name)
         keys = list(change.keys) if isinstance(change, Upsert) else layout.keys
         patch = stack([stored.limit(0), patch])
         same_shape = _schema_of(patch) == _patch_schema(layout) and layout.keys in ([], keys)
@@ -171,6 +183,9 @@ class TableStore:
         _surviving(patch).write.parquet(folder)
         return replace(layout, folders=[*layout.folders, folder])
 
+    def _fresh_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}"
+
     def _merged_patches(self, layout: _Layout) -> DataFrame:
         """The newest patch row of each key."""
         patches = [self.spark.read.schema(_patch_schema(layout)).parquet(path) for path in layout.patches]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.cleaning import clean_movements
+from tallyhouse.operators.cleaning import clean_movements, empty_text_to_null
 from tallyhouse.operators.trends import daily_movement
-from tallyhouse.session import materialize
+from tallyhouse.session import discarding_intermediates, materialize
 from tallyhouse.sources.csv_files import stream_feed
 from tallyhouse.sources.store import TableStore, Upsert
 from tallyhouse.streaming.runner import follow, triggered
@@ -22,7 +22,7 @@ def ingest_movement_files(
     spark: SparkSession, path: str, table_dir: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Clean the CSV files that land at ``path`` and append them to a Parquet table, each exactly once."""
-    lines = clean_movements(stream_feed(spark, path))
+    lines = empty_text_to_null(clean_movements(stream_feed(spark, path)))
     writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
     return triggered(writer, interval).start(table_dir)
 
@@ -32,6 +32,7 @@ def maintain_daily_movement(raw_lines: DataFrame, root: str, interval: str | Non
     return follow(clean_movements(raw_lines), root, DAILY_TOTALS, add_to_daily_totals, interval)
 
 
+@discarding_intermediates()
 def add_to_daily_totals(store: TableStore, lines: DataFrame, batch_id: int) -> None:
     """Add one batch of cleaned lines to the days that it touches.
 

@@ -27,11 +27,12 @@ NUMBER_TEXTS = [
 ]
 TIME_TEXTS = [
     *("", "unknown", "31/12/2024", "2025-02-30", "2025-1-5", "2025-06-01 24:00:00", "2025-06-01 23:59:60"),
-    *("2025-06-01 10:00", "2025-06-01T10:00:00.1234567", "2025-06-01Z", "2025-06-01 10:00:00+0100", "1969-12-31 23:59:59"),
+    *("2025-06-01 10:00", "2025-06-01T10:00:00.1234567", "2025-06-01Z", "2025-06-01 10:00:00+0100"),
+    "1969-12-31 23:59:59",
 ]
 TEXTS = [
-    *("plain", "", " ", " padded ", 'say "hi"', '"', '""', "a,b", "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\nend"),
-    *("\n", "# hash", "null", "Größe 📦", "x" * 120, "é" * 600, '",\n"'),
+    *("plain", "", " ", " padded ", 'say "hi"', '"', '""', "a,b", "back\\slash\\", '\\"', "two\nlines"),
+    *("cr\rlf\r\nend", "\n", "# hash", "null", "Größe 📦", "x" * 120, "é" * 600, '",\n"'),
 ]
 
 
@@ -158,7 +159,8 @@ def _batches(pick: _Picker) -> list[tuple]:
 
 
 def _movements(pick: _Picker, order_ids: list[int]) -> list[tuple]:
-    kinds = [*["IN", "OUT", "TRANSFER"] * 6, "OUT", "TRANSFER", "ADJUSTMENT", "ADJUSTMENT", "RETURN", "in", "OUT ", None]
+    kinds = ["IN", "OUT", "TRANSFER"] * 6
+    kinds += ["OUT", "TRANSFER", "ADJUSTMENT", "ADJUSTMENT", "RETURN", "in", "OUT ", None]
     return [
         (
             number,

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tallyhouse.operators.ordered import MIN_HOT_ROWS_SETTING
 from tallyhouse.session import CHECKPOINT_DIR_SETTING, build_session
 from tallyhouse.sources.store import TableStore
 from tests import awkward_tables
@@ -63,7 +63,7 @@ def awkward_dir(spark: SparkSession, awkward: dict[str, list[dict]], tmp_path_fa
 @pytest.fixture
 def small_slices(spark: SparkSession) -> Iterator[None]:
     """Cut groups of a few dozen rows as if they were hot."""
-    with settings_of(spark, {MIN_SLICE_ROWS_SETTING: "16"}):
+    with settings_of(spark, {MIN_HOT_ROWS_SETTING: "32"}):
         yield
 
 

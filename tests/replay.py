@@ -27,9 +27,13 @@ def legs(movements: list[dict]) -> Iterator[tuple[dict, Key, Decimal]]:
                 yield movement, (movement["product_id"], place), change
 
 
+def _key(row: dict) -> Key:
+    return row["product_id"], row["warehouse_id"]
+
+
 def balances(stock: list[dict]) -> dict[Key, Decimal]:
     """The quantity of each stock row."""
-    return {(row["product_id"], row["warehouse_id"]): row["quantity"] for row in stock}
+    return {_key(row): row["quantity"] for row in stock}
 
 
 def moving_averages(stock: list[dict], movements: list[dict]) -> list[tuple]:
@@ -43,7 +47,8 @@ def moving_averages(stock: list[dict], movements: list[dict]) -> list[tuple]:
         if movement["movement_type"] == "IN" and cost is not None:
             blends = key in average and before > 0
             average[key] = (before * average[key] + change * cost) / held[key] if blends else cost
-    return [(*key, units, average.get(key), units * average[key] if key in average else None) for key, units in held.items()]
+    value = {key: held[key] * cost for key, cost in average.items()}
+    return [(*key, units, average.get(key), value.get(key)) for key, units in held.items()]
 
 
 @dataclass
@@ -69,11 +74,13 @@ class Issue:
     n_layers: int = 0
 
 
-def run_layers(batches: list[dict], movements: list[dict], carry_costs: bool = False) -> tuple[list[Layer], list[Issue]]:
+def run_layers(
+    batches: list[dict], movements: list[dict], carry_costs: bool = False
+) -> tuple[list[Layer], list[Issue]]:
     """Open and drain cost layers, oldest first."""
-    usable = [row for row in batches if None not in (row["product_id"], row["warehouse_id"])]
+    usable = [row for row in batches if None not in _key(row)]
     layers = [
-        Layer("batch", row["batch_id"], (row["product_id"], row["warehouse_id"]), row["remaining_qty"], row["unit_cost"])
+        Layer("batch", row["batch_id"], _key(row), row["remaining_qty"], row["unit_cost"])
         for row in sorted(usable, key=lambda row: (row["received_at"] is None, row["received_at"], row["batch_id"]))
         if (row["remaining_qty"] or 0) > 0
     ]

@@ -36,12 +36,14 @@ def test_statements_take_effect_only_in_the_right_state(spark):
 def test_snapshots_are_compared_with_null_equal_to_null(spark):
     before = frame(spark, NOTES, [(1, None), (2, None), (3, "a"), (4, "gone")])
     after = frame(spark, NOTES, [(1, None), (2, ""), (3, "a "), (5, None)])
-    net = changes.snapshot_diff(before, after, ["id"]).select("id", "operation", changes.changed_columns(before.columns))
+    differing = changes.changed_columns(before.columns)
+    net = changes.snapshot_diff(before, after, ["id"]).select("id", "operation", differing)
     assert tuples(net) == [(2, "UPDATE", "note"), (3, "UPDATE", "note"), (4, "DELETE", None), (5, "INSERT", None)]
 
 
 def test_stock_trail_wraps_only_updates(spark):
-    before, after = stock_rows(spark, (1, 1, 5), (1, 2, 5), (1, 4, 5)), stock_rows(spark, (1, 2, 6), (1, 3, 7), (1, 4, 5))
+    before = stock_rows(spark, (1, 1, 5), (1, 2, 5), (1, 4, 5))
+    after = stock_rows(spark, (1, 2, 6), (1, 3, 7), (1, 4, 5))
     row = '{{"product_id":1,"warehouse_id":{},"quantity":{}.0000}}'.format
     assert tuples(audit.stock_snapshot_audit(before, after, at("2026-01-01")), "operation", "row_data") == [
         ("DELETE", row(1, 5)),

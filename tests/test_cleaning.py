@@ -86,7 +86,8 @@ def test_names_that_collide_are_refused(spark):
 
 
 def test_only_lines_without_a_product_are_dropped(spark):
-    raw = frame(spark, "product_id bigint, quantity string, modified_date string", [(None, "1", "2024-01-01"), (1,), (1,)])
+    lines = [(None, "1", "2024-01-01"), (1,), (1,)]
+    raw = frame(spark, "product_id bigint, quantity string, modified_date string", lines)
     assert tuples(cleaning.clean_movements(raw)) == [(1, 0, None)] * 2
 
 
@@ -96,8 +97,8 @@ def test_event_time_is_chosen_per_feed_and_never_per_row(spark):
         "product_id bigint, quantity string, date string, ` TIMESTAMP` string",
         [(1, "2", "2020-01-01", "2024-05-05"), (2, "2", "2020-01-01", "unreadable")],
     )
-    conformed = cleaning.conform_feed(raw)
-    assert tuples(conformed, "product_id", "time_column", "ts", "outbound") == [(1, "timestamp", at("2024-05-05"), False)]
+    conformed = cleaning.conform_feed(raw).select("product_id", "time_column", "ts", "outbound")
+    assert tuples(conformed) == [(1, "timestamp", at("2024-05-05"), False)]
 
 
 def test_feed_without_an_event_time_fails_clearly(spark):

@@ -33,6 +33,11 @@ def test_valuation_methods(spark, method, values):
     assert tuples(valued, "warehouse_id", "total_value") == list(enumerate([*values, 0]))
 
 
+def test_stock_rows_of_one_pair_are_valued_each_alone(spark):
+    stock, batches = stock_rows(spark, (1, 1, 5), (1, 1, 5), (1, 1, 6)), batch_rows(spark, (1, 1, 5, 2), (1, 1, 5, 3))
+    assert tuples(valuation.stock_value(stock, batches, "FIFO"), "total_value") == [(10,), (10,), (13,)]
+
+
 def test_unknown_method_is_refused_in_python_and_in_sql(spark):
     stock, batches = stock_rows(spark, (1, 1, 3)), batch_rows(spark, (1, 1, 5, 2))
     with pytest.raises(ValueError, match="unknown valuation method 'fifo'"):
@@ -83,7 +88,8 @@ def test_moving_average_matches_the_replay(spark, small_slices, awkward, awkward
 
 
 def test_receipt_trace_matches_the_replay(spark, small_slices, awkward, awkward_dir):
-    assert_rows(ledger.receipt_transfer_trace(spark, awkward_dir), replay.reached_warehouses(awkward["stock_movements"]))
+    expected = replay.reached_warehouses(awkward["stock_movements"])
+    assert_rows(ledger.receipt_transfer_trace(spark, awkward_dir), expected)
 
 
 def _carried(batches: list[dict], movements: list[dict]) -> list[tuple]:
@@ -102,7 +108,8 @@ def test_carried_costs_match_the_replay(spark, small_slices, awkward, awkward_di
 
 def test_goods_and_costs_follow_a_chain_of_thousands_of_transfers(spark):
     receipt = (0, None, 1, None, 0, 4, "IN", 2.5)
-    movements = frame(spark, STOCK_MOVEMENTS, [receipt, *((n, None, 1, n - 1, n, 4, "TRANSFER") for n in range(1, 30_000))])
+    transfers = [(n, None, 1, n - 1, n, 4, "TRANSFER") for n in range(1, 30_000)]
+    movements = frame(spark, STOCK_MOVEMENTS, [receipt, *transfers])
     assert all(row["hops"] == row["warehouse_id"] for row in records(tracing.receipt_trace(movements)))
     carried = tracing.carried_transfer_costs(batch_rows(spark), movements)
     assert tuples(carried.groupBy("carried_value", "unit_cost").count()) == [(10, 2.5, 29_999)]

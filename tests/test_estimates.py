@@ -40,7 +40,8 @@ def test_quantiles_have_nearly_the_right_rank(spark, sample_dir):
     sizes = defaultdict(list)
     for row in records(valid_movements(read_table(spark, sample_dir, "stock_movements")).distinct()):
         at_source = row["movement_type"] == "OUT" or row["to_warehouse_id"] is None
-        sizes[row["movement_type"], row["from_warehouse_id" if at_source else "to_warehouse_id"]].append(row["quantity"])
+        warehouse = row["from_warehouse_id" if at_source else "to_warehouse_id"]
+        sizes[row["movement_type"], warehouse].append(row["quantity"])
     estimated = tuples(plans.approx_quantity_quantiles(spark, sample_dir))
     assert [row[:2] for row in estimated] == sorted(sizes)
     for kind, warehouse, n_movements, *quantiles, largest in estimated:
@@ -48,25 +49,29 @@ def test_quantiles_have_nearly_the_right_rank(spark, sample_dir):
         assert (n_movements, largest) == (len(group), group[-1])
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert value in group
-            assert bisect_left(group, value) / len(group) - 0.005 <= share <= bisect_right(group, value) / len(group) + 0.005
+            assert bisect_left(group, value) / len(group) <= share + 0.005
+            assert bisect_right(group, value) / len(group) >= share - 0.005
 
 
 def test_top_movers_are_found_among_more_products_than_the_sketch_tracks(spark):
     n_lines = 1_000_000
-    lines = spark.range(n_lines).selectExpr("if(id % 5 = 0, bigint(sqrt(pmod(hash(id), 160000))), id + 1000) AS product_id")
+    busy_product = "bigint(sqrt(pmod(hash(id), 160000)))"
+    lines = spark.range(n_lines).selectExpr(f"if(id % 5 = 0, {busy_product}, id + 1000) AS product_id")
     frequent = dict(tuples(lines.groupBy("product_id").count().where("count >= 400")))
     reported = tuples(estimates.top_movers(lines))
-    assert {product for product, count in frequent.items() if count >= 500} <= {row[0] for row in reported} <= set(frequent)
+    required = {product for product, count in frequent.items() if count >= 500}
+    assert required <= {row[0] for row in reported} <= set(frequent)
     assert all(abs(count - frequent[product]) <= 100 and total == n_lines for product, count, total in reported)
 
 
 @pytest.mark.parametrize(
-    "value", ["quantity", "5", "if(product_id % 3 = 0, 2, -1.5)"], ids=["spread", "all tied", "negative total"]
+    "value", ["inventory_value", "5", "if(product_id % 3 = 0, 2, -1.5)"], ids=["spread", "all tied", "negative total"]
 )
 def test_estimated_abc_classes_differ_only_at_the_borders(spark, sample_dir, value):
-    per_product = financial.product_values(clean_inventory(spark, sample_dir)).withColumnRenamed("inventory_value", "quantity")
+    per_product = financial.product_values(clean_inventory(spark, sample_dir))
     inventory = per_product.selectExpr("product_id", f"CAST({value} AS DECIMAL(18,4)) AS quantity", "1BD AS unit_cost")
-    exact = tuples(financial.abc_classification(inventory), "product_id", "inventory_value", "pct_cum", "class", "position")
+    ranked = financial.abc_classification(inventory)
+    exact = tuples(ranked, "product_id", "inventory_value", "pct_cum", "class", "position")
     estimated = tuples(financial.approximate_abc_classes(inventory))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for (*_, letter), (_, _, share, exact_letter, _) in zip(estimated, exact):

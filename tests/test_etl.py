@@ -58,7 +58,11 @@ def test_failed_read_fails_the_run(spark, tmp_path):
 
 
 def test_stopped_run_keeps_its_marks_and_the_next_stores_each_row_once(spark, tmp_path, monkeypatch):
-    counts = [(1, 1, 1, "10", "1", "2025-06-30"), (2, 1, 1, "20", "1", "2025-06-25"), (3, 1, 1, "99", "1", "2025-06-01")]
+    counts = [
+        (1, 1, 1, "10", "1", "2025-06-30"),
+        (2, 1, 1, "20", "1", "2025-06-25"),
+        (3, 1, 1, "99", "1", "2025-06-01"),
+    ]
     lines = [(1, 1, "out", "1", "2025-06-30"), (2, 1, "out", "2", None)]
     out_dir, state_dir = str(tmp_path / "out"), str(tmp_path / "state")
 
@@ -78,7 +82,7 @@ def test_stopped_run_keeps_its_marks_and_the_next_stores_each_row_once(spark, tm
     assert etl.saved_marks(spark, state_dir).load() == dict.fromkeys(["inventory", "movements"], at("2025-06-30"))
 
     restarted = run("2025-07-04")
-    assert [extract.n_rows for extract in restarted.extracts.values()] == [2, 2]
+    assert restarted.rows_read == {"inventory": 2, "movements": 2}
     assert tuples(restarted.summaries["inventory_summary"], "quantity", "turnover_ratio") == [(70, 0.1)]
     assert etl.saved_marks(spark, state_dir).load() == dict.fromkeys(["inventory", "movements"], at("2025-07-02"))
 

@@ -41,7 +41,8 @@ def test_omitted_columns_take_defaults_and_explicit_nulls_stay(spark, store):
     }
     load_tables(store, staged, NOW, parents={"products": frame(spark, PRODUCTS, [(5,)])})
 
-    assert tuples(store.read("sales_orders")) == [(1, "A", None, None, "CONFIRMED", date(2026, 1, 1), None, None, NOW, NOW)]
+    (header,) = tuples(store.read("sales_orders"))
+    assert header == (1, "A", None, None, "CONFIRMED", date(2026, 1, 1), None, None, NOW, NOW)
     lines = tuples(store.read("sales_order_details"))
     assert [line[1:] for line in lines] == [(1, 5, 2, None, 0, NOW)] * 2
     assert lines[0][0] != lines[1][0]
@@ -78,7 +79,7 @@ def test_ancestry_matches_walking_up_one_step_at_a_time(spark):
         )
         for node, path in paths.items()
     ]
-    nodes = frame(spark, "node bigint, parent bigint, weight bigint", [(node, up, node) for node, up in parents.items()])
+    nodes = frame(spark, "node bigint, parent bigint", parents.items()).selectExpr("*", "node AS weight")
     assert_rows(hierarchy.trace_ancestry(nodes, ["weight"]), expected)
 
 
@@ -102,7 +103,8 @@ def test_deleting_a_warehouse_clears_both_ends_of_a_movement(spark):
     }
     remaining = delete_rows(tables, "warehouses", "warehouse_id = 1").remaining
     assert tuples(remaining["warehouses"], "warehouse_id") == tuples(remaining["stock"], "warehouse_id") == [(2,)]
-    assert_rows(remaining["stock_movements"], movement_rows(spark, ("TRANSFER", 1), ("TRANSFER", 1, 9), ("IN", 1, None, 2)))
+    cleared = movement_rows(spark, ("TRANSFER", 1), ("TRANSFER", 1, 9), ("IN", 1, None, 2))
+    assert_rows(remaining["stock_movements"], cleared)
 
 
 def test_deleting_a_category_or_supplier_clears_references(spark):

@@ -61,8 +61,8 @@ def test_two_receipts_an_issue_and_a_transfer(spark, store):
     costing.record_movements(store, requests)
     costing.book(store, requests)
 
-    columns = ("ledger_id", "request_id", "warehouse_id", "movement_type", "quantity", "unit_cost", "reference_id", "notes")
-    assert tuples(store.read(costing.LEDGER), *columns) == [
+    columns = ("ledger_id", "request_id", "warehouse_id", "movement_type", "quantity", "unit_cost")
+    assert tuples(store.read(costing.LEDGER), *columns, "reference_id", "notes") == [
         (1, 11, 1, "IN", 100, 5, 1001, "first"),
         (2, 12, 1, "IN", 50, 6, 1002, None),
         (3, 13, 1, "OUT", 60, None, 2001, None),

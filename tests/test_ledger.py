@@ -40,7 +40,7 @@ def test_strict_mode_fails_on_any_rejected_movement(spark):
     [
         pytest.param([("IN", 5, 1, 2)], [(1, 10), (2, 5)], id="receipt creates its row"),
         pytest.param([("OUT", 15, 1, 2)], [(1, -5)], id="issue goes below zero"),
-        pytest.param([("OUT", 5, 2), ("IN", 10, None, 2), ("OUT", 12, 2)], [(1, 10), (2, -2)], id="early issue is lost"),
+        pytest.param([("OUT", 5, 2), ("IN", 10, None, 2), ("OUT", 12, 2)], [(1, 10), (2, -2)], id="early issue lost"),
         pytest.param([("TRANSFER", 5, 2, 1)], [(1, 15)], id="transfer credits even if its debit is lost"),
         pytest.param([("TRANSFER", 5, 2, 2)], [(1, 10), (2, 5)], id="transfer debits first"),
         pytest.param([("ADJUSTMENT", 5, 1, 2), ("ADJUSTMENT", 1, 2)], [(1, 10), (2, 4)], id="adjustment has one leg"),
@@ -52,9 +52,8 @@ def test_posting_rules(spark, movements, closing):
 
 
 def test_stockouts_start_only_from_above_zero(spark):
-    movements = movement_rows(
-        spark, ("OUT", 1, 1), ("IN", 6, None, 1), ("TRANSFER", 5, 1, 1), ("OUT", 7, 1), ("IN", 2, None, 1), ("OUT", 3, 1)
-    )
+    emptied_and_refilled = [("OUT", 1, 1), ("IN", 6, None, 1), ("TRANSFER", 5, 1, 1)]
+    movements = movement_rows(spark, *emptied_and_refilled, ("OUT", 7, 1), ("IN", 2, None, 1), ("OUT", 3, 1))
     episodes = history.stockout_episodes(stock_rows(spark, (1, 1, 0)), movements)
     columns = ("start_movement_id", "end_movement_id", "lowest_balance", "n_debits")
     assert tuples(episodes, *columns) == [(3, 3, 0, 1), (4, None, -3, 2)]

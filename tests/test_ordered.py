@@ -27,7 +27,8 @@ def _rows() -> list[tuple]:
 
 def _expected(rows: list[tuple], descending: bool, inclusive: bool) -> list[tuple]:
     expected = []
-    for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1]), reverse=descending), lambda row: row[0]):
+    in_order = sorted(rows, key=lambda row: (str(row[0]), row[1]), reverse=descending)
+    for _, group in groupby(in_order, lambda row: row[0]):
         group = list(group)
         for index, row in enumerate(group):
             values = [value for *_, value in group[: index + inclusive] if value is not None]

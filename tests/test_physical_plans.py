@@ -26,6 +26,7 @@ def _plan(rows: DataFrame) -> str:
         ledger.stockout_episodes,
         ledger.month_end_stock,
         ledger.count_reconciliation,
+        costing.stock_value_lifo,
         costing.cost_layers,
         costing.fifo_cost_of_issues,
         costing.moving_average_cost,

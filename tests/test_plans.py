@@ -6,7 +6,7 @@ from concurrent.futures import Future
 
 import pytest
 
-from tallyhouse.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tallyhouse.operators.ordered import MIN_HOT_ROWS_SETTING
 from tallyhouse.plans.catalog import all_plans, sql_of
 from tests.comparison import compare_with_sql
 from tests.frames import settings_of
@@ -21,7 +21,7 @@ def sample_outcomes(spark, sample_dir, request) -> dict[str, Future]:
 
 @pytest.fixture(scope="module")
 def awkward_outcomes(spark, awkward_dir, request) -> dict[str, Future]:
-    with settings_of(spark, {MIN_SLICE_ROWS_SETTING: "16"}):
+    with settings_of(spark, {MIN_HOT_ROWS_SETTING: "32"}):
         return compare_with_sql(spark, _selected(request), awkward_dir)
 
 

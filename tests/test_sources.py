@@ -26,8 +26,8 @@ from tests.comparison import tuples
 from tests.frames import at, frame
 
 # Hard cases for a CSV reader, made up for the tests.
-NOTES = [*TEXTS, "long " * 300_000, "\r", "\r\n", "\r\nfirst", "tab\there", "\ufeffmark", "sep\u2028arator", "nul\0byte", '\\",\\']
-NOTES_READ_BACK = [(number, note or None) for number, note in enumerate(NOTES)]
+NOTES = [*TEXTS, "long " * 300_000]
+NOTES += ["\r", "\r\n", "\r\nfirst", "tab\there", "\ufeffmark", "sep\u2028arator", "nul\0byte", '\\",\\']
 
 PAIRS = "id bigint, note string"
 
@@ -42,12 +42,15 @@ def test_csv_text_comes_back_exactly(spark, tmp_path, line_end, encoding):
     rows = [("Reference", " LINE_no ", "Notes"), *((note, number, note) for number, note in enumerate(NOTES))]
     write_csv(tmp_path / "feed.csv", rows, encoding, lineterminator=line_end)
     lines = read_feed(spark, str(tmp_path))
-    assert tuples(lines, "line_no", "notes") == tuples(lines, "line_no", "reference") == NOTES_READ_BACK
+    # Python's writer leaves empty text unquoted, which reads as null.
+    expected = [(number, note or None) for number, note in enumerate(NOTES)]
+    assert tuples(lines, "line_no", "notes") == tuples(lines, "line_no", "reference") == expected
 
 
-def test_csv_round_trip(spark, tmp_path):
-    path = save_csv(frame(spark, "line_no bigint, notes string", enumerate(NOTES)), str(tmp_path), "lines")
-    assert tuples(read_feed(spark, path)) == NOTES_READ_BACK
+def test_csv_round_trip_tells_empty_text_from_null(spark, tmp_path):
+    rows = list(enumerate([*NOTES, None]))
+    path = save_csv(frame(spark, "line_no bigint, notes string", rows), str(tmp_path), "lines")
+    assert tuples(read_feed(spark, path)) == rows
 
 
 @pytest.mark.parametrize("header", [("quantity", " Quantity"), ("quantity", "quantity")])

@@ -66,7 +66,8 @@ def test_purchase_orders_and_their_log(store, awkward_dir, run_in_two_deliveries
     merged = store.refresh().read("purchase_orders")
     assert_same_table(merged.toArrow(), run_sql(auditing.MERGE_PURCHASE_ORDER_CHANGES_SQL, awkward_dir))
 
-    log, expected = store.read(orders.log_name(PURCHASE_ORDERS)), run_sql(auditing.PURCHASE_ORDER_AUDIT_LOG_SQL, awkward_dir)
+    log = store.read(orders.log_name(PURCHASE_ORDERS))
+    expected = run_sql(auditing.PURCHASE_ORDER_AUDIT_LOG_SQL, awkward_dir)
     assert_same_table(log.select(*expected.column_names).toArrow(), expected)
     assert [audit_id for _, audit_id in tuples(log, "change_id", "audit_id")] == list(range(1, expected.num_rows + 1))
 

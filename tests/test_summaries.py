@@ -49,7 +49,8 @@ def test_feed_without_types_or_sites_has_no_sales_and_no_lanes(spark):
 
 
 def test_daily_figures_cover_only_days_with_lines(spark):
-    movements = frame(spark, MOVEMENTS, [(1, 4, "2025-01-01"), (1, 6, "2025-01-01 23:59"), (1, 20, "2025-01-10"), (1, 9)])
+    lines = [(1, 4, "2025-01-01"), (1, 6, "2025-01-01 23:59"), (1, 20, "2025-01-10"), (1, 9)]
+    movements = frame(spark, MOVEMENTS, lines)
     assert tuples(trends.daily_profile(movements)) == [(1, 2, 15, 20)]
 
 
@@ -61,7 +62,8 @@ def test_trend_periods_include_their_earlier_end(spark):
 
 def test_sites_repeat_per_lane_and_may_have_their_own_capacity(spark):
     inventory = frame(spark, INVENTORY, [(1, 50, 1, 1), (None, 20, 1, 2)])
-    movements = frame(spark, MOVEMENTS, [(1, 5, None, "in", 1, 2), (1, 6, None, "out", 1, 3), (1, 7, None, "out", 9, 1)])
+    lines = [(1, 5, None, "in", 1, 2), (1, 6, None, "out", 1, 3), (1, 7, None, "out", 9, 1)]
+    movements = frame(spark, MOVEMENTS, lines)
     capacities = frame(spark, "site_id bigint, capacity bigint", [(2, 10)])
     assert tuples(sites.warehouse_summary(inventory, movements, Settings(default_capacity=100), capacities)) == [
         (1, 50, 100, 0.5, 1, 2, 5),
