@@ -55,6 +55,7 @@ def layer_queue(batches: DataFrame, entries: DataFrame, drop_copies: bool = True
         .preceding(lowest_surplus=lowest("surplus"))
         .with_columns(start=F.expr(f"CAST(if(is_credit, received - change, {drawn_before}) AS {TOTAL})"))
         .with_columns(end=F.expr(f"CAST(least(start + abs(change), received) AS {TOTAL})"))
+        .drop("received", "surplus", "lowest_surplus")
     )
 
 

@@ -118,8 +118,8 @@ class Ordered:
         is_hot, slice_rows = _find_hot_groups(rows, keys)
         whole, sliced = rows, None
         if is_hot is not None:
-            whole, hot = rows.where(~is_hot), rows.where(is_hot)
-            sliced = _cut(materialize(hot.distinct() if drop_copies else hot), keys, order, slice_rows)
+            whole = rows.where(~is_hot)
+            sliced = _cut_and_deal(rows.where(is_hot), keys, order, slice_rows, drop_copies)
         if drop_copies:
             # These groups are small even with their copies, so one shuffle serves this and the windows.
             whole = whole.repartition(*keys).distinct()
@@ -131,10 +131,9 @@ class Ordered:
         n_rows, hot_rows = rows.selectExpr("count(*)", _hot_rows_sql(rows.sparkSession, "count(*)", smallest)).first()
         slice_rows = _slice_rows(hot_rows)
         if n_rows < hot_rows:
-            ordered = cls(rows, None, [], order, slice_rows)
-        else:
-            ordered = cls(None, _cut(rows, [], order, slice_rows), [], order, slice_rows)
-        return ordered._each_part(lambda part: part.distinct()) if drop_copies else ordered
+            return cls(rows.distinct() if drop_copies else rows, None, [], order, slice_rows)
+        sliced, _ = _cut(rows, [], order, slice_rows)
+        return cls(None, sliced.distinct() if drop_copies else sliced, [], order, slice_rows)
 
     @property
     def rows(self) -> DataFrame:
@@ -157,6 +156,10 @@ class Ordered:
         """Add or replace columns other than those of the keys and the order."""
         return self._each_part(lambda rows: rows.withColumns(columns))
 
+    def drop(self, *names: str) -> Ordered:
+        """Remove columns other than those of the keys and the order."""
+        return self._each_part(lambda rows: rows.drop(*names))
+
     def join(self, per_group: DataFrame) -> Ordered:
         """Add the columns of a table with at most one row per group; null where it has none."""
         keys = list(self.keys)
@@ -172,7 +175,7 @@ class Ordered:
         """The same groups in another order. Only the hot ones are cut and shuffled again."""
         order, sliced = [_column(key) for key in order], self.sliced
         if sliced is not None:
-            sliced = _cut(materialize(sliced.drop(SLICE)), self.keys, order, self.slice_rows)
+            sliced = _cut_and_deal(materialize(sliced.drop(SLICE)), self.keys, order, self.slice_rows)
         return replace(self, sliced=sliced, order=order, descending=False)
 
     def _each_part(self, step: Callable[[DataFrame], DataFrame]) -> Ordered:
@@ -239,8 +242,8 @@ def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | Non
     return F.expr(f"{group} IN ({', '.join(str(row.hash) for row in hot)})"), _slice_rows(hot[0].hot_rows)
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_rows: float) -> DataFrame:
-    """Add ``SLICE``, cutting each group at evenly spaced rows of a sample.
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_rows: float) -> tuple[DataFrame, int]:
+    """Add ``SLICE``, cutting each group at evenly spaced rows of a sample; also give the number of cuts.
 
     The cuts become a literal, so a row lands in the same slice however often it is recomputed.
     """
@@ -260,10 +263,28 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_ro
     cuts = F.from_json(F.lit(all_cuts), f"array<{place_type}>", EXACT_TIME_OPTIONS)
     placed = placed.withColumns({"_cuts": cuts, "_place": F.col("_place").cast(place_type)})
     # Binary search for the number of cuts at or before the row, one bit at a time.
-    for bit in reversed(range(sum(group.n_cuts for group in per_group).bit_length())):
+    n_cuts = sum(group.n_cuts for group in per_group)
+    for bit in reversed(range(n_cuts.bit_length())):
         further = f"{SLICE} + {1 << bit}"
         placed = placed.withColumn(SLICE, F.expr(f"if(try_element_at(_cuts, {further}) <= _place, {further}, {SLICE})"))
-    return placed.drop("_place", "_cuts")
+    return placed.drop("_place", "_cuts"), n_cuts
+
+
+def _cut_and_deal(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_rows: float, drop_copies: bool = False
+) -> DataFrame:
+    """``_cut``, and deal the slices out evenly in one shuffle that every window and carry-in then reuses.
+
+    The rows cross that shuffle packed into one value. Otherwise each reader would prune them to its
+    own columns, and so need a shuffle of its own.
+    """
+    sliced, n_cuts = _cut(rows, keys, order, slice_rows)
+    if drop_copies:
+        # Copies cannot be cut apart, so they are merged on the map side first.
+        sliced = sliced.distinct()
+    n_partitions = min(n_cuts + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packed = sliced.select(SLICE, F.array(F.struct(*rows.columns)).alias("row"))
+    return packed.repartitionById(n_partitions, SLICE).select(SLICE, F.inline("row"))
 
 
 def _min_hot_rows(spark: SparkSession) -> int:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import orders, posting
 from tallyhouse.model import EXTERNAL_MOVEMENTS, PURCHASE_ORDER_CHANGES, PURCHASE_ORDERS, STOCK_MOVEMENTS, Table
@@ -15,7 +16,7 @@ from tallyhouse.plans import auditing, inputs, ledger, replenishment, summaries
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import feeds
 from tallyhouse.streaming.ledger import ALERTS, STOCK_LOG, maintain_purchase_orders, maintain_stock
-from tallyhouse.streaming.runner import stream_table
+from tallyhouse.streaming.runner import follow, stream_table
 from tests.comparison import assert_same_table, run_sql, tuples
 from tests.frames import arrow_table
 
@@ -78,6 +79,19 @@ def test_daily_totals_take_in_late_lines(store, awkward_dir, run_in_two_deliveri
     assert_same_table(totals.toArrow(), run_sql(summaries.DAILY_TOTALS_SQL, awkward_dir))
 
 
+def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(spark, store, awkward_dir):
+    plans = []
+
+    def note_plan(batch_store: TableStore, batch: DataFrame, _batch_id: int) -> None:
+        for rows in (batch, batch_store.read("stock")):
+            plans.append(rows.distinct()._jdf.queryExecution().executedPlan().nodeName())
+
+    store.adopt(awkward_dir, "stock")
+    movements = stream_table(spark, f"{awkward_dir}/stock_movements*", STOCK_MOVEMENTS)
+    follow(movements, store.root, "plans", note_plan, None).awaitTermination()
+    assert plans == ["AdaptiveSparkPlan"] * 2
+
+
 def _land_csv(path: Path, lines: list[dict]) -> None:
     with path.open("w", newline="", encoding="utf-8") as file:
         writer = csv.DictWriter(file, sorted(EXTERNAL_MOVEMENTS.columns))
