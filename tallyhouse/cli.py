@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from tallyhouse.config import load_config
-from tallyhouse.jobs import costing, etl, loading, orders, posting
+from tallyhouse.jobs import costing, etl, loading, orders, posting, purging
 from tallyhouse.model import PURCHASE_ORDER_CHANGES, STOCK_MOVEMENTS, TABLES
 from tallyhouse.plans.catalog import all_plans
 from tallyhouse.session import build_session
@@ -71,6 +71,11 @@ def _merge(args: argparse.Namespace) -> None:
     orders.merge_changes(store, store.spark.read.schema(PURCHASE_ORDER_CHANGES.schema).parquet(args.path))
 
 
+def _purge(args: argparse.Namespace) -> None:
+    """Delete the rows of a stored table that meet a SQL condition, under the foreign keys."""
+    purging.purge(TableStore(_spark(), args.store), args.table, args.condition, args.audit, args.as_of)
+
+
 def _export(args: argparse.Namespace) -> None:
     """Write one table of a store to a new folder as plain Parquet."""
     TableStore(_spark(), args.store).read(args.table).write.parquet(args.out)
@@ -117,6 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", help='such as "1 minute"; default: take what has landed and stop')
     command(_book, "store", "path").add_argument("--audit", action="store_true", help="log every row change")
     command(_merge, "store", "path")
+    purge = command(_purge, "store", "table", "condition")
+    purge.add_argument("--audit", action="store_true", help="log every row that is deleted or loses a reference")
     command(_export, "store", "table", "out")
     query = command(_query)
     query.add_argument("name", choices=all_plans(), metavar="name")

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from tallyhouse.jobs.etl import Sources
+from tallyhouse.model import EXTERNAL_MOVEMENTS, INVENTORY, Table
 from tallyhouse.settings import Settings
-from tallyhouse.sources.extracts import CsvSource, DatabaseSource, ParquetSource, Source
+from tallyhouse.sources.extracts import CsvSource, DatabaseSource, EmptySource, ParquetSource, Source
 
 _SOURCE_KINDS = {"database": DatabaseSource, "csv": CsvSource, "parquet": ParquetSource}
 
@@ -30,13 +31,15 @@ def load_config(path: str) -> RunConfig:
         entries = tomllib.load(file)
     try:
         sources = entries.pop("sources")
-        for name in ("inventory", "movements"):
-            sources[name] = _source(sources[name])
+        for name, table in (("inventory", INVENTORY), ("movements", EXTERNAL_MOVEMENTS)):
+            sources[name] = _source(sources[name], table)
         settings = {name: tuple(v) if isinstance(v, list) else v for name, v in entries.pop("settings", {}).items()}
         return RunConfig(Sources(**sources), Settings(**settings), **entries)
     except (KeyError, TypeError) as error:
         raise ValueError(f"missing or unknown setting in {path}: {error}") from error
 
 
-def _source(entries: dict[str, Any]) -> Source:
+def _source(entries: dict[str, Any], table: Table) -> Source:
+    if not entries.pop("enabled", True):
+        return EmptySource(table)
     return _SOURCE_KINDS[entries.pop("kind")](**entries)

@@ -7,10 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.stock import stock_upsert, touched_rows
-from tallyhouse.model import COSTING_LEDGER, STOCK, STOCK_IN_BATCHES
+from tallyhouse.model import COSTING_LEDGER, STOCK, STOCK_IN_BATCHES, STOCK_MOVEMENTS
 from tallyhouse.operators.booking import booked_batches, booked_stock, booking_audit, ledger_entries
+from tallyhouse.operators.integrity import apply_defaults
 from tallyhouse.operators.layers import open_batches
-from tallyhouse.operators.ledger import valid_movements
 from tallyhouse.operators.numbering import last_id
 from tallyhouse.session import discarding_intermediates, materialize, run_together
 from tallyhouse.sources.store import Append, TableStore, Upsert
@@ -22,12 +22,12 @@ COSTING_LOG = "costing_audit_log"
 
 def record_movements(store: TableStore, movements: DataFrame, **options) -> None:
     """Book the receipts and issues among ``movements``; see ``book``."""
-    book(store, valid_movements(movements, "IN", "OUT"), **options)
+    book(store, movements.where("movement_type IN ('IN', 'OUT')"), **options)
 
 
 def transfer_stock(store: TableStore, movements: DataFrame, **options) -> None:
     """Book each transfer among ``movements`` as an issue and a receipt, both or neither; see ``book``."""
-    book(store, valid_movements(movements, "TRANSFER"), **options)
+    book(store, movements.where("movement_type = 'TRANSFER'"), **options)
 
 
 @discarding_intermediates()
@@ -44,7 +44,8 @@ def book(
     ``audit`` logs every row change. A request that is in the ledger already is skipped. A new ledger
     starts its ids one above ``ids_above``, or else above those that the batches refer to.
     """
-    by_request_id = requests.withColumnRenamed("movement_id", "request_id")
+    as_of = as_of or datetime.now(UTC)
+    by_request_id = apply_defaults(requests, STOCK_MOVEMENTS, as_of).withColumnRenamed("movement_id", "request_id")
     fresh = store.unseen(by_request_id, "request_id", LEDGER).withColumnRenamed("request_id", "movement_id")
     if ids_above is None and LEDGER not in store.counters:
         ids_above = last_id(store.read(BATCHES), "movement_id")
@@ -65,7 +66,7 @@ def book(
     closing = booked_stock(stock, entries)
     changes = {
         LEDGER: booked,
-        STOCK.name: lambda: stock_upsert(store, stock, closing, as_of or datetime.now(UTC)),
+        STOCK.name: lambda: stock_upsert(store, stock, closing, as_of),
         BATCHES: lambda: Upsert(booked_batches(batches, entries, batch_id_offset), ["batch_id"]),
     }
     if audit:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.stock import stock_upsert, touched_rows
 from tallyhouse.model import STOCK, STOCK_MOVEMENTS
 from tallyhouse.operators.audit import log_inserts
+from tallyhouse.operators.integrity import apply_defaults
 from tallyhouse.operators.ledger import closing_stock, legs_with_copies, with_reject_reason
 from tallyhouse.session import discarding_intermediates, materialize
 from tallyhouse.sources.store import Append, TableStore
@@ -37,10 +38,11 @@ def post_movements(
     One commit appends them to the ledger and to its audit log, updates the stock, sets the rejected
     ones aside with their reason, and appends to each ``derived`` table. A movement whose id the store
     has seen before is skipped, so a rerun or a repeated delivery posts nothing twice. With
-    ``strict``, one rejected movement fails the run instead.
+    ``strict``, one rejected movement fails the run instead. Omitted columns take their defaults.
     """
     as_of = as_of or datetime.now(UTC)
     key = STOCK_MOVEMENTS.key
+    movements = apply_defaults(movements, STOCK_MOVEMENTS, as_of)
     judged = with_reject_reason(store.unseen(movements, key, LEDGER, REJECTED), strict)
     posted = store.prepare_append(LEDGER, judged.where("reject_reason IS NULL").drop("reject_reason").distinct())
     valid = posted.rows

@@ -48,7 +48,7 @@ def read_feed(
     """
     if missing_ok and not exists(spark, path):
         logger.warning("No CSV feed at %s", path)
-        return spark.range(0).select(*(F.lit(None).cast(f.data_type).alias(f.name) for f in table.fields))
+        return spark.createDataFrame([], table.schema)
     schema, layout = _layout(spark, path, table)
     return _typed(spark.read.schema(schema).options(**layout).csv(path, multiLine=multiline), table)
 

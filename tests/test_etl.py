@@ -13,7 +13,7 @@ from tallyhouse.config import load_config
 from tallyhouse.jobs import etl
 from tallyhouse.model import EXTERNAL_MOVEMENTS, INVENTORY
 from tallyhouse.settings import DEFAULTS
-from tallyhouse.sources.extracts import DatabaseSource, FrameSource, ParquetSource
+from tallyhouse.sources.extracts import DatabaseSource, EmptySource, FrameSource, ParquetSource
 from tests.comparison import tuples
 from tests.frames import arrow_table, at, frame
 
@@ -42,7 +42,7 @@ def test_run_from_a_config_file_and_then_an_empty_run_that_replaces_it(spark, tm
     assert tuples(spark.read.csv(f"{out}/inventory_summary.csv", summary.schema, header=True)) == tuples(summary)
     assert "<td>&lt;b&gt;</td>" in (out / "report.html").read_text()
 
-    nothing = etl.Sources(FrameSource(frame(spark, INVENTORY)), FrameSource(frame(spark, EXTERNAL_MOVEMENTS)))
+    nothing = etl.Sources(EmptySource(INVENTORY), EmptySource(EXTERNAL_MOVEMENTS))
     for name, rows in etl.run_full(spark, nothing, str(out), at("2025-07-01")).items():
         written = pq.read_table(out / f"{name}.parquet")
         assert (written.num_rows, written.column_names) == (0, rows.columns)
@@ -88,7 +88,7 @@ def test_stopped_run_keeps_its_marks_and_the_next_stores_each_row_once(spark, tm
 
 
 def test_first_mark_is_kept_when_nothing_is_taken(spark):
-    extract = etl.extract_inventory(spark, FrameSource(frame(spark, INVENTORY)), None, at("2025-07-01"))
+    extract = etl.extract_inventory(spark, EmptySource(INVENTORY), None, at("2025-07-01"))
     assert (extract.n_rows, extract.mark) == (0, at("2025-06-24"))
 
 
@@ -98,6 +98,11 @@ def test_example_config_shows_the_defaults():
     assert isinstance(config.sources.inventory, DatabaseSource)
 
 
+def test_source_can_be_switched_off(tmp_path):
+    (tmp_path / "run.toml").write_text(EXAMPLE_CONFIG.read_text().replace("enabled = true", "enabled = false"))
+    assert load_config(str(tmp_path / "run.toml")).sources.inventory == EmptySource(INVENTORY)
+
+
 def test_misspelled_setting_is_refused(tmp_path):
     (tmp_path / "run.toml").write_text(EXAMPLE_CONFIG.read_text().replace("trend_days", "trend_dayz"))
     with pytest.raises(ValueError, match="trend_dayz"):

@@ -8,11 +8,11 @@ from datetime import date
 import pytest
 
 from tallyhouse.jobs.loading import load_outcomes, load_tables
-from tallyhouse.jobs.purging import purge
+from tallyhouse.jobs.purging import PURGE_LOG, purge
 from tallyhouse.jobs.stock import append_stock_rows
 from tallyhouse.model import CATEGORIES, PRODUCTS, SUPPLIERS, WAREHOUSES
 from tallyhouse.operators import hierarchy, integrity
-from tallyhouse.operators.deletion import delete_rows
+from tallyhouse.operators.deletion import delete_rows, deletion_log
 from tallyhouse.sources.store import Replace
 from tests.comparison import assert_rows, tuples
 from tests.frames import at, frame, movement_rows, stock_rows
@@ -90,7 +90,11 @@ def test_blocked_products_keep_their_stock(spark, store):
         "stock_movements": movement_rows(spark, ("RETURN", 1)),
     }
     store.commit({name: Replace(rows) for name, rows in tables.items()})
-    purge(store, "products", "product_id < 3")
+    purge(store, "products", "product_id < 3", audit=True)
+    assert tuples(store.read(PURGE_LOG), "table_name", "operation", "record_id") == [
+        ("products", "DELETE", 2),
+        ("stock", "DELETE", 2),
+    ]
     assert tuples(store.read("products"), "product_id") == tuples(store.read("stock"), "product_id") == [(1,), (3,)]
 
 
@@ -101,7 +105,10 @@ def test_deleting_a_warehouse_clears_both_ends_of_a_movement(spark):
         "stock": stock_rows(spark, (1, 1, 5), (1, 2, 5)),
         "stock_movements": movements,
     }
-    remaining = delete_rows(tables, "warehouses", "warehouse_id = 1").remaining
+    deletion = delete_rows(tables, "warehouses", "warehouse_id = 1")
+    log = deletion_log(tables, deletion, NOW).where("table_name = 'stock_movements'")
+    assert tuples(log, "operation", "record_id") == [("UPDATE", 1), ("UPDATE", 2)]
+    remaining = deletion.remaining
     assert tuples(remaining["warehouses"], "warehouse_id") == tuples(remaining["stock"], "warehouse_id") == [(2,)]
     cleared = movement_rows(spark, ("TRANSFER", 1), ("TRANSFER", 1, 9), ("IN", 1, None, 2))
     assert_rows(remaining["stock_movements"], cleared)
