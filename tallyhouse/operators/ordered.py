@@ -12,32 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import TOTAL, or_zero
-from tallyhouse.functions.times import EXACT_TIME_OPTIONS
 from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.slicing import SLICE, Slicing, find_hot_groups, slice_table
 from tallyhouse.session import materialize
 
-# The column that numbers the slices of a hot group, in ascending order of its rows.
-SLICE = "_slice"
-
-# A group is hot if it holds half of one core's share of the rows, within these bounds. The lower one
-# is a session setting. A table that is a single group has no other parallelism, so it is cut sooner.
-MIN_HOT_ROWS_SETTING = "spark.tallyhouse.minHotGroupRows"
-_MIN_HOT_ROWS = 16_384
-_MIN_HOT_TABLE_ROWS = 256
-_ALWAYS_HOT_ROWS = 4_000_000
-_MIN_CORES = 8
-
-# The slices in a group that is just hot, and the sampled rows per slice that place the cuts.
-_SLICES_PER_HOT_GROUP = 4
-_SAMPLES_PER_SLICE = 16
-
-# Bounds the sample, the list of cuts and the broadcast carry-in table, however large the input is.
-_MAX_SLICES = 65_536
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -91,14 +73,14 @@ class Ordered:
     Attributes:
         whole: the rows of the groups that are not cut, or None if there can be none.
         sliced: the rows of the hot groups with their ``SLICE``, or None if no group is hot.
-        slice_rows: the intended size of a slice.
+        slicing: how the hot groups are cut.
     """
 
     whole: DataFrame | None
     sliced: DataFrame | None
     keys: Sequence[str]
     order: Sequence[Column]
-    slice_rows: float
+    slicing: Slicing | None
     descending: bool = False
 
     @classmethod
@@ -115,25 +97,23 @@ class Ordered:
 
     @classmethod
     def _of_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], drop_copies: bool) -> Ordered:
-        is_hot, slice_rows = _find_hot_groups(rows, keys)
+        slicing = find_hot_groups(rows, keys)
         whole, sliced = rows, None
-        if is_hot is not None:
-            whole = rows.where(~is_hot)
-            sliced = _cut_and_deal(rows.where(is_hot), keys, order, slice_rows, drop_copies)
+        if slicing:
+            whole, hot = rows.where(~slicing.is_hot), slicing.cut(rows.where(slicing.is_hot), order)
+            # Copies cannot be cut apart, so here they are merged on the map side first.
+            sliced = slicing.deal(hot.distinct() if drop_copies else hot)
         if drop_copies:
             # These groups are small even with their copies, so one shuffle serves this and the windows.
             whole = whole.repartition(*keys).distinct()
-        return cls(whole, sliced, keys, order, slice_rows)
+        return cls(whole, sliced, keys, order, slicing)
 
     @classmethod
     def _of_table(cls, rows: DataFrame, order: Sequence[Column], drop_copies: bool) -> Ordered:
-        smallest = min(_min_hot_rows(rows.sparkSession), _MIN_HOT_TABLE_ROWS)
-        n_rows, hot_rows = rows.selectExpr("count(*)", _hot_rows_sql(rows.sparkSession, "count(*)", smallest)).first()
-        slice_rows = _slice_rows(hot_rows)
-        if n_rows < hot_rows:
-            return cls(rows.distinct() if drop_copies else rows, None, [], order, slice_rows)
-        sliced, _ = _cut(rows, [], order, slice_rows)
-        return cls(None, sliced.distinct() if drop_copies else sliced, [], order, slice_rows)
+        slicing = slice_table(rows)
+        part = slicing.cut(rows, order) if slicing else rows
+        part = part.distinct() if drop_copies else part
+        return cls(None, part, [], order, slicing) if slicing else cls(part, None, [], order, None)
 
     @property
     def rows(self) -> DataFrame:
@@ -175,7 +155,7 @@ class Ordered:
         """The same groups in another order. Only the hot ones are cut and shuffled again."""
         order, sliced = [_column(key) for key in order], self.sliced
         if sliced is not None:
-            sliced = _cut_and_deal(materialize(sliced.drop(SLICE)), self.keys, order, self.slice_rows)
+            sliced = self.slicing.deal(self.slicing.cut(materialize(sliced.drop(SLICE)), order))
         return replace(self, sliced=sliced, order=order, descending=False)
 
     def _each_part(self, step: Callable[[DataFrame], DataFrame]) -> Ordered:
@@ -193,6 +173,7 @@ class Ordered:
         if self.sliced is None:
             return replace(self, whole=whole)
         each_slice = [*self.keys, SLICE]
+        # The carry-in has a row per slice, so ``slicing.MAX_SLICES`` bounds this broadcast.
         joined = lookup(within(self.sliced, each_slice), F.broadcast(self._carried_in(folds)), each_slice)
         combined = joined.withColumns(
             {name: fold.finish(fold.combine(F.col(_carry(name)), F.col(name))) for name, fold in folds.items()}
@@ -213,7 +194,7 @@ class Ordered:
         if not fold.positional:
             return fold.aggregate(fold.value)
         last_by = F.min_by if self.descending else F.max_by
-        return last_by(fold.value, F.when(fold.value.isNotNull(), _place(self.order)))
+        return last_by(fold.value, F.when(fold.value.isNotNull(), F.struct(*self.order)))
 
     def _window(self, group: Sequence[str], order: Sequence[Column], last_row: int) -> WindowSpec:
         directed = [key.desc() if self.descending else key for key in order]
@@ -225,92 +206,6 @@ def nulls_last(name: str) -> list[Column]:
     return [F.col(name).isNull(), F.col(name)]
 
 
-def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, float]:
-    """Whether a row's group is hot (None if none is), and the size of a slice.
-
-    Sizes are estimated from a sample in one scan. There are fewer hot groups than ``_MAX_SLICES``.
-    """
-    smallest = _min_hot_rows(rows.sparkSession)
-    rate = min(2 * _SAMPLES_PER_SLICE / smallest, 1.0)
-    group = _group_sql(keys)
-    sample = rows.selectExpr(f"{group} AS hash").sample(rate, seed=0)
-    sizes = sample.groupBy("hash").agg(F.expr(f"count(*) / {rate}D AS n_rows"))
-    hot_rows = sizes.selectExpr(_hot_rows_sql(rows.sparkSession, "sum(n_rows)", smallest)).scalar()
-    hot = sizes.withColumn("hot_rows", hot_rows).where("n_rows >= hot_rows").collect()
-    if not hot:
-        return None, _slice_rows(smallest)
-    return F.expr(f"{group} IN ({', '.join(str(row.hash) for row in hot)})"), _slice_rows(hot[0].hot_rows)
-
-
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_rows: float) -> tuple[DataFrame, int]:
-    """Add ``SLICE``, cutting each group at evenly spaced rows of a sample; also give the number of cuts.
-
-    The cuts become a literal, so a row lands in the same slice however often it is recomputed.
-    """
-    placed = rows.withColumns({"_place": _place([F.expr(_group_sql(keys)), *order]), SLICE: F.lit(0)})
-    starts = f"filter(places, (place, i) -> i > 0 AND i % {_SAMPLES_PER_SLICE} = 0)"
-    per_group = sorted(
-        placed.select("_place")
-        .sample(_SAMPLES_PER_SLICE / slice_rows, seed=0)
-        .groupBy("_place._0")
-        .agg(F.expr("sort_array(collect_list(_place)) AS places"))
-        .where(f"size(places) > {_SAMPLES_PER_SLICE}")
-        .select("_0", F.to_json(F.expr(starts), EXACT_TIME_OPTIONS).alias("cuts"), F.expr(f"size({starts}) AS n_cuts"))
-        .collect()
-    )
-    all_cuts = "[" + ",".join(group.cuts[1:-1] for group in per_group) + "]"
-    place_type = dict(placed.dtypes)["_place"]
-    cuts = F.from_json(F.lit(all_cuts), f"array<{place_type}>", EXACT_TIME_OPTIONS)
-    placed = placed.withColumns({"_cuts": cuts, "_place": F.col("_place").cast(place_type)})
-    # Binary search for the number of cuts at or before the row, one bit at a time.
-    n_cuts = sum(group.n_cuts for group in per_group)
-    for bit in reversed(range(n_cuts.bit_length())):
-        further = f"{SLICE} + {1 << bit}"
-        placed = placed.withColumn(SLICE, F.expr(f"if(try_element_at(_cuts, {further}) <= _place, {further}, {SLICE})"))
-    return placed.drop("_place", "_cuts"), n_cuts
-
-
-def _cut_and_deal(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_rows: float, drop_copies: bool = False
-) -> DataFrame:
-    """``_cut``, and deal the slices out evenly in one shuffle that every window and carry-in then reuses.
-
-    The rows cross that shuffle packed into one value. Otherwise each reader would prune them to its
-    own columns, and so need a shuffle of its own.
-    """
-    sliced, n_cuts = _cut(rows, keys, order, slice_rows)
-    if drop_copies:
-        # Copies cannot be cut apart, so they are merged on the map side first.
-        sliced = sliced.distinct()
-    n_partitions = min(n_cuts + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packed = sliced.select(SLICE, F.array(F.struct(*rows.columns)).alias("row"))
-    return packed.repartitionById(n_partitions, SLICE).select(SLICE, F.inline("row"))
-
-
-def _min_hot_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-
-
-def _hot_rows_sql(spark: SparkSession, n_rows: str, smallest: int) -> str:
-    """SQL for the size from which a group is hot, among ``n_rows`` rows in all."""
-    n_cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
-    straggling = f"least({n_rows} / {2 * n_cores}, {_ALWAYS_HOT_ROWS})"
-    return f"greatest({straggling}, {n_rows} / {_MAX_SLICES // _SLICES_PER_HOT_GROUP}, {smallest})"
-
-
-def _slice_rows(hot_rows: float) -> float:
-    return max(hot_rows / _SLICES_PER_HOT_GROUP, _SAMPLES_PER_SLICE)
-
-
-def _group_sql(keys: Sequence[str]) -> str:
-    """SQL for a number that stands for a row's group. Groups that share one are merely cut together."""
-    return f"xxhash64({', '.join(keys)})" if keys else "0"
-
-
-def _place(sort_keys: Sequence[Column]) -> Column:
-    return F.struct(*(key.alias(f"_{index}") for index, key in enumerate(sort_keys)))
-
-
 def _carry(name: str) -> str:
     return f"_carried_{name}"
 

@@ -2,7 +2,7 @@
 
 Each transfer depends on earlier ones of the same product, to any depth, so no window can express
 this. Spark sorts each product's transfers and a small Arrow function streams over them once. A hot
-product is cut into slices (see ``ordered``), and what one slice learns is joined into the others
+product is cut into slices (see ``slicing``), and what one slice learns is joined into the others
 between passes. The number of passes is bounded by the slices, not by the length of any chain.
 """
 
@@ -19,7 +19,8 @@ from tallyhouse.model import STOCK_KEY
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.layers import costing_entries, draws, layer_queue
 from tallyhouse.operators.ledger import valid_movements
-from tallyhouse.operators.ordered import SLICE, Ordered
+from tallyhouse.operators.ordered import Ordered
+from tallyhouse.operators.slicing import SLICE
 from tallyhouse.session import checkpoint, materialize
 
 _TRANSFER_COLUMNS = ["movement_id", "product_id", "from_warehouse_id", "to_warehouse_id", "quantity"]

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.ordered import MIN_HOT_ROWS_SETTING
+from tallyhouse.operators.slicing import MIN_HOT_ROWS_SETTING
 from tallyhouse.session import CHECKPOINT_DIR_SETTING, build_session
 from tallyhouse.sources.store import TableStore
 from tests import awkward_tables

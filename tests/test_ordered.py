@@ -8,8 +8,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import slicing
 from tallyhouse.operators.numbering import numbered
-from tallyhouse.operators.ordered import SLICE, Ordered, highest, latest, lowest, row_count, total
+from tallyhouse.operators.ordered import Ordered, highest, latest, lowest, row_count, total
+from tallyhouse.operators.slicing import SLICE
 from tests.comparison import assert_rows, tuples
 from tests.frames import frame
 
@@ -67,6 +69,8 @@ def test_even_groups_are_not_cut(spark):
     assert Ordered.of(spark.range(600_000).selectExpr("id % 500 AS key", "id"), ["key"], ["id"]).sliced is None
 
 
-def test_numbering_has_no_gaps(spark):
-    rows = numbered(spark.range(50_000).repartition(5), [-F.col("id")], after=100)
-    assert tuples(rows.selectExpr("count(*)", "count_if(position = 50100 - id)")) == [(50_000, 50_000)]
+@pytest.mark.parametrize("n_cores", [8, 4_000])
+def test_numbering_has_no_gaps_on_a_cluster_of_any_size(spark, small_slices, monkeypatch, n_cores):
+    monkeypatch.setattr(slicing, "_MIN_CORES", n_cores)
+    rows = numbered(spark.range(500_000).repartition(5), [-F.col("id")], after=100)
+    assert tuples(rows.selectExpr("count(*)", "count_if(position = 500100 - id)")) == [(500_000, 500_000)]

@@ -6,7 +6,7 @@ from concurrent.futures import Future
 
 import pytest
 
-from tallyhouse.operators.ordered import MIN_HOT_ROWS_SETTING
+from tallyhouse.operators.slicing import MIN_HOT_ROWS_SETTING
 from tallyhouse.plans.catalog import all_plans, sql_of
 from tests.comparison import compare_with_sql
 from tests.frames import settings_of
