@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import locate
+from tallyhouse.sources.files import locate, write_bytes
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -97,6 +101,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even where it is not installed."""
+    package = Path(__file__).parent
+    if not package.is_dir():
+        return  # It was imported from an archive, which spark-submit ships by itself.
+    contents = io.BytesIO()
+    with zipfile.ZipFile(contents, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{scratch_folder(spark, package.name)}.zip"
+    write_bytes(spark, path, contents.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and wait for all; any failure is raised."""
     with ThreadPoolExecutor() as pool:
