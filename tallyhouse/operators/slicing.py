@@ -66,7 +66,7 @@ class Slicing:
         place_type = dict(sample.dtypes)["place"]
         cuts = F.from_json(F.lit(as_json), f"array<{place_type}>", EXACT_TIME_OPTIONS)
         placed = rows.withColumn("_place", place.cast(place_type))
-        return placed.withColumn(SLICE, _count_at_most(cuts, n_cuts, F.col("_place"))).drop("_place")
+        return placed.withColumn(SLICE, count_at_most(cuts, n_cuts, F.col("_place"))).drop("_place")
 
     def deal(self, sliced: DataFrame) -> DataFrame:
         """Deal the slices out evenly, in one shuffle that every later reader of a plan reuses.
@@ -104,7 +104,7 @@ def slice_table(rows: DataFrame) -> Slicing | None:
     return Slicing(F.lit(0), F.lit(True), n_rows, hot_rows) if n_rows >= hot_rows else None
 
 
-def _count_at_most(sorted_values: Column, size: int, value: Column) -> Column:
+def count_at_most(sorted_values: Column, size: int, value: Column) -> Column:
     """Binary search: how many of ``size`` sorted values are at most ``value``.
 
     It must stay one expression. As a chain of projections, one per step, it does not finish with

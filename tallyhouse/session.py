@@ -93,6 +93,13 @@ def discarding_intermediates() -> Iterator[None]:
         yield
 
 
+def distil(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the rows that ``build`` gives, and remove the tables that it wrote on the way."""
+    outside = copy_context()
+    with discarding_intermediates():
+        return outside.run(materialize, build())
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files when it ends, not at some later garbage collection.
