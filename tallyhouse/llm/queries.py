@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import text_of
 from tallyhouse.llm.bpe import decode_bpe, encode_bpe
+from tallyhouse.llm.jaccard import JaccardJoin
+from tallyhouse.llm.main_text import extract_main_text
+from tallyhouse.llm.mixing import plan_mix, schedules_in_turn
+from tallyhouse.llm.neighbours import NeighbourSearch
+from tallyhouse.llm.quality import score_quality, train_quality
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.tables import read_table
 
@@ -22,6 +28,12 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 CONTEXT_TOKENS = 1024
 
+# A fifth of the documents, whose labels are kept back to measure the toxicity model.
+HELD_OUT = "crc32(cast(string(doc_id) AS binary)) % 5 = 0"
+
+# Mean weights of 5, 2 and 1. The heavy sources fade as training goes on, and the light ones grow.
+CURRICULUM = ([7.0, 5.0, 3.0], [2.0], [0.5, 0.5, 2.5])
+
 
 def token_stream_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as range-coded token ids, and index every document from what is read back."""
@@ -49,3 +61,50 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good prose, learned from heuristics alone, and whether to keep it."""
+    docs = read_table(spark, sf_dir, "documents")
+    return score_quality(docs, train_quality(docs)).selectExpr("doc_id", "quality AS score", "quality >= 0.5 AS keep")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return NeighbourSearch(k=20).search(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, linked by 85% of their four-word shingles."""
+    return JaccardJoin(shingle_words=4, threshold=0.85).components(read_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was kept from the model."""
+    scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "toxicity AS score", "int(toxicity >= 0.5) AS predicted")
+
+
+def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words the mix takes from every document and at which positions, in order of first use."""
+    planned = plan_curriculum(read_table(spark, sf_dir, "documents"))
+    columns = ("doc_id", "size", "source_size", "target", "size * size(positions) AS taken", "positions")
+    return planned.selectExpr(*columns).orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model learned from the folder's labelled documents that are not held out."""
+    labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+
+
+def plan_curriculum(docs: DataFrame) -> DataFrame:
+    """Plan a mix of one and a half times the corpus by ``CURRICULUM``, taking no document more than twice."""
+    return plan_mix(docs, schedules_in_turn(docs, CURRICULUM), budget=1.5, max_epochs=2)

@@ -47,6 +47,13 @@ class Ragged:
         values = np.concatenate([part.values for part in parts])
         return cls.from_lengths(values, np.concatenate([part.lengths for part in parts]))
 
+    @classmethod
+    def zip(cls, parts: Sequence[Ragged]) -> Ragged:
+        """For parts with equally many sequences: the first sequences of all joined, then the second, and so on."""
+        stacked = cls.concat(parts)
+        joined = stacked.take(np.arange(len(stacked)).reshape(len(parts), -1).T.ravel())
+        return cls(joined.values, joined.offsets[:: len(parts)])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -72,11 +79,11 @@ class Ragged:
     def take(self, indices: np.ndarray) -> Ragged:
         """The sequences at ``indices``."""
         starts = self.offsets[indices]
-        lengths = self.offsets[indices + 1] - starts
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        sources = np.repeat(starts - offsets[:-1], lengths)
-        sources += np.arange(len(sources))
-        return Ragged(self.values[sources], offsets)
+        return self._gather(starts, self.offsets[indices + 1] - starts)
+
+    def heads(self, limits: np.ndarray | int) -> Ragged:
+        """The first values of each sequence, up to its limit."""
+        return self._gather(self.offsets[:-1], np.minimum(self.lengths, limits))
 
     def where(self, keep: np.ndarray) -> Ragged:
         """Each sequence without the values for which ``keep`` is false."""
@@ -103,6 +110,12 @@ class Ragged:
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
+    def _gather(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        sources = np.repeat(starts - offsets[:-1], lengths)
+        sources += np.arange(len(sources))
+        return Ragged(self.values[sources], offsets)
+
 
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs whose sizes add up to at most ``limit``. A larger item stands alone."""

@@ -16,26 +16,31 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Kernel, bounded_slices, map_batches, text_of
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.training import SampleBound, SparseRows, descend, sampling_columns, training_sample
-from tallyhouse.llm.words import bucket_of, distinct_values, hash_strings, ngram_hashes, words_of
+from tallyhouse.llm.words import bucket_of, code_points, distinct_values, hash_strings, ngram_hashes, words_of
 from tallyhouse.operators.joins import lookup
 
 _NGRAM_LENGTHS = (3, 4, 5, 6, 7)
 _EDGE_PUNCTUATION = "\"'()[]{}<>.,;:!?*#$%&|«»“”‘’¿¡…"
 _BUCKET_BITS = 23
 
+# An n-gram enters the vocabulary from this log-likelihood ratio on. A text votes for it once per distinct
+# word that holds it, up to a limit, which favours stems that many words share.
 _MAX_VOCABULARY = 1 << 14
 _MIN_EVIDENCE = 6.0
+_VOTES_PER_TEXT = 3
+
 _DIMENSIONS = 8
 _LEARNING_RATES = np.linspace(0.05, 0.005, 200)
 _DECAY = 1.0
+# Vectors are trained in units of up to this size: the more an n-gram keeps to toxic texts, the larger.
 _GAIN = 30.0
-_POWER = 2.0
+# A mean counts this many neutral words besides, so that one odd word does not decide a very short text.
 _PADDING_WORDS = 30
 _TRAINING_BATCH_BYTES = 1 << 20
 
@@ -86,13 +91,14 @@ def train_toxicity(
     return fit(*training_sample(docs, text, labelled, bound))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
-    """Add each text's probability of being toxic. A text without words scores 0."""
-    return docs.withColumn(name, toxicity_of(text, model))
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """Add ``toxicity``, each text's probability of being toxic. A null text, or one without words, scores 0."""
+    return docs.withColumn("toxicity", _toxicity_of(text, model))
 
 
-def toxicity_of(text: str, model: ToxicityModel):
-    return map_batches(text_of(text), model.scorer, "double")
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows that score below ``threshold``, unchanged. Texts without words stay."""
+    return docs.where(_toxicity_of(text, model) < threshold)
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
@@ -122,6 +128,10 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     return ToxicityModel(buckets, scales * vectors, output, bias)
 
 
+def _toxicity_of(text: str, model: ToxicityModel) -> Column:
+    return map_batches(text_of(text), model.scorer, "double")
+
+
 def _choose_vocabulary(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that mark toxic texts by a likelihood-ratio test, and how freely their vectors may grow."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.min_scalar_type(len(texts) * _VOTES_PER_TEXT))
@@ -136,7 +146,7 @@ def _choose_vocabulary(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarra
     evidence = n_toxic * np.log(rate / base_rate) + n_clean * np.log((1 - rate) / (1 - base_rate))
     significant = np.flatnonzero((rate > base_rate) & (evidence >= _MIN_EVIDENCE))
     kept = significant[np.argsort(-evidence[significant], kind="stable")[:_MAX_VOCABULARY]]
-    return buckets[kept], SCALE(n_toxic[kept], n_clean[kept], evidence[kept], base_rate)[:, None]
+    return buckets[kept], _GAIN * (n_toxic / (n_toxic + n_clean + 1))[kept, None] ** 2
 
 
 def _subwords(texts: pa.Array) -> tuple[Ragged, Ragged]:
@@ -144,13 +154,10 @@ def _subwords(texts: pa.Array) -> tuple[Ragged, Ragged]:
     spellings, of_text = words_of(texts)
     coded = pc.utf8_trim(pc.utf8_lower(spellings), _EDGE_PUNCTUATION).dictionary_encode()
     words = pc.binary_join_element_wise("<", coded.dictionary, ">", "")
-    joined = Ragged.from_strings(words).values.tobytes().decode().encode("utf-32-le")
-    characters = Ragged.from_lengths(np.frombuffer(joined, np.uint32), pc.utf8_length(words).to_numpy())
+    characters = code_points(words)
     kinds = [Ragged(hash_strings(words), np.arange(len(words) + 1))]
     kinds += [ngram_hashes(characters, length) for length in _NGRAM_LENGTHS]
-    by_kind = Ragged.concat([kind.with_values(bucket_of(kind.values, _BUCKET_BITS)) for kind in kinds])
-    by_word = by_kind.take(np.arange(len(by_kind)).reshape(len(kinds), -1).T.ravel())
-    subwords = Ragged(by_word.values, by_word.offsets[:: len(kinds)])
+    subwords = Ragged.zip([kind.with_values(bucket_of(kind.values, _BUCKET_BITS)) for kind in kinds])
     return subwords, of_text.with_values(coded.indices.to_numpy()[of_text.values])
 
 

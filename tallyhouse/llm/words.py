@@ -9,6 +9,9 @@ import xxhash
 
 from tallyhouse.llm.ragged import Ragged
 
+# A word: a run of anything but ASCII white space.
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+
 # 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -21,6 +24,12 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return coded.dictionary, of_text.where(pc.binary_length(pieces.flatten()).to_numpy() > 0)
 
 
+def code_points(strings: pa.Array) -> Ragged:
+    """The characters of each string, as numbers."""
+    joined = Ragged.from_strings(strings).values.tobytes().decode().encode("utf-32-le")
+    return Ragged.from_lengths(np.frombuffer(joined, np.uint32), pc.utf8_length(strings).to_numpy())
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A hash of each string."""
     values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
