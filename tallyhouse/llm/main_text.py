@@ -27,8 +27,10 @@ _GROUPING_TAGS = frozenset(["div", "section", "center"])
 _THRESHOLD = 0.25
 # The share of a score that reaches one level further up the tree.
 _DECAY = 0.5
-# What each of the four measures is multiplied by inside an element that declares itself the content.
+# What each of the four measures is multiplied by inside an element that declares itself the content,
+# and besides inside one that holds the headline.
 _EMPHASIS = {"main": 4.0, "article": 8.0}
+_HEADLINE_EMPHASIS = 2.0
 # A path with more of its text in links is a list of links.
 _MAX_LINK_SHARE = 0.6
 
@@ -93,11 +95,13 @@ def _tallies(blocks: list[Block]) -> dict[TagPath, _Tally]:
 
 def _weights(paths: list[TagPath]) -> dict[TagPath, float]:
     """What the tags along each path say about it: 0 for furniture, and above 1 for declared content."""
-    weights = {paths[0]: 1.0}
+    declared, headed = {paths[0]: 1.0}, {path.parent for path in paths if path.tag == "h1"}
     for path in paths[1:]:
-        inherited = 0.0 if path.is_furniture else weights[path.parent]
-        weights[path] = inherited and max(inherited, _EMPHASIS.get(path.tag, 1.0) ** 4)
-    return weights
+        inherited = 0.0 if path.is_furniture else declared[path.parent]
+        declared[path] = inherited and max(inherited, _EMPHASIS.get(path.tag, 1.0))
+        if path.parent in headed:
+            headed.add(path)
+    return {path: (weight * (_HEADLINE_EMPHASIS if path in headed else 1)) ** 4 for path, weight in declared.items()}
 
 
 def _smoothed(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:

@@ -51,6 +51,9 @@ _FURNITURE_WORDS = frozenset(
 _INLINE_FURNITURE_WORDS = frozenset("ad ads advert advertisement promo sponsored".split())
 # Classes that start like this describe the layout or the subject, and not the element.
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
+# Elements that can wrap an article whatever they are called, and what shows that a form wraps a whole page.
+_WRAPPER_TAGS = frozenset("article div form header section".split())
+_PAGE_FORMS = {("form", "article"), ("form", "h1")}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TOKEN = re.compile(
@@ -108,6 +111,9 @@ class _Reader:
         self.paths: dict[tuple, TagPath] = {(): root}
         self.blocks: list[Block] = []
         self._open, self._n_open = [root], Counter()
+        # The open furniture that may yet turn out to wrap the article.
+        self._suspects: list[TagPath] = []
+        self._has_headline = False
         self._pieces: list[str] = []
         self._in_link, self._n_linked = False, 0
         # The depth of the open inline furniture, if any. Its text is left out without ending the block.
@@ -151,23 +157,31 @@ class _Reader:
     def _enter(self, tag: str, name: str, is_furniture: bool) -> None:
         parent = self._open[-1]
         lays_out = tag == "div" and not name and len(self._open) <= _LAYOUT_DEPTH
-        if self._n_open["article"] and tag == "header":
-            is_furniture = False  # It holds the headline.
-        if self._n_open["form"] and tag in ("article", "main", "h1"):
-            next(path for path in self._open if path.tag == "form").is_furniture = False  # It wraps the page.
+        self._clear_wrappers(tag)
         key = (parent, tag, len(self.paths) if lays_out else name, is_furniture)
         path = self.paths.get(key) or self.paths.setdefault(key, TagPath(tag, parent, is_furniture))
         path.n_elements += 1
         self._open.append(path)
         self._n_open[tag] += 1
+        if path.is_furniture and tag in _WRAPPER_TAGS:
+            self._suspects.append(path)
+
+    def _clear_wrappers(self, tag: str) -> None:
+        """What looked like furniture is none if the main element, or the first article's headline, starts in it."""
+        is_headline = tag == "h1" and not self._has_headline and bool(self._n_open["article"] or self._n_open["main"])
+        self._has_headline |= is_headline
+        while self._suspects and (tag == "main" or is_headline or (self._suspects[-1].tag, tag) in _PAGE_FORMS):
+            self._suspects.pop().is_furniture = False
 
     def _leave(self) -> str:
         self.end_block()
         if len(self._open) == self._muted_depth:
             self._muted_depth = 0
-        tag = self._open.pop().tag
-        self._n_open[tag] -= 1
-        return tag
+        path = self._open.pop()
+        if self._suspects and self._suspects[-1] is path:
+            self._suspects.pop()
+        self._n_open[path.tag] -= 1
+        return path.tag
 
 
 @lru_cache(maxsize=1024)
