@@ -21,7 +21,10 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     pieces = pc.ascii_split_whitespace(texts)
     coded = pieces.flatten().dictionary_encode()
     of_text = Ragged.from_lengths(coded.indices.to_numpy(), pieces.value_lengths().to_numpy())
-    return coded.dictionary, of_text.where(pc.binary_length(pieces.flatten()).to_numpy() > 0)
+    # Splitting gives an empty piece for an empty text, and for white space at either end of one.
+    is_word = pc.binary_length(coded.dictionary).to_numpy() > 0
+    renumbered = of_text.with_values((np.cumsum(is_word, dtype=np.int32) - 1)[of_text.values])
+    return coded.dictionary.filter(is_word), renumbered.where(is_word[of_text.values])
 
 
 def code_points(strings: pa.Array) -> Ragged:
