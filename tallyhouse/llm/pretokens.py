@@ -32,6 +32,12 @@ def read_vocabulary(path: str) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
 
 
+def byte_characters() -> list[str]:
+    """How vocabulary files spell each byte: as itself if it is visible in Latin-1, else from U+0100 on."""
+    stand_ins = map(chr, range(256, 512))
+    return [chr(byte) if chr(byte).isprintable() and byte != ord(" ") else next(stand_ins) for byte in range(256)]
+
+
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, each with the white space before it, and where each text's words start.
 

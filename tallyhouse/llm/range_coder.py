@@ -8,8 +8,9 @@ for each block, so no model is stored and every block decodes on its own.
 A block is cut into lanes of consecutive ids. Each lane has its own coder, all lanes share the model,
 and they advance in step, which makes every step a few array operations.
 
-A block holds, little-endian: the header, the number of 32-bit words in each lane (16 bits each), the
-words of all lanes, and a CRC-32 of all that. The header has a second CRC-32, of the ids themselves.
+A block holds, little-endian: the header, a deflated bitmap of the ids that occur, the coders' 32-bit
+words in the order in which decoding needs them, and a CRC-32 of all that. The header has a second
+CRC-32, of the ids themselves.
 """
 
 from __future__ import annotations
@@ -21,19 +22,25 @@ import numpy as np
 
 MAX_SYMBOLS = 1 << 19
 
-_MAGIC = b"TRC1"
-_HEADER = struct.Struct("<4sIII")  # magic, number of ids, size of the alphabet, checksum of the ids
+_MAGIC = b"TRC2"
+_HEADER = struct.Struct("<4sIII")  # magic, number of ids, bytes of the bitmap, checksum of the ids
 _CHECKSUM = struct.Struct("<I")
 
 _LANE_IDS = 512
-_WEIGHT_BITS, _FREQUENCY_BITS = 10, 20
-_TOTAL_BITS = _WEIGHT_BITS + _FREQUENCY_BITS
 _WORD_BITS = 32
-_ORDER2_SLOTS = 1 << 18
+_FULL_RANGE, _LEAST_RANGE = (1 << 63) - 1, 1 << 31
+_WEIGHT_BITS = 8
+# Order 0 divides its share into at least 2 ** this many parts per id of the block's alphabet.
+_SPARE_FREQUENCY_BITS = 3
+_ORDER2_SLOTS = 1 << 16
 _ORDER2_MULTIPLIER = 40_503
 
-# A situation is the confidence of orders 1 and 2 (0 to 3 each) and whether the two agree.
-_N_SITUATIONS, _N_EXPERTS = 32, 3
+# The model learns from each of the first steps, and once it has settled from every few.
+_EAGER_STEPS, _LEARNING_STRIDE = 32, 6
+
+# A choice is a byte: the confidences of orders 1 and 2 at these shifts, whether they agree, and an expert.
+_CONFIDENCE_SHIFTS, _AGREEMENT, _EXPERT_MASK = (5, 3), 4, 3
+_N_CHOICES, _N_EXPERTS = 128, 3
 
 
 class CorruptBlockError(ValueError):
@@ -47,19 +54,22 @@ def ids_crc32(ids: np.ndarray) -> int:
 
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress ids from 0 to below ``MAX_SYMBOLS``; there may be none."""
-    n_symbols = int(ids.max(initial=0)) + 1
-    if n_symbols > MAX_SYMBOLS or ids.min(initial=0) < 0:
+    if ids.max(initial=0) >= MAX_SYMBOLS or ids.min(initial=0) < 0:
         raise ValueError(f"token ids must be from 0 to {MAX_SYMBOLS - 1}")
     n_lanes, n_steps = _shape(len(ids))
-    lanes = np.pad(ids.astype(np.int32), (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps)
-    model, encoder = _Model(n_symbols, n_lanes), _Encoder(n_lanes, n_steps)
-    for symbols in np.ascontiguousarray(lanes.T):
+    lanes = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps)
+    occurs = np.zeros(ids.max(initial=0) + 1, bool)
+    occurs[0] = occurs[ids] = True
+    symbol_of = np.cumsum(occurs) - 1
+    model, encoder = _Model(int(occurs.sum()), n_lanes), _Encoder(n_lanes)
+    for step in _transposed(lanes):
+        symbols = symbol_of.take(step)
         choices = model.choose(symbols)
-        encoder.narrow(*model.interval(symbols, choices))
-        model.learn(symbols, choices)
-    lengths, words = encoder.finish()
-    header = _HEADER.pack(_MAGIC, len(ids), n_symbols, ids_crc32(ids))
-    body = header + lengths.astype("<u2").tobytes() + words.astype("<u4").tobytes()
+        encoder.narrow(*model.interval(symbols, choices), model.total_bits)
+        model.advance(symbols, choices)
+    bitmap = zlib.compress(np.packbits(occurs))
+    header = _HEADER.pack(_MAGIC, len(ids), len(bitmap), ids_crc32(ids))
+    body = header + bitmap + encoder.finish().astype("<u4").tobytes()
     return body + _CHECKSUM.pack(zlib.crc32(body))
 
 
@@ -68,17 +78,19 @@ def decode_block(block: bytes) -> np.ndarray:
     body, checksum = block[: -_CHECKSUM.size], block[-_CHECKSUM.size :]
     if not body.startswith(_MAGIC) or checksum != _CHECKSUM.pack(zlib.crc32(body)):
         raise CorruptBlockError("the block's bytes do not match their checksum")
-    _, n_ids, n_symbols, expected = _HEADER.unpack_from(body)
+    _, n_ids, bitmap_bytes, expected = _HEADER.unpack_from(body)
     n_lanes, n_steps = _shape(n_ids)
-    lengths = np.frombuffer(body, "<u2", n_lanes, _HEADER.size)
-    words = np.frombuffer(body, "<u4", offset=_HEADER.size + lengths.nbytes)
-    model, decoder = _Model(n_symbols, n_lanes), _Decoder(lengths, words)
+    bitmap = zlib.decompress(body[_HEADER.size : _HEADER.size + bitmap_bytes])
+    alphabet = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8))).astype(np.int32)
+    words = np.frombuffer(body, "<u4", offset=_HEADER.size + bitmap_bytes)
+    model, decoder = _Model(len(alphabet), n_lanes), _Decoder(words, n_lanes)
     steps = np.empty((n_steps, n_lanes), np.int32)
-    for symbols in steps:
-        symbols[:], choices = model.identify(decoder.points())
+    for step in steps:
+        symbols, choices = model.identify(decoder.points(model.total_bits))
         decoder.narrow(*model.interval(symbols, choices))
-        model.learn(symbols, choices)
-    ids = steps.T.ravel()[:n_ids]
+        model.advance(symbols, choices)
+        step[:] = alphabet.take(symbols)
+    ids = _transposed(steps).ravel()[:n_ids]
     if ids_crc32(ids) != expected:
         raise CorruptBlockError("the decoded ids do not match their checksum")
     return ids
@@ -89,154 +101,170 @@ def _shape(n_ids: int) -> tuple[int, int]:
     return n_lanes, -(-n_ids // n_lanes)
 
 
-def _shares(counts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and sizes that divide ``2 ** bits`` along the last axis by the counts. No size is 0."""
+def _transposed(matrix: np.ndarray, band: int = 32) -> np.ndarray:
+    """A transposed copy, made a few rows at a time so that they stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), band):
+        result[:, start : start + band] = matrix[start : start + band].T
+    return result
+
+
+def _shares(counts: np.ndarray, bits: int) -> np.ndarray:
+    """Sizes that divide ``2 ** bits`` along the last axis by the counts. Only a count of 0 gets nothing."""
     spare = (1 << bits) - counts.shape[-1]
-    sizes = 1 + counts * spare // counts.sum(axis=-1, keepdims=True)
-    return (sizes.cumsum(axis=-1) - sizes).astype(np.int32).ravel(), sizes.astype(np.int32).ravel()
+    ends = counts.cumsum(axis=-1) * spare // counts.sum(axis=-1, keepdims=True)
+    sizes = np.diff(ends, prepend=0) + (counts > 0)
+    sizes[..., 0] += (1 << bits) - sizes.sum(axis=-1)
+    return sizes
 
 
 class _Successors:
-    """For each context, the id that tends to follow it, packed with a confidence from 0 to 3."""
+    """For each context, the symbol that tends to follow it, above a byte that holds a confidence from 0 to 3."""
 
-    def __init__(self, n_contexts: int) -> None:
-        self._table = np.zeros(n_contexts, np.int32)
+    def __init__(self, n_contexts: int, confidence_shift: int) -> None:
+        self._table, self._shift = np.zeros(n_contexts, np.int32), confidence_shift
 
-    def predict(self, contexts: np.ndarray) -> None:
-        self._contexts = contexts
-        self._entries = self._table[contexts]
-        self.guess, self.confidence = self._entries >> 2, self._entries & 3
+    def predict(self, contexts: np.ndarray) -> np.ndarray:
+        self._contexts, self._entries = contexts, self._table.take(contexts)
+        return self._entries
 
     def learn(self, symbols: np.ndarray) -> None:
         """A hit raises the confidence and a miss lowers it; a miss without confidence replaces the guess."""
-        hit, unsure = symbols == self.guess, self.confidence == 0
-        kept = self._entries + (hit & (self.confidence < 3)) - ~hit
-        self._table[self._contexts] = kept + ((symbols << 2) - kept) * (unsure & ~hit)
+        guess, confidence = self._entries >> 8, self._entries >> self._shift & 3
+        confidence += 2 * (symbols == guess).view(np.int8) - 1
+        guess += (symbols - guess) * (confidence < 0)
+        self._table[self._contexts] = guess << 8 | confidence.clip(0, 3) << self._shift
 
 
 class _Model:
-    """The mixed prediction for the next id of every lane. A choice numbers a situation and an expert."""
+    """The mixed prediction for the next symbol of every lane. Symbols number the ids that occur in the block."""
 
     def __init__(self, n_symbols: int, n_lanes: int) -> None:
+        self._frequency_bits = max((n_symbols - 1).bit_length(), 10) + _SPARE_FREQUENCY_BITS
+        self.total_bits = _WEIGHT_BITS + self._frequency_bits
         self._symbol_counts = np.zeros(n_symbols, np.int64)
-        self._choice_counts = np.ones(_N_SITUATIONS * _N_EXPERTS, np.int64)
-        self._order1, self._order2 = _Successors(n_symbols), _Successors(_ORDER2_SLOTS)
-        self._previous = np.zeros(n_lanes, np.int64)
+        self._choice_counts = (np.arange(_N_CHOICES) & _EXPERT_MASK < _N_EXPERTS).astype(np.int64)
+        self._order1, self._order2 = map(_Successors, (n_symbols, _ORDER2_SLOTS), _CONFIDENCE_SHIFTS)
+        self._lanes, self._previous = np.arange(n_lanes), np.zeros(n_lanes, np.int64)
+        self._guesses = np.zeros((_N_EXPERTS, n_lanes), np.int32)
         self._uncounted: list[np.ndarray] = []
-        self._n_steps = 0
+        self._n_steps = self._n_lessons = 0
         self._reweigh()
         self._predict(self._previous)
 
     def choose(self, symbols: np.ndarray) -> np.ndarray:
-        """Give each id to the highest order that guessed it, or else to order 0."""
-        by_order1, by_order2 = (symbols == order.guess for order in (self._order1, self._order2))
-        return self._first_choice + np.maximum(by_order1.view(np.int8), 2 * by_order2.view(np.int8))
+        """Give each symbol to the highest order that guessed it, or else to order 0."""
+        by_order1, by_order2 = (self._guesses[1:] == symbols.astype(np.int32)).view(np.uint8)
+        return self._situations + np.maximum(by_order1, 2 * by_order2)
 
     def identify(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and choices whose intervals hold the points."""
-        if self._symbol_at is None:
-            symbols = np.arange(len(self._symbol_counts), dtype=np.min_scalar_type(len(self._symbol_counts)))
-            self._symbol_at = np.repeat(symbols, self._symbol_sizes[1:])
-        first, coarse = self._first_choice, points >> _FREQUENCY_BITS
-        order0_weight = self._weights[first]
-        past_order0, past_order1 = coarse >= order0_weight, coarse >= self._weight_starts[2:][first]
-        frequent = self._symbol_at.take(points // order0_weight, mode="clip")
-        guessed = self._order1.guess + (self._order2.guess - self._order1.guess) * past_order1
-        return frequent + (guessed - frequent) * past_order0, first + (past_order0.view(np.int8) + past_order1)
+        """The symbols and choices whose intervals hold the points."""
+        row_starts = (self._situations // _AGREEMENT).astype(np.int64) << _WEIGHT_BITS
+        choices = self._choice_at.take(row_starts + (points >> self._frequency_bits))
+        within_order0 = (points / self._weights.take(choices)).astype(np.int64)
+        self._guesses[0] = self._symbol_at.take(within_order0, mode="clip")
+        return self._guesses.take((choices & _EXPERT_MASK).astype(np.int64) * len(self._lanes) + self._lanes), choices
 
     def interval(self, symbols: np.ndarray, choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of each id's part of the range. A right guess takes all of its expert's share."""
-        self._rows = ((symbols + 1) * (choices == self._first_choice)).astype(np.int64)
-        weights = self._weights[choices]
-        starts = (self._weight_starts[choices] << _FREQUENCY_BITS) + weights * self._symbol_starts[self._rows]
-        return starts.astype(np.uint64), (weights * self._symbol_sizes[self._rows]).astype(np.uint64)
-
-    def learn(self, symbols: np.ndarray, choices: np.ndarray) -> None:
-        """Take in the ids just coded. Counts become shares at growing intervals, as they settle."""
+        """The start and size of each symbol's part of the range. A right guess takes all of its expert's share."""
+        self._rows = (symbols + 1) * (choices == self._situations)
+        choices = choices.astype(np.int64)
+        weights = self._weights.take(choices)
+        starts = self._weight_starts.take(choices) + weights * self._symbol_starts.take(self._rows)
+        return starts, weights * self._symbol_sizes.take(self._rows)
+
+    def advance(self, symbols: np.ndarray, choices: np.ndarray) -> None:
+        """Take in the symbols just coded, and predict the next."""
+        if self._n_steps < _EAGER_STEPS or self._n_steps % _LEARNING_STRIDE == 0:
+            self._learn(symbols.astype(np.int32), choices)
+        self._n_steps += 1
+        self._predict(symbols)
+
+    def _learn(self, symbols: np.ndarray, choices: np.ndarray) -> None:
+        """Counts become shares at growing intervals, as they settle."""
         self._order1.learn(symbols)
         self._order2.learn(symbols)
-        self._choice_counts += np.bincount(choices, minlength=len(self._choice_counts))
+        self._choice_counts += np.bincount(choices, minlength=_N_CHOICES)
         self._uncounted.append(self._rows)
-        self._n_steps += 1
-        if 3 * len(self._uncounted) >= self._n_steps:
-            counts = np.bincount(np.concatenate(self._uncounted), minlength=len(self._symbol_sizes))
-            self._symbol_counts += counts[1:]
+        self._n_lessons += 1
+        if 3 * len(self._uncounted) >= self._n_lessons:
+            self._symbol_counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._symbol_sizes))[1:]
             self._uncounted.clear()
             self._reweigh()
-        self._predict(symbols.astype(np.int64))
 
     def _predict(self, latest: np.ndarray) -> None:
-        order1, order2 = self._order1, self._order2
-        order1.predict(latest)
-        order2.predict((self._previous * _ORDER2_MULTIPLIER + latest) & (_ORDER2_SLOTS - 1))
-        situations = order1.confidence * 8 + order2.confidence * 2 + (order1.guess == order2.guess)
-        self._previous, self._first_choice = latest, (situations * _N_EXPERTS).astype(np.int64)
+        first = self._order1.predict(latest)
+        second = self._order2.predict((self._previous * _ORDER2_MULTIPLIER + latest) & (_ORDER2_SLOTS - 1))
+        self._previous, self._guesses[1], self._guesses[2] = latest, first >> 8, second >> 8
+        difference = first ^ second
+        self._situations = difference.astype(np.uint8) + (difference < 256).view(np.uint8) * _AGREEMENT
 
     def _reweigh(self) -> None:
-        self._weight_starts, self._weights = _shares(self._choice_counts.reshape(-1, _N_EXPERTS), _WEIGHT_BITS)
-        # An id not yet seen counts as a small fraction of one occurrence. Row 0 stands for a right guess.
-        starts, sizes = _shares(64 * self._symbol_counts + 1, _FREQUENCY_BITS)
-        self._symbol_starts, self._symbol_sizes = np.insert(starts, 0, 0), np.insert(sizes, 0, 1 << _FREQUENCY_BITS)
-        self._symbol_at = None
+        weights = _shares(self._choice_counts.reshape(-1, _EXPERT_MASK + 1), _WEIGHT_BITS)
+        self._weight_starts = ((weights.cumsum(axis=1) - weights) << self._frequency_bits).ravel().astype(np.int32)
+        self._weights = weights.ravel().astype(np.int32)
+        self._choice_at = np.repeat(np.arange(_N_CHOICES, dtype=np.uint8), self._weights)
+        # A symbol not yet seen counts as a quarter of an occurrence. Row 0 stands for a right guess.
+        sizes = _shares(4 * self._symbol_counts + 1, self._frequency_bits)
+        self._symbol_starts = np.append(0, sizes.cumsum() - sizes).astype(np.int32)
+        self._symbol_sizes = np.append(1 << self._frequency_bits, sizes).astype(np.int32)
+        self._symbol_at = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
 
 
 class _Encoder:
-    """One 64-bit range encoder per lane."""
-
-    def __init__(self, n_lanes: int, n_steps: int) -> None:
-        self._low = np.zeros(n_lanes, np.uint64)
-        self._range = np.full(n_lanes, np.iinfo(np.uint64).max, np.uint64)
-        self._words = np.zeros((n_steps + 2, n_lanes), np.uint32)
-        self._next = np.arange(n_lanes)
-
-    def narrow(self, starts: np.ndarray, sizes: np.ndarray) -> None:
-        unit = self._range >> _TOTAL_BITS
-        low = self._low + unit * starts
-        self._carry(self._next[np.flatnonzero(low < self._low)])
-        self._low, self._range = low, unit * sizes
-        self._emit(np.flatnonzero(self._range < 1 << _WORD_BITS))
-
-    def finish(self) -> tuple[np.ndarray, np.ndarray]:
-        """The number of words in each lane, and all the words, lane after lane."""
-        depth, n_lanes = self._words.shape
+    """One 64-bit range encoder per lane. The low ends wrap around, and carries are settled at the end."""
+
+    def __init__(self, n_lanes: int) -> None:
+        self._low, self._range = np.zeros(n_lanes, np.int64), np.full(n_lanes, _FULL_RANGE)
+        self._shifted_lanes: list[np.ndarray] = []
+        self._shifted_lows: list[np.ndarray] = []
+
+    def narrow(self, starts: np.ndarray, sizes: np.ndarray, total_bits: int) -> None:
+        unit = self._range >> total_bits
+        self._low += unit * starts
+        self._range = unit * sizes
+        self._shift(np.flatnonzero(self._range < _LEAST_RANGE))
+
+    def finish(self) -> np.ndarray:
+        """All words, ordered for the decoder, which reads each lane two words ahead of where it was written."""
+        n_lanes = len(self._low)
         for _ in range(2):
-            self._emit(np.arange(n_lanes))
-        lengths = self._next // n_lanes
-        return lengths, self._words.T[np.arange(depth) < lengths[:, None]]
-
-    def _carry(self, places: np.ndarray) -> None:
-        """Add one to the words before ``places``, and to earlier ones for as long as they overflow."""
-        words = self._words.ravel()
-        while len(places):
-            places = places - len(self._next)
-            words[places] += 1
-            places = places[words[places] == 0]
-
-    def _emit(self, lanes: np.ndarray) -> None:
-        low, places = self._low[lanes], self._next[lanes]
-        self._words.ravel()[places] = (low >> _WORD_BITS).astype(np.uint32)
-        self._next[lanes], self._low[lanes] = places + len(self._next), low << _WORD_BITS
-        self._range[lanes] <<= _WORD_BITS
+            self._shift(np.arange(n_lanes))
+        lanes = np.concatenate(self._shifted_lanes).astype(np.min_scalar_type(n_lanes))
+        lows = np.concatenate(self._shifted_lows).view(np.uint64)[np.argsort(lanes, kind="stable")]
+        words = (lows >> _WORD_BITS).astype(np.uint32)
+        carried = np.flatnonzero(lows[1:] < lows[:-1] << _WORD_BITS)
+        while len(carried):
+            words[carried] += 1
+            carried = carried[words[carried] == 0] - 1
+        ordered = np.empty_like(words)
+        ordered[np.argsort(np.roll(lanes, 2 * n_lanes), kind="stable")] = words
+        return ordered
+
+    def _shift(self, lanes: np.ndarray) -> None:
+        self._shifted_lanes.append(lanes)
+        self._shifted_lows.append(self._low.take(lanes))
+        self._low[lanes] = self._shifted_lows[-1] << _WORD_BITS
+        self._range[lanes] = self._range.take(lanes) << _WORD_BITS
 
 
 class _Decoder:
     """One range decoder per lane. It tracks how far the coded number lies above the range's low end."""
 
-    def __init__(self, lengths: np.ndarray, words: np.ndarray) -> None:
-        firsts = lengths.cumsum(dtype=np.int64) - lengths
-        self._words, self._next = words.copy(), firsts + 2
-        self._excess = self._words[firsts].astype(np.uint64) << _WORD_BITS | self._words[firsts + 1]
-        self._unit = np.full(len(lengths), np.iinfo(np.uint64).max >> _TOTAL_BITS, np.uint64)
+    def __init__(self, words: np.ndarray, n_lanes: int) -> None:
+        first, second, self._words = np.split(words.astype(np.int64), [n_lanes, 2 * n_lanes])
+        self._excess, self._range = first << _WORD_BITS | second, np.full(n_lanes, _FULL_RANGE)
 
-    def points(self) -> np.ndarray:
-        return (self._excess // self._unit).astype(np.int32)
+    def points(self, total_bits: int) -> np.ndarray:
+        """The excess in units of the range. Dividing floats and correcting beats dividing 64-bit integers."""
+        self._unit = self._range >> total_bits
+        points = (self._excess / self._unit + 1e-4).astype(np.int64)
+        return points - (points * self._unit > self._excess)
 
     def narrow(self, starts: np.ndarray, sizes: np.ndarray) -> None:
         self._excess -= self._unit * starts
-        ranges = self._unit * sizes
-        lanes = np.flatnonzero(ranges < 1 << _WORD_BITS)
-        places = self._next[lanes]
-        self._excess[lanes] = self._excess[lanes] << _WORD_BITS | self._words[places]
-        self._next[lanes] = places + 1
-        ranges[lanes] <<= _WORD_BITS
-        self._unit = ranges >> _TOTAL_BITS
+        self._range = self._unit * sizes
+        lanes = np.flatnonzero(self._range < _LEAST_RANGE)
+        self._excess[lanes] = self._excess.take(lanes) << _WORD_BITS | self._words[: len(lanes)]
+        self._range[lanes] = self._range.take(lanes) << _WORD_BITS
+        self._words = self._words[len(lanes) :]

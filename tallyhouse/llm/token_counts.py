@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.batches import map_batches, text_of
-from tallyhouse.llm.pretokens import SPLIT_PATTERN, WordCache, read_vocabulary, split_words
+from tallyhouse.llm.pretokens import SPLIT_PATTERN, WordCache, byte_characters, read_vocabulary, split_words
 from tallyhouse.llm.ragged import Ragged
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -30,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     No special tokens are added, but each one that a text spells out counts as one token. Null and empty
     texts have 0 tokens, and nothing is truncated. Any other kind of tokenizer raises ``ValueError``.
     """
-    merger = PairMerger(json.loads(read_vocabulary(tokenizer_file)))
+    merger = PairMerger(read_vocabulary(tokenizer_file))
     counts = map_batches(text_of(text), lambda: WordCache(merger.encode_words).count, "long", _BATCH_BYTES)
     return docs.withColumn("n_tokens", counts)
 
@@ -38,14 +38,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
 class PairMerger:
     """The merge rules of a byte-level BPE tokenizer, as arrays."""
 
-    def __init__(self, tokenizer: dict) -> None:
+    def __init__(self, vocabulary: str) -> None:
+        tokenizer = json.loads(vocabulary)
         model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
         byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
         if model["type"] != "BPE" or tokenizer["normalizer"] or not byte_level:
             raise ValueError("only byte-level BPE without a normalizer or a prefix space can be counted")
         ids = model["vocab"]
         pairs = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
-        self._byte_ids = np.array([ids[character] for character in _byte_characters()], np.int32)
+        self._byte_ids = np.array([ids[character] for character in byte_characters()], np.int32)
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in pairs], dtype=np.int64)
         self._merged_ids = np.array([ids[left + right] for left, right in pairs], np.int32)
         self._specials = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
@@ -102,9 +103,3 @@ def _without_overlaps(firsts: np.ndarray) -> np.ndarray:
     starts_run = np.diff(firsts, prepend=-2) > 1
     run_starts = np.maximum.accumulate(np.where(starts_run, firsts, 0))
     return firsts[(firsts - run_starts) % 2 == 0]
-
-
-def _byte_characters() -> list[str]:
-    """How vocabulary files spell each byte: as itself if it is visible in Latin-1, else from U+0100 on."""
-    stand_ins = map(chr, range(256, 512))
-    return [chr(byte) if chr(byte).isprintable() and byte != ord(" ") else next(stand_ins) for byte in range(256)]

@@ -9,17 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, batched
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import Kernel, bounded_slices, kept_kernel, kernel_key, text_of
-from tallyhouse.llm.pretokens import WordCache, read_vocabulary
+from tallyhouse.llm.batches import bounded_slices, kept_kernel, kernel_key, text_of
+from tallyhouse.llm.encoders import text_encoder
+from tallyhouse.llm.pretokens import read_vocabulary
 from tallyhouse.llm.ragged import Ragged, runs_of
 from tallyhouse.llm.range_coder import decode_block, encode_block, ids_crc32
 from tallyhouse.session import ship_library
@@ -36,11 +36,6 @@ _PARQUET_OPTIONS = {
 }
 _BATCH_BYTES = 16 << 20
 
-# A call to the tokenizer costs more than a word does, so words go in groups, kept apart by a special
-# token. No word contains it, because words are cut before a space that follows a letter.
-_SEPARATOR = "word boundary"
-_WORDS_PER_CALL = 256
-
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = 1 << 21, by_word: bool = True
@@ -56,7 +51,7 @@ def write_token_files(
         by_word: encode each distinct word once. Turn it off for a tokenizer whose tokens can span the
             places where ``pretokens.cut_words`` cuts, or that adds a prefix to every text.
     """
-    make_encoder, key = partial(_encoder, read_vocabulary(tokenizer_file), by_word), kernel_key()
+    make_encoder, key = partial(text_encoder, read_vocabulary(tokenizer_file), by_word), kernel_key()
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, offset = TaskContext.get().partitionId(), 0
@@ -106,22 +101,3 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
             yield pa.record_batch({**index, "ids": ids.to_arrow()} if with_ids else index)
 
     return blocks.mapInArrow(read_blocks, f"{_INDEX_SCHEMA}, ids array<int>" if with_ids else _INDEX_SCHEMA)
-
-
-def _encoder(vocabulary: str, by_word: bool) -> Kernel:
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> Ragged:
-        return Ragged.from_lists([each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-
-    def encode_words(words: list[str]) -> Ragged:
-        ids = encode([_SEPARATOR.join([*group, ""]) for group in batched(words, _WORDS_PER_CALL)]).values
-        is_token = ids != tokenizer.token_to_id(_SEPARATOR)
-        return Ragged(ids, np.append(0, np.flatnonzero(~is_token) + 1)).where(is_token)
-
-    if not by_word:
-        return lambda texts: encode(texts.to_pylist()).to_arrow()
-    tokenizer.add_special_tokens([_SEPARATOR])
-    return WordCache(encode_words).encode
