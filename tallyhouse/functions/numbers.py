@@ -13,15 +13,22 @@ VALUE = "decimal(38,8)"
 # Values that are still to be added: Spark gives up a decimal place when it adds two 38-digit numbers.
 RUNNING_VALUE = "decimal(37,8)"
 
-# Sign, ASCII digits, point and exponent. A longer exponent is far outside the range of AMOUNT, and
-# would make the cast compute an enormous power of ten.
-_NUMBER_PATTERN = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})? *\z"
+# Sign, ASCII digits, point and exponent. A cast reads the usual form, whose exponent has a single digit.
+_NUMBER_PATTERN = r"^ *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *\z"
+_USUAL_PATTERN = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9])? *\z"
 
 
 def parse_amount(name: str) -> Column:
     """Read a column's text as an amount, half away from zero; null if it is no number or does not fit."""
     text = f"string(`{name}`)"
-    return F.expr(f"if({text} RLIKE r'{_NUMBER_PATTERN}', try_cast({text} AS {AMOUNT}), NULL)")
+    sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{_NUMBER_PATTERN}', {part})" for part in (1, 2, 3, 4))
+    # Cast as it is, a long exponent would have an enormous power of ten computed. Respelled as 0.123e4,
+    # the number can have its exponent held to just beyond where it rounds to 0 or no longer fits.
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    shift = f"coalesce(try_cast({exponent} AS DOUBLE), 0) + length({digits}) - length({fraction})"
+    respelled = f"{sign} || '0.' || {digits} || '0e' || int(least(greatest({shift}, -9), 20))"
+    unusual = f"if({text} RLIKE r'{_NUMBER_PATTERN}', {respelled}, NULL)"
+    return F.expr(f"try_cast(if({text} RLIKE r'{_USUAL_PATTERN}', {text}, {unusual}) AS {AMOUNT})")
 
 
 def parse_id(name: str) -> Column:

@@ -39,7 +39,10 @@ def active_products(movements: DataFrame) -> DataFrame:
     )
     # A sketch that was never merged estimates from its order of arrival; a union with itself forgets that.
     estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-    return totals.select("site_id", "month", "n_lines", estimate.alias("approx_products"))
+    counts = totals.select("site_id", "month", "n_lines", estimate.alias("approx_products"))
+    # A cube of no rows has no grand total.
+    nothing = movements.sparkSession.sql("SELECT 0L AS n_lines, 0L AS approx_products")
+    return stack([counts, nothing]).groupBy("site_id", "month").agg(*(F.max(n).alias(n) for n in nothing.columns))
 
 
 def quantity_quantiles(movements: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:

@@ -27,13 +27,11 @@ class ForecastPriors:
     """What the forecast assumes before it has seen any lines.
 
     Attributes:
-        history_months: how many months before the forecast it learns from.
         season_lines: the weight, in lines, of the belief that a month is an average one.
         size_lines: the weight, in lines, of the belief that a product's lines are of the usual size.
         stop_rate: the chance that a product is discontinued in any one month.
     """
 
-    history_months: int = 36
     season_lines: float = 8.0
     size_lines: float = 8.0
     stop_rate: float = 0.01
@@ -49,7 +47,7 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast ``n_months`` from ``first_month`` on, for every product that moved before then.
 
-    Only earlier lines are learned from. Later ones give ``actual_qty``, to judge the forecast by.
+    All earlier lines are learned from, however old. Later ones give ``actual_qty``, to judge the forecast by.
     """
     start = F.lit(first_month.replace(day=1))
     demand = F.when(is_outbound(movements, settings), F.greatest("quantity", F.lit(0)))
@@ -58,10 +56,10 @@ def demand_forecast(
         movements.groupBy("product_id", F.months_between(utc_month("modified_date"), start).cast("int").alias("step"))
         .agg(F.count("*").alias("lines"), sum_or_zero(demand).alias("demand"))
     )
-    history = monthly.where(F.col("step").between(-priors.history_months, -1))
+    history = monthly.where("step < 0")
     expected = _expected_demand(history, products, priors)
 
-    wanted = monthly.where("step < 0").select("product_id").distinct()
+    wanted = history.select("product_id").distinct()
     months = wanted.selectExpr("product_id", f"explode(sequence(0, {n_months - 1})) AS step")
     return (
         months.join(expected, "product_id", "left")

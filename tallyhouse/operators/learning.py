@@ -1,63 +1,20 @@
-"""MLlib models of how products move, from cleaned feed movements."""
+"""Grouping products by how they move, from cleaned feed movements."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import days_before
 from tallyhouse.operators.trends import daily_profile
 from tallyhouse.session import checkpoint
-from tallyhouse.settings import DEFAULTS, Settings
-
-# Days added to every span that a pace is measured over, so that a single line gives a finite pace.
-_PACE_PADDING_DAYS = 90
-
-# With fewer examples of either outcome than this, every product gets the overall share as its risk.
-_MIN_EXAMPLES = 5
 
 SEGMENT_FEATURES = ("active_days", "avg_daily", "peak_daily")
 _PRODUCTS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
 
-def dead_stock_risk(movements: DataFrame, cut: datetime, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each product that moved before ``cut``: the ``risk`` that it then goes dead.
-
-    A product goes dead if it has no line for ``dead_stock_days``. A logistic model learns that from
-    the period of the same length that ends at the cut, given what was known when that period began.
-    Later lines give only ``went_dead``, to judge the risk by.
-    """
-    horizon = settings.dead_stock_days
-    products = checkpoint(
-        movements.withColumn("age", days_before(cut, "modified_date"))
-        .groupBy("product_id")
-        .agg(
-            F.expr("max(modified_date) FILTER (WHERE age > 0) AS last_movement"),
-            F.expr(f"count_if(age <= 0 AND age > -{horizon}) = 0 AS went_dead"),
-            F.expr(f"double(count_if(age > 0 AND age <= {horizon}) = 0) AS label"),
-            _history_features(0, horizon).alias("known_now"),
-            _history_features(horizon, horizon).alias("known_then"),
-        )
-        .where("last_movement IS NOT NULL")
-    )
-    examples = products.where("known_then IS NOT NULL").select("label", array_to_vector("known_then").alias("features"))
-    n_examples, n_dead = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if min(n_dead, n_examples - n_dead) < _MIN_EXAMPLES:
-        scored = products.withColumn("risk", F.lit((n_dead + 1) / (n_examples + 2)))
-    else:
-        regression = GeneralizedLinearRegression(
-            family="binomial", regParam=1 / n_examples, tol=1e-2, predictionCol="risk"
-        )
-        scored = regression.fit(examples).transform(products.withColumn("features", array_to_vector("known_now")))
-    return scored.select("product_id", "last_movement", "went_dead", "risk")
-
-
 def product_segments(movements: DataFrame, n_segments: int = 5, seed: int = 42) -> DataFrame:
     """Group products by k-means on the standardized logarithms of how often and how much they move."""
     profiles = checkpoint(daily_profile(movements))
@@ -74,22 +31,3 @@ def product_segments(movements: DataFrame, n_segments: int = 5, seed: int = 42)
     in_order = points.repartition(n_partitions, "product_id").sortWithinPartitions("product_id")
     model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(in_order)
     return model.transform(points).drop("features")
-
-
-def _history_features(days_back: int, horizon: int) -> Column:
-    """Aggregate: what was known of a product ``days_back`` before the cut; null if it had not moved.
-
-    The features are its overall pace, the lines it would have had during its current silence at the
-    pace it kept before, and its lines in the last ``horizon`` days, all as logarithms.
-    """
-    earlier = f"FILTER (WHERE age > {days_back})"
-    n_lines, oldest, newest = f"count(*) {earlier}", f"max(age) {earlier}", f"min(age) {earlier}"
-    return F.expr(
-        f"""
-        if({n_lines} = 0, NULL, array(
-            ln({n_lines} / ({oldest} - {days_back} + {_PACE_PADDING_DAYS})),
-            log1p({n_lines} / ({oldest} - {newest} + {_PACE_PADDING_DAYS}) * ({newest} - {days_back})),
-            log1p(count_if(age > {days_back} AND age <= {days_back + horizon}))
-        ))
-        """
-    )

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import estimates, financial, forecasting, learning
+from tallyhouse.operators import estimates, financial, forecasting, learning, risk
 from tallyhouse.plans.inputs import AS_OF, clean_inventory, feed_lines
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.tables import read_table
@@ -44,7 +44,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, first_month: date = FORE
 
 def dead_stock_risk(spark: SparkSession, data_dir: str, cut: datetime = RISK_CUT) -> DataFrame:
     """Each product's learned risk of not moving for 180 days, beside what then happened."""
-    return learning.dead_stock_risk(feed_lines(spark, data_dir), cut)
+    return risk.dead_stock_risk(feed_lines(spark, data_dir), cut)
 
 
 def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:

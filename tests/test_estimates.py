@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
-from tallyhouse.operators import estimates, financial, forecasting, learning
+from tallyhouse.operators import estimates, financial, forecasting, learning, risk
 from tallyhouse.operators.ledger import valid_movements
 from tallyhouse.plans import estimates as plans
 from tallyhouse.plans.inputs import clean_inventory, feed_lines
 from tallyhouse.sources.tables import read_table
 from tests.comparison import assert_rows, records, tuples
-from tests.frames import at
+from tests.frames import at, frame
 
 
 def test_distinct_products_are_close_and_unmoved_by_repeats(spark):
@@ -123,13 +123,32 @@ def test_risk_beats_a_constant_and_recency_without_seeing_the_future(spark, samp
     by_recency = _area_under_curve(plans.RISK_CUT - scored.last_movement, scored.went_dead)
     assert _area_under_curve(scored.risk, scored.went_dead) >= by_recency - 0.02
 
-    blind = learning.dead_stock_risk(lines.where(F.col("modified_date") < instant(plans.RISK_CUT)), plans.RISK_CUT)
+    blind = risk.dead_stock_risk(lines.where(F.col("modified_date") < instant(plans.RISK_CUT)), plans.RISK_CUT)
     assert_rows(blind.select("product_id", "risk"), scored.risk.items())
 
 
-def test_risk_without_enough_history_is_the_same_for_all(spark, sample_dir):
-    risks = learning.dead_stock_risk(feed_lines(spark, sample_dir), at("2024-02-01"))
-    assert tuples(risks.select("risk").distinct()) == [(0.5,)]
+@pytest.mark.parametrize("first_day", ["2025-01-10", "2024-12-20"])
+def test_risk_beats_a_constant_with_no_or_hardly_any_earlier_period(spark, sample_dir, first_day):
+    recent = feed_lines(spark, sample_dir).where(F.col("modified_date") >= instant(at(first_day)))
+    scored = pd.DataFrame(records(risk.dead_stock_risk(recent, plans.RISK_CUT)))
+    assert len(scored) >= 300 and ((scored.risk - scored.went_dead) ** 2).mean() < scored.went_dead.var(ddof=0)
+
+
+def test_a_line_forty_months_old_changes_the_forecast(spark):
+    schema = "product_id bigint, movement_type string, quantity decimal(18,4), modified_date timestamp"
+    products, recent = frame(spark, "product_id bigint, category_id bigint"), [(1, "out", 5, "2025-08-03")]
+    with_old, without = (
+        tuples(forecasting.demand_forecast(frame(spark, schema, lines), products, plans.FORECAST_START))
+        for lines in ([(1, "out", 50, "2022-06-03"), *recent], recent)
+    )
+    assert len(with_old) == len(without) == 3 and with_old != without
+
+
+def test_active_products_have_a_grand_total_even_without_lines(spark):
+    lines = frame(
+        spark, "product_id bigint, from_site bigint, modified_date timestamp", [(1, None, "2025-01-01"), (1, 1)]
+    )
+    assert tuples(estimates.active_products(lines)) == [(None, None, 0, 0)]
 
 
 def test_segments_are_compact_and_repeatable(spark, sample_dir):
