@@ -24,10 +24,6 @@ from tallyhouse.session import materialize
 # The name under which the stock trail logs stock rows.
 STOCK_TRAIL_TABLE = "stock_current"
 
-# row_data parsed, or null. The brackets make text after the first value an error, and the generator
-# keeps Spark from parsing it again for every filter on its fields.
-_PARSED_ROW_DATA = "explode(array(try_variant_get(try_parse_json('[' || row_data || ']'), '$[0]'))) AS parsed"
-
 
 def log_changes(changes: DataFrame, table_name: str, key: str) -> DataFrame:
     """Add the general log's columns to changes with ``old`` and ``new``."""
@@ -128,7 +124,7 @@ def field_changes(audit: DataFrame) -> DataFrame:
 
     Values are compared as text: strings bare, numbers in plain digits, the rest as compact JSON.
     """
-    images = audit.where("operation = 'UPDATE'").selectExpr("audit_id", "table_name", "row_data", _PARSED_ROW_DATA)
+    images = _with_parsed(audit.where("operation = 'UPDATE'").select("audit_id", "table_name", "row_data"))
     for side in ("old", "new"):
         images = images.withColumn(side, F.try_variant_get("parsed", f"$.{side}", "map<string,variant>"))
     # Without both objects there are no keys to explode. Fields spelled alike are equal, and go at once.
@@ -142,6 +138,18 @@ def field_changes(audit: DataFrame) -> DataFrame:
     )
 
 
+def _with_parsed(audit: DataFrame) -> DataFrame:
+    """Add ``parsed``: ``row_data`` as a variant, or null unless it is exactly one JSON value.
+
+    Spark's parser ignores whatever follows a value. So the text is parsed as the start of an array, and the
+    next element must be the hash that was put behind it. Generators keep Spark from parsing more than once.
+    """
+    seal = "string(xxhash64(row_data))"
+    sealed = audit.selectExpr("*", f"explode(array(try_parse_json('[' || row_data || ',' || {seal} || ']'))) AS sealed")
+    value = f"if(to_json(try_variant_get(sealed, '$[1]')) = {seal}, try_variant_get(sealed, '$[0]'), NULL)"
+    return sealed.selectExpr("* EXCEPT (sealed)", f"explode(array({value})) AS parsed")
+
+
 def _field_text(side: str) -> Column:
     """The value of ``field`` in one image, as text.
 
@@ -160,18 +168,22 @@ def _field_text(side: str) -> Column:
 
 
 def _stock_images(audit: DataFrame) -> DataFrame:
-    """The readable stock rows of the trail, with the quantity after each change and the one before."""
+    """The trail's stock rows whose ids are whole numbers, with the quantity after each change and before."""
 
     def read(side: str, name: str, data_type: str) -> str:
         nested, bare = (f"try_variant_get(parsed, '$.{path}', '{data_type}')" for path in (f"{side}.{name}", name))
         return f"if(operation = 'UPDATE', {nested}, {bare})"
 
+    def read_id(name: str) -> str:
+        number = f"try_cast(to_json({read('new', name, 'variant')}) AS DECIMAL(38,18))"
+        return f"if({number} % 1 = 0, try_cast({number} AS BIGINT), NULL)"
+
     logged = audit.where(f"table_name = '{STOCK_TRAIL_TABLE}' AND operation {one_of(OPERATIONS)}")
-    images = logged.selectExpr("audit_id", "operation", "changed_at", _PARSED_ROW_DATA).selectExpr(
+    images = _with_parsed(logged).selectExpr(
         "audit_id",
         "operation",
         "changed_at",
-        *(f"{read('new', name, 'bigint')} AS {name}" for name in STOCK_KEY),
+        *(f"{read_id(name)} AS {name}" for name in STOCK_KEY),
         f"{read('new', 'quantity', AMOUNT)} AS quantity",
         f"{read('old', 'quantity', AMOUNT)} AS old_quantity",
     )
