@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import TOTAL, or_zero
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.slicing import SLICE, Slicing, find_hot_groups, slice_table
+from tallyhouse.operators.slicing import SLICE, Slicing, cut_hot_groups, slice_table
 from tallyhouse.session import materialize
 
 
@@ -97,10 +97,10 @@ class Ordered:
 
     @classmethod
     def _of_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], drop_copies: bool) -> Ordered:
-        slicing = find_hot_groups(rows, keys)
-        whole, sliced = rows, None
-        if slicing:
-            whole, hot = rows.where(~slicing.is_hot), slicing.cut(rows.where(slicing.is_hot), order)
+        whole, sliced, slicing = rows, None, None
+        if found := cut_hot_groups(rows, keys, order):
+            slicing, hot = found
+            whole = rows.where(~slicing.is_hot)
             # Copies cannot be cut apart, so here they are merged on the map side first.
             sliced = slicing.deal(hot.distinct() if drop_copies else hot)
         if drop_copies:
@@ -128,6 +128,21 @@ class Ordered:
         """Add a column per fold, over the group's rows strictly before each row."""
         return self._scan(folds, -1)
 
+    def overall(self, **folds: Fold) -> Ordered:
+        """Add a column per fold, over all rows of the group. The folds must not depend on the order."""
+
+        def results(over: Callable[[Column], Column]) -> dict[str, Column]:
+            return {name: fold.finish(over(fold.aggregate(fold.value))).alias(name) for name, fold in folds.items()}
+
+        whole, sliced = self.whole, self.sliced
+        if whole is not None:
+            whole = whole.withColumns(results(lambda value: value.over(Window.partitionBy(*self.keys))))
+        if sliced is not None:
+            # There are fewer hot groups than ``slicing.MAX_SLICES``.
+            per_group = sliced.groupBy(*self.keys).agg(*results(lambda value: value).values())
+            sliced = lookup(sliced, F.broadcast(per_group), self.keys)
+        return replace(self, whole=whole, sliced=sliced)
+
     def where(self, condition: Column | str) -> Ordered:
         """Keep the rows that meet a condition."""
         return self._each_part(lambda rows: rows.where(condition))
@@ -140,13 +155,6 @@ class Ordered:
         """Remove columns other than those of the keys and the order."""
         return self._each_part(lambda rows: rows.drop(*names))
 
-    def join(self, per_group: DataFrame) -> Ordered:
-        """Add the columns of a table with at most one row per group; null where it has none."""
-        keys = list(self.keys)
-        whole = None if self.whole is None else self.whole.join(per_group, keys, "left")
-        sliced = None if self.sliced is None else lookup(self.sliced, per_group, keys)
-        return replace(self, whole=whole, sliced=sliced)
-
     def reversed(self) -> Ordered:
         """The same groups, last row first."""
         return replace(self, descending=not self.descending)

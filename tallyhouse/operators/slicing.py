@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import EXACT_TIME_OPTIONS
+from tallyhouse.session import materialize
 
 # The column that numbers the slices of a hot group, in ascending order of its rows.
 SLICE = "_slice"
@@ -25,6 +26,9 @@ _MIN_HOT_TABLE_ROWS = 256
 _ALWAYS_HOT_ROWS = 4_000_000
 _MIN_CORES = 8
 
+# Unless that setting is given, an input of up to this size is not even sampled.
+_ONE_TASK_BYTES = 4 << 20
+
 # The slices in a group that is just hot, and the sampled rows per slice that place the cuts.
 _SLICES_PER_HOT_GROUP = 4
 _SAMPLES_PER_SLICE = 16
@@ -54,19 +58,15 @@ class Slicing:
     def n_slices(self) -> int:
         return math.ceil(self.n_rows / self.slice_rows)
 
-    def cut(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-        """Add ``SLICE`` to the rows of the hot groups, cutting at evenly spaced rows of a sample.
+    @property
+    def sample_rate(self) -> float:
+        """The share of the rows that places the cuts."""
+        return _SAMPLES_PER_SLICE / self.slice_rows
 
-        The cuts become a literal, so a row lands in the same slice however often it is recomputed.
-        """
-        place = F.struct(*(key.alias(f"_{index}") for index, key in enumerate([self.group, *order])))
-        sample = rows.select(place.alias("place")).sample(_SAMPLES_PER_SLICE / self.slice_rows, seed=0)
-        spaced = F.expr(f"filter(sort_array(collect_list(place)), (cut, i) -> i > 0 AND i % {_SAMPLES_PER_SLICE} = 0)")
-        as_json, n_cuts = sample.select(F.to_json(spaced, EXACT_TIME_OPTIONS), F.size(spaced)).first()
-        place_type = dict(sample.dtypes)["place"]
-        cuts = F.from_json(F.lit(as_json), f"array<{place_type}>", EXACT_TIME_OPTIONS)
-        placed = rows.withColumn("_place", place.cast(place_type))
-        return placed.withColumn(SLICE, count_at_most(cuts, n_cuts, F.col("_place"))).drop("_place")
+    def cut(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+        """Add ``SLICE`` to the rows of the hot groups."""
+        place = _place(self.group, order)
+        return _cut_by_sample(rows, place, rows.select(place.alias("place")).sample(self.sample_rate, seed=0))
 
     def deal(self, sliced: DataFrame) -> DataFrame:
         """Deal the slices out evenly, in one shuffle that every later reader of a plan reuses.
@@ -79,26 +79,33 @@ class Slicing:
         return packed.repartitionById(n_partitions, SLICE).selectExpr(SLICE, "inline(row)")
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Slicing | None:
-    """How to cut the hot groups, or None if there are none.
+def cut_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> tuple[Slicing, DataFrame] | None:
+    """How the hot groups are cut, and their rows with ``SLICE``; or None if no group is hot.
 
-    Sizes are estimated from a sample in one scan. There are fewer hot groups than ``MAX_SLICES``.
+    One sample gives both the sizes and the cuts. There are fewer hot groups than ``MAX_SLICES``.
     """
+    if _fits_one_task(rows):
+        return None
     smallest = _min_hot_rows(rows.sparkSession)
-    rate = min(2 * _SAMPLES_PER_SLICE / smallest, 1.0)
+    rate = min(_SLICES_PER_HOT_GROUP * _SAMPLES_PER_SLICE / smallest, 1.0)
     group = f"xxhash64({', '.join(keys)})"
-    sample = rows.selectExpr(f"{group} AS hash").sample(rate, seed=0)
-    sizes = sample.groupBy("hash").agg(F.expr(f"count(*) / {rate}D AS n_rows"))
+    place = _place(F.expr(group), order)
+    sample = materialize(rows.select(place.alias("place")).sample(rate, seed=0))
+    sizes = sample.groupBy(F.col("place._0").alias("hash")).agg(F.expr(f"count(*) / {rate}D AS n_rows"))
     hot_rows = sizes.selectExpr(_hot_rows_sql(rows.sparkSession, "sum(n_rows)", smallest)).scalar()
     hot = sizes.withColumn("hot_rows", hot_rows).where("n_rows >= hot_rows").collect()
     if not hot:
         return None
-    is_hot = F.expr(f"{group} IN ({', '.join(str(row.hash) for row in hot)})")
-    return Slicing(F.expr(group), is_hot, sum(row.n_rows for row in hot), hot[0].hot_rows)
+    among_hot = f"IN ({', '.join(str(row.hash) for row in hot)})"
+    slicing = Slicing(F.expr(group), F.expr(f"{group} {among_hot}"), sum(row.n_rows for row in hot), hot[0].hot_rows)
+    sample = sample.where(f"place._0 {among_hot}").sample(min(slicing.sample_rate / rate, 1.0), seed=1)
+    return slicing, _cut_by_sample(rows.where(slicing.is_hot), place, sample)
 
 
 def slice_table(rows: DataFrame) -> Slicing | None:
     """How to cut a table that is a single group, or None if it has only a few rows."""
+    if _fits_one_task(rows):
+        return None
     smallest = min(_min_hot_rows(rows.sparkSession), _MIN_HOT_TABLE_ROWS)
     n_rows, hot_rows = rows.selectExpr("count(*)", _hot_rows_sql(rows.sparkSession, "count(*)", smallest)).first()
     return Slicing(F.lit(0), F.lit(True), n_rows, hot_rows) if n_rows >= hot_rows else None
@@ -119,6 +126,30 @@ def count_at_most(sorted_values: Column, size: int, value: Column) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def _place(group: Column, order: Sequence[Column]) -> Column:
+    return F.struct(*(key.alias(f"_{index}") for index, key in enumerate([group, *order])))
+
+
+def _cut_by_sample(rows: DataFrame, place: Column, sample: DataFrame) -> DataFrame:
+    """Cut at evenly spaced places of a sample.
+
+    The cuts become a literal, so a row lands in the same slice however often it is recomputed.
+    """
+    spaced = F.expr(f"filter(sort_array(collect_list(place)), (cut, i) -> i > 0 AND i % {_SAMPLES_PER_SLICE} = 0)")
+    as_json, n_cuts = sample.select(F.to_json(spaced, EXACT_TIME_OPTIONS), F.size(spaced)).first()
+    place_type = dict(sample.dtypes)["place"]
+    cuts = F.from_json(F.lit(as_json), f"array<{place_type}>", EXACT_TIME_OPTIONS)
+    placed = rows.withColumn("_place", place.cast(place_type))
+    return placed.withColumn(SLICE, count_at_most(cuts, n_cuts, F.col("_place"))).drop("_place")
+
+
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's estimate from the sizes of the files shows that looking for hot groups cannot pay."""
+    if rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, None):
+        return False
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _ONE_TASK_BYTES
+
+
 def _min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
 

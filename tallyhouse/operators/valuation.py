@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import AMOUNT, RUNNING_VALUE, TOTAL, VALUE, or_zero, sum_or_zero, value_of
-from tallyhouse.functions.times import utc_date
+from tallyhouse.functions.times import utc_date, utc_month
 from tallyhouse.model import STOCK_KEY
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.layers import costing_entries, final_layers, layer_queue, open_batches
+from tallyhouse.operators.layers import costing_entries, draws, layer_queue, open_batches
 from tallyhouse.operators.ledger import marked_legs, opening_legs
-from tallyhouse.operators.ordered import Ordered, latest, nulls_last, total
+from tallyhouse.operators.ordered import Ordered, highest, latest, nulls_last, total
 from tallyhouse.operators.reorder import product_thresholds
 
 METHODS = ("FIFO", "LIFO", "AVG", "WAVG")
@@ -84,32 +84,54 @@ def period_close(products: DataFrame, stock: DataFrame, batches: DataFrame, move
 
     Unlike posting, costing loses no issue: one on a missing stock row makes that row negative.
     """
-    entries = costing_entries(movements)
-    changes = entries.select("movement_id", "is_credit", *STOCK_KEY, "change").distinct()
-    closing = (
-        stack([changes, opening_legs(stock)])
-        .groupBy(*STOCK_KEY)
-        .agg(sum_or_zero("change").alias("total_qty"))
+    # The stock rows go through the queue as layers without units, so that one shuffle serves everything.
+    opening = opening_legs(stock, "quantity AS held").withColumn("change", F.lit(0))
+    queue = layer_queue(batches, stack([costing_entries(movements).withColumn("held", F.col("change")), opening]))
+    rows = queue.overall(
+        is_stocked=highest(F.isnotnull("held")),
+        total_qty=total("held"),
+        drained=highest(F.expr("if(is_credit, 0, `end`)")),
+        received=highest("end"),
+    ).rows.where("is_stocked")
+    closing = rows.groupBy(*STOCK_KEY, "total_qty").agg(
+        _value_between("drained", "drained + total_qty").alias("fifo_value"),
+        _value_between("greatest(drained, received - total_qty)", "received").alias("lifo_value"),
     )
-    layers = (
-        final_layers(layer_queue(batches, entries))
-        .where("remaining_qty > 0")
-        .preceding(units_ahead=total("remaining_qty"))
-        .reversed()
-        .preceding(units_behind=total("remaining_qty"))
-    )
-    values = (
-        layers.join(closing)
-        .rows.groupBy(*STOCK_KEY)
-        .agg(_covered_value("units_ahead").alias("fifo_value"), _covered_value("units_behind").alias("lifo_value"))
+    flagged = lookup(closing, product_thresholds(products), ["product_id"])
+    return flagged.selectExpr("* EXCEPT (threshold)", "(total_qty <= threshold) IS TRUE AS needs_reorder")
+
+
+def monthly_cost_statement(batches: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per warehouse and month with movements: the value of its layers before and after, and what changed it.
+
+    Undated movements form a null month, which comes last. Null costs and uncovered units are worth 0.
+    """
+    entries = costing_entries(movements, "movement_type").withColumn("month", utc_month("created_at"))
+    queue = layer_queue(batches, entries)
+    opened = queue.rows.where("is_credit").selectExpr("*", "change AS units")
+    drained = draws(queue, ["unit_cost"], ["movement_type", "month"]).selectExpr(
+        "warehouse_id", "issue.month", "issue.movement_type", "false AS is_credit", "units", "layer.unit_cost"
     )
-    return lookup(closing.join(values, STOCK_KEY, "left"), product_thresholds(products), ["product_id"]).select(
-        *STOCK_KEY,
-        "total_qty",
-        or_zero("fifo_value").alias("fifo_value"),
-        or_zero("lifo_value").alias("lifo_value"),
-        F.expr("(total_qty <= threshold) IS TRUE AS needs_reorder"),
+    flows = {
+        "received_value": "movement_type = 'IN'",
+        "transfer_in_value": "movement_type = 'TRANSFER' AND is_credit",
+        "issued_cost": "movement_type = 'OUT'",
+        "transfer_out_cost": "movement_type = 'TRANSFER' AND NOT is_credit",
+    }
+    worth = value_of(F.col("units"), "unit_cost")
+    months = (
+        stack([drained, opened.select(*drained.columns)])
+        .groupBy("warehouse_id", F.isnotnull("movement_type").alias("moves"), "month")
+        .agg(
+            *(sum_or_zero(F.when(F.expr(kind), worth), VALUE).alias(name) for name, kind in flows.items()),
+            sum_or_zero(F.when(F.col("is_credit"), worth).otherwise(-worth), RUNNING_VALUE).alias("net"),
+        )
     )
+    calendar = Window.partitionBy("warehouse_id").orderBy("moves", *nulls_last("month"))
+    frames = (calendar.rowsBetween(Window.unboundedPreceding, last) for last in (-1, Window.currentRow))
+    opening, closing = (or_zero(F.sum("net").over(frame)).cast(VALUE) for frame in frames)
+    balances = months.withColumns({"opening_value": opening, "closing_value": closing}).where("moves")
+    return balances.select("warehouse_id", "month", "opening_value", *flows, "closing_value")
 
 
 def stock_aging(batches: DataFrame, as_of: date, band_limits: tuple[int, ...] = AGE_BAND_LIMITS) -> DataFrame:
@@ -175,7 +197,7 @@ def _cover_from_batches(stock: DataFrame, batches: DataFrame, newest_first: bool
     return placed.rows.where("remaining_qty IS NULL").withColumn("total_value", value)
 
 
-def _covered_value(units_before: str) -> Column:
-    """Aggregate: the cost of the units that each layer gives once ``units_before`` are covered."""
-    uncovered = F.greatest(F.col("total_qty") - F.col(units_before), F.lit(0))
-    return sum_or_zero(value_of(F.least("remaining_qty", uncovered), "unit_cost"), VALUE)
+def _value_between(low: str, high: str) -> Column:
+    """Aggregate: the cost of the units that the layers hold between two places in their queue."""
+    units = F.expr(f"if(is_credit, greatest(least(`end`, {high}) - greatest(start, {low}), 0), 0)")
+    return sum_or_zero(value_of(units, "unit_cost"), VALUE)

@@ -264,6 +264,11 @@ GROUP BY ALL
 """
 
 
+def monthly_cost_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The books in money, per warehouse and month: opening value, receipts, issues, transfers and closing value."""
+    return valuation.monthly_cost_statement(*_batches_and_movements(spark, data_dir))
+
+
 def transfer_cost_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch costs that each transfer carries along, through any chain of warehouses."""
     return tracing.carried_transfer_costs(*_batches_and_movements(spark, data_dir))

@@ -38,6 +38,11 @@ def test_ledger_plans_shuffle_once_and_stay_in_the_jvm(spark, sample_dir, query)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_period_close_reads_each_table_once(spark, sample_dir):
+    plan = _plan(costing.costing_period_close(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (4, 1)
+
+
 def test_summary_reads_only_the_columns_it_needs(spark, sample_dir):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", _plan(summaries.inventory_summary(spark, sample_dir)))
     assert [re.findall(r"(\w+)#", scan) for scan in scans] == [
