@@ -1,18 +1,24 @@
 """Following goods and their costs through chains of transfers.
 
 Each transfer depends on earlier ones of the same product, to any depth, so no window can express
-this. Spark sorts each product's transfers and a small Arrow function streams over them once. A hot
-product is cut into slices (see ``slicing``), and what one slice learns is joined into the others
-between passes. The number of passes is bounded by the slices, not by the length of any chain.
+this. Spark sorts each product's transfers and a small Arrow function streams over them once.
+
+A hot product is cut into slices (see ``slicing``). All slices are boiled down at once to what later
+ones can need of them, and neighbouring summaries are joined and boiled down again. The number of
+passes thus grows with the logarithm of the slices, and not at all with the length of a chain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.functions.numbers import value_of
 from tallyhouse.model import STOCK_KEY
@@ -21,10 +27,21 @@ from tallyhouse.operators.layers import costing_entries, draws, layer_queue
 from tallyhouse.operators.ledger import valid_movements
 from tallyhouse.operators.ordered import Ordered
 from tallyhouse.operators.slicing import SLICE
-from tallyhouse.session import checkpoint, materialize
+from tallyhouse.session import materialize, ship_library
+
+# How many neighbouring summaries make up one slice of the next pass.
+FAN_IN = 32
+
+# A cost that depends on more transfers than this is passed on by name, and not spelled out in later costs.
+_MAX_TERMS = 128
 
+_STEP_COLUMNS = ["reached_by", "warehouse_id", "via_warehouse_id", "hops"]
+# A transfer's unit cost is the sum of its terms: a weight times the source's unit cost, or without a source, a weight.
+_TERM_COLUMNS = ["movement_id", "source_id", "weight"]
 _TRANSFER_COLUMNS = ["movement_id", "product_id", "from_warehouse_id", "to_warehouse_id", "quantity"]
 
+_Rows = Iterator[tuple]
+
 
 def receipt_trace(movements: DataFrame) -> DataFrame:
     """The warehouses that each product's first receipt could have reached, as for a recall.
@@ -44,16 +61,23 @@ def receipt_trace(movements: DataFrame) -> DataFrame:
         "from_warehouse_id AS via_warehouse_id",
     )
     steps = Ordered.of(materialize(stack([transfers, receipts])), ["product_id"], ["reached_by"], drop_copies=True)
-    reached = _spread(steps.whole)
-    return reached if steps.sliced is None else reached.unionByName(_spread_by_slice(steps.sliced))
+    remaining = steps.whole
+    if steps.sliced is not None:
+        hot, n_slices = steps.sliced, steps.slicing.n_slices
+        while n_slices > 1:
+            hot = _joined_with_neighbours(_scan(hot, ["product_id", SLICE], _STEP_COLUMNS, _first_arrivals))
+            n_slices = -(-n_slices // FAN_IN)
+        remaining = remaining.unionByName(hot.drop(SLICE))
+    reached = _scan(remaining, ["product_id"], _STEP_COLUMNS, _spread)
+    return reached.select(*STOCK_KEY, "reached_by", "via_warehouse_id", "hops")
 
 
 def carried_transfer_costs(batches: DataFrame, movements: DataFrame) -> DataFrame:
     """The value that each transfer takes out of its source's layers, and so gives the layer it opens."""
     queue = layer_queue(batches, costing_entries(movements, "movement_type = 'TRANSFER' AS moved", "to_warehouse_id"))
     drawn = draws(queue, ["movement_id", "moved", "unit_cost"], ["movement_id", "moved", "to_warehouse_id", "change"])
-    # One share per transfer for all layers of known cost, and one per earlier transfer that it drew on.
-    shares = (
+    # One term per transfer for all layers of known cost, and one per earlier transfer that it drew on.
+    shares = materialize(
         drawn.where("issue.moved")
         .groupBy(
             "issue.movement_id",
@@ -63,96 +87,95 @@ def carried_transfer_costs(batches: DataFrame, movements: DataFrame) -> DataFram
             F.expr("-issue.change AS quantity"),
             F.expr("if(layer.moved AND units > 0, layer.movement_id, NULL) AS source_id"),
         )
-        .agg(
-            F.sum("units").cast("double").alias("units"),
-            F.sum(value_of(F.col("units"), "layer.unit_cost")).alias("value"),
-        )
-        .withColumn("value", F.expr("if(source_id IS NULL, double(value), NULL)"))
+        .agg(F.sum("units").alias("units"), F.sum(value_of(F.col("units"), "layer.unit_cost")).alias("value"))
+        .withColumn("weight", F.expr("if(source_id IS NULL, double(value), double(units)) / double(quantity)"))
     )
-    ordered = Ordered.of(materialize(shares), ["product_id"], ["movement_id"])
-    settled = [_per_transfer(_carry(ordered.whole, ["product_id"]))]
-    if ordered.sliced is not None:
-        settled.extend(_carry_by_slice(ordered.sliced))
-    return stack(settled)
+    terms = Ordered.of(shares.select("product_id", *_TERM_COLUMNS), ["product_id"], ["movement_id"])
+    costs = _scan(terms.whole, ["product_id"], _TERM_COLUMNS, _add_up)
+    if terms.sliced is not None:
+        costs = costs.unionByName(_costs_by_slice(materialize(terms.sliced), terms.slicing.n_slices))
+    transfers = shares.select(*_TRANSFER_COLUMNS).distinct().join(costs.select("movement_id", "weight"), "movement_id")
+    return transfers.selectExpr(*_TRANSFER_COLUMNS, "weight * quantity AS carried_value", "weight AS unit_cost")
+
+
+def _costs_by_slice(terms: DataFrame, n_slices: int) -> DataFrame:
+    """``_add_up`` for hot products: first the costs that cross from slice to slice, then all slices at once."""
+    if n_slices <= 1:
+        return _scan(terms, ["product_id"], _TERM_COLUMNS, _add_up)
+    uses = terms.where("source_id IS NOT NULL").groupBy(F.col("source_id").alias("used_id"))
+    last_uses = uses.agg(F.max("movement_id"), F.max(SLICE)).toDF("movement_id", "last_use", "last_slice")
+    marked = lookup(terms, last_uses, ["movement_id"], "inner").withColumn("leaves", F.col("last_slice") > F.col(SLICE))
+    summaries = _scan(marked, ["product_id", SLICE], _TERM_COLUMNS, _leaving_costs, ["last_use", "leaves"])
+    crossing = _costs_by_slice(_joined_with_neighbours(summaries), -(-n_slices // FAN_IN))
+    known = crossing.selectExpr("movement_id AS source_id", "weight AS cost")
+    settled = lookup(terms, known, ["source_id"]).withColumns(
+        {"weight": F.expr("weight * coalesce(cost, 1)"), "source_id": F.expr("if(cost IS NULL, source_id, NULL)")}
+    )
+    return _scan(settled, ["product_id", SLICE], _TERM_COLUMNS, _add_up).drop(SLICE)
 
 
-def _spread(steps: DataFrame) -> DataFrame:
-    """Keep the steps that first reach a warehouse. Steps that already have ``hops`` are starting points."""
+def _joined_with_neighbours(summaries: DataFrame) -> DataFrame:
+    return materialize(summaries.withColumn(SLICE, F.expr(f"{SLICE} DIV {FAN_IN}")))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, hops_to = None, {}
-        for batch in batches:
-            found = []
-            columns = batch.select(["product_id", "via_warehouse_id", "warehouse_id", "hops"]).to_pydict()
-            for product, source, target, hops in zip(*columns.values()):
-                if product != current:
-                    current, hops_to = product, {}
-                if hops is None and source in hops_to and target not in hops_to:
-                    hops = hops_to[source] + 1
-                if hops is not None:
-                    hops_to[target] = hops
-                found.append(hops)
-            yield batch.set_column(batch.schema.get_field_index("hops"), "hops", pa.array(found, pa.int32()))
-
-    in_order = steps.repartition("product_id").sortWithinPartitions("product_id", "reached_by")
-    return in_order.mapInArrow(scan, steps.schema).where("hops IS NOT NULL")
-
-
-def _spread_by_slice(steps: DataFrame) -> DataFrame:
-    """``_spread`` for hot products, scanning only the slices in which a new warehouse is reached."""
-    transfers, reached = steps.where("hops IS NULL"), steps.where("hops = 0").drop(SLICE)
-    while True:
-        sources = reached.selectExpr("product_id", "warehouse_id AS via_warehouse_id", "reached_by AS since")
-        unreached = lookup(transfers, reached.select(*STOCK_KEY), STOCK_KEY, "left_anti")
-        leaving = lookup(unreached, sources, ["product_id", "via_warehouse_id"], "inner").where("reached_by > since")
-        next_slices = checkpoint(leaving.groupBy("product_id").agg(F.min(SLICE).alias(SLICE)))
-        if next_slices.isEmpty():
-            return reached
-        due = lookup(transfers, next_slices, ["product_id", SLICE], "left_semi").drop(SLICE)
-        reached = checkpoint(_spread(reached.unionByName(due)))
-
-
-def _carry(shares: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Fill in the ``value`` of each share whose source is a fully valued transfer of the same group."""
+
+def _scan(
+    rows: DataFrame, group: list[str], columns: list[str], step: Callable[[_Rows], _Rows], also: Sequence[str] = ()
+) -> DataFrame:
+    """Stream each group through ``step``, in order of the first column. It is shown ``also``, but gives ``columns``."""
+    ship_library(rows.sparkSession)
+    schema, n_keys = rows.select(*group, *columns).schema.toNullable(), len(group)
+    fields = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unknown = float("nan")
-        current, unit_costs = None, {}
-        for batch in batches:
-            values = []
-            columns = batch.select(["movement_id", "quantity", "source_id", "units", "value", *group]).to_pydict()
-            for transfer, quantity, source, units, value, *key in zip(*columns.values()):
-                if key != current:
-                    current, unit_costs = key, {}
-                if value is None:
-                    value = units * unit_costs.get(source, unknown)
-                unit_costs[transfer] = unit_costs.get(transfer, 0.0) + value / float(quantity)
-                values.append(value)
-            filled = pa.array(values, pa.float64(), from_pandas=True)
-            yield batch.set_column(batch.schema.get_field_index("value"), "value", filled)
-
-    return shares.repartition(*group).sortWithinPartitions(*group, "movement_id").mapInArrow(scan, shares.schema)
-
-
-def _carry_by_slice(shares: DataFrame) -> Iterator[DataFrame]:
-    """``_carry`` for hot products, all slices at once. Yields the transfers that each pass settles.
-
-    Every pass settles at least the earliest slice that is left of each product.
-    """
-    while True:
-        shares = materialize(_carry(shares, ["product_id", SLICE]))
-        settled = _per_transfer(shares)
-        yield settled
-        if shares.where("value IS NULL").isEmpty():
-            return
-        costs = settled.selectExpr("movement_id AS source_id", "unit_cost")
-        waiting = lookup(shares, settled.select("movement_id"), ["movement_id"], "left_anti")
-        shares = lookup(waiting, costs, ["source_id"]).withColumn("value", F.expr("coalesce(value, units * unit_cost)"))
-        shares = shares.drop("unit_cost")
-
-
-def _per_transfer(shares: DataFrame) -> DataFrame:
-    """The transfers all of whose shares have a value."""
-    complete_sum = F.expr("if(every(value IS NOT NULL), sum(value), NULL)")
-    totals = shares.groupBy(*_TRANSFER_COLUMNS).agg(complete_sum.alias("carried_value"))
-    return totals.where("carried_value IS NOT NULL").withColumn("unit_cost", F.expr("carried_value / quantity"))
+        incoming = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        groups = groupby(incoming, lambda row: row[:n_keys])
+        outgoing = (key + result for key, members in groups for result in step(row[n_keys:] for row in members))
+        for lot in batched(outgoing, 10_000):
+            yield pa.record_batch(list(map(list, zip(*lot))), schema=fields)
+
+    in_order = rows.select(*group, *columns, *also).repartition(*group).sortWithinPartitions(*group, columns[0])
+    return in_order.mapInArrow(scan, schema)
+
+
+def _spread(steps: _Rows) -> _Rows:
+    """The steps that first reach a warehouse from the receipt, which is the step without a source."""
+    hops_to = {None: -1}
+    for movement, target, source, _ in steps:
+        if source in hops_to and target not in hops_to:
+            hops_to[target] = hops_to[source] + 1
+            yield movement, target, source, hops_to[target]
+
+
+def _first_arrivals(steps: _Rows) -> _Rows:
+    """The steps that are the first to bring goods from some warehouse to another: at most one per pair."""
+    origins: dict[int | None, int] = defaultdict(lambda: 1 << len(origins))
+    for step in steps:
+        _, target, source, _ = step
+        if origins[source] & ~origins[target]:
+            origins[target] |= origins[source]
+            yield step
+
+
+def _add_up(terms: _Rows) -> _Rows:
+    """Each transfer's unit cost as a single term. Every source must be among the transfers."""
+    costs = {None: 1.0}
+    for transfer, own in groupby(terms, itemgetter(0)):
+        costs[transfer] = sum(weight * costs[source] for _, source, weight in own)
+        yield transfer, None, costs[transfer]
+
+
+def _leaving_costs(terms: _Rows) -> _Rows:
+    """The costs that later slices draw on, in terms of those that come in from earlier ones."""
+    spelled_out: dict[int, tuple[dict, int]] = {}
+    for (transfer, last_use, leaves), own in groupby(terms, itemgetter(0, 3, 4)):
+        cost: dict[int | None, float] = defaultdict(float)
+        for _, source, weight, *_ in own:
+            parts, needed_until = spelled_out.get(source, ({source: 1.0}, None))
+            for origin, share in parts.items():
+                cost[origin] += weight * share
+            if needed_until == transfer:
+                del spelled_out[source]
+        if len(cost) <= _MAX_TERMS:
+            spelled_out[transfer] = cost, last_use
+        if leaves or len(cost) > _MAX_TERMS:
+            yield from ((transfer, *term) for term in cost.items())
