@@ -6,10 +6,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.jobs.stock import stock_upsert, touched_rows
-from tallyhouse.model import COSTING_LEDGER, STOCK, STOCK_IN_BATCHES, STOCK_MOVEMENTS
+from tallyhouse.jobs.deliveries import Delivery, take_in
+from tallyhouse.jobs.stock import stock_upsert, touched_stock
+from tallyhouse.model import COSTING_LEDGER, STOCK, STOCK_IN_BATCHES, STOCK_KEY
 from tallyhouse.operators.booking import booked_batches, booked_stock, booking_audit, ledger_entries
-from tallyhouse.operators.integrity import apply_defaults
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.layers import open_batches
 from tallyhouse.operators.numbering import last_id
 from tallyhouse.session import discarding_intermediates, materialize, run_together
@@ -37,38 +38,40 @@ def book(
     ids_above: int | None = None,
     as_of: datetime | None = None,
     audit: bool = False,
+    delivery: Delivery | None = None,
 ) -> None:
     """Book valid requests against the store's ``stock`` and ``stock_in_batches`` tables.
 
     One commit appends them to the costing ledger, updates the stock and the batches, and with
-    ``audit`` logs every row change. A request that is in the ledger already is skipped. A new ledger
+    ``audit`` logs every row change. A request that is in the ledger already is skipped, and requests
+    without a ``movement_id`` column need a ``delivery``; see ``deliveries.take_in``. A new ledger
     starts its ids one above ``ids_above``, or else above those that the batches refer to.
     """
     as_of = as_of or datetime.now(UTC)
-    by_request_id = apply_defaults(requests, STOCK_MOVEMENTS, as_of).withColumnRenamed("movement_id", "request_id")
-    fresh = store.unseen(by_request_id, "request_id", LEDGER).withColumnRenamed("request_id", "movement_id")
+    intake = take_in(store, requests, delivery, as_of, [LEDGER], "request_id")
     if ids_above is None and LEDGER not in store.counters:
         ids_above = last_id(store.read(BATCHES), "movement_id")
-    ids_above = store.counters.get(LEDGER, ids_above)
-    booked = store.prepare_append(LEDGER, ledger_entries(fresh, ids_above))
+    ids_above, last_batch_id = store.counters.get(LEDGER, ids_above), store.last_id(BATCHES, "batch_id")
+    booked = store.prepare_append(LEDGER, ledger_entries(intake.movements, ids_above, last_batch_id))
+    if LEDGER in store and not booked.folders:
+        return
     entries = booked.rows
 
-    stock, batches, last_batch_id, n_entries = run_together(
+    keys = entries.select(*STOCK_KEY).distinct()
+    stock, batches, (n_entries, n_opened) = run_together(
         store.spark,
         [
-            lambda: materialize(touched_rows(store.read(STOCK.name), entries)),
-            lambda: materialize(touched_rows(open_batches(store.read(BATCHES)), entries)),
-            lambda: last_id(store.read(BATCHES), "batch_id"),
-            entries.count,
+            lambda: touched_stock(store, entries),
+            lambda: materialize(lookup(open_batches(store.read(BATCHES)), keys, STOCK_KEY, "left_semi")),
+            entries.selectExpr("count(*)", "count(batch_id)").first,
         ],
     )
-    batch_id_offset = last_batch_id - ids_above
-    closing = booked_stock(stock, entries)
     changes = {
         LEDGER: booked,
-        STOCK.name: lambda: stock_upsert(store, stock, closing, as_of),
-        BATCHES: lambda: Upsert(booked_batches(batches, entries, batch_id_offset), ["batch_id"]),
+        STOCK.name: lambda: stock_upsert(store, stock, booked_stock(stock, entries), as_of),
+        BATCHES: lambda: Upsert(booked_batches(batches, entries), ["batch_id"], last_batch_id + n_opened),
+        **intake.changes,
     }
     if audit:
-        changes[COSTING_LOG] = lambda: Append(booking_audit(stock, batches, entries, batch_id_offset))
-    store.commit(changes, counters={LEDGER: ids_above + n_entries})
+        changes[COSTING_LOG] = lambda: Append(booking_audit(stock, batches, entries))
+    store.commit(changes, counters={LEDGER: ids_above + n_entries, **intake.counters})

@@ -33,7 +33,11 @@ def merge_changes(
     """
     seen, log = f"{table.name}_seen_changes", log_name(table)
     fresh = store.unseen(feed, "change_id", seen)
-    effective = materialize(effective_changes(store.read(table.name), fresh, table.key))
+    seen_now = store.prepare_append(seen, fresh.select("change_id").distinct())
+    if seen in store and not seen_now.folders:
+        return
+    touched = store.read_touched(table.name, feed.select(table.key).distinct())
+    effective = materialize(effective_changes(touched, fresh, table.key))
 
     others = [f"new.{name}" for name in effective.select("new.*").columns if name != table.key]
     final = final_images(effective, table.key).select(table.key, *others, F.col("new").isNull().alias(DELETED))
@@ -44,7 +48,7 @@ def merge_changes(
         {
             table.name: Upsert(final, [table.key]),
             log: Append(entries.selectExpr(*AUDIT_LOG.columns, "change_id", *repeated)),
-            seen: Append(fresh.select("change_id").distinct()),
+            seen: seen_now,
         },
         counters={log: last_audit_id + effective.count()},
     )

@@ -9,16 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.stock import stock_upsert, touched_rows
-from tallyhouse.model import STOCK, STOCK_MOVEMENTS
+from tallyhouse.jobs.deliveries import Delivery, take_in
+from tallyhouse.jobs.stock import stock_upsert, touched_stock
+from tallyhouse.model import PRODUCTS, STOCK, STOCK_MOVEMENTS, WAREHOUSES
 from tallyhouse.operators.audit import log_inserts
-from tallyhouse.operators.integrity import apply_defaults
-from tallyhouse.operators.ledger import closing_stock, legs_with_copies, with_reject_reason
-from tallyhouse.session import discarding_intermediates, materialize
+from tallyhouse.operators.ledger import closing_stock, legs_with_copies, raise_on_reject, with_reject_reason
+from tallyhouse.operators.ledger_constraints import under_constraints
+from tallyhouse.operators.reorder import replenishing_transfers
+from tallyhouse.session import discarding_intermediates
 from tallyhouse.sources.store import Append, TableStore
 
 LEDGER = STOCK_MOVEMENTS.name
 REJECTED = "rejected_movements"
+WITHDRAWN = "deleted_movement_ids"
 MOVEMENT_LOG = "movement_audit_log"
 
 # Makes the rows to append to a further table, from the stock before a posting and its movements.
@@ -32,31 +35,51 @@ def post_movements(
     as_of: datetime | None = None,
     strict: bool = False,
     derived: Mapping[str, Derivation] | None = None,
-) -> None:
-    """Validate movements, and post the valid ones onto the store's ``stock`` table.
+    delivery: Delivery | None = None,
+    constraints: bool = False,
+) -> DataFrame:
+    """Validate movements, post the valid ones onto the store's ``stock`` table, and return those.
 
     One commit appends them to the ledger and to its audit log, updates the stock, sets the rejected
     ones aside with their reason, and appends to each ``derived`` table. A movement whose id the store
-    has seen before is skipped, so a rerun or a repeated delivery posts nothing twice. With
-    ``strict``, one rejected movement fails the run instead. Omitted columns take their defaults.
+    has seen before is skipped, so a rerun posts nothing twice. Omitted columns take their defaults.
+
+    Args:
+        strict: fail the run if any movement is rejected.
+        delivery: needed if the movements have no ``movement_id`` column; see ``deliveries.take_in``.
+        constraints: also reject over-long texts, and products and warehouses that the store's tables lack.
     """
     as_of = as_of or datetime.now(UTC)
-    key = STOCK_MOVEMENTS.key
-    movements = apply_defaults(movements, STOCK_MOVEMENTS, as_of)
-    judged = with_reject_reason(store.unseen(movements, key, LEDGER, REJECTED), strict)
-    posted = store.prepare_append(LEDGER, judged.where("reject_reason IS NULL").drop("reject_reason").distinct())
-    valid = posted.rows
-    opening = materialize(touched_rows(store.read(STOCK.name), legs_with_copies(valid)))
+    intake = take_in(store, movements, delivery, as_of, [LEDGER, REJECTED, WITHDRAWN])
+    judged = with_reject_reason(intake.movements.distinct())
+    if constraints:
+        judged = under_constraints(judged, store.read(PRODUCTS.name), store.read(WAREHOUSES.name))
+    destination = F.when(F.isnull("reject_reason"), LEDGER).otherwise(REJECTED)
+    appends = store.prepare_appends(judged, destination, {LEDGER: STOCK_MOVEMENTS.columns, REJECTED: judged.columns})
+    if strict:
+        raise_on_reject(appends[REJECTED].rows)
+    valid = appends[LEDGER].rows
+    if LEDGER in store and not any(append.folders for append in appends.values()):
+        return valid
+    opening = touched_stock(store, legs_with_copies(valid))
 
     def append_derived(derive: Derivation) -> Append:
         return Append(derive(opening, valid))
 
-    store.commit(
-        {
-            LEDGER: posted,
-            REJECTED: Append(judged.where("reject_reason IS NOT NULL").distinct()),
-            MOVEMENT_LOG: Append(log_inserts(valid, LEDGER, key, F.col("created_by"), as_of)),
-            STOCK.name: lambda: stock_upsert(store, opening, closing_stock(opening, valid), as_of),
-            **{name: partial(append_derived, derive) for name, derive in (derived or {}).items()},
-        }
-    )
+    changes = {
+        MOVEMENT_LOG: Append(log_inserts(valid, LEDGER, STOCK_MOVEMENTS.key, F.col("created_by"), as_of)),
+        STOCK.name: lambda: stock_upsert(store, opening, closing_stock(opening, valid), as_of),
+        **{name: partial(append_derived, derive) for name, derive in (derived or {}).items()},
+    }
+    store.commit({**appends, **changes, **intake.changes}, intake.counters)
+    return valid
+
+
+def replenish(store: TableStore, as_of: datetime | None = None) -> DataFrame:
+    """Post the transfers that top up low stock from other warehouses, and return them as posted.
+
+    See ``reorder.replenishing_transfers``. Running it again on the resulting stock moves nothing.
+    """
+    transfers = replenishing_transfers(*(store.read(table.name) for table in (PRODUCTS, WAREHOUSES, STOCK)))
+    requests = transfers.selectExpr("*", "'TRANSFER' AS movement_type", "'replenishment' AS reason")
+    return post_movements(store, requests, as_of, delivery=Delivery(f"replenishment of version {store.version}"))

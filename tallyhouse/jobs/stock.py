@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import instant
 from tallyhouse.model import PRODUCTS, STOCK, STOCK_KEY, WAREHOUSES
 from tallyhouse.operators.integrity import apply_defaults, with_declared_types
-from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.numbering import assign_ids
-from tallyhouse.session import discarding_intermediates, materialize
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.numbering import assign_ids, numbered
+from tallyhouse.session import checkpoint, discarding_intermediates, materialize
 from tallyhouse.sources.store import TableStore, Upsert
 
 
-def touched_rows(table: DataFrame, legs: DataFrame) -> DataFrame:
-    """The rows of ``table`` with the product and warehouse of any leg; a job need not look at the rest."""
-    return lookup(table, legs.select(*STOCK_KEY).distinct(), STOCK_KEY, "left_semi")
+def touched_stock(store: TableStore, legs: DataFrame) -> DataFrame:
+    """The stored stock rows with the product and warehouse of any leg; a job need not look at the rest."""
+    return materialize(store.read_touched(STOCK.name, checkpoint(legs.select(*STOCK_KEY).distinct())))
 
 
 def stock_upsert(store: TableStore, opening: DataFrame, closing: DataFrame, as_of: datetime) -> Upsert:
@@ -30,9 +30,10 @@ def stock_upsert(store: TableStore, opening: DataFrame, closing: DataFrame, as_o
     unchanged = opening.groupBy(*STOCK_KEY).agg(*others)
     rows = materialize(closing.join(unchanged, STOCK_KEY, "left"))
     created = rows.where(f"{STOCK.key} IS NULL").select(*closing.columns)
-    created = assign_ids(store.read(STOCK.name), created, STOCK.key, STOCK_KEY)
+    last_id, n_created = store.last_id(STOCK.name, STOCK.key), created.count()
+    created = numbered(created, STOCK_KEY, STOCK.key, last_id)
     changed = stack([rows.where(f"{STOCK.key} IS NOT NULL"), apply_defaults(created, STOCK, as_of)])
-    return Upsert(changed.withColumn("updated_at", instant(as_of)), STOCK_KEY)
+    return Upsert(changed.withColumn("updated_at", instant(as_of)), STOCK_KEY, last_id + n_created)
 
 
 @discarding_intermediates()

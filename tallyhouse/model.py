@@ -199,7 +199,8 @@ STOCK_MOVEMENTS = Table(
     ),
 )
 
-# The ledger behind the cost batches. A transfer stands in it as an OUT followed by an IN.
+# The ledger behind the cost batches, with the batch that each IN opened.
+# A transfer stands in it as an OUT followed by an IN.
 COSTING_LEDGER = Table(
     "costing_ledger",
     (
@@ -215,6 +216,7 @@ COSTING_LEDGER = Table(
         Field("reference_id", "bigint"),
         Field("notes"),
         _stamp("created_at"),
+        Field("batch_id", "bigint"),
     ),
 )
 

@@ -14,21 +14,21 @@ from tallyhouse.functions.numbers import TOTAL, sum_or_zero
 from tallyhouse.model import COSTING_LEDGER, STOCK_IN_BATCHES, STOCK_KEY, STOCK_MOVEMENTS
 from tallyhouse.operators.audit import STOCK_TRAIL_TABLE, stock_image
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.layers import costing_entries, draws, final_layers, layer_queue
+from tallyhouse.operators.layers import costing_entries, draws, final_layers, layer_queue, open_batches
 from tallyhouse.operators.ledger import LEG_ORDER, opening_legs
-from tallyhouse.operators.numbering import numbered
-from tallyhouse.operators.ordered import Ordered, row_count, total
+from tallyhouse.operators.ordered import Ordered, lowest, row_count, total
 from tallyhouse.session import materialize
 
 _SIGNED_QUANTITY = "if(movement_type = 'IN', quantity, -quantity)"
 
 
-def ledger_entries(requests: DataFrame, last_ledger_id: int) -> DataFrame:
-    """Costing ledger rows for the valid receipts, issues and transfers, under consecutive new ids."""
+def ledger_entries(requests: DataFrame, last_ledger_id: int, last_batch_id: int) -> DataFrame:
+    """Costing ledger rows for the valid receipts, issues and transfers. They and their batches get the next ids."""
     legs = costing_entries(requests, "movement_type", "movement_reference", "related_table", "related_id", "reason")
-    entries = numbered(materialize(legs.distinct()), LEG_ORDER, "ledger_id", last_ledger_id)
-    return entries.selectExpr(
-        "ledger_id",
+    in_order = Ordered.of(materialize(legs.distinct()), [], LEG_ORDER)
+    counted = in_order.running(n_entries=row_count(), n_opened=total(F.expr("int(is_credit)"), "bigint"))
+    return counted.rows.selectExpr(
+        f"n_entries + {last_ledger_id} AS ledger_id",
         "movement_id AS request_id",
         *STOCK_KEY,
         "if(is_credit, 'IN', 'OUT') AS movement_type",
@@ -39,6 +39,7 @@ def ledger_entries(requests: DataFrame, last_ledger_id: int) -> DataFrame:
         "related_id AS reference_id",
         "reason AS notes",
         "created_at",
+        f"if(is_credit, n_opened + {last_batch_id}, NULL) AS batch_id",
     )
 
 
@@ -61,16 +62,25 @@ def with_quantity_after(stock: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def booked_batches(batches: DataFrame, entries: DataFrame, batch_id_offset: int) -> DataFrame:
-    """The batches that the entries open or drain, as they stand afterwards.
+def with_open_units_after(batches: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``open_batch_qty_after``, the units left in the stock row's batches after each entry."""
+    changes = entries.withColumn("change", F.expr(_SIGNED_QUANTITY))
+    opening = open_batches(batches).selectExpr(*STOCK_KEY, "remaining_qty AS change")
+    history = Ordered.of(stack([changes, opening]), STOCK_KEY, ["ledger_id"])
+    return (
+        history.running(surplus=total("change"))
+        .running(lowest_surplus=lowest("surplus"))
+        .rows.where("ledger_id IS NOT NULL")
+        .withColumn("open_batch_qty_after", F.expr(f"CAST(surplus - least(lowest_surplus, 0) AS {TOTAL})"))
+        .drop("change", "surplus", "lowest_surplus")
+    )
 
-    A new batch's id is that of its receipt plus ``batch_id_offset``.
-    """
+
+def booked_batches(batches: DataFrame, entries: DataFrame) -> DataFrame:
+    """The batches that the entries open or drain, as they stand afterwards."""
     outcome = final_layers(_queue(batches, entries)).rows.where("movement_id IS NOT NULL OR remaining_qty < change")
-    balances = outcome.selectExpr(
-        f"coalesce(batch_id, movement_id + {batch_id_offset}) AS batch_id", "remaining_qty", "consumed_at AS emptied_at"
-    )
-    candidates = _with_new_batches(batches, entries, batch_id_offset)
+    balances = outcome.selectExpr("batch_id", "remaining_qty", "consumed_at AS emptied_at")
+    candidates = _with_new_batches(batches, entries)
     return (
         candidates.drop("remaining_qty")
         .join(balances, "batch_id")
@@ -79,26 +89,26 @@ def booked_batches(batches: DataFrame, entries: DataFrame, batch_id_offset: int)
     )
 
 
-def booking_audit(stock: DataFrame, batches: DataFrame, entries: DataFrame, batch_id_offset: int) -> DataFrame:
+def booking_audit(stock: DataFrame, batches: DataFrame, entries: DataFrame) -> DataFrame:
     """A stock trail row for every single row change that booking the entries makes.
 
     Each entry inserts its ledger row (``step`` 1) and inserts or updates its stock row (2). A
     receipt then inserts a batch, and an issue updates each batch that it drains (3).
     """
     ledger_row = F.struct(*COSTING_LEDGER.columns)
-    opened = _new_batches(entries, batch_id_offset).withColumn("created_at", F.col("received_at"))
+    opened = _new_batches(entries).withColumn("created_at", F.col("received_at"))
     batch = F.struct(*STOCK_IN_BATCHES.columns)
 
-    drawn = draws(_queue(batches, entries), ["batch_id", "movement_id"], ["movement_id", "created_at"])
+    drawn = draws(_queue(batches, entries), ["batch_id"], ["movement_id", "created_at"])
     drained = lookup(
         drawn.where("units > 0").selectExpr(
-            f"coalesce(layer.batch_id, layer.movement_id + {batch_id_offset}) AS batch_id",
+            "layer.batch_id",
             "issue.movement_id AS ledger_id",
             "issue.created_at",
             "units",
             "left_after",
         ),
-        _with_new_batches(batches, entries, batch_id_offset).drop("ledger_id"),
+        _with_new_batches(batches, entries).drop("ledger_id"),
         ["batch_id"],
     )
     before_draw = batch.withField("remaining_qty", F.expr(f"CAST(left_after + units AS {TOTAL})"))
@@ -123,7 +133,7 @@ def _trail(rows: DataFrame, step: int, table_name: str, old: Column | None, new:
         F.lit(table_name).alias("table_name"),
         (F.lit("INSERT") if old is None else operation_of(old, new)).alias("operation"),
         *STOCK_KEY,
-        (F.col("batch_id") if "batch_id" in rows.columns else F.lit(None).cast("bigint")).alias("batch_id"),
+        F.when(F.lit(table_name == STOCK_IN_BATCHES.name), F.col("batch_id")).alias("batch_id"),
         F.col("created_at").alias("changed_at"),
         (json_image(new) if old is None else row_data(old, new)).alias("row_data"),
     )
@@ -133,6 +143,7 @@ def _queue(batches: DataFrame, entries: DataFrame) -> Ordered:
     legs = entries.selectExpr(
         "ledger_id AS movement_id",
         "movement_type = 'IN' AS is_credit",
+        "batch_id",
         *STOCK_KEY,
         f"{_SIGNED_QUANTITY} AS change",
         "unit_cost",
@@ -141,9 +152,9 @@ def _queue(batches: DataFrame, entries: DataFrame) -> Ordered:
     return layer_queue(batches, legs, drop_copies=False)
 
 
-def _new_batches(entries: DataFrame, batch_id_offset: int) -> DataFrame:
+def _new_batches(entries: DataFrame) -> DataFrame:
     return entries.where("movement_type = 'IN'").selectExpr(
-        f"ledger_id + {batch_id_offset} AS batch_id",
+        "batch_id",
         *STOCK_KEY,
         "ledger_id AS movement_id",
         "quantity AS received_qty",
@@ -155,5 +166,5 @@ def _new_batches(entries: DataFrame, batch_id_offset: int) -> DataFrame:
     )
 
 
-def _with_new_batches(batches: DataFrame, entries: DataFrame, batch_id_offset: int) -> DataFrame:
-    return stack([batches, _new_batches(entries, batch_id_offset)])
+def _with_new_batches(batches: DataFrame, entries: DataFrame) -> DataFrame:
+    return stack([batches, _new_batches(entries)])

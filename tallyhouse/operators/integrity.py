@@ -13,10 +13,11 @@ from tallyhouse.model import TABLES, Default, Field, Table
 from tallyhouse.operators.cleaning import drop_null_keys
 from tallyhouse.operators.hierarchy import trace_ancestry
 from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.session import materialize
 
 
 def check_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per record, column and broken rule: 'not_null', 'length' or 'check'. Takes one scan."""
+    """One row per record, column and broken rule: 'type', 'not_null', 'length' or 'check'. Takes one scan."""
     rules = list(_rules(table))
     findings = ", ".join(
         f"named_struct('column_name', '{column}', 'rule', '{rule}', 'broken', {broken})"
@@ -84,49 +85,95 @@ def with_declared_types(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"{_typed(field)} AS {field.name}" for field in table.fields))
 
 
-def screen(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise ValueError if two rows agree in ``key``, be it in nulls."""
+    if repeated := rows.groupBy(*key).count().where("count > 1").drop("count").first():
+        raise ValueError(f"several rows have the key {repeated.asDict()}")
+
+
+def screen(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], stored: DataFrame | None = None
+) -> DataFrame:
     """Add ``reject_reason``: the first kind of constraint that a staged row fails, or null.
 
-    'check': it breaks a not-null, length or value rule.
-    'duplicate': a row with a lower key passes the checks and has the same unique value.
+    Values are judged as their declared types, against each other and any ``stored`` rows that they are to join.
+
+    'check': a value does not fit its type, or breaks a not-null, length or value rule.
+    'duplicate_id': a stored row has its key.
+    'duplicate': a stored row has one of its unique values, or so has a row with a lower key and neither
+    reason above. Of several rows with one key, all but one are also duplicates.
     'orphan': it names a row that is missing from one of ``parents``. In a table that refers to
     itself, it may also lead to a missing or rejected row through any number of levels.
     """
-    failing = " OR ".join(broken for _, _, broken in _rules(table))
-    screened = rows.withColumn("reject_reason", F.expr(f"if({failing}, 'check', NULL)"))
+    typed = (f"{_typed(field)} AS {field.name}" for field in table.fields)
+    checked = f"if({breaks_rules(table)}, 'check', NULL) AS reject_reason"
+    screened = rows.selectExpr("struct(*) AS staged", *typed, checked)
+    if stored is not None:
+        screened = _reject_held(screened, stored, [table.key], "duplicate_id")
+    screened = _reject_repeated_keys(screened, table)
     passing = screened.where("reject_reason IS NULL")
     for columns in table.unique:
         holders = drop_null_keys(passing, *columns).groupBy(*columns)
         contested = holders.agg(F.min(table.key).alias("_found"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-        screened = _reject(lookup(screened, contested, columns), f"{table.key} > _found", "duplicate")
+        screened = reject(lookup(screened, contested, columns), f"{table.key} > _found", "duplicate")
+        if stored is not None:
+            screened = _reject_held(screened, stored, columns, "duplicate")
     for field in table.foreign_keys:
         if field.parent in parents and field.parent != table.name:
-            known = parents[field.parent].selectExpr(f"{TABLES[field.parent].key} AS {field.name}", "true AS _found")
-            missing = f"{field.name} IS NOT NULL AND _found IS NULL"
-            screened = _reject(lookup(screened, known, [field.name]), missing, "orphan")
+            screened = reject_orphans(screened, field, parents[field.parent], "orphan")
     for field in table.foreign_keys:
         if field.parent == table.name:
             accepted = screened.where("reject_reason IS NULL")
             nodes = accepted.selectExpr(f"{table.key} AS node", f"{field.name} AS parent")
-            cut_off = trace_ancestry(nodes).selectExpr(f"node AS {table.key}", "dangling AS _found")
-            screened = _reject(screened.join(cut_off, table.key, "left"), "_found", "orphan")
-    return screened.select(*rows.columns, "reject_reason")
+            roots = [] if stored is None else [stored.selectExpr(f"{table.key} AS node")]
+            cut_off = trace_ancestry(stack([nodes, *roots])).selectExpr(f"node AS {table.key}", "dangling AS _found")
+            screened = reject(screened.join(cut_off, table.key, "left"), "_found", "orphan")
+    return screened.select("staged.*", "reject_reason")
 
 
-def _reject(rows: DataFrame, condition: str, reason: str) -> DataFrame:
+def breaks_rules(table: Table, kind: str | None = None) -> str:
+    """SQL for whether a row breaks any of the table's rules, or any of one kind."""
+    return " OR ".join(broken for _, rule, broken in _rules(table) if kind in (None, rule))
+
+
+def reject(rows: DataFrame, condition: str, reason: str) -> DataFrame:
+    """Give a ``reject_reason`` to the rows that meet a condition and have none yet."""
     first_reason = F.expr(f"coalesce(reject_reason, if({condition}, '{reason}', NULL))")
     return rows.withColumn("reject_reason", first_reason).drop("_found")
 
 
+def reject_orphans(rows: DataFrame, link: Field, parent: DataFrame, reason: str) -> DataFrame:
+    """``reject`` the rows whose ``link`` is not null and names no row of ``parent``."""
+    known = parent.selectExpr(f"{TABLES[link.parent].key} AS {link.name}", "true AS _found")
+    return reject(lookup(rows, known, [link.name]), f"{link.name} IS NOT NULL AND _found IS NULL", reason)
+
+
+def _reject_held(rows: DataFrame, stored: DataFrame, columns: Sequence[str], reason: str) -> DataFrame:
+    held = drop_null_keys(stored, *columns).selectExpr(*columns, "true AS _found").distinct()
+    return reject(lookup(rows, held, columns), "_found", reason)
+
+
+def _reject_repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Of the passing rows with one key, the one that sorts first by its other columns stays."""
+    if unique_violations(rows, table.name, [table.key]).isEmpty():
+        return rows
+    # Only a stored row number tells exact copies apart.
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    first = F.min_by("_row", F.struct(*table.columns, "_row")).alias("_found")
+    firsts = rows.where("reject_reason IS NULL").groupBy(table.key).agg(first)
+    return reject(lookup(rows, firsts, [table.key]), "_row <> _found", "duplicate").drop("_row")
+
+
 def _rules(table: Table) -> Iterator[tuple[str, str, str]]:
     """Each rule as its column, its kind, and the SQL condition under which it is broken."""
     for field in table.fields:
+        yield field.name, "type", f"({field.name} IS NOT NULL AND {_typed(field)} IS NULL)"
         if field.required:
-            yield field.name, "not_null", f"{_typed(field)} IS NULL"
+            yield field.name, "not_null", f"{field.name} IS NULL"
         if field.max_length:
-            yield field.name, "length", f"length({field.name}) > {field.max_length}"
+            yield field.name, "length", f"length({_typed(field)}) > {field.max_length}"
         if field.check:
-            yield field.name, "check", f"NOT ({field.name} {field.check})"
+            yield field.name, "check", f"NOT ({_typed(field)} {field.check})"
 
 
 def _typed(field: Field) -> str:

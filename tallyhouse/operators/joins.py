@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most distinct keys that ``covering_filter`` collects, and the most ranges that it makes of them.
+_MAX_COVERED_KEYS = 20_000
+_MAX_RANGES = 32
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to a table with at most one row per key. Null keys match each other.
@@ -23,6 +28,24 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def covering_filter(rows: DataFrame, key: str) -> str:
+    """SQL for a few ranges that hold every value of an id or date column, for a scan to push down.
+
+    The ranges leave out the widest gaps between the values. Too many values to collect give a single range.
+    """
+    values = rows.select(key).distinct().limit(_MAX_COVERED_KEYS + 1).toArrow()[key]
+    if len(values) > _MAX_COVERED_KEYS:
+        ranges = [rows.agg(F.min(key), F.max(key)).first()]
+    else:
+        ordered = np.sort(values.drop_null().to_numpy())
+        gaps = np.diff(ordered.astype(np.int64).astype(float))
+        widest = np.sort(np.argsort(-gaps)[: _MAX_RANGES - 1])
+        ranges = [(run[0], run[-1]) for run in np.split(ordered, widest[gaps[widest] > 1] + 1) if len(run)]
+    kind = dict(rows.dtypes)[key]
+    tests = (f"{key} >= {kind}('{low}') AND {key} <= {kind}('{high}')" for low, high in ranges)
+    return " OR ".join([*tests, f"{key} IS NULL"])
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -52,12 +52,17 @@ def with_reject_reason(movements: DataFrame, strict: bool = False) -> DataFrame:
     """
     judged = movements.withColumn("reject_reason", F.expr(_REJECT_REASON))
     if strict:
-        example = judged.where("reject_reason IS NOT NULL").select("movement_id", "reject_reason").first()
-        if example:
-            raise RejectedMovementError(f"movement {example.movement_id} is rejected: {example.reject_reason}")
+        raise_on_reject(judged)
     return judged
 
 
+def raise_on_reject(judged: DataFrame) -> None:
+    """Raise RejectedMovementError if any movement has a ``reject_reason``."""
+    example = judged.where("reject_reason IS NOT NULL").select("movement_id", "reject_reason").first()
+    if example:
+        raise RejectedMovementError(f"movement {example.movement_id} is rejected: {example.reject_reason}")
+
+
 def validate_movements(movements: DataFrame, strict: bool = False) -> DataFrame:
     """One row per movement, with its ``reject_reason``."""
     return with_reject_reason(movements, strict).distinct()

@@ -9,6 +9,8 @@ from tallyhouse.functions.numbers import TOTAL, or_zero, sum_or_zero
 from tallyhouse.model import STOCK_KEY
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ledger import running_balances
+from tallyhouse.operators.ordered import Ordered, latest, total
+from tallyhouse.session import materialize
 
 _PRODUCT_THRESHOLD = "coalesce(bigint(reorder_point), 0) + coalesce(safety_stock, 0)"
 
@@ -60,3 +62,30 @@ def reorder_proposals(stock: DataFrame, orders: DataFrame, order_lines: DataFram
         .withColumn("on_order", or_zero("on_order"))
         .withColumn("missing_qty", F.expr(f"CAST(greatest(threshold - quantity - on_order, 0) AS {TOTAL})"))
     )
+
+
+def replenishing_transfers(products: DataFrame, warehouses: DataFrame, stock: DataFrame) -> DataFrame:
+    """The transfers that fill active warehouses up to a product's threshold from what others hold above it.
+
+    The largest need is met first, from the largest surplus first, and ties go to the lower warehouse id.
+    Needs and surpluses are each laid end to end on one line of units, and every overlap is a transfer.
+    """
+    holdings = stock.join(warehouses.where("is_active"), "warehouse_id", "left_semi").groupBy(*STOCK_KEY)
+    gaps = holdings.agg(F.sum("quantity").alias("held")).join(product_thresholds(products), "product_id")
+    gaps = gaps.withColumn("spare", F.expr("held - greatest(threshold, 0)")).where("spare <> 0")
+    sides = materialize(gaps.selectExpr(*STOCK_KEY, "spare > 0 AS gives", f"CAST(abs(spare) AS {TOTAL}) AS units"))
+    queued = Ordered.of(sides, ["product_id"], [F.expr("-units"), "warehouse_id"]).running(
+        given=total(F.expr("if(gives, units, 0)")), needed=total(F.expr("if(gives, 0, units)"))
+    )
+    party = F.struct("warehouse_id", "end")
+    merged = (
+        queued.with_columns(end=F.expr("if(gives, given, needed)"), start=F.expr("if(gives, given, needed) - units"))
+        .reordered(["start", "gives"])
+        .running(giver=latest(F.when(F.col("gives"), party)), receiver=latest(F.when(~F.col("gives"), party)))
+    )
+    return merged.rows.where("giver.`end` > start AND receiver.`end` > start").selectExpr(
+        "product_id",
+        "giver.warehouse_id AS from_warehouse_id",
+        "receiver.warehouse_id AS to_warehouse_id",
+        f"CAST(least(giver.`end`, receiver.`end`) - start AS {TOTAL}) AS quantity",
+    )

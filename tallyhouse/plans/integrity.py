@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import instant
 from tallyhouse.jobs import loading, stock
 from tallyhouse.jobs.purging import purge
 from tallyhouse.model import TABLES
@@ -19,6 +20,9 @@ STAGED_TABLES = ("categories", "products", "stock_movements", "purchase_orders",
 LINKED_TABLES = ("warehouses", "stock", "stock_in_batches", *STAGED_TABLES)
 ALL_TABLES = (*LINKED_TABLES, "inventory", "external_movements", "purchase_order_changes", "audit_stock_changes")
 
+# Categories created before this count as old, unless a plan is given another moment.
+CATEGORY_CUTOFF = datetime(2020, 10, 1, tzinfo=UTC)
+
 # The keys that should tell rows apart, in tables whose source does not see to that.
 UNENFORCED_KEYS = {
     "products": ["sku"],
@@ -260,6 +264,26 @@ DELETE_WAREHOUSES_SQL = " UNION ".join(
 )
 
 
+def delete_categories(spark: SparkSession, data_dir: str, created_before: datetime = CATEGORY_CUTOFF) -> DataFrame:
+    """Delete the old categories, and give each of them and each remaining row whose reference was cleared."""
+    store = scratch_store(spark, data_dir, "categories", "products")
+    deletion = purge(store, "categories", F.col("created_at") < instant(created_before))
+    deleted = deletion.requested.selectExpr(
+        "'categories' AS table_name", "parent_id AS record_id", "'delete' AS action", "parent_id"
+    )
+    cleared = deletion.references.join(deleted, ["table_name", "record_id"], "left_anti").select(*deleted.columns)
+    return stack([deleted, cleared]).withColumnRenamed("parent_id", "category_id")
+
+
+DELETE_CATEGORIES_SQL = f"""
+WITH old AS (SELECT category_id FROM categories WHERE created_at < TIMESTAMPTZ '{CATEGORY_CUTOFF.isoformat()}')
+SELECT 'categories' AS table_name, category_id AS record_id, 'delete' AS action, category_id FROM old
+UNION ALL SELECT 'categories', category_id, 'set_null', parent_category_id FROM categories
+WHERE parent_category_id IN (FROM old) AND category_id NOT IN (FROM old)
+UNION ALL SELECT 'products', product_id, 'set_null', category_id FROM products WHERE category_id IN (FROM old)
+"""
+
+
 def delete_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the cancelled purchase orders together with their lines, and give the lines that remain."""
     store = scratch_store(spark, data_dir, "purchase_orders", "purchase_order_details")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.jobs.posting import post_movements
+from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.jobs.corrections import CORRECTION_LOG, delete_movements, update_movements
+from tallyhouse.jobs.posting import LEDGER, REJECTED, post_movements
 from tallyhouse.model import STOCK_KEY
 from tallyhouse.operators import history, ledger, listing, tracing
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.plans.inputs import AS_OF, CLEAN_INVENTORY_SQL, clean_inventory, scratch_store, utc_date_sql
 from tallyhouse.plans.summaries import turnover_sql
 from tallyhouse.sources.tables import read_table
@@ -98,16 +102,100 @@ FROM stock FULL JOIN moved USING (product_id, warehouse_id)
 """
 
 
-def post_stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_stock_movements(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Post the submitted movements to a stored ledger, stock table and audit log, and give the stock."""
     store = scratch_store(spark, data_dir, "stock")
-    post_movements(store, read_table(spark, data_dir, "stock_movements"), AS_OF)
+    post_movements(store, read_table(spark, data_dir, "stock_movements"), as_of)
     return store.read("stock").select(*BALANCE_COLUMNS)
 
 
 POST_STOCK_MOVEMENTS_SQL = STOCK_BALANCES_SQL
 
 
+def post_under_constraints(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Post under all of the ledger's constraints, and give each movement's outcome and the balances after it."""
+    store = scratch_store(spark, data_dir, "stock", "products", "warehouses")
+    movements = read_table(spark, data_dir, "stock_movements")
+    post_movements(store, movements, as_of, derived={"card": history.stock_card}, constraints=True)
+    judged = [store.read(LEDGER).select("movement_id"), store.read(REJECTED).select("movement_id", "reject_reason")]
+    balances = (
+        F.expr(f"max(if(side = '{side}', balance, NULL)) AS balance_after_{side}") for side in ("debit", "credit")
+    )
+    per_movement = stack([*judged, store.read("card")]).groupBy("movement_id")
+    return per_movement.agg(F.max("reject_reason").alias("reject_reason"), *balances)
+
+
+_CONSTRAINED_SQL = f"""
+SELECT * REPLACE (coalesce(reject_reason, CASE
+    WHEN length(movement_reference) > 100 OR length(related_table) > 50 OR length(created_by) > 255 THEN 'too_long'
+    WHEN product_id NOT IN (SELECT product_id FROM products) THEN 'unknown_product'
+    WHEN from_warehouse_id NOT IN (SELECT warehouse_id FROM warehouses)
+        OR to_warehouse_id NOT IN (SELECT warehouse_id FROM warehouses) THEN 'unknown_warehouse'
+END) AS reject_reason)
+FROM ({_JUDGED_SQL})
+"""
+
+POST_UNDER_CONSTRAINTS_SQL = f"""
+{WITH_LEDGER.replace(_JUDGED_SQL, _CONSTRAINED_SQL)}
+SELECT movement_id, judged.reject_reason,
+       (max(balance) FILTER (side = 'debit'))::DECIMAL(28,4) AS balance_after_debit,
+       (max(balance) FILTER (side = 'credit'))::DECIMAL(28,4) AS balance_after_credit
+FROM ({_CONSTRAINED_SQL}) judged LEFT JOIN card USING (movement_id) GROUP BY ALL
+"""
+
+
+def correct_posted_movements(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Tidy the posted ledger in three statements, and give their log beside the stock, which they leave alone.
+
+    They price receipts without a cost, round quantities above 1 down, and delete the movements of products
+    that are unknown or inactive.
+    """
+    store, products = scratch_store(spark, data_dir, "stock"), read_table(spark, data_dir, "products")
+    post_movements(store, read_table(spark, data_dir, "stock_movements"), as_of)
+
+    unpriced = store.read(LEDGER).where("movement_type = 'IN' AND unit_cost IS NULL")
+    priced = unpriced.join(products, "product_id", "left").selectExpr("movement_id", "purchase_price AS unit_cost")
+    update_movements(store, priced, "1", as_of)
+    fractional = store.read(LEDGER).where("quantity > 1 AND quantity > floor(quantity)")
+    update_movements(store, fractional.selectExpr("movement_id", "floor(quantity) AS quantity"), "2", as_of)
+    unsold = store.read(LEDGER).join(products.where("is_active IS NOT FALSE"), "product_id", "left_anti")
+    delete_movements(store, unsold, "3", as_of)
+
+    held = store.read("stock").groupBy("product_id").agg(sum_or_zero("quantity").alias("held"))
+    return lookup(store.read(CORRECTION_LOG), held, ["product_id"]).selectExpr(
+        "int(statement) AS statement_no",
+        "record_id",
+        "operation",
+        *(f"{side}_{name}" for name in ("quantity", "unit_cost") for side in ("old", "new")),
+        "diff",
+        "coalesce(held, 0) AS product_stock",
+    )
+
+
+CORRECT_POSTED_MOVEMENTS_SQL = f"""
+WITH posted AS (SELECT * EXCLUDE (reject_reason) FROM ({_JUDGED_SQL}) WHERE reject_reason IS NULL),
+priced AS (
+    SELECT m.* REPLACE (coalesce(unit_cost, if(movement_type = 'IN', purchase_price, NULL)) AS unit_cost)
+    FROM posted m LEFT JOIN products USING (product_id)
+),
+rounded AS (SELECT * REPLACE (if(quantity > 1, floor(quantity), quantity)::DECIMAL(18,4) AS quantity) FROM priced),
+hits AS (
+    SELECT 1 AS statement_no, old, new FROM posted old JOIN priced new USING (movement_id)
+    WHERE old.movement_type = 'IN' AND old.unit_cost IS NULL
+    UNION ALL SELECT 2, old, new FROM priced old JOIN rounded new USING (movement_id) WHERE old.quantity > new.quantity
+    UNION ALL SELECT 3, old, NULL FROM rounded old
+    WHERE product_id NOT IN (SELECT product_id FROM products WHERE is_active IS NOT FALSE)
+),
+held AS (SELECT product_id, sum(quantity) AS units FROM ({STOCK_BALANCES_SQL}) GROUP BY ALL)
+SELECT statement_no, old.movement_id AS record_id, if(statement_no = 3, 'DELETE', 'UPDATE') AS operation,
+       old.quantity AS old_quantity, new.quantity AS new_quantity,
+       old.unit_cost AS old_unit_cost, new.unit_cost AS new_unit_cost,
+       if(statement_no = 3, to_json({{'old': old}}), to_json({{'old': old, 'new': new}}))::VARCHAR AS diff,
+       coalesce(units, 0)::DECIMAL(28,4) AS product_stock
+FROM hits LEFT JOIN held ON held.product_id = old.product_id
+"""
+
+
 def stock_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running balance of every product and warehouse after each posted movement."""
     return history.stock_card(*stock_and_movements(spark, data_dir))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import TOTAL
 from tallyhouse.functions.table_functions import register_reorder_check
+from tallyhouse.jobs.posting import replenish
 from tallyhouse.operators import purchasing, reorder
-from tallyhouse.plans.inputs import utc_date_sql
+from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.inputs import AS_OF, scratch_store, utc_date_sql
 from tallyhouse.plans.ledger import STOCK_BALANCES_SQL, WITH_LEDGER, stock_and_movements, stock_balances
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -69,6 +75,44 @@ FROM ({STOCK_BALANCES_SQL}) LEFT JOIN pending USING (product_id, warehouse_id)
 WHERE quantity <= threshold
 """
 
+def replenish_by_transfer(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Top up low stock from other warehouses' surplus, and give the posted transfers with the stock after all."""
+    store = scratch_store(spark, data_dir, "products", "warehouses", "stock")
+    lanes = ("product_id", "from_warehouse_id", "to_warehouse_id")
+    moved = replenish(store, as_of).select(*lanes, F.col("quantity").cast(TOTAL))
+    for end in ("from", "to"):
+        place = f"{end}_warehouse_id"
+        after = store.read("stock").select("product_id", "warehouse_id", F.col("quantity").cast(TOTAL))
+        moved = lookup(moved, after.toDF("product_id", place, f"{end}_quantity_after"), ["product_id", place])
+    return moved
+
+
+REPLENISH_BY_TRANSFER_SQL = """
+WITH holdings AS (
+    SELECT product_id, warehouse_id, sum(quantity) AS held,
+           held - greatest(any_value(coalesce(p.reorder_point::BIGINT, 0) + coalesce(p.safety_stock, 0)), 0) AS spare
+    FROM stock JOIN products p USING (product_id) JOIN warehouses w USING (warehouse_id)
+    WHERE w.is_active GROUP BY product_id, warehouse_id
+),
+queued AS (
+    SELECT *, sum(abs(spare)) OVER (PARTITION BY product_id, spare > 0 ORDER BY abs(spare) DESC, warehouse_id) AS stop,
+           stop - abs(spare) AS start
+    FROM holdings
+),
+moves AS (
+    SELECT product_id, g.warehouse_id AS from_warehouse_id, r.warehouse_id AS to_warehouse_id, g.held AS giver_held,
+           r.held AS receiver_held, least(g.stop, r.stop) - greatest(g.start, r.start) AS units
+    FROM queued g JOIN queued r USING (product_id) WHERE g.spare > 0 AND r.spare < 0 AND units > 0
+)
+SELECT product_id, from_warehouse_id, to_warehouse_id, units::DECIMAL(28,4) AS quantity,
+       (giver_held - sum(units) OVER (PARTITION BY product_id, from_warehouse_id))::DECIMAL(28,4)
+           AS from_quantity_after,
+       (receiver_held + sum(units) OVER (PARTITION BY product_id, to_warehouse_id))::DECIMAL(28,4)
+           AS to_quantity_after
+FROM moves
+"""
+
+
 _WITH_RECEIPTS = f"""
 {WITH_LEDGER},
 receipts AS (

@@ -3,7 +3,10 @@
 Posting a movement touches the ledger, the stock and the audit log, and plain Parquet has no
 transactions. So a job writes its changes to fresh folders, and then adds one journal entry that
 lists the folders of every table. Until that entry exists readers see the old tables, and a job that
-stopped halfway has changed nothing. Folders are never rewritten or removed.
+stopped halfway has changed nothing. A folder that was ever listed is never rewritten or removed.
+
+A small commit costs what it touches. Upserts write only their own rows, as a patch, and the table is
+kept sorted by key, so that Parquet's statistics skip the rows that a job does not ask for.
 
 One job at a time should write to a store; one that finds another has committed first fails.
 """
@@ -15,21 +18,26 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import conform_columns
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import covering_filter, lookup, stack
+from tallyhouse.operators.numbering import last_id
 from tallyhouse.session import run_together
-from tallyhouse.sources.files import Journal
+from tallyhouse.sources.files import Journal, exists, locate, size_of
 from tallyhouse.sources.tables import read_table, table_path
 
 # In the rows of an ``Upsert``: true where the row's key is to be removed.
 DELETED = "_deleted"
 
-# Upserts write only their own rows, until a table has this many patches and is written out whole.
-# A change that adds or widens a column also writes the table out whole.
-MAX_PATCHES = 8
+# A folder is merged with the newer ones once these are this many times its size. The number of folders,
+# and of times that a row is rewritten, thus grows only with the logarithm of a table's size.
+MERGE_RATIO = 3
+
+# Short pages let a reader skip to within this many rows of a key.
+_SORTED_OPTIONS = {"parquet.page.row.count.limit": "512"}
+_MAX_EMPTY_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -41,18 +49,22 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows``, whose keys must be new. ``folder`` is set by ``TableStore.prepare_append``."""
+    """Add ``rows``, whose keys must be new. ``folders`` is set by ``TableStore.prepare_append``."""
 
     rows: DataFrame
-    folder: str | None = None
+    folders: list[str] | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Put ``rows``, at most one per key, in place of the stored rows with the same ``keys``."""
+    """Put ``rows``, at most one per key, in place of the stored rows with the same ``keys``.
+
+    ``last_id`` is what ``TableStore.last_id`` is to answer afterwards, if the job knows it.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
+    last_id: int | None = None
 
 
 Change = Replace | Append | Upsert
@@ -66,6 +78,8 @@ class _Layout:
     folders: list[str]
     keys: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    sizes: dict[str, int] = field(default_factory=dict)
+    last_id: int | None = None
 
 
 class TableStore:
@@ -95,29 +109,37 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """One table. Later commits do not affect the DataFrame."""
-        if name not in self:
-            raise KeyError(f"no table {name!r} in {self.root}")
-        layout = self._layouts[name]
-        rows = self.spark.read.schema(layout.schema).parquet(*layout.folders)
-        return _patched(rows, self._merged_patches(layout), layout.keys) if layout.patches else rows
+        return self._rows(self._layout(name))
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table, by name."""
         return {name: self.read(name) for name in self._layouts}
 
+    def read_touched(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that have one of the distinct ``keys``, whose columns are those of its upserts."""
+        near = self._rows(self._layout(name), covering_filter(keys, keys.columns[0]))
+        return lookup(near, keys, keys.columns, "left_semi")
+
+    def last_id(self, name: str, id_column: str) -> int:
+        """The largest id of a table, 0 if it is empty. It is scanned for only if the last change did not say."""
+        known = self._layout(name).last_id
+        return last_id(self.read(name), id_column) if known is None else known
+
     def unseen(self, rows: DataFrame, id_column: str, *names: str) -> DataFrame:
-        """The rows whose id none of the named tables holds yet.
+        """The rows whose id none of the named tables holds yet. A null id raises ValueError.
 
-        Only stored ids within the range of the new ones are read, so Parquet statistics skip
-        nearly all of a long history. The rest is narrowed to the repeated ids first, which lets a
-        small batch be broadcast against it.
+        Only stored ids near the new ones are read, so Parquet statistics skip nearly all of a long
+        history. The rest is narrowed to the repeated ids first, which lets a small batch be broadcast
+        against it.
         """
-        stored = [self.read(name).select(id_column) for name in names if name in self]
+        if not rows.where(F.isnull(id_column)).isEmpty():
+            raise ValueError(f"{id_column} is null in some rows, so they cannot be told from repeats")
+        stored = [self._layouts[name] for name in names if name in self]
         if not stored:
             return rows
-        low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-        in_range = stack(stored).where(F.col(id_column).between(low, high))
-        repeated = in_range.join(rows.select(id_column).distinct(), id_column, "left_semi")
+        is_near = covering_filter(rows, id_column)
+        near = stack(self._rows(layout, is_near).select(id_column) for layout in stored)
+        repeated = near.join(rows.select(id_column).distinct(), id_column, "left_semi")
         return lookup(rows, repeated, [id_column], "left_anti")
 
     def adopt(self, folder: str, *names: str) -> TableStore:
@@ -136,8 +158,19 @@ class TableStore:
 
     def prepare_append(self, name: str, rows: DataFrame) -> Append:
         """Write rows ahead of their commit, so that other changes can be derived from the written files."""
-        layout = _write_whole(rows, self._fresh_folder(name))
-        return Append(self.spark.read.schema(layout.schema).parquet(*layout.folders), *layout.folders)
+        return self._prepared(rows, self._save(name, rows))
+
+    def prepare_appends(
+        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, Append]:
+        """``prepare_append`` for several tables in one pass: each row goes to the one that ``table`` names."""
+        folder = self._fresh_folder(next(iter(columns)))
+        rows.withColumn("table", table).write.partitionBy("table").parquet(folder)
+        parts = {name: f"{folder}/table={name}" for name in columns}
+        return {
+            name: self._prepared(rows.select(*columns[name]), [part] if exists(self.spark, part) else [])
+            for name, part in parts.items()
+        }
 
     def commit(
         self, changes: Mapping[str, Change | Callable[[], Change]], counters: Mapping[str, int] | None = None
@@ -147,7 +180,7 @@ class TableStore:
         The tables are written side by side. A change that takes Spark jobs to prepare can be given as
         a function, so that those overlap with the other writes.
         """
-        writes = [partial(self._write, name, change) for name, change in changes.items()]
+        writes = [partial(self._apply, name, change) for name, change in changes.items()]
         self._record(dict(zip(changes, run_together(self.spark, writes))), counters or {})
 
     def _record(self, changed: Mapping[str, _Layout], counters: Mapping[str, int]) -> None:
@@ -157,38 +190,92 @@ class TableStore:
         self._journal.write(self.version + 1, {"tables": tables, "counters": counters})
         self.version, self._layouts, self.counters = self.version + 1, layouts, counters
 
-    def _write(self, name: str, change: Change | Callable[[], Change]) -> _Layout:
-        """Write one change to a fresh folder, and return the layout that the table will then have."""
+    def _layout(self, name: str) -> _Layout:
+        if name not in self:
+            raise KeyError(f"no table {name!r} in {self.root}")
+        return self._layouts[name]
+
+    def _apply(self, name: str, change: Change | Callable[[], Change]) -> _Layout:
+        """Write one change, and return the layout that the table will then have."""
         change = change() if callable(change) else change
-        layout = self._layouts.get(name)
-        if isinstance(change, Append) and change.folder:
+        layout = self._measured(self._merged(name, self._measured(self._written(name, change))))
+        return replace(layout, last_id=change.last_id if isinstance(change, Upsert) else None)
+
+    def _written(self, name: str, change: Change) -> _Layout:
+        layout = None if isinstance(change, Replace) else self._layouts.get(name)
+        if isinstance(change, Append) and change.folders is not None:
             layout = layout or _Layout(_schema_of(change.rows), [])
-            if layout.schema == _schema_of(change.rows) and not layout.patches:
-                return replace(layout, folders=[*layout.folders, change.folder])
+            if layout.schema == _schema_of(change.rows) and not layout.keys:
+                return replace(layout, folders=layout.folders + change.folders)
 
-        folder = self._fresh_folder(name)
+        keys = list(change.keys) if isinstance(change, Upsert) else layout.keys if layout else []
         patch = conform_columns(change.rows, {DELETED: (False, "boolean")})
-        if layout is None or isinstance(change, Replace):
-            return _write_whole(_surviving(patch), folder)
+        if layout is None:
+            return self._rewritten(name, _surviving(patch), keys)
 
-        stored = self.read(name)
-        keys = list(change.keys) if isinstance(change, Upsert) else layout.keys
+        stored = self._rows(layout)
         patch = stack([stored.limit(0), patch])
-        same_shape = _schema_of(patch) == _patch_schema(layout) and layout.keys in ([], keys)
-        if not same_shape or len(layout.patches) >= MAX_PATCHES:
-            return _write_whole(_patched(stored, patch, keys), folder)
+        # A table is written out whole when it gains or widens a column, and to sort it for its first upsert.
+        fits = _schema_of(patch) == _patch_schema(layout) and layout.keys == keys
         if keys:
-            patch.write.parquet(folder)
-            return replace(layout, keys=keys, patches=[*layout.patches, folder])
-        _surviving(patch).write.parquet(folder)
-        return replace(layout, folders=[*layout.folders, folder])
+            written = self._prepared(patch, self._save(name, patch, keys))
+            if fits or not written.folders:
+                return replace(layout, patches=layout.patches + written.folders)
+            patch = written.rows
+        elif fits:
+            return replace(layout, folders=layout.folders + self._save(name, _surviving(patch)))
+        return self._rewritten(name, _patched(stored, patch, keys), keys)
+
+    def _merged(self, name: str, layout: _Layout) -> _Layout:
+        """Merge the newest folders into one, back to the oldest that they have outgrown."""
+        sizes = list(layout.sizes.values())
+        first = next((i for i in range(len(sizes) - 1) if MERGE_RATIO * sizes[i] <= sum(sizes[i + 1 :])), None)
+        if first is None:
+            return layout
+        if not layout.keys:
+            newest = self._rows(replace(layout, folders=layout.folders[first:]))
+            in_order = newest.orderBy(newest.columns[0])
+            return replace(layout, folders=layout.folders[:first] + self._save(name, in_order))
+        if first < len(layout.folders):
+            return self._rewritten(name, self._rows(layout), layout.keys)
+        first -= len(layout.folders)
+        in_order = self._newest_patch_rows(replace(layout, patches=layout.patches[first:])).orderBy(*layout.keys)
+        return replace(layout, patches=layout.patches[:first] + self._save(name, in_order, layout.keys))
+
+    def _measured(self, layout: _Layout) -> _Layout:
+        parts = layout.folders + layout.patches
+        return replace(layout, sizes={part: layout.sizes.get(part) or size_of(self.spark, part) for part in parts})
+
+    def _rewritten(self, name: str, rows: DataFrame, keys: list[str]) -> _Layout:
+        return _Layout(_schema_of(rows), self._save(name, rows.orderBy(*keys) if keys else rows, keys), keys)
+
+    def _save(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> list[str]:
+        """Write rows to a fresh folder, each file sorted by any keys, and list it unless there were none."""
+        folder = self._fresh_folder(name)
+        (rows.sortWithinPartitions(*keys).write.options(**_SORTED_OPTIONS) if keys else rows.write).parquet(folder)
+        if size_of(self.spark, folder) > _MAX_EMPTY_BYTES or not self._prepared(rows, [folder]).rows.isEmpty():
+            return [folder]
+        file_system, location = locate(self.spark, folder)
+        file_system.delete(location, True)
+        return []
+
+    def _prepared(self, like: DataFrame, folders: list[str]) -> Append:
+        return Append(self._scan(_schema_of(like), folders), folders)
 
     def _fresh_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}"
 
-    def _merged_patches(self, layout: _Layout) -> DataFrame:
-        """The newest patch row of each key."""
-        patches = [self.spark.read.schema(_patch_schema(layout)).parquet(path) for path in layout.patches]
+    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _rows(self, layout: _Layout, key_filter: str = "true") -> DataFrame:
+        rows = self._scan(layout.schema, layout.folders).where(key_filter)
+        return _patched(rows, self._newest_patch_rows(layout, key_filter), layout.keys) if layout.patches else rows
+
+    def _newest_patch_rows(self, layout: _Layout, key_filter: str = "true") -> DataFrame:
+        patches = [self._scan(_patch_schema(layout), [path]).where(key_filter) for path in layout.patches]
         if len(patches) == 1:
             return patches[0]
         aged = stack(patch.withColumn("_age", F.lit(age)) for age, patch in enumerate(reversed(patches)))
@@ -196,11 +283,6 @@ class TableStore:
         return aged.groupBy(*layout.keys).agg(newest.alias("_row")).select("_row.*")
 
 
-def _write_whole(rows: DataFrame, folder: str) -> _Layout:
-    rows.write.parquet(folder)
-    return _Layout(_schema_of(rows), [folder])
-
-
 def _patched(rows: DataFrame, patch: DataFrame, keys: Sequence[str]) -> DataFrame:
     untouched = lookup(rows, patch.select(*keys), keys, "left_anti") if keys else rows
     return stack([untouched, _surviving(patch)])
