@@ -42,4 +42,5 @@ def load_config(path: str) -> RunConfig:
 def _source(entries: dict[str, Any], table: Table) -> Source:
     if not entries.pop("enabled", True):
         return EmptySource(table)
-    return _SOURCE_KINDS[entries.pop("kind")](**entries)
+    kind = _SOURCE_KINDS[entries.pop("kind")]
+    return CsvSource(table=table, **entries) if kind is CsvSource else kind(**entries)

@@ -15,6 +15,8 @@ MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 # Options that make the JSON and CSV writers keep every microsecond.
 EXACT_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+ZONELESS_TYPES = ("timestamp_ntz", "date")
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # The parts of an ISO time: the date, the time of day with an optional fraction, and the offset.
@@ -30,10 +32,9 @@ def parse_time(name: str, formats: Sequence[str] = ()) -> Column:
     patterns, without a zone, to try in turn.
     """
     text = f"string(`{name}`)"
-    seconds = f"CAST(try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18,6))"
     iso = rf"""
         CASE
-            WHEN {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z' THEN timestamp_seconds({seconds})
+            WHEN {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z' THEN {_as_utc_sql(text)}
             WHEN {text} RLIKE r'^ *{_DATE}{_CLOCK}{_OFFSET} *\z' THEN try_cast({text} AS TIMESTAMP_LTZ)
         END
     """
@@ -41,6 +42,18 @@ def parse_time(name: str, formats: Sequence[str] = ()) -> Column:
     return F.coalesce(F.expr(iso), *others)
 
 
+def from_zoneless(name: str) -> Column:
+    """A column of dates, or of times without a zone, as UTC timestamps."""
+    return F.expr(_as_utc_sql(f"`{name}`"))
+
+
+def not_before(name: str, data_type: str, moment: datetime) -> Column:
+    """A test on a bare column, for a scan to push down, that every value from ``moment`` on passes."""
+    if data_type not in ZONELESS_TYPES:
+        return F.lit(True)
+    return F.col(f"`{name}`") >= F.lit(as_utc(moment).replace(tzinfo=None).isoformat()).cast(data_type)
+
+
 def utc_date(time: str) -> Column:
     """The UTC calendar day of a timestamp, given as a column name or SQL."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / {SECONDS_PER_DAY})))")
@@ -74,3 +87,7 @@ def from_micros(micros: int) -> datetime:
 def instant(moment: datetime | None) -> Column:
     """A moment as a timestamp literal."""
     return F.timestamp_micros(F.lit(to_micros(moment) if moment else None).cast("bigint"))
+
+
+def _as_utc_sql(value: str) -> str:
+    return f"timestamp_seconds(CAST(try_cast({value} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18,6)))"

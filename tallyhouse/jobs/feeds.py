@@ -14,9 +14,9 @@ FEED_LINES = "feed_lines"
 CURRENT_MOVEMENTS = "current_movements"
 
 
-def ingest_csv(store: TableStore, path: str, missing_ok: bool = False) -> None:
+def ingest_csv(store: TableStore, path: str, missing_ok: bool = False, text_ids: bool = False) -> None:
     """Clean all the CSV files at ``path`` and store their lines as a typed table, with empty text as null."""
-    lines = clean_movements(read_feed(store.spark, path, missing_ok=missing_ok))
+    lines = clean_movements(read_feed(store.spark, path, missing_ok=missing_ok, text_ids=text_ids))
     store.commit({FEED_LINES: Replace(empty_text_to_null(lines))})
 
 

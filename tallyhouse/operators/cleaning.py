@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import AMOUNT, or_zero, parse_amount
-from tallyhouse.functions.times import parse_time
+from tallyhouse.functions.times import ZONELESS_TYPES, from_zoneless, parse_time
 from tallyhouse.settings import DEFAULTS, Settings
 
 logger = logging.getLogger(__name__)
@@ -18,6 +18,10 @@ logger = logging.getLogger(__name__)
 # The columns that an inventory extract is expected to have.
 INVENTORY_COLUMNS = ("product_id", "site_id", "quantity", "unit_cost", "last_updated")
 
+# The columns that name a product and those that name a site, each either by number or by a text code.
+PRODUCT_COLUMNS = ("product_id",)
+SITE_COLUMNS = ("site_id", "from_site", "to_site")
+
 # The usual name of a feed's event time, and the names to try in turn when a feed lacks it.
 EVENT_TIME = "modified_date"
 EVENT_TIME_FALLBACKS = ("timestamp", "date", "movement_date")
@@ -55,9 +59,10 @@ def coerce_numeric(rows: DataFrame, *names: str) -> DataFrame:
 
 def coerce_timestamp(rows: DataFrame, name: str, formats: Sequence[str] = ()) -> DataFrame:
     """Read a column, if it exists, as a UTC timestamp. Unreadable values become null."""
-    if dict(rows.dtypes).get(name, "timestamp") == "timestamp":
+    data_type = dict(rows.dtypes).get(name, "timestamp")
+    if data_type == "timestamp":
         return rows
-    return rows.withColumn(name, parse_time(name, formats))
+    return rows.withColumn(name, from_zoneless(name) if data_type in ZONELESS_TYPES else parse_time(name, formats))
 
 
 def empty_text_to_null(rows: DataFrame) -> DataFrame:
@@ -132,4 +137,15 @@ def with_amounts(inventory: DataFrame) -> DataFrame:
 
 def with_sites(movements: DataFrame) -> DataFrame:
     """Movements in which a missing source or destination column counts as null."""
-    return conform_columns(movements, {"from_site": (None, "bigint"), "to_site": (None, "bigint")})
+    types = dict(movements.dtypes)
+    site_type = types.get("from_site", types.get("to_site", "bigint"))
+    return conform_columns(movements, {"from_site": (None, site_type), "to_site": (None, site_type)})
+
+
+def with_common_id_types(inventory: DataFrame, movements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sources, with products as text in both if either names them so, and likewise sites."""
+    both = inventory, with_sites(movements)
+    for names in (PRODUCT_COLUMNS, SITE_COLUMNS):
+        if any((name, "string") in rows.dtypes for rows in both for name in names):
+            both = [rows.withColumns({n: F.col(n).cast("string") for n in names if n in rows.columns}) for rows in both]
+    return tuple(both)

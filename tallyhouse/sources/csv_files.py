@@ -6,14 +6,14 @@ import csv
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.numbers import parse_id
 from tallyhouse.functions.times import EXACT_TIME_OPTIONS, parse_time
 from tallyhouse.model import EXTERNAL_MOVEMENTS, Table
-from tallyhouse.operators.cleaning import normalize_columns, normalized_names
+from tallyhouse.operators.cleaning import PRODUCT_COLUMNS, SITE_COLUMNS, normalize_columns, normalized_names
 from tallyhouse.sources.files import exists
 
 logger = logging.getLogger(__name__)
@@ -32,9 +32,17 @@ WRITE_OPTIONS = _DIALECT
 # marker for null is something else, so this one is made of code points that text never holds.
 READ_OPTIONS = {**_DIALECT, "enforceSchema": "false", "nullValue": "\ufffe\uffff"}
 
+# The ways in which exports spell a missing number.
+_MISSING_ID = r"(?i)^\s*(|na|n/a|nan|none|null)\s*\z"
+
 
 def read_feed(
-    spark: SparkSession, path: str, table: Table = EXTERNAL_MOVEMENTS, missing_ok: bool = False, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    table: Table = EXTERNAL_MOVEMENTS,
+    missing_ok: bool = False,
+    multiline: bool = True,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Read the CSV files at ``path``, a file, folder or glob, against a table's declared types.
 
@@ -43,18 +51,25 @@ def read_feed(
     Columns that the table does not declare stay text. A missing path is an error unless
     ``missing_ok``, which gives no rows instead.
 
+    With ``text_ids``, products and sites are codes such as "SKU-1", and are kept exactly. Without it, a
+    code fails the read, so that no line is lost for having one.
+
     A file whose values may hold line breaks cannot be split, so each is read by one task. Turn
     ``multiline`` off for very large files that have none.
     """
     if missing_ok and not exists(spark, path):
         logger.warning("No CSV feed at %s", path)
-        return spark.createDataFrame([], table.schema)
+        return _typed(spark.createDataFrame([], _all_text(table.columns)), table, text_ids)
     schema, layout = _layout(spark, path, table)
-    return _typed(spark.read.schema(schema).options(**layout).csv(path, multiLine=multiline), table)
+    return _typed(spark.read.schema(schema).options(**layout).csv(path, multiLine=multiline), table, text_ids)
 
 
 def stream_feed(
-    spark: SparkSession, path: str, table: Table = EXTERNAL_MOVEMENTS, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    table: Table = EXTERNAL_MOVEMENTS,
+    options: Mapping[str, str] | None = None,
+    text_ids: bool = False,
 ) -> DataFrame:
     """``read_feed`` as a stream of the files that land at ``path``.
 
@@ -63,7 +78,7 @@ def stream_feed(
     """
     schema, layout = _layout(spark, path, table)
     reader = spark.readStream.schema(schema).options(**layout, multiLine="true").options(**(options or {}))
-    return _typed(reader.csv(path), table)
+    return _typed(reader.csv(path), table, text_ids)
 
 
 def _layout(spark: SparkSession, path: str, table: Table) -> tuple[StructType, dict[str, str]]:
@@ -74,15 +89,29 @@ def _layout(spark: SparkSession, path: str, table: Table) -> tuple[StructType, d
     normalized_names(names)
     # Unless it is told that lines end in CR LF, the parser also rewrites those inside quoted values.
     line_end = {"lineSep": "\r\n"} if header.endswith("\r") else {}
-    return StructType([StructField(name, StringType()) for name in names]), READ_OPTIONS | line_end
+    return _all_text(names), READ_OPTIONS | line_end
+
+
+def _all_text(names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def _typed(text: DataFrame, table: Table) -> DataFrame:
+def _typed(text: DataFrame, table: Table, text_ids: bool) -> DataFrame:
     rows = normalize_columns(text)
     parsers = {"bigint": parse_id, "timestamp": parse_time}
+    parsers |= dict.fromkeys(PRODUCT_COLUMNS + SITE_COLUMNS, _code if text_ids else _numeric_id)
     typed = {}
     for field in table.fields:
         if field.name in rows.columns and field.data_type != "string":
-            parse = parsers.get(field.data_type)
+            parse = parsers.get(field.name) or parsers.get(field.data_type)
             typed[field.name] = parse(field.name) if parse else F.col(field.name).try_cast(field.data_type)
     return rows.withColumns(typed)
+
+
+def _code(name: str) -> Column:
+    return F.nullif(name, F.lit(""))
+
+
+def _numeric_id(name: str) -> Column:
+    complaint = F.format_string(f"the {name} '%s' is no number; read the feed with text_ids", name)
+    return F.coalesce(parse_id(name), F.when(~F.col(name).rlike(_MISSING_ID), F.raise_error(complaint)))

@@ -15,14 +15,19 @@ from tallyhouse.sources.store import TableStore, Upsert
 from tallyhouse.streaming.runner import follow, triggered
 
 DAILY_TOTALS = "daily_movement"
-_DAY_KEY = ["product_id", "date"]
+_DAY_KEY = ["date", "product_id"]
 
 
 def ingest_movement_files(
-    spark: SparkSession, path: str, table_dir: str, checkpoint_dir: str, interval: str | None = None
+    spark: SparkSession,
+    path: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    text_ids: bool = False,
 ) -> StreamingQuery:
     """Clean the CSV files that land at ``path`` and append them to a Parquet table, each exactly once."""
-    lines = empty_text_to_null(clean_movements(stream_feed(spark, path)))
+    lines = empty_text_to_null(clean_movements(stream_feed(spark, path, text_ids=text_ids)))
     writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
     return triggered(writer, interval).start(table_dir)
 
@@ -44,7 +49,7 @@ def add_to_daily_totals(store: TableStore, lines: DataFrame, batch_id: int) -> N
     if DAILY_TOTALS in store:
         days = materialize(days)
         days = (
-            days.unionByName(store.read(DAILY_TOTALS).join(days, _DAY_KEY, "left_semi"))
+            days.unionByName(store.read_touched(DAILY_TOTALS, days.select(*_DAY_KEY)))
             .groupBy(*_DAY_KEY)
             .agg(sum_or_zero("quantity").alias("quantity"), F.sum("n_lines").alias("n_lines"))
         )

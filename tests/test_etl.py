@@ -1,4 +1,4 @@
-"""Full and incremental summary runs, and the command line."""
+"""Full and incremental summary runs."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from tallyhouse.model import EXTERNAL_MOVEMENTS, INVENTORY
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.extracts import DatabaseSource, EmptySource, FrameSource, ParquetSource
 from tests.comparison import tuples
+from tests.event_log import counting_rows
 from tests.frames import arrow_table, at, frame
 
 EXAMPLE_CONFIG = Path(__file__).parents[1] / "examples" / "summaries.toml"
@@ -109,8 +110,50 @@ def test_misspelled_setting_is_refused(tmp_path):
         load_config(str(tmp_path / "run.toml"))
 
 
-def test_queries_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
-    main(["list"])
-    assert "inventory_summary" in capsys.readouterr().out
-    main(["query", "defect_profile", awkward_dir, "--out", str(tmp_path / "defects")])
-    assert pq.read_table(tmp_path / "defects").num_rows == 4
+def test_keyless_sources_with_text_ids_lose_and_double_nothing_and_can_be_backfilled(spark, tmp_path):
+    counts = [("A", "north", "10", "2025-06-30")] * 2 + [("A", "north", "5", "2025-01-01")]
+    lines = [("A", "out", "1", "2025-06-30")] * 2
+    folders = str(tmp_path / "out"), str(tmp_path / "state")
+
+    def figures(job, moment: str) -> list[tuple]:
+        sources = etl.Sources(
+            FrameSource(frame(spark, "product_id string, site_id string, quantity string, last_updated date", counts)),
+            FrameSource(frame(spark, "product_id string, movement_type string, quantity string, date string", lines)),
+        )
+        summary = job(spark, sources, *folders, at(moment), csv=False).summaries["inventory_summary"]
+        return tuples(summary, "product_id", "quantity", "turnover_ratio")
+
+    assert figures(etl.run_incremental, "2025-07-01") == [("A", 20, 0.1)]
+    lines += [("A", "out", "1", "2025-06-30"), ("A", "out", "2", "2025-07-02"), ("A", "out", "20", None)]
+    assert figures(etl.run_incremental, "2025-07-03") == [("A", 20, 0.25)]
+    marks = etl.saved_marks(spark, folders[1]).load()
+    assert figures(etl.backfill, "2025-07-03") == figures(etl.backfill, "2025-07-03") == [("A", 25, 1)]
+    assert etl.saved_marks(spark, folders[1]).load() == marks
+
+
+@pytest.mark.parametrize(("key", "complaint"), [(["row_no"], "lacks its key"), (["product_id"], "several rows")])
+def test_unusable_key_fails_the_first_run(spark, tmp_path, key, complaint):
+    feed = FrameSource(frame(spark, FEED, [(1, 1), (2, 1)]))
+    with pytest.raises(ValueError, match=complaint):
+        sources = etl.Sources(EmptySource(INVENTORY), feed, movement_key=key)
+        etl.run_incremental(spark, sources, f"{tmp_path}/out", f"{tmp_path}/state", at("2025-07-01"))
+    assert etl.stored_inputs(spark, f"{tmp_path}/state").version == 0
+
+
+@pytest.mark.parametrize("time_type", ["timestamp_ntz", "date"])
+def test_mark_reaches_the_scan_of_zoneless_times(spark, tmp_path, time_type):
+    time = f"CAST(DATE '2025-07-01' - int(id) AS {time_type})"
+    days = spark.range(0, 1000, numPartitions=10).selectExpr(
+        "id AS product_id", f"{time} AS last_updated", f"{time} AS date"
+    )
+    days.write.parquet(f"{tmp_path}/days")
+    source, mark = ParquetSource(f"{tmp_path}/days"), at("2025-06-28 12:00")
+    with counting_rows(spark, tmp_path) as read:
+        extracts = etl.extract_inventory(
+            spark, source, mark, at("2025-07-01")
+        ), etl.extract_movements(spark, source, mark)
+    assert [(extract.n_rows, extract.mark) for extract in extracts] == [(3, at("2025-07-01"))] * 2
+    plans = (tmp_path / "events").read_text()
+    assert "GreaterThanOrEqual(last_updated," in plans and "GreaterThanOrEqual(date," in plans
+    # Spark hands either filter to the source, but its Parquet reader skips rows only by dates.
+    assert read.total() < 300 or time_type == "timestamp_ntz"

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import instant
 from tallyhouse.jobs import etl, feeds
 from tallyhouse.operators.cleaning import clean_inventory
-from tallyhouse.sources import store as stores
 from tallyhouse.sources.csv_files import read_feed
 from tallyhouse.sources.extracts import DatabaseSource
 from tallyhouse.sources.files import ConcurrentWriteError, Journal
@@ -142,8 +141,7 @@ def test_second_writer_of_a_version_fails(spark, store):
     assert rival.refresh().read("a").count() == 1
 
 
-def test_upserts_and_deletes_survive_being_folded_in(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_PATCHES", 3)
+def test_upserts_and_deletes_survive_being_merged(spark, store):
     flagged = f"{PAIRS}, {DELETED} boolean"
     store.commit({"t": Replace(frame(spark, PAIRS, [(1, "a"), (2, "a"), (None, "a")]))})
     first = store.read("t")
@@ -151,7 +149,37 @@ def test_upserts_and_deletes_survive_being_folded_in(spark, store, monkeypatch):
     store.commit({"t": Upsert(frame(spark, flagged, [(1, None, True), (None, "c", False)]), ["id"])})
     store.commit({"t": Append(frame(spark, PAIRS, [(2, "d")]))})
     assert tuples(store.read("t")) == [(None, "c"), (2, "d")]
+    assert len(folders_of(store, "t")) == 1
     store.commit({"t": Upsert(frame(spark, PAIRS, [(3, "e")]), ["id"])})
     assert tuples(store.read("t")) == [(None, "c"), (2, "d"), (3, "e")]
-    assert len({Path(file).parent for file in store.read("t").inputFiles()}) == 1
     assert tuples(first) == [(None, "a"), (1, "a"), (2, "a")]
+
+
+def folders_of(store: TableStore, name: str) -> set[Path]:
+    return {Path(file).parent for file in store.read(name).inputFiles()}
+
+
+def test_small_commits_leave_few_folders_and_never_rewrite_a_large_table(spark, store):
+    store.commit({"keyed": Upsert(spark.range(50_000).selectExpr("id", "'old' AS note"), ["id"])})
+    large = folders_of(store, "keyed")
+    for number in range(20):
+        row = frame(spark, f"{PAIRS}, {DELETED} boolean", [(number // 2, f"note {number}", number % 4 == 1)])
+        store.commit({"keyed": Upsert(row, ["id"]), "log": Append(row.drop(DELETED)), "idle": Append(row.limit(0))})
+    assert large < folders_of(store, "keyed") and not folders_of(store, "idle")
+    assert max(len(folders_of(store, name)) for name in ("keyed", "log")) <= 6
+    expected = [*((key, f"note {2 * key + 1}") for key in (1, 3, 5, 7, 9)), (10, "old")]
+    assert (tuples(store.read("keyed").where("id <= 10")), store.read("log").count()) == (expected, 20)
+
+
+def test_last_id_is_forgotten_when_another_job_changes_the_table(spark, store):
+    store.commit({"t": Upsert(spark.range(3), ["id"], last_id=2)})
+    store.commit({"t": Append(spark.range(7, 9))})
+    assert store.last_id("t", "id") == 8
+
+
+def test_text_ids_are_kept_on_request_and_never_dropped_in_silence(spark, store, tmp_path):
+    write_csv(tmp_path / "feed.csv", [("product_id", "from_site", "date"), ("SKU-1", "WH-1", ""), ("007", "NaN", "")])
+    with pytest.raises((Py4JJavaError, PySparkException), match="text_ids"):
+        feeds.ingest_csv(store, str(tmp_path / "feed.csv"))
+    feeds.ingest_csv(store, str(tmp_path / "feed.csv"), text_ids=True)
+    assert tuples(store.read(feeds.FEED_LINES), "product_id", "from_site") == [("007", "NaN"), ("SKU-1", "WH-1")]
