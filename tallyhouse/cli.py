@@ -8,12 +8,13 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import load_config
-from tallyhouse.jobs import costing, etl, loading, orders, posting, purging
+from tallyhouse.jobs import corrections, costing, etl, loading, orders, posting, purging
+from tallyhouse.jobs.deliveries import REQUEST_ORDER, Delivery
 from tallyhouse.model import PURCHASE_ORDER_CHANGES, STOCK_MOVEMENTS, TABLES
-from tallyhouse.plans.catalog import all_plans
+from tallyhouse.plans.catalog import all_plans, run_plan
 from tallyhouse.session import build_session
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import table_path
@@ -33,7 +34,8 @@ def _summarize(args: argparse.Namespace) -> None:
     """Publish the four summaries as a TOML file describes."""
     run = load_config(args.config)
     if run.state_dir:
-        etl.run_incremental(_spark(), run.sources, run.out_dir, run.state_dir, args.as_of, run.settings, run.csv)
+        refresh = etl.backfill if args.backfill else etl.run_incremental
+        refresh(_spark(), run.sources, run.out_dir, run.state_dir, args.as_of, run.settings, run.csv)
     else:
         etl.run_full(_spark(), run.sources, run.out_dir, args.as_of, run.settings, run.csv)
 
@@ -42,14 +44,28 @@ def _load(args: argparse.Namespace) -> None:
     """Load staged Parquet tables into a store, under their constraints."""
     store = TableStore(_spark(), args.store)
     staged = {name: store.spark.read.parquet(table_path(args.data_dir, name)) for name in args.tables}
-    loading.load_tables(store, staged, args.as_of)
+    if args.append:
+        loading.append_tables(store, staged, args.append, args.as_of)
+    else:
+        loading.load_tables(store, staged, args.as_of)
 
 
 def _post(args: argparse.Namespace) -> None:
     """Post Parquet files of movements to a store's ledger and stock."""
     store = TableStore(_spark(), args.store)
-    movements = store.spark.read.schema(STOCK_MOVEMENTS.schema).parquet(args.path)
-    posting.post_movements(store, movements, args.as_of, args.strict)
+    movements, delivery = _delivered(args)
+    posting.post_movements(store, movements, args.as_of, args.strict, delivery=delivery, constraints=args.constraints)
+
+
+def _correct(args: argparse.Namespace) -> None:
+    """Update or delete the posted movements that Parquet files name, leaving stock alone."""
+    correct = corrections.delete_movements if args.delete else corrections.update_movements
+    correct(TableStore(_spark(), args.store), _spark().read.parquet(args.path), args.statement, args.as_of)
+
+
+def _replenish(args: argparse.Namespace) -> None:
+    """Post the transfers that top up a store's low stock from other warehouses."""
+    posting.replenish(TableStore(_spark(), args.store), args.as_of)
 
 
 def _follow(args: argparse.Namespace) -> None:
@@ -61,8 +77,8 @@ def _follow(args: argparse.Namespace) -> None:
 def _book(args: argparse.Namespace) -> None:
     """Book Parquet files of movements in a store's costing ledger, stock and cost batches."""
     store = TableStore(_spark(), args.store)
-    requests = store.spark.read.schema(STOCK_MOVEMENTS.schema).parquet(args.path)
-    costing.book(store, requests, as_of=args.as_of, audit=args.audit)
+    requests, delivery = _delivered(args)
+    costing.book(store, requests, as_of=args.as_of, audit=args.audit, delivery=delivery)
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -83,7 +99,7 @@ def _export(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables, and write or show its result."""
-    result = all_plans()[args.name](_spark(), args.data_dir)
+    result = run_plan(args.name, _spark(), args.data_dir, args.as_of)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -96,6 +112,12 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
 
 
+def _delivered(args: argparse.Namespace) -> tuple[DataFrame, Delivery | None]:
+    """The files with just the columns that they have, so that the others take their defaults."""
+    rows = _spark().read.parquet(args.path, mergeSchema=True)
+    return rows, Delivery(args.delivery, args.order) if args.delivery else None
+
+
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -113,14 +135,25 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added
 
-    command(_summarize, "config")
-    command(_load, "store", "data_dir").add_argument("tables", nargs="+", choices=TABLES, metavar="table")
-    command(_post, "store", "path").add_argument("--strict", action="store_true", help="fail on a rejected movement")
+    summarize = command(_summarize, "config")
+    summarize.add_argument("--backfill", action="store_true", help="take the rows that incremental runs missed")
+    load = command(_load, "store", "data_dir")
+    load.add_argument("tables", nargs="+", choices=TABLES, metavar="table")
+    load.add_argument("--append", metavar="DELIVERY", help="add the rows under this name, and keep the stored ones")
+    post, book = command(_post, "store", "path"), command(_book, "store", "path")
+    post.add_argument("--strict", action="store_true", help="fail on a rejected movement")
+    post.add_argument("--constraints", action="store_true", help="reject unknown products and warehouses too")
+    book.add_argument("--audit", action="store_true", help="log every row change")
+    for taking in (post, book):
+        taking.add_argument("--delivery", help="a name for files without movement_id, by which a rerun is recognized")
+        taking.add_argument("--order", nargs="+", default=REQUEST_ORDER, help="the columns by which those get ids")
+    correct = command(_correct, "store", "path", "statement")
+    correct.add_argument("--delete", action="store_true", help="delete the movements; default: set the files' values")
+    command(_replenish, "store")
     follow = command(_follow, "store", "path")
     follow.add_argument("--audit", action="store_true", help="log every change to a stock row")
     follow.add_argument("--alerts", action="store_true", help="record reorder alerts")
     follow.add_argument("--interval", help='such as "1 minute"; default: take what has landed and stop')
-    command(_book, "store", "path").add_argument("--audit", action="store_true", help="log every row change")
     command(_merge, "store", "path")
     purge = command(_purge, "store", "table", "condition")
     purge.add_argument("--audit", action="store_true", help="log every row that is deleted or loses a reference")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import date, datetime, timedelta
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.times import as_utc
 from tallyhouse.plans import auditing, costing, estimates, inputs, integrity, ledger, quality, replenishment, summaries
 
 Plan = Callable[[SparkSession, str], DataFrame]
@@ -23,11 +25,29 @@ def all_plans() -> dict[str, Plan]:
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
+        and function is not inputs.feed_lines
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
         and get_type_hints(function)["return"] is DataFrame
     }
 
 
+def run_plan(name: str, spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """Run a plan as of a moment. Calendar reports end before it, and models predict from it on."""
+    plan, today = all_plans()[name], as_utc(as_of).date()
+    two_years_ago = date(today.year - 2, today.month, 1)
+    hints = get_type_hints(plan)
+    times = {
+        "as_of": today if hints.get("as_of") is date else as_of,
+        "moment": as_of,
+        "cut": as_of,
+        "first_month": today if plan is estimates.demand_forecast else two_years_ago,
+        "first_day": two_years_ago,
+        "last_day": today - timedelta(days=1),
+        "year": today.year - 1,
+    }
+    return plan(spark, data_dir, **{parameter: value for parameter, value in times.items() if parameter in hints})
+
+
 def sql_of(plan: Plan) -> str | None:
     """The SQL beside a plan that states its result, if there is any."""
     return getattr(inspect.getmodule(plan), f"{plan.__name__.upper()}_SQL", None)
