@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.changes import VERSION_KEY, newest_versions, with_version_key
 from tallyhouse.operators.cleaning import clean_movements, empty_text_to_null
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import stack
 from tallyhouse.sources.csv_files import read_feed
 from tallyhouse.sources.store import Replace, TableStore, Upsert
 
@@ -28,6 +28,6 @@ def merge_corrections(store: TableStore, delivery: DataFrame) -> None:
     """
     lines = with_version_key(clean_movements(delivery))
     if CURRENT_MOVEMENTS in store:
-        rivals = lookup(store.read(CURRENT_MOVEMENTS), lines.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_semi")
+        rivals = store.read_touched(CURRENT_MOVEMENTS, lines.select(*VERSION_KEY).distinct())
         lines = stack([lines, rivals])
     store.commit({CURRENT_MOVEMENTS: Upsert(newest_versions(lines), VERSION_KEY)})

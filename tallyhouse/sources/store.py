@@ -234,7 +234,7 @@ class TableStore:
             return layout
         if not layout.keys:
             newest = self._rows(replace(layout, folders=layout.folders[first:]))
-            in_order = newest.orderBy(newest.columns[0])
+            in_order = newest.sortWithinPartitions(newest[0])
             return replace(layout, folders=layout.folders[:first] + self._save(name, in_order))
         if first < len(layout.folders):
             return self._rewritten(name, self._rows(layout), layout.keys)
