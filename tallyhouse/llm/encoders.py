@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import batched, chain, compress
+import codecs
+from collections.abc import Iterable
+from itertools import batched
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,31 +44,35 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.add_special_tokens([_SEPARATOR])
-        self._tokenizer, self._byte_characters = tokenizer, byte_characters()
+        self._tokenizer, self._byte_characters = tokenizer, "".join(byte_characters())
+        self._bare_words = WordCache(self._tokenize)
         in_full, by_model = self._in_full(_PLAIN_SAMPLES), self._by_model(pa.array(_PLAIN_SAMPLES))
         self._only_lower_cases = in_full.to_arrow().equals(by_model.to_arrow())
 
-    def encode(self, words: list[str]) -> Ragged:
-        spellings = pa.array(words, pa.string())
-        is_plain = np.asarray(pc.match_substring_regex(spellings, _PLAIN_WORD)) & self._only_lower_cases
-        parts = [self._in_full(list(compress(words, ~is_plain))), self._by_model(spellings.filter(is_plain))]
+    def encode(self, words: pa.Array) -> Ragged:
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._only_lower_cases
+        parts = [self._in_full(np.asarray(words.filter(~is_plain))), self._by_model(words.filter(is_plain))]
         return Ragged.concat(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
-    def _in_full(self, words: list[str]) -> Ragged:
+    def _in_full(self, words: Iterable[str]) -> Ragged:
         groups = [_SEPARATOR.join([*group, ""]) for group in batched(words, _WORDS_PER_CALL)]
         ids = _encode(self._tokenizer, groups).values
         is_token = ids != self._tokenizer.token_to_id(_SEPARATOR)
         return Ragged(ids, np.append(0, np.flatnonzero(~is_token) + 1)).where(is_token)
 
     def _by_model(self, words: pa.Array) -> Ragged:
-        coded = pc.utf8_lower(pc.ascii_ltrim_whitespace(words)).dictionary_encode()
-        tokenize = self._tokenizer.model.tokenize
-        tokens = [tokenize(word if word.isascii() else self._in_bytes(word)) for word in np.asarray(coded.dictionary)]
-        ids = np.array([token.id for token in chain.from_iterable(tokens)], np.int32)
-        return Ragged.from_lengths(ids, list(map(len, tokens))).take(coded.indices.to_numpy())
-
-    def _in_bytes(self, word: str) -> str:
-        return word.encode().decode("latin-1").translate(self._byte_characters)
+        return Ragged.from_arrow(self._bare_words.encode(pc.utf8_lower(pc.ascii_ltrim_whitespace(words))))
+
+    def _tokenize(self, words: pa.Array) -> Ragged:
+        tokenize, id_of, ids, offsets = self._tokenizer.model.tokenize, attrgetter("id"), [], [0]
+        for tokens in map(tokenize, self._spelled_in_bytes(np.asarray(words))):
+            ids += map(id_of, tokens)
+            offsets.append(len(ids))
+        return Ragged(np.fromiter(ids, np.int32), np.fromiter(offsets, np.int64))
+
+    def _spelled_in_bytes(self, words: Iterable[str]) -> list[str]:
+        spelled, _ = codecs.charmap_decode("\0".join([*words, ""]).encode(), "strict", self._byte_characters)
+        return spelled.split(self._byte_characters[0])[:-1]
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> Ragged:

@@ -12,6 +12,7 @@ import regex
 
 from tallyhouse.llm.batches import bounded_slices
 from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.word_index import CAPACITY, WordIndex
 
 # The split pattern of byte-level BPE vocabularies. Each match, a pre-token, is encoded on its own.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -19,9 +20,9 @@ SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^
 # The second to last UTF-8 bytes of the white space characters outside ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
-# A cache starts afresh when its words take up this many bytes. New words are encoded in smaller lots.
-_CACHE_BYTES = 20 << 20
-_LOT_BYTES = 512 << 10
+# A cache starts afresh when it holds this many ids. New words are encoded in lots of this many bytes.
+_CACHE_IDS = 1 << 23
+_LOT_BYTES = 256 << 10
 
 
 def read_vocabulary(path: str) -> str:
@@ -46,25 +47,27 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     raw = Ragged.from_strings(texts)
     data = raw.values
-    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    before = data[gaps - 1]
-    after_visible = before > ord(" ")
-    wide = np.flatnonzero(before >= 0x80)
-    after_visible[wide] = ~np.isin(data[gaps[wide] - 2], _WIDE_SPACE_BYTES)
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    folded = data[stops - 1] | 0x20
-
     is_cut = np.zeros(len(data) + 1, bool)
-    for places in (gaps[after_visible], stops[(folded >= ord("a")) & (folded <= ord("z"))], raw.offsets):
-        is_cut[places] = True
+    for start in range(0, len(data), _LOT_BYTES):
+        is_cut[start + 2 : min(start + 2 + _LOT_BYTES, len(data))] = _starts_word(data[start : start + 2 + _LOT_BYTES])
+    is_cut[raw.offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
     return words, np.searchsorted(cuts, raw.offsets)
 
 
-def split_words(words: list[str], split: Callable[[str], list[str]]) -> tuple[pa.Array, Ragged]:
+def _starts_word(data: np.ndarray) -> np.ndarray:
+    """For every byte but the first two, whether a word starts there."""
+    earlier, before, byte = data[:-2], data[1:-1], data[2:]
+    may_be_space = (before >= 0x80) & np.logical_or.reduce([earlier == each for each in _WIDE_SPACE_BYTES])
+    is_gap = ((byte == ord(" ")) | (byte == ord("\n"))) & (before > ord(" ")) & ~may_be_space
+    folded = before | 0x20
+    return is_gap | ((byte == ord(".")) | (byte == ord(","))) & (folded >= ord("a")) & (folded <= ord("z"))
+
+
+def split_words(words: pa.Array, split: Callable[[str], list[str]]) -> tuple[pa.Array, Ragged]:
     """The distinct pre-tokens of some words, and each word as a sequence of indices into them."""
-    pieces = pa.array([split(word) for word in words], pa.list_(pa.string()))
+    pieces = pa.array([split(word) for word in np.asarray(words)], pa.list_(pa.string()))
     coded = pieces.flatten().dictionary_encode()
     return coded.dictionary, Ragged.from_lengths(coded.indices.to_numpy(), pieces.value_lengths().to_numpy())
 
@@ -72,15 +75,15 @@ def split_words(words: list[str], split: Callable[[str], list[str]]) -> tuple[pa
 class WordCache:
     """Encodes texts word by word, calling ``encode_words`` only for words that it has not met lately."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Ragged]) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], Ragged]) -> None:
         self._encode_words = encode_words
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         words = self._look_up(texts).to_arrow()
-        parts = (Ragged.from_arrow(words[part]) for part in bounded_slices(words, 1 << 16))
-        return Ragged.concat([part.expand(self._ids) for part in parts]).to_arrow()
+        parts = (Ragged.from_arrow(words[part]) for part in bounded_slices(words, 1 << 14))
+        return Ragged.concat([Ragged.from_lists([]), *(part.expand(self._ids) for part in parts)]).to_arrow()
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
@@ -89,17 +92,17 @@ class WordCache:
 
     def _look_up(self, texts: pa.Array) -> Ragged:
         """Each text as a sequence of cache entries."""
-        if self._words.nbytes > _CACHE_BYTES:
+        if len(self._ids) > CAPACITY or len(self._ids.values) > _CACHE_IDS:
             self._forget()
         words, offsets = cut_words(texts)
-        n_known = len(self._words)
-        # A dictionary lists values in order of first appearance, so known words keep their numbers.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = coded.dictionary[n_known:]
-        lots = (new_words[lot].to_numpy(zero_copy_only=False) for lot in bounded_slices(new_words, _LOT_BYTES))
-        new_ids = [self._encode_words(lot.tolist()) for lot in lots]
-        self._words, self._ids = coded.dictionary, Ragged.concat([self._ids, *new_ids])
-        return Ragged(coded.indices.to_numpy()[n_known:], offsets)
+        entries = self._index.find(words)
+        missing = np.flatnonzero(entries < 0)
+        coded = words.take(missing).dictionary_encode()
+        new_words, entries[missing] = coded.dictionary, len(self._ids) + coded.indices.to_numpy()
+        new_ids = [self._encode_words(new_words[lot]) for lot in bounded_slices(new_words, _LOT_BYTES)]
+        self._ids = Ragged.concat([self._ids, *new_ids])
+        self._index.add(new_words)
+        return Ragged(entries, offsets)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), Ragged.from_lists([])
+        self._index, self._ids = WordIndex(), Ragged.from_lists([])

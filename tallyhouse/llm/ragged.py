@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +44,9 @@ class Ragged:
     @classmethod
     def concat(cls, parts: Sequence[Ragged]) -> Ragged:
         """The sequences of all parts, one part after another."""
-        values = np.concatenate([part.values for part in parts])
-        return cls.from_lengths(values, np.concatenate([part.lengths for part in parts]))
+        shifts = accumulate(len(part.values) for part in parts)
+        offsets = [parts[0].offsets, *(part.offsets[1:] + shift for part, shift in zip(parts[1:], shifts))]
+        return cls(np.concatenate([part.values for part in parts]), np.concatenate(offsets))
 
     @classmethod
     def zip(cls, parts: Sequence[Ragged]) -> Ragged:
@@ -78,12 +79,12 @@ class Ragged:
 
     def take(self, indices: np.ndarray) -> Ragged:
         """The sequences at ``indices``."""
-        starts = self.offsets[indices]
-        return self._gather(starts, self.offsets[indices + 1] - starts)
+        starts = gather(self.offsets, indices)
+        return self._runs(starts, gather(self.offsets[1:], indices) - starts)
 
     def heads(self, limits: np.ndarray | int) -> Ragged:
         """The first values of each sequence, up to its limit."""
-        return self._gather(self.offsets[:-1], np.minimum(self.lengths, limits))
+        return self._runs(self.offsets[:-1], np.minimum(self.lengths, limits))
 
     def where(self, keep: np.ndarray) -> Ragged:
         """Each sequence without the values for which ``keep`` is false."""
@@ -110,11 +111,11 @@ class Ragged:
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
-    def _gather(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+    def _runs(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         offsets = np.concatenate([[0], np.cumsum(lengths)])
         sources = np.repeat(starts - offsets[:-1], lengths)
         sources += np.arange(len(sources))
-        return Ragged(self.values[sources], offsets)
+        return Ragged(gather(self.values, sources), offsets)
 
 
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -124,3 +125,8 @@ def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         stop = max(int(np.searchsorted(ends, ends[start] - sizes[start] + limit, "right")), start + 1)
         yield slice(start, stop)
         start = stop
+
+
+def gather(table: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """``table[indices]`` for indices known to be in range. Not checking them makes it several times faster."""
+    return table.take(indices, axis=0, mode="clip")

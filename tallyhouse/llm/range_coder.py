@@ -20,6 +20,8 @@ import zlib
 
 import numpy as np
 
+from tallyhouse.llm.ragged import gather
+
 MAX_SYMBOLS = 1 << 19
 
 _MAGIC = b"TRC2"
@@ -63,7 +65,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     symbol_of = np.cumsum(occurs) - 1
     model, encoder = _Model(int(occurs.sum()), n_lanes), _Encoder(n_lanes)
     for step in _transposed(lanes):
-        symbols = symbol_of.take(step)
+        symbols = gather(symbol_of, step)
         choices = model.choose(symbols)
         encoder.narrow(*model.interval(symbols, choices), model.total_bits)
         model.advance(symbols, choices)
@@ -89,7 +91,7 @@ def decode_block(block: bytes) -> np.ndarray:
         symbols, choices = model.identify(decoder.points(model.total_bits))
         decoder.narrow(*model.interval(symbols, choices))
         model.advance(symbols, choices)
-        step[:] = alphabet.take(symbols)
+        step[:] = gather(alphabet, symbols)
     ids = _transposed(steps).ravel()[:n_ids]
     if ids_crc32(ids) != expected:
         raise CorruptBlockError("the decoded ids do not match their checksum")
@@ -125,7 +127,7 @@ class _Successors:
         self._table, self._shift = np.zeros(n_contexts, np.int32), confidence_shift
 
     def predict(self, contexts: np.ndarray) -> np.ndarray:
-        self._contexts, self._entries = contexts, self._table.take(contexts)
+        self._contexts, self._entries = contexts, gather(self._table, contexts)
         return self._entries
 
     def learn(self, symbols: np.ndarray) -> None:
@@ -133,7 +135,7 @@ class _Successors:
         guess, confidence = self._entries >> 8, self._entries >> self._shift & 3
         confidence += 2 * (symbols == guess).view(np.int8) - 1
         guess += (symbols - guess) * (confidence < 0)
-        self._table[self._contexts] = guess << 8 | confidence.clip(0, 3) << self._shift
+        self._table[self._contexts] = guess << 8 | np.minimum(np.maximum(confidence, 0), 3) << self._shift
 
 
 class _Model:
@@ -160,18 +162,19 @@ class _Model:
     def identify(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols and choices whose intervals hold the points."""
         row_starts = (self._situations // _AGREEMENT).astype(np.int64) << _WEIGHT_BITS
-        choices = self._choice_at.take(row_starts + (points >> self._frequency_bits))
-        within_order0 = (points / self._weights.take(choices)).astype(np.int64)
+        choices = gather(self._choice_at, row_starts + (points >> self._frequency_bits))
+        within_order0 = (points / gather(self._weights, choices)).astype(np.int64)
         self._guesses[0] = self._symbol_at.take(within_order0, mode="clip")
-        return self._guesses.take((choices & _EXPERT_MASK).astype(np.int64) * len(self._lanes) + self._lanes), choices
+        experts = (choices & _EXPERT_MASK).astype(np.int64)
+        return gather(self._guesses.ravel(), experts * len(self._lanes) + self._lanes), choices
 
     def interval(self, symbols: np.ndarray, choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's part of the range. A right guess takes all of its expert's share."""
         self._rows = (symbols + 1) * (choices == self._situations)
         choices = choices.astype(np.int64)
-        weights = self._weights.take(choices)
-        starts = self._weight_starts.take(choices) + weights * self._symbol_starts.take(self._rows)
-        return starts, weights * self._symbol_sizes.take(self._rows)
+        weights = gather(self._weights, choices)
+        starts = gather(self._weight_starts, choices) + weights * gather(self._symbol_starts, self._rows)
+        return starts, weights * gather(self._symbol_sizes, self._rows)
 
     def advance(self, symbols: np.ndarray, choices: np.ndarray) -> None:
         """Take in the symbols just coded, and predict the next."""
@@ -243,9 +246,9 @@ class _Encoder:
 
     def _shift(self, lanes: np.ndarray) -> None:
         self._shifted_lanes.append(lanes)
-        self._shifted_lows.append(self._low.take(lanes))
+        self._shifted_lows.append(gather(self._low, lanes))
         self._low[lanes] = self._shifted_lows[-1] << _WORD_BITS
-        self._range[lanes] = self._range.take(lanes) << _WORD_BITS
+        self._range[lanes] = gather(self._range, lanes) << _WORD_BITS
 
 
 class _Decoder:
@@ -265,6 +268,6 @@ class _Decoder:
         self._excess -= self._unit * starts
         self._range = self._unit * sizes
         lanes = np.flatnonzero(self._range < _LEAST_RANGE)
-        self._excess[lanes] = self._excess.take(lanes) << _WORD_BITS | self._words[: len(lanes)]
-        self._range[lanes] = self._range.take(lanes) << _WORD_BITS
+        self._excess[lanes] = gather(self._excess, lanes) << _WORD_BITS | self._words[: len(lanes)]
+        self._range[lanes] = gather(self._range, lanes) << _WORD_BITS
         self._words = self._words[len(lanes) :]

@@ -53,7 +53,7 @@ class PairMerger:
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def encode_words(self, words: list[str]) -> Ragged:
+    def encode_words(self, words: pa.Array) -> Ragged:
         """The token ids of each word."""
         pretokens, of_word = split_words(words, self._split)
         raw = Ragged.from_strings(pretokens)
