@@ -13,10 +13,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_batches, text_of
+from tallyhouse.llm.batches import Kernel, bounded_slices, map_batches, text_of
 from tallyhouse.llm.pretokens import SPLIT_PATTERN, WordCache, read_vocabulary, split_words
 from tallyhouse.llm.ragged import Ragged
 
@@ -105,6 +105,27 @@ def decode_bpe(rows: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
     return rows.withColumn("decoded", map_batches(F.col(ids), lambda: Codec(ranks).decode, "binary", _DECODE_BATCH_IDS))
 
 
+def round_trip_bpe(text: Column | str, rank_file: str) -> Column:
+    """A struct of a text's ``ids`` and their ``decoded`` bytes; see ``encode_bpe`` and ``decode_bpe``.
+
+    Doing both in one Python worker takes half the memory of chaining the two.
+    """
+    ranks = read_vocabulary(rank_file)
+
+    def make_kernel() -> Kernel:
+        codec = Codec(ranks)
+        cache = WordCache(codec.encode_words)
+
+        def round_trip(texts: pa.Array) -> pa.StructArray:
+            ids = cache.encode(texts)
+            decoded = pa.concat_arrays([codec.decode(ids[part]) for part in bounded_slices(ids, _DECODE_BATCH_IDS)])
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return round_trip
+
+    return map_batches(text_of(text), make_kernel, "struct<ids: array<int>, decoded: binary>", _ENCODE_BATCH_BYTES)
+
+
 class Codec:
     """An in-memory, single-threaded database that holds one vocabulary and its merge table."""
 
@@ -127,7 +148,7 @@ class Codec:
         spellings = pa.table({"token": self._ids, "hex": [token.hex() for token in ranks]})
         self._database.from_arrow(spellings).create("vocabulary")
 
-    def encode_words(self, words: list[str]) -> Ragged:
+    def encode_words(self, words: pa.Array) -> Ragged:
         """The token ids of each word. A pre-token that is itself in the vocabulary needs no merging."""
         pretokens, of_word = split_words(words, SPLIT_PATTERN.findall)
         raw = Ragged.from_strings(pretokens)

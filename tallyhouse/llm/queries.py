@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import text_of
-from tallyhouse.llm.bpe import decode_bpe, encode_bpe
+from tallyhouse.llm.bpe import round_trip_bpe
 from tallyhouse.llm.jaccard import JaccardJoin
 from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.mixing import plan_mix, schedules_in_turn
@@ -54,8 +54,8 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    encoded = encode_bpe(read_table(spark, sf_dir, "documents"), BYTE_RANKS)
-    return decode_bpe(encoded, BYTE_RANKS).select(
+    coded = read_table(spark, sf_dir, "documents").select("doc_id", round_trip_bpe("text", BYTE_RANKS).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -89,7 +89,9 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and whether its label was kept from the model."""
     scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
-    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "toxicity AS score", "int(toxicity >= 0.5) AS predicted")
+    return scored.selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "toxicity AS score", "int(toxicity >= 0.5) AS predicted"
+    )
 
 
 def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
