@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import text_of
-from tallyhouse.llm.bpe import decode_bpe, encode_bpe
+from tallyhouse.llm.bpe import round_trip_bpe
 from tallyhouse.llm.jaccard import JaccardJoin
 from tallyhouse.llm.mixing import training_order
 from tallyhouse.llm.quality import drop_low_quality, train_quality
@@ -62,13 +62,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     file_name = F.substring_index(F.input_file_name(), "/", -1)
     part = F.regexp_extract(file_name, r"^part-(\d+)", 1).try_cast("int").alias("part")
     place = F.struct(part, F.input_file_block_start().alias("byte"), F.monotonically_increasing_id().alias("row"))
-    encoded = encode_bpe(docs.select("doc_id", "source", "text", place.alias("place")), BYTE_RANKS)
-    return decode_bpe(encoded, BYTE_RANKS).select(
+    rows = docs.select("doc_id", "source", "text", place.alias("place"))
+    return rows.withColumn("coded", round_trip_bpe("text", BYTE_RANKS)).select(
         "doc_id",
         "source",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text_of("text").cast("binary")).alias("decodes_exactly"),
+        "coded.ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == text_of("text").cast("binary")).alias("decodes_exactly"),
         "place",
     )
 
