@@ -58,4 +58,5 @@ def _contract_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the smallest of those."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return lookup(edges, lowest, ["node"], "inner").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+    joined = lookup(edges, lowest, ["node"], "inner")
+    return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")

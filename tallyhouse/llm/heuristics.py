@@ -100,7 +100,7 @@ LABELLERS = (
     Labeller("few letters", lambda texts: 1 - texts.character_share(LETTER), 0.1, 0.25, min_words=20),
     Labeller("capitals", lambda texts: texts.character_share(UPPER), 0.15, 0.4, min_words=3),
     Labeller("words with symbols", lambda texts: texts.mean(texts.word_kinds & SYMBOL > 0), 0.1, 0.25),
-    Labeller("words without letters", lambda texts: texts.mean(texts.word_kinds & LETTER == 0), 0.1, 0.25, min_words=20),
+    Labeller("non-words", lambda texts: texts.mean(texts.word_kinds & LETTER == 0), 0.1, 0.25, min_words=20),
     Labeller("long words", lambda texts: texts.mean_word_length, 8.0, 12.0, min_words=5),
     Labeller("no function words", _lack_of_function_words, 0.85, 0.93, min_words=20),
     Labeller("echoes", lambda texts: texts.echoes.means(), 0.1, 0.3, min_words=4),

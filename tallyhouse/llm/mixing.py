@@ -23,7 +23,9 @@ from tallyhouse.session import materialize
 _SLICES_PER_PARTITION = 4
 
 
-def plan_mix(docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 1, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 1, seed: int = 0
+) -> DataFrame:
     """Decide how often, and when, training sees each row of ``docs`` (``doc_id``, ``source``, ``text``).
 
     This adds ``size`` (the row's words), ``source_size``, ``target`` (the words wanted from its source) and
