@@ -11,16 +11,20 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.llm import queries
+from tallyhouse.operators.joins import stack
 from tallyhouse.session import materialize
 from tallyhouse.sources.tables import read_table
 from tests.comparison import records, tuples
-from tests.frames import settings_of
+from tests.frames import frame, settings_of
 from tests.llm.corpus import shingles
 
+CLASHING = ("toxicity", "quality", "component_id", "size", "position", "others", "ids")
+
 
 @pytest.fixture(scope="module")
 def labelled(sample_dir) -> pd.DataFrame:
@@ -67,35 +71,51 @@ def test_nearest_embeddings_reach_the_recall(spark, data_root):
     assert len(found) == len(exact) and len(exact.intersection(found)) >= 0.93 * len(exact)
 
 
-def test_each_stage_does_its_job_and_passes_other_columns_on(spark, sample_dir, labelled):
-    clashing = {
-        name: F.lit("mine") for name in ("toxicity", "quality", "component_id", "size", "position", "others", "ids")
-    }
-    docs = read_table(spark, sample_dir, "documents").withColumns(clashing)
-    docs = docs.unionByName(docs.limit(1).select(F.lit(-1).alias("doc_id"), *clashing), allowMissingColumns=True)
-    kept, columns = {}, docs.dtypes
+@pytest.fixture(scope="module")
+def stages(spark, sample_dir) -> dict[str, DataFrame]:
+    """What each stage but the last writes, given the documents, a row of nulls and some clashing columns."""
+    docs = read_table(spark, sample_dir, "documents")
+    docs = stack([docs, frame(spark, "doc_id bigint", [(-1,)])]).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+    written = {"input": docs}
     for name, stage in corpus_pipeline.STAGES[:-1]:
+        # The mix is to span several files, as it does at scale.
         with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": str(name != "mixing")}):
-            docs = materialize(stage(spark, docs, sample_dir))
-        assert docs.dtypes == columns and tuples(docs.select(*clashing).distinct()) == [("mine",) * len(clashing)]
-        kept[name] = labelled.loc[
-            [doc_id for file in sorted(docs.inputFiles()) for doc_id in pd.read_parquet(file).doc_id if doc_id >= 0]
-        ]
-
-    clean = labelled[(labelled.toxic == 0) & (labelled.quality == 1)]
-    assert kept["toxicity"].toxic.sum() <= 0.05 * labelled.toxic.sum()
-    assert (kept["quality"].quality == 0).sum() <= 1 and clean.index.isin(kept["quality"].index).mean() > 0.98
+            docs = written[name] = materialize(stage(spark, docs, sample_dir))
+    return written
+
+
+@pytest.fixture(scope="module")
+def kept(stages, labelled) -> dict[str, pd.DataFrame]:
+    """The labelled documents after each stage, in the order of its files."""
+    ids = {name: pd.concat(map(pd.read_parquet, sorted(rows.inputFiles()))).doc_id for name, rows in stages.items()}
+    return {name: labelled.loc[each[each >= 0]] for name, each in ids.items()}
+
+
+def test_stages_pass_all_columns_on(stages):
+    for rows in stages.values():
+        assert rows.dtypes == stages["input"].dtypes
+        assert tuples(rows.select(*CLASHING).distinct()) == [("mine",) * len(CLASHING)]
+
+
+def test_filters_drop_toxic_documents_and_junk_and_keep_clean_ones(kept, labelled):
+    # Some junk is labelled toxic although no insult is left in its text. That goes only as junk.
+    assert kept["toxicity"].query("toxic == 1 and quality == 1").empty
+    assert len(kept["quality"].query("toxic == 1 or quality == 0")) <= 1
+    assert labelled.query("toxic == 0 and quality == 1").index.isin(kept["quality"].index).mean() > 0.98
+
+
+def test_only_near_duplicates_go_and_none_stays_behind_a_smaller_id(kept):
     sets = {doc_id: shingles(text, 5) for doc_id, text in kept["quality"].text.items()}
     for doc_id, own in sets.items():
-        rivals = (
-            (other, each) for other, each in sets.items() if other != doc_id and 0.8 <= len(each) / len(own) <= 1.25
-        )
-        partners = [other for other, each in rivals if 9 * len(own & each) >= 4 * (len(own) + len(each))]
-        assert min(partners, default=doc_id) >= doc_id if doc_id in kept["near_duplicates"].index else partners
+        rivals = ((other, each) for other, each in sets.items() if 0.8 <= len(each) / len(own) <= 1.25)
+        group = [other for other, each in rivals if 9 * len(own & each) >= 4 * (len(own) + len(each))]
+        assert min(group) == doc_id if doc_id in kept["near_duplicates"].index else len(group) > 1
+
+
+def test_mix_has_its_size_and_token_ids_can_be_put_back_in_its_order(spark, sample_dir, stages, kept):
     n_words = {name: rows.text.str.split().str.len().sum() for name, rows in kept.items()}
     assert n_words["mixing"] == pytest.approx(1.5 * n_words["near_duplicates"], rel=0.02)
-
-    encoded = records(corpus_pipeline.tokenize(spark, docs, sample_dir).drop("ids"))
+    encoded = records(corpus_pipeline.tokenize(spark, stages["mixing"], sample_dir).drop("ids"))
     encoded.sort(key=lambda row: tuple(row["place"].values()))
     assert [row["doc_id"] for row in encoded] == list(kept["mixing"].index)
     assert all(row["decodes_exactly"] for row in encoded)
