@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Kernel, bounded_slices, map_batches, text_of
-from tallyhouse.llm.pretokens import SPLIT_PATTERN, WordCache, read_vocabulary, split_words
+from tallyhouse.llm.pretokens import SPLIT_PATTERN, Seams, WordCache, read_vocabulary, split_words
 from tallyhouse.llm.ragged import Ragged
 
 _ENCODE_BATCH_BYTES = 8 << 20
@@ -135,12 +135,10 @@ class Codec:
         self._tokens = pa.array(ranks, pa.binary())
         self._ids = np.fromiter(ranks.values(), np.int32)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        merges = [
-            (ranks[token[:cut]], ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        ]
+        halves = ((token[:cut], token[cut:]) for token in ranks for cut in range(1, len(token)))
+        pairs = [(left, right) for left, right in halves if left in ranks and right in ranks]
+        self._seams = Seams((left[-1], right[0]) for left, right in pairs)
+        merges = [(ranks[left], ranks[right], ranks[left + right]) for left, right in pairs]
         merge_columns = list(np.array(merges, np.int32).reshape(-1, 3).T)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.execute("SET enable_progress_bar = false")
@@ -153,14 +151,10 @@ class Codec:
         pretokens, of_word = split_words(words, SPLIT_PATTERN.findall)
         raw = Ragged.from_strings(pretokens)
         entry = pc.index_in(pretokens.cast(pa.binary()), self._tokens).fill_null(-1).to_numpy()
-        is_long = raw.lengths >= _LONG_PRETOKEN_BYTES
-        whole, short, long = map(np.flatnonzero, (entry >= 0, (entry < 0) & ~is_long, (entry < 0) & is_long))
-        parts = [
-            Ragged(self._ids[entry[whole]], np.arange(len(whole) + 1)),
-            self._contract(raw.take(short), _CONTRACT_SQL),
-            self._contract(raw.take(long), _CONTRACT_REPEATS_SQL),
-        ]
-        return of_word.expand(Ragged.concat(parts).take(np.argsort(np.concatenate([whole, short, long]))))
+        whole, others = np.flatnonzero(entry >= 0), np.flatnonzero(entry < 0)
+        single = Ragged(self._ids[entry[whole]], np.arange(len(whole) + 1))
+        merged = self._seams.merge_between(raw.take(others), self._merge)
+        return of_word.expand(Ragged.interleave(entry < 0, single, merged))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, or null if it holds an id that the vocabulary lacks."""
@@ -172,6 +166,12 @@ class Codec:
         n_unknown = ids.with_values(~np.isin(ids.values, self._ids)).sums()
         return pc.if_else(n_unknown == 0, decoded, None)
 
+    def _merge(self, raw: Ragged) -> Ragged:
+        is_long = raw.lengths >= _LONG_PRETOKEN_BYTES
+        short = self._contract(raw.take(np.flatnonzero(~is_long)), _CONTRACT_SQL)
+        long = self._contract(raw.take(np.flatnonzero(is_long)), _CONTRACT_REPEATS_SQL)
+        return Ragged.interleave(is_long, short, long)
+
     def _contract(self, raw: Ragged, sql: str) -> Ragged:
         if not len(raw):
             return Ragged.from_lists([])

@@ -51,8 +51,8 @@ class _WordEncoder:
 
     def encode(self, words: pa.Array) -> Ragged:
         is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._only_lower_cases
-        parts = [self._in_full(np.asarray(words.filter(~is_plain))), self._by_model(words.filter(is_plain))]
-        return Ragged.concat(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+        others = self._in_full(np.asarray(words.filter(~is_plain)))
+        return Ragged.interleave(is_plain, others, self._by_model(words.filter(is_plain)))
 
     def _in_full(self, words: Iterable[str]) -> Ragged:
         groups = [_SEPARATOR.join([*group, ""]) for group in batched(words, _WORDS_PER_CALL)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -72,6 +72,27 @@ def split_words(words: pa.Array, split: Callable[[str], list[str]]) -> tuple[pa.
     return coded.dictionary, Ragged.from_lengths(coded.indices.to_numpy(), pieces.value_lengths().to_numpy())
 
 
+class Seams:
+    """The pairs of bytes between which no merge rule joins anything.
+
+    Cutting there changes no token, and keeps a huge pre-token from taking thousands of steps to merge.
+    """
+
+    def __init__(self, joined_pairs: Iterable[tuple[int, int]]) -> None:
+        self._is_seam = np.ones((256, 256), bool)
+        for pair in set(joined_pairs):
+            self._is_seam[pair] = False
+
+    def merge_between(self, raw: Ragged, merge: Callable[[Ragged], Ragged]) -> Ragged:
+        """What ``merge`` makes of byte sequences, found by giving it their pieces."""
+        is_cut = np.zeros(len(raw.values) + 1, bool)
+        is_cut[1:-1] = self._is_seam[raw.values[:-1], raw.values[1:]]
+        is_cut[raw.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        merged = merge(Ragged(raw.values, cuts))
+        return Ragged(merged.values, merged.offsets[np.searchsorted(cuts, raw.offsets)])
+
+
 class WordCache:
     """Encodes texts word by word, calling ``encode_words`` only for words that it has not met lately."""
 

@@ -55,6 +55,11 @@ class Ragged:
         joined = stacked.take(np.arange(len(stacked)).reshape(len(parts), -1).T.ravel())
         return cls(joined.values, joined.offsets[:: len(parts)])
 
+    @classmethod
+    def interleave(cls, from_second: np.ndarray, first: Ragged, second: Ragged) -> Ragged:
+        """Put sequences that were divided by a flag back in their order."""
+        return cls.concat([first, second]).take(np.argsort(np.argsort(from_second, kind="stable")))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.batches import map_batches, text_of
-from tallyhouse.llm.pretokens import SPLIT_PATTERN, WordCache, byte_characters, read_vocabulary, split_words
+from tallyhouse.llm.pretokens import SPLIT_PATTERN, Seams, WordCache, byte_characters, read_vocabulary, split_words
 from tallyhouse.llm.ragged import Ragged
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -46,7 +46,9 @@ class PairMerger:
             raise ValueError("only byte-level BPE without a normalizer or a prefix space can be counted")
         ids = model["vocab"]
         pairs = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
-        self._byte_ids = np.array([ids[character] for character in byte_characters()], np.int32)
+        byte_of = {character: byte for byte, character in enumerate(byte_characters())}
+        self._byte_ids = np.array([ids[character] for character in byte_of], np.int32)
+        self._seams = Seams((byte_of[left[-1]], byte_of[right[0]]) for left, right in pairs)
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in pairs], dtype=np.int64)
         self._merged_ids = np.array([ids[left + right] for left, right in pairs], np.int32)
         self._specials = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
@@ -56,15 +58,15 @@ class PairMerger:
     def encode_words(self, words: pa.Array) -> Ragged:
         """The token ids of each word."""
         pretokens, of_word = split_words(words, self._split)
-        raw = Ragged.from_strings(pretokens)
-        merged = self.merge(raw.with_values(self._byte_ids[raw.values]))
+        merged = self._seams.merge_between(Ragged.from_strings(pretokens), self.merge)
         specials = Ragged.from_lists([[token_id] for token_id in self._specials.values()])
         special = pc.index_in(pretokens, pa.array(self._specials, pa.string())).fill_null(-1).to_numpy()
         entry = np.where(special < 0, np.arange(len(merged)), len(merged) + special)
         return of_word.with_values(entry[of_word.values]).expand(Ragged.concat([merged, specials]))
 
-    def merge(self, symbols: Ragged) -> Ragged:
-        """Merge each sequence, none of them empty, until no rule applies."""
+    def merge(self, raw: Ragged) -> Ragged:
+        """Merge each sequence of bytes, none of them empty, until no rule applies."""
+        symbols = raw.with_values(self._byte_ids[raw.values])
         active = np.arange(len(symbols))
         retired, retired_symbols = [active[:0]], [symbols.take(active[:0])]
         while len(active):

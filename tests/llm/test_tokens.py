@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import random
+import string
 import struct
 import zlib
 from itertools import accumulate
@@ -27,7 +29,7 @@ from tests.comparison import tuples
 from tests.frames import frame, settings_of
 from tests.llm.corpus import DOCUMENTS, documents, mixed_texts
 
-TEXTS = mixed_texts()
+TEXTS = [*mixed_texts(), "".join(random.Random(0).choices(string.ascii_lowercase, k=20_000))]
 PIECES = [*"aeAÉßÿ.,'1 \n\t=", "  ", "'s", "'ll", "the", " in", " ", " ", "́", "語", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8")).map("".join), min_size=1)
 
