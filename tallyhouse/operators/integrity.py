@@ -18,7 +18,7 @@ from tallyhouse.session import materialize
 
 def check_violations(rows: DataFrame, table: Table) -> DataFrame:
     """One row per record, column and broken rule: 'type', 'not_null', 'length' or 'check'. Takes one scan."""
-    rules = list(_rules(table))
+    rules = list(_rules(rows, table))
     findings = ", ".join(
         f"named_struct('column_name', '{column}', 'rule', '{rule}', 'broken', {broken})"
         for column, rule, broken in rules
@@ -106,7 +106,7 @@ def screen(
     itself, it may also lead to a missing or rejected row through any number of levels.
     """
     typed = (f"{_typed(field)} AS {field.name}" for field in table.fields)
-    checked = f"if({breaks_rules(table)}, 'check', NULL) AS reject_reason"
+    checked = f"if({breaks_rules(rows, table)}, 'check', NULL) AS reject_reason"
     screened = rows.selectExpr("struct(*) AS staged", *typed, checked)
     if stored is not None:
         screened = _reject_held(screened, stored, [table.key], "duplicate_id")
@@ -131,9 +131,9 @@ def screen(
     return screened.select("staged.*", "reject_reason")
 
 
-def breaks_rules(table: Table, kind: str | None = None) -> str:
+def breaks_rules(rows: DataFrame, table: Table, kind: str | None = None) -> str:
     """SQL for whether a row breaks any of the table's rules, or any of one kind."""
-    return " OR ".join(broken for _, rule, broken in _rules(table) if kind in (None, rule))
+    return " OR ".join(broken for _, rule, broken in _rules(rows, table) if kind in (None, rule))
 
 
 def reject(rows: DataFrame, condition: str, reason: str) -> DataFrame:
@@ -164,10 +164,12 @@ def _reject_repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     return reject(lookup(rows, firsts, [table.key]), "_row <> _found", "duplicate").drop("_row")
 
 
-def _rules(table: Table) -> Iterator[tuple[str, str, str]]:
+def _rules(rows: DataFrame, table: Table) -> Iterator[tuple[str, str, str]]:
     """Each rule as its column, its kind, and the SQL condition under which it is broken."""
+    given_types = dict(rows.dtypes)
     for field in table.fields:
-        yield field.name, "type", f"({field.name} IS NOT NULL AND {_typed(field)} IS NULL)"
+        if given_types.get(field.name, field.data_type) != field.data_type:
+            yield field.name, "type", f"({field.name} IS NOT NULL AND {_typed(field)} IS NULL)"
         if field.required:
             yield field.name, "not_null", f"{field.name} IS NULL"
         if field.max_length:

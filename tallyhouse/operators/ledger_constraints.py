@@ -14,7 +14,7 @@ def under_constraints(judged: DataFrame, products: DataFrame, warehouses: DataFr
     Both warehouses are checked, even one that the movement's type does not use.
     """
     parents = {PRODUCTS.name: (products, "unknown_product"), WAREHOUSES.name: (warehouses, "unknown_warehouse")}
-    screened = reject(judged, breaks_rules(STOCK_MOVEMENTS, "length"), "too_long")
+    screened = reject(judged, breaks_rules(judged, STOCK_MOVEMENTS, "length"), "too_long")
     for field in STOCK_MOVEMENTS.foreign_keys:
         screened = reject_orphans(screened, field, *parents[field.parent])
     return screened
