@@ -14,7 +14,7 @@ from tallyhouse.llm.ragged import runs_of
 from tallyhouse.session import ship_library
 
 # The bytes of text that a worker handles at once. Its memory is a small multiple of this.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
 

@@ -20,7 +20,6 @@ from tallyhouse.llm.batches import Kernel, bounded_slices, map_batches, text_of
 from tallyhouse.llm.pretokens import SPLIT_PATTERN, Seams, WordCache, read_vocabulary, split_words
 from tallyhouse.llm.ragged import Ragged
 
-_ENCODE_BATCH_BYTES = 8 << 20
 _DECODE_BATCH_IDS = 1 << 17
 
 # One contraction per step takes time in the square of a pre-token's length, so from this many bytes on
@@ -90,9 +89,7 @@ def encode_bpe(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame
     There are no special tokens; their spellings are ordinary text. Null and empty texts have no ids.
     """
     ranks = read_vocabulary(rank_file)
-    ids = map_batches(
-        text_of(text), lambda: WordCache(Codec(ranks).encode_words).encode, "array<int>", _ENCODE_BATCH_BYTES
-    )
+    ids = map_batches(text_of(text), lambda: WordCache(Codec(ranks).encode_words).encode, "array<int>")
     return docs.withColumn("ids", ids)
 
 
@@ -123,7 +120,7 @@ def round_trip_bpe(text: Column | str, rank_file: str) -> Column:
 
         return round_trip
 
-    return map_batches(text_of(text), make_kernel, "struct<ids: array<int>, decoded: binary>", _ENCODE_BATCH_BYTES)
+    return map_batches(text_of(text), make_kernel, "struct<ids: array<int>, decoded: binary>")
 
 
 class Codec:

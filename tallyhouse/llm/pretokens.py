@@ -120,10 +120,22 @@ class WordCache:
         missing = np.flatnonzero(entries < 0)
         coded = words.take(missing).dictionary_encode()
         new_words, entries[missing] = coded.dictionary, len(self._ids) + coded.indices.to_numpy()
-        new_ids = [self._encode_words(new_words[lot]) for lot in bounded_slices(new_words, _LOT_BYTES)]
-        self._ids = Ragged.concat([self._ids, *new_ids])
+        for lot in bounded_slices(new_words, _LOT_BYTES):
+            known, new = self._ids, self._encode_words(new_words[lot])
+            ends = new.offsets[1:] + len(known.values)
+            self._ids = Ragged(_extended(known.values, new.values), _extended(known.offsets, ends))
         self._index.add(new_words)
         return Ragged(entries, offsets)
 
     def _forget(self) -> None:
         self._index, self._ids = WordIndex(), Ragged.from_lists([])
+
+
+def _extended(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Both in one array. That leaves room behind it, so extending it again need not copy it."""
+    size, buffer = len(head) + len(tail), head.base
+    if buffer is None or len(buffer) < size:
+        buffer = np.empty(size + 2 * _CACHE_IDS, head.dtype)
+        buffer[: len(head)] = head
+    buffer[len(head) : size] = tail
+    return buffer[:size]

@@ -21,7 +21,6 @@ from tallyhouse.llm.pretokens import SPLIT_PATTERN, Seams, WordCache, byte_chara
 from tallyhouse.llm.ragged import Ragged
 
 _NO_MERGE = np.iinfo(np.int32).max
-_BATCH_BYTES = 16 << 20
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -31,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     texts have 0 tokens, and nothing is truncated. Any other kind of tokenizer raises ``ValueError``.
     """
     merger = PairMerger(read_vocabulary(tokenizer_file))
-    counts = map_batches(text_of(text), lambda: WordCache(merger.encode_words).count, "long", _BATCH_BYTES)
+    counts = map_batches(text_of(text), lambda: WordCache(merger.encode_words).count, "long")
     return docs.withColumn("n_tokens", counts)
 
 
