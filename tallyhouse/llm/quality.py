@@ -89,7 +89,7 @@ class QualityModel:
 def train_quality(
     docs: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
-    bound: SampleBound = SampleBound(max_docs=6_000, max_bytes=24 << 20),
+    bound: SampleBound = SampleBound(max_docs=6_000),
     text: str = "text",
 ) -> QualityModel:
     """Fit the label model on all texts, and the scorer on a sample within ``bound``. Copies count once.

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Kernel, bounded_slices, map_batches, text_of
 from tallyhouse.llm.ragged import Ragged
-from tallyhouse.llm.training import SampleBound, SparseRows, descend, sampling_columns, training_sample
-from tallyhouse.llm.words import bucket_of, code_points, distinct_values, hash_strings, ngram_hashes, words_of
+from tallyhouse.llm.training import SampleBound, SparseRows, descend, sampling_columns, sigmoid, training_sample
+from tallyhouse.llm.words import bucket_of, code_points, distinct_values, hash_strings, ngram_hashes_by_length, words_of
 from tallyhouse.operators.joins import lookup
 
 _NGRAM_LENGTHS = (3, 4, 5, 6, 7)
@@ -35,11 +35,14 @@ _MAX_VOCABULARY = 1 << 14
 _MIN_EVIDENCE = 6.0
 _VOTES_PER_TEXT = 3
 
+# A softmax over two classes is the sigmoid of the difference between their logits.
+_CONTRAST = np.array([-1.0, 1.0])
+
 _DIMENSIONS = 8
-_LEARNING_RATES = np.linspace(0.05, 0.005, 200)
+_LEARNING_RATES = np.linspace(0.1, 0.01, 100)
 _DECAY = 1.0
 # Vectors are trained in units of up to this size: the more an n-gram keeps to toxic texts, the larger.
-_GAIN = 30.0
+_GAIN = 300.0
 # A mean counts this many neutral words besides, so that one odd word does not decide a very short text.
 _PADDING_WORDS = 30
 _TRAINING_BATCH_BYTES = 1 << 20
@@ -64,14 +67,14 @@ class ToxicityModel:
         """A function from texts to their probabilities of being toxic."""
         entry_of = _entry_table(self.buckets)
         # The layer is linear, so each vector can pass through it before the mean is taken.
-        entry_logits = (self.embeddings @ self.output).T
+        entry_logits = self.embeddings @ self.output @ _CONTRAST
 
         def score(texts: pa.Array) -> pa.Array:
             subwords, of_text = _subwords(texts)
             entries = _in_vocabulary(subwords, entry_of)
-            by_word = (entries.with_values(logits[entries.values]).sums() for logits in entry_logits)
-            by_text = np.column_stack([of_text.with_values(logits[of_text.values]).sums() for logits in by_word])
-            toxic = _softmax(by_text / _divisors(of_text)[:, None] + self.bias)[:, 1]
+            by_word = entries.with_values(entry_logits[entries.values]).sums()
+            by_text = of_text.with_values(by_word[of_text.values]).sums()
+            toxic = sigmoid(by_text / _divisors(of_text) + self.bias @ _CONTRAST)
             return pa.array(np.where(of_text.lengths > 0, toxic, 0.0))
 
         return score
@@ -103,8 +106,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
 
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     """Train on texts whose labels run from 0, clean, to 1, toxic."""
-    targets = np.column_stack([1 - labels, labels])
-    bias = np.log(targets.sum(axis=0) + [1.0, 0.5])
+    bias = np.log([(1 - labels).sum() + 1.0, labels.sum() + 0.5])
     output = np.random.default_rng(0).normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, 2))
     buckets, scales = _choose_vocabulary(texts, labels >= 0.5)
     vectors = np.zeros((len(buckets), _DIMENSIONS))
@@ -119,10 +121,10 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     )
 
     def gradients() -> list[np.ndarray]:
-        entry_logits = scales * vectors @ output
-        errors = _softmax(np.column_stack([bags.dot(logits) for logits in entry_logits.T]) + bias) - targets
-        by_entry = scales * np.column_stack([bags.transposed_dot(error, len(buckets)) for error in errors.T])
-        return [by_entry @ output.T + _DECAY * vectors, vectors.T @ by_entry + _DECAY * output, errors.sum(axis=0)]
+        errors = sigmoid(bags.dot(scales * vectors @ output @ _CONTRAST) + bias @ _CONTRAST) - labels
+        by_entry = scales * np.outer(bags.transposed_dot(errors, len(buckets)), _CONTRAST)
+        by_vector, by_output = by_entry @ output.T + _DECAY * vectors, vectors.T @ by_entry + _DECAY * output
+        return [by_vector, by_output, errors.sum() * _CONTRAST]
 
     descend([vectors, output, bias], gradients, _LEARNING_RATES)
     return ToxicityModel(buckets, scales * vectors, output, bias)
@@ -154,9 +156,8 @@ def _subwords(texts: pa.Array) -> tuple[Ragged, Ragged]:
     spellings, of_text = words_of(texts)
     coded = pc.utf8_trim(pc.utf8_lower(spellings), _EDGE_PUNCTUATION).dictionary_encode()
     words = pc.binary_join_element_wise("<", coded.dictionary, ">", "")
-    characters = code_points(words)
     kinds = [Ragged(hash_strings(words), np.arange(len(words) + 1))]
-    kinds += [ngram_hashes(characters, length) for length in _NGRAM_LENGTHS]
+    kinds += ngram_hashes_by_length(code_points(words), _NGRAM_LENGTHS)
     subwords = Ragged.zip([kind.with_values(bucket_of(kind.values, _BUCKET_BITS)) for kind in kinds])
     return subwords, of_text.with_values(coded.indices.to_numpy()[of_text.values])
 
@@ -179,7 +180,3 @@ def _in_vocabulary(subwords: Ragged, entry_of: np.ndarray) -> Ragged:
 
 def _divisors(of_text: Ragged) -> np.ndarray:
     return of_text.lengths + _PADDING_WORDS
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))

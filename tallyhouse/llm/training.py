@@ -18,8 +18,8 @@ from tallyhouse.llm.ragged import Ragged
 class SampleBound:
     """The most distinct texts, and bytes of them, that a classifier is fitted on. Texts are never cut."""
 
-    max_docs: int = 20_000
-    max_bytes: int = 48 << 20
+    max_docs: int = 10_000
+    max_bytes: int = 24 << 20
 
 
 def sampling_columns(text: str) -> list[Column]:

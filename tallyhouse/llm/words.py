@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FOLD_BITS = np.uint64(29)
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -41,7 +44,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def combine(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     """A hash of each pair of values, in that order."""
-    return (earlier ^ (earlier >> np.uint64(29))) * _MULTIPLIER + later
+    return (earlier ^ (earlier >> _FOLD_BITS)) * _MULTIPLIER + later
 
 
 def bucket_of(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -51,15 +54,22 @@ def bucket_of(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 def ngram_hashes(sequences: Ragged, n: int) -> Ragged:
     """A hash of every run of ``n`` consecutive values. A sequence shorter than ``n`` has none."""
-    values = sequences.values
-    n_runs = max(len(values) - n + 1, 0)
-    hashes = np.full(n_runs, n, np.uint64)
-    for shift in range(n):
-        hashes = combine(hashes, values[shift : shift + n_runs])
-    is_inside = np.ones(len(values) + n, bool)
-    for shift in range(1, n):
-        is_inside[sequences.offsets - shift] = False
-    return Ragged.from_lengths(hashes[is_inside[:n_runs]], np.maximum(sequences.lengths - n + 1, 0))
+    return next(ngram_hashes_by_length(sequences, [n]))
+
+
+def ngram_hashes_by_length(sequences: Ragged, lengths: Collection[int]) -> Iterator[Ragged]:
+    """``ngram_hashes`` for several lengths, shortest first. Each continues from the one before."""
+    values = sequences.values.astype(np.uint64, copy=False)
+    hashes, scratch = np.full(len(values), _MULTIPLIER), np.empty_like(values)
+    is_inside = np.ones(len(values) + max(lengths), bool)
+    for n in range(1, max(lengths) + 1):
+        # This is ``combine`` in place.
+        hashes ^= np.right_shift(hashes, _FOLD_BITS, out=scratch)
+        hashes *= _MULTIPLIER
+        hashes[: max(len(values) - n + 1, 0)] += values[n - 1 :]
+        if n in lengths:
+            yield Ragged.from_lengths(hashes[is_inside[: len(values)]], np.maximum(sequences.lengths - n + 1, 0))
+        is_inside[sequences.offsets - n] = False
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> Ragged:
