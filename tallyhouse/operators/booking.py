@@ -101,7 +101,7 @@ def booking_audit(stock: DataFrame, batches: DataFrame, entries: DataFrame) -> D
 
     drawn = draws(_queue(batches, entries), ["batch_id"], ["movement_id", "created_at"])
     drained = lookup(
-        drawn.where("units > 0").selectExpr(
+        drawn.rows.where("units > 0").selectExpr(
             "layer.batch_id",
             "issue.movement_id AS ledger_id",
             "issue.created_at",

@@ -77,7 +77,7 @@ def final_layers(queue: Ordered) -> Ordered:
     )
 
 
-def draws(queue: Ordered, layer_columns: list[str], issue_columns: list[str]) -> DataFrame:
+def draws(queue: Ordered, layer_columns: list[str], issue_columns: list[str]) -> Ordered:
     """One row per issue and layer that it drew on: the structs ``issue`` and ``layer``, and ``units``.
 
     ``left_after`` is what the layer held afterwards. An issue that found nothing has one row with
@@ -88,12 +88,9 @@ def draws(queue: Ordered, layer_columns: list[str], issue_columns: list[str]) ->
     merged = queue.reordered(["start", F.expr("NOT is_credit"), "movement_id"]).running(
         layer=latest(layer), issue=latest(issue)
     )
-    return merged.rows.where("NOT is_credit OR issue.`end` > start").selectExpr(
-        *STOCK_KEY,
-        "issue",
-        "layer",
-        f"CAST(least(layer.`end`, issue.`end`) - start AS {AMOUNT}) AS units",
-        f"CAST(greatest(layer.`end` - issue.`end`, 0) AS {AMOUNT}) AS left_after",
+    return merged.where("NOT is_credit OR issue.`end` > start").with_columns(
+        units=F.expr(f"CAST(least(layer.`end`, issue.`end`) - start AS {AMOUNT})"),
+        left_after=F.expr(f"CAST(greatest(layer.`end` - issue.`end`, 0) AS {AMOUNT})"),
     )
 
 
@@ -113,12 +110,12 @@ def cost_layers(batches: DataFrame, movements: DataFrame) -> DataFrame:
 def cost_of_issues(batches: DataFrame, movements: DataFrame) -> DataFrame:
     """Each issue and transfer, costed from the layers it drained: the cost of goods sold."""
     queue = layer_queue(batches, costing_entries(movements, "movement_type"))
-    costed = (
-        draws(queue, ["unit_cost"], ["movement_id", "movement_type", "change"])
-        .groupBy("issue.movement_id", *STOCK_KEY, "issue.movement_type", F.expr("-issue.change AS quantity"))
-        .agg(
-            sum_or_zero("units", AMOUNT).alias("covered_qty"),
-            sum_or_zero(value_of(F.col("units"), "layer.unit_cost"), VALUE).alias("cost"),
-        )
+    costed = draws(queue, ["unit_cost"], ["movement_id", "movement_type", "change"]).aggregate(
+        sum_or_zero("units", AMOUNT).alias("covered_qty"),
+        sum_or_zero(value_of(F.col("units"), "layer.unit_cost"), VALUE).alias("cost"),
+        movement_id=F.col("issue.movement_id"),
+        movement_type=F.col("issue.movement_type"),
+        quantity=-F.col("issue.change"),
     )
-    return costed.selectExpr("* EXCEPT (cost)", f"CAST(quantity - covered_qty AS {AMOUNT}) AS shortfall_qty", "cost")
+    shortfall = f"CAST(quantity - covered_qty AS {AMOUNT}) AS shortfall_qty"
+    return costed.selectExpr("movement_id", *STOCK_KEY, "movement_type", "quantity", "covered_qty", shortfall, "cost")

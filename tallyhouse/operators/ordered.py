@@ -5,6 +5,9 @@ the ledger, or when the group is the entire table. ``Ordered`` samples the rows
 group, one much larger than a task's fair share, into consecutive slices. A running aggregate is
 then a window within each slice, combined with what the earlier slices carry in. Groups of ordinary
 size stay whole, so without a hot group the plan is just one window.
+
+The number of tasks follows the number of rows. Spark would go by a fixed setting or by compressed
+bytes, but a task holds its rows uncompressed, and once more for every sort and aggregate in it.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import TOTAL, or_zero
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.operators.slicing import SLICE, Slicing, cut_hot_groups, slice_table
+from tallyhouse.operators.slicing import SLICE, Slicing, cut_hot_groups, slice_table, tasks_for
 from tallyhouse.session import materialize
 
 
@@ -97,16 +100,17 @@ class Ordered:
 
     @classmethod
     def _of_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], drop_copies: bool) -> Ordered:
-        whole, sliced, slicing = rows, None, None
-        if found := cut_hot_groups(rows, keys, order):
-            slicing, hot = found
-            whole = rows.where(~slicing.is_hot)
+        groups = cut_hot_groups(rows, keys, order)
+        whole, sliced = groups.whole, None
+        if groups.slicing:
             # Copies cannot be cut apart, so here they are merged on the map side first.
-            sliced = slicing.deal(hot.distinct() if drop_copies else hot)
-        if drop_copies:
-            # These groups are small even with their copies, so one shuffle serves this and the windows.
-            whole = whole.repartition(*keys).distinct()
-        return cls(whole, sliced, keys, order, slicing)
+            sliced = groups.slicing.deal(groups.hot.distinct() if drop_copies else groups.hot)
+        if groups.n_tasks:
+            whole = whole.repartition(groups.n_tasks, *keys)
+        elif drop_copies:
+            whole = whole.repartition(*keys)
+        # These groups are small even with their copies, so one shuffle serves this and the windows.
+        return cls(whole.distinct() if drop_copies else whole, sliced, keys, order, groups.slicing)
 
     @classmethod
     def _of_table(cls, rows: DataFrame, order: Sequence[Column], drop_copies: bool) -> Ordered:
@@ -143,6 +147,14 @@ class Ordered:
             sliced = lookup(sliced, F.broadcast(per_group), self.keys)
         return replace(self, whole=whole, sliced=sliced)
 
+    def aggregate(self, *results: Column, **by: Column) -> DataFrame:
+        """The ``results`` per group and values of ``by``. Only the hot groups are shuffled again."""
+        keyed, names = self.with_columns(**by), [*self.keys, *by]
+        whole, sliced = keyed.whole, keyed.sliced
+        if sliced is not None:
+            sliced = sliced.repartition(tasks_for(sliced.sparkSession, self.slicing.n_rows), *names)
+        return stack(part.groupBy(*names).agg(*results) for part in (whole, sliced) if part is not None)
+
     def where(self, condition: Column | str) -> Ordered:
         """Keep the rows that meet a condition."""
         return self._each_part(lambda rows: rows.where(condition))

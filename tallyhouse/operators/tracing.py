@@ -78,7 +78,7 @@ def carried_transfer_costs(batches: DataFrame, movements: DataFrame) -> DataFram
     drawn = draws(queue, ["movement_id", "moved", "unit_cost"], ["movement_id", "moved", "to_warehouse_id", "change"])
     # One term per transfer for all layers of known cost, and one per earlier transfer that it drew on.
     shares = materialize(
-        drawn.where("issue.moved")
+        drawn.rows.where("issue.moved")
         .groupBy(
             "issue.movement_id",
             "product_id",

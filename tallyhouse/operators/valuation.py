@@ -109,7 +109,7 @@ def monthly_cost_statement(batches: DataFrame, movements: DataFrame) -> DataFram
     entries = costing_entries(movements, "movement_type").withColumn("month", utc_month("created_at"))
     queue = layer_queue(batches, entries)
     opened = queue.rows.where("is_credit").selectExpr("*", "change AS units")
-    drained = draws(queue, ["unit_cost"], ["movement_type", "month"]).selectExpr(
+    drained = draws(queue, ["unit_cost"], ["movement_type", "month"]).rows.selectExpr(
         "warehouse_id", "issue.month", "issue.movement_type", "false AS is_credit", "units", "layer.unit_cost"
     )
     flows = {

@@ -14,7 +14,30 @@ from pyspark.sql import SparkSession
 @contextmanager
 def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     """Log a block to ``folder/events``. Once it ends, this gives the rows that each stage read from files."""
-    context, jvm, read = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    read = Counter()
+    with _logging(spark, folder) as events:
+        yield read
+    for event in events:
+        if "Task Metrics" in event:
+            read[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+
+
+@contextmanager
+def sizing_window_tasks(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """Log a block to ``folder/events``. Once it ends, this gives the rows shuffled to each task that ran a window."""
+    sizes, stages = [], set()
+    with _logging(spark, folder) as events:
+        yield sizes
+    for event in events:
+        if "Stage Info" in event and any('"Window"' in rdd.get("Scope", "") for rdd in event["Stage Info"]["RDD Info"]):
+            stages.add(event["Stage Info"]["Stage ID"])
+        elif "Task Metrics" in event and event["Stage ID"] in stages:
+            sizes.append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+
+
+@contextmanager
+def _logging(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     location = jvm.java.net.URI(folder.as_uri())
     log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, conf)
@@ -22,12 +45,10 @@ def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(log)
     try:
-        yield read
+        yield events
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
     with (folder / "events").open() as lines:
-        for event in map(json.loads, lines):
-            if "Task Metrics" in event:
-                read[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+        events.extend(map(json.loads, lines))
