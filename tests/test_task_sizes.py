@@ -47,3 +47,8 @@ def sum_in_small_tasks(spark: SparkSession, tmp_path: Path) -> Iterator[Callable
 
 def test_cost_of_issues(spark, movements, sum_in_small_tasks):
     assert sum_in_small_tasks(lambda: layers.cost_of_issues(batch_rows(spark), movements), "cost") == 10 * N_CYCLES
+
+
+def test_cost_layers(spark, movements, sum_in_small_tasks):
+    left = sum_in_small_tasks(lambda: layers.cost_layers(batch_rows(spark), movements), "remaining_qty")
+    assert left == 2 * N_CYCLES
