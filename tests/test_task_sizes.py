@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import STOCK_MOVEMENTS
-from tallyhouse.operators import layers
+from tallyhouse.operators import layers, tracing
 from tallyhouse.operators.slicing import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from tests.event_log import sizing_window_tasks
 from tests.frames import batch_rows, frame, settings_of
@@ -52,3 +52,8 @@ def test_cost_of_issues(spark, movements, sum_in_small_tasks):
 def test_cost_layers(spark, movements, sum_in_small_tasks):
     left = sum_in_small_tasks(lambda: layers.cost_layers(batch_rows(spark), movements), "remaining_qty")
     assert left == 2 * N_CYCLES
+
+
+def test_carried_transfer_costs(spark, movements, sum_in_small_tasks):
+    carried = sum_in_small_tasks(lambda: tracing.carried_transfer_costs(batch_rows(spark), movements), "carried_value")
+    assert carried == 4 * N_CYCLES
