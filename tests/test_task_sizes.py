@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import STOCK_MOVEMENTS
-from tallyhouse.operators import layers, tracing
+from tallyhouse.operators import layers, tracing, valuation
 from tallyhouse.operators.slicing import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from tests.event_log import sizing_window_tasks
 from tests.frames import batch_rows, frame, settings_of
@@ -57,3 +57,8 @@ def test_cost_layers(spark, movements, sum_in_small_tasks):
 def test_carried_transfer_costs(spark, movements, sum_in_small_tasks):
     carried = sum_in_small_tasks(lambda: tracing.carried_transfer_costs(batch_rows(spark), movements), "carried_value")
     assert carried == 4 * N_CYCLES
+
+
+def test_monthly_cost_statement(spark, movements, sum_in_small_tasks):
+    issued = sum_in_small_tasks(lambda: valuation.monthly_cost_statement(batch_rows(spark), movements), "issued_cost")
+    assert issued == 6 * N_CYCLES
