@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import STOCK_MOVEMENTS
+from tallyhouse.model import PRODUCTS, STOCK_MOVEMENTS
 from tallyhouse.operators import layers, tracing, valuation
 from tallyhouse.operators.slicing import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from tests.event_log import sizing_window_tasks
-from tests.frames import batch_rows, frame, settings_of
+from tests.frames import batch_rows, frame, settings_of, stock_rows
 
 TASK_ROWS = 250
 N_CYCLES = 2000
@@ -62,3 +62,8 @@ def test_carried_transfer_costs(spark, movements, sum_in_small_tasks):
 def test_monthly_cost_statement(spark, movements, sum_in_small_tasks):
     issued = sum_in_small_tasks(lambda: valuation.monthly_cost_statement(batch_rows(spark), movements), "issued_cost")
     assert issued == 6 * N_CYCLES
+
+
+def test_period_close(spark, movements, sum_in_small_tasks):
+    tables = frame(spark, PRODUCTS), stock_rows(spark), batch_rows(spark), movements
+    assert sum_in_small_tasks(lambda: valuation.period_close(*tables), "fifo_value + total_qty") == 2 * N_CYCLES
