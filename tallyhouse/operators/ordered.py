@@ -115,7 +115,7 @@ class Ordered:
     @classmethod
     def _of_table(cls, rows: DataFrame, order: Sequence[Column], drop_copies: bool) -> Ordered:
         slicing = slice_table(rows)
-        part = slicing.cut(rows, order) if slicing else rows
+        part = slicing.deal(slicing.cut(rows, order, thin_copies=drop_copies)) if slicing else rows
         part = part.distinct() if drop_copies else part
         return cls(None, part, [], order, slicing) if slicing else cls(part, None, [], order, None)
 

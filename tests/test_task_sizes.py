@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import PRODUCTS, STOCK_MOVEMENTS
-from tallyhouse.operators import layers, tracing, valuation
+from tallyhouse.operators import booking, layers, tracing, valuation
 from tallyhouse.operators.slicing import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from tests.event_log import sizing_window_tasks
 from tests.frames import batch_rows, frame, settings_of, stock_rows
@@ -67,3 +67,10 @@ def test_monthly_cost_statement(spark, movements, sum_in_small_tasks):
 def test_period_close(spark, movements, sum_in_small_tasks):
     tables = frame(spark, PRODUCTS), stock_rows(spark), batch_rows(spark), movements
     assert sum_in_small_tasks(lambda: valuation.period_close(*tables), "fifo_value + total_qty") == 2 * N_CYCLES
+
+
+@pytest.mark.parametrize("n_copies", [0, 8 * TASK_ROWS])
+def test_ledger_entries(spark, movements, sum_in_small_tasks, n_copies):
+    requests = movements.union(frame(spark, STOCK_MOVEMENTS, [(0, None, 0, None, 1, 5, "IN", 2)] * n_copies))
+    ids = sum_in_small_tasks(lambda: booking.ledger_entries(requests, 0, 0), "ledger_id")
+    assert ids == sum(range(4 * N_CYCLES + 1))
