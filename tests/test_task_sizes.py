@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import PRODUCTS, STOCK_MOVEMENTS
-from tallyhouse.operators import booking, layers, tracing, valuation
+from tallyhouse.operators import booking, history, layers, tracing, valuation
 from tallyhouse.operators.slicing import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from tests.event_log import sizing_window_tasks
 from tests.frames import batch_rows, frame, settings_of, stock_rows
@@ -74,3 +74,14 @@ def test_ledger_entries(spark, movements, sum_in_small_tasks, n_copies):
     requests = movements.union(frame(spark, STOCK_MOVEMENTS, [(0, None, 0, None, 1, 5, "IN", 2)] * n_copies))
     ids = sum_in_small_tasks(lambda: booking.ledger_entries(requests, 0, 0), "ledger_id")
     assert ids == sum(range(4 * N_CYCLES + 1))
+
+
+def test_count_reconciliation(spark, movements, sum_in_small_tasks):
+    counts = frame(
+        spark,
+        "inventory_id bigint, product_id bigint, site_id bigint, quantity decimal(18,4), last_updated timestamp",
+        [(product, product, 2, 0, "2024-01-01") for product in range(N_CYCLES)],
+    )
+    dated = movements.selectExpr("* EXCEPT (created_at)", "timestamp_seconds(movement_id) AS created_at")
+    booked = sum_in_small_tasks(lambda: history.count_reconciliation(counts, stock_rows(spark), dated), "book_qty")
+    assert booked == 2 * N_CYCLES
