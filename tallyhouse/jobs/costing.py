@@ -52,7 +52,7 @@ def book(
     if ids_above is None and LEDGER not in store.counters:
         ids_above = last_id(store.read(BATCHES), "movement_id")
     ids_above, last_batch_id = store.counters.get(LEDGER, ids_above), store.last_id(BATCHES, "batch_id")
-    booked = store.prepare_append(LEDGER, ledger_entries(intake.movements, ids_above, last_batch_id))
+    booked = store.prepare_append(LEDGER, ledger_entries(intake.movements, ids_above, last_batch_id, intake.may_repeat))
     if LEDGER in store and not booked.folders:
         return
     entries = booked.rows

@@ -47,11 +47,15 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Intake:
-    """The movements that a job has yet to apply, and what it must commit along with them."""
+    """The movements that a job has yet to apply, and what it must commit along with them.
+
+    Only movements that brought their own ids ``may_repeat``.
+    """
 
     movements: DataFrame
     changes: dict[str, Change] = field(default_factory=dict)
     counters: dict[str, int] = field(default_factory=dict)
+    may_repeat: bool = True
 
 
 def was_taken(store: TableStore, job: str, delivery: str) -> bool:
@@ -105,4 +109,5 @@ def take_in(
         numbered(queued, order, _ID, last).select(*movements.columns),
         receipt(store, job, delivery.name, as_of),
         {first_counter: first or last + 1, last_counter: last + queued.count()},
+        may_repeat=False,
     )

@@ -22,10 +22,10 @@ from tallyhouse.session import materialize
 _SIGNED_QUANTITY = "if(movement_type = 'IN', quantity, -quantity)"
 
 
-def ledger_entries(requests: DataFrame, last_ledger_id: int, last_batch_id: int) -> DataFrame:
+def ledger_entries(requests: DataFrame, last_ledger_id: int, last_batch_id: int, drop_copies: bool = True) -> DataFrame:
     """Costing ledger rows for the valid receipts, issues and transfers. They and their batches get the next ids."""
     legs = costing_entries(requests, "movement_type", "movement_reference", "related_table", "related_id", "reason")
-    in_order = Ordered.of(materialize(legs), [], LEG_ORDER, drop_copies=True)
+    in_order = Ordered.of(materialize(legs), [], LEG_ORDER, drop_copies)
     counted = in_order.running(n_entries=row_count(), n_opened=total(F.expr("int(is_credit)"), "bigint"))
     return counted.rows.selectExpr(
         f"n_entries + {last_ledger_id} AS ledger_id",

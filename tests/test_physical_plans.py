@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.table_functions import register_stock_value
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.numbering import numbered
 from tallyhouse.plans import costing, ledger, summaries
 from tallyhouse.sources.tables import read_tables
 from tests.frames import settings_of
@@ -70,3 +71,11 @@ def test_lookup_of_a_hot_key_is_split_between_aggregates(spark):
         spans = lookup(rows, first, ["key"]).groupBy("key").agg(F.expr("max(id - first) AS span")).where("span > 0")
         assert [tuple(row) for row in spans.collect()] == [(0, 199_999)]
         assert "skew=true" in _plan(spans)
+
+
+def test_numbering_works_out_the_sort_keys_outside_the_search_for_a_slice(spark, small_slices):
+    rows = numbered(spark.range(1000), [F.xxhash64("id")])
+    assert sorted(row.position for row in rows.collect()) == list(range(1, 1001))
+    final_plan = _plan(rows).partition("== Initial Plan ==")[0]
+    (search,) = (line for line in final_plan.splitlines() if "lambdafunction" in line)
+    assert "xxhash64" not in search
