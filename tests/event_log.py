@@ -22,6 +22,17 @@ def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             read[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
 
 
+@contextmanager
+def counting_shuffled_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Log a block to ``folder/events``. Once it ends, this gives the rows that each stage wrote to a shuffle."""
+    written = Counter()
+    with _logging(spark, folder) as events:
+        yield written
+    for event in events:
+        if "Task Metrics" in event:
+            written[event["Stage ID"]] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 @contextmanager
 def sizing_window_tasks(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
     """Log a block to ``folder/events``. Once it ends, this gives the rows shuffled to each task that ran a window."""

@@ -15,7 +15,7 @@ from tallyhouse.sources.store import Replace
 from tallyhouse.streaming.feeds import add_to_daily_totals
 from tests import replay
 from tests.comparison import assert_rows, records
-from tests.event_log import counting_rows
+from tests.event_log import counting_rows, counting_shuffled_rows
 from tests.frames import at, batch_rows, frame, stock_rows
 
 N_STORED = 100_000
@@ -48,6 +48,14 @@ def test_ten_scattered_rows_read_only_their_part_of_the_stored_tables(spark, sto
     assert 0 < read.total() < N_STORED / 10
 
 
+def test_rows_above_the_stored_ids_are_not_shuffled_to_find_repeats(spark, store, tmp_path):
+    store.commit({"ledger": Replace(spark.range(0, 1000, 2))})
+    with counting_shuffled_rows(spark, tmp_path) as shuffled:
+        fresh = store.unseen(spark.range(0, 500_000, numPartitions=1), "id", "ledger")
+        assert tuple(fresh.selectExpr("count(*)", "count_if(id < 1000 AND id % 2 = 1)").first()) == (499_500, 500)
+    assert shuffled.total() < 50_000
+
+
 @pytest.mark.parametrize(("n_transfers", "mixes"), [(100_000, False), (3000, True)])
 def test_passes_over_a_chain_grow_with_the_logarithm_of_its_slices(
     spark, small_slices, monkeypatch, n_transfers, mixes
