@@ -100,17 +100,15 @@ class Ordered:
 
     @classmethod
     def _of_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], drop_copies: bool) -> Ordered:
-        groups = cut_hot_groups(rows, keys, order)
-        whole, sliced = groups.whole, None
-        if groups.slicing:
-            # Copies cannot be cut apart, so here they are merged on the map side first.
-            sliced = groups.slicing.deal(groups.hot.distinct() if drop_copies else groups.hot)
+        groups = cut_hot_groups(rows, keys, order, thin_copies=drop_copies)
+        whole, sliced = groups.whole, groups.slicing.deal(groups.hot) if groups.slicing else None
         if groups.n_tasks:
             whole = whole.repartition(groups.n_tasks, *keys)
         elif drop_copies:
             whole = whole.repartition(*keys)
-        # These groups are small even with their copies, so one shuffle serves this and the windows.
-        return cls(whole.distinct() if drop_copies else whole, sliced, keys, order, groups.slicing)
+        ordered = cls(whole, sliced, keys, order, groups.slicing)
+        # Groups and slices are small even with their copies, so one shuffle serves this and the windows.
+        return ordered._each_part(lambda part: part.distinct()) if drop_copies else ordered
 
     @classmethod
     def _of_table(cls, rows: DataFrame, order: Sequence[Column], drop_copies: bool) -> Ordered:

@@ -46,6 +46,17 @@ def sizing_window_tasks(spark: SparkSession, folder: Path) -> Iterator[list[int]
             sizes.append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
 
 
+@contextmanager
+def sizing_tasks(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
+    """Log a block to ``folder/events``. Once it ends, this gives the rows shuffled to each task of any stage."""
+    sizes = []
+    with _logging(spark, folder) as events:
+        yield sizes
+    for event in events:
+        if "Task Metrics" in event:
+            sizes.append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+
+
 @contextmanager
 def _logging(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
     context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.model import PRODUCTS, STOCK_MOVEMENTS
 from tallyhouse.operators import booking, history, layers, tracing, valuation
 from tallyhouse.operators.slicing import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING
-from tests.event_log import sizing_window_tasks
+from tests.event_log import sizing_tasks, sizing_window_tasks
 from tests.frames import batch_rows, frame, settings_of, stock_rows
 
 TASK_ROWS = 250
 N_CYCLES = 2000
 
+# At these sizes the sample that finds the hot groups is itself no larger than a task.
+LONG_TASK_ROWS = 2000
+N_LONG_CYCLES = 20_000
+
 
 @pytest.fixture
 def movements(spark: SparkSession) -> DataFrame:
@@ -45,6 +49,34 @@ def sum_in_small_tasks(spark: SparkSession, tmp_path: Path) -> Iterator[Callable
         yield run
 
 
+@pytest.fixture
+def long_ledger(spark: SparkSession) -> DataFrame:
+    """More cycles like those of ``movements``, some delivered twice. Half of them are of one product."""
+    cycle = [(0, None, 0, None, 1, 5, "IN", 2), (1, None, 0, 1, None, 3, "OUT"), (2, None, 0, 1, 2, 2, "TRANSFER")]
+    numbers = spark.range(N_LONG_CYCLES).union(spark.range(10))
+    return numbers.crossJoin(frame(spark, STOCK_MOVEMENTS, cycle).hint("broadcast")).selectExpr(
+        "* EXCEPT (id, movement_id, product_id, created_at)",
+        "3 * id + movement_id AS movement_id",
+        "id % 2 * id AS product_id",
+        "timestamp_seconds(id) AS created_at",
+    )
+
+
+@pytest.fixture
+def sum_with_no_large_task(spark: SparkSession, tmp_path: Path) -> Iterator[Callable]:
+    """Like ``sum_in_small_tasks``, but for the tasks of every stage: aggregates, joins and scans too."""
+
+    def run(build: Callable[[], DataFrame], expression: str) -> object:
+        with sizing_tasks(spark, tmp_path) as sizes:
+            (result,) = build().selectExpr(f"sum({expression})").first()
+        assert 0 < max(sizes) < 2 * LONG_TASK_ROWS
+        return result
+
+    scaled_down = dict.fromkeys([TASK_ROWS_SETTING, MIN_HOT_ROWS_SETTING], str(LONG_TASK_ROWS))
+    with settings_of(spark, {**scaled_down, "spark.sql.shuffle.partitions": "2"}):
+        yield run
+
+
 def test_cost_of_issues(spark, movements, sum_in_small_tasks):
     assert sum_in_small_tasks(lambda: layers.cost_of_issues(batch_rows(spark), movements), "cost") == 10 * N_CYCLES
 
@@ -85,3 +117,8 @@ def test_count_reconciliation(spark, movements, sum_in_small_tasks):
     dated = movements.selectExpr("* EXCEPT (created_at)", "timestamp_seconds(movement_id) AS created_at")
     booked = sum_in_small_tasks(lambda: history.count_reconciliation(counts, stock_rows(spark), dated), "book_qty")
     assert booked == 2 * N_CYCLES
+
+
+def test_cost_layers_drops_the_copies_of_a_hot_product_in_small_tasks(spark, long_ledger, sum_with_no_large_task):
+    left = sum_with_no_large_task(lambda: layers.cost_layers(batch_rows(spark), long_ledger), "remaining_qty")
+    assert left == 2 * N_LONG_CYCLES
