@@ -26,7 +26,7 @@ from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.layers import costing_entries, draws, layer_queue
 from tallyhouse.operators.ledger import valid_movements
 from tallyhouse.operators.ordered import Ordered
-from tallyhouse.operators.slicing import SLICE
+from tallyhouse.operators.slicing import SLICE, shuffle_by
 from tallyhouse.session import materialize, ship_library
 
 # How many neighbouring summaries make up one slice of the next pass.
@@ -60,15 +60,16 @@ def receipt_trace(movements: DataFrame) -> DataFrame:
         "movement_id AS reached_by",
         "from_warehouse_id AS via_warehouse_id",
     )
-    steps = Ordered.of(materialize(stack([transfers, receipts])), ["product_id"], ["reached_by"], drop_copies=True)
-    remaining = steps.whole
+    all_steps = materialize(stack([transfers, receipts]))
+    steps = Ordered.of(all_steps, ["product_id"], ["reached_by"], drop_copies=True)
+    remaining, n_steps = steps.whole, all_steps.count()
     if steps.sliced is not None:
         hot, n_slices = steps.sliced, steps.slicing.n_slices
         while n_slices > 1:
-            hot = _joined_with_neighbours(_scan(hot, ["product_id", SLICE], _STEP_COLUMNS, _first_arrivals))
+            hot = _joined_with_neighbours(_scan(hot, ["product_id", SLICE], n_steps, _STEP_COLUMNS, _first_arrivals))
             n_slices = -(-n_slices // FAN_IN)
         remaining = remaining.unionByName(hot.drop(SLICE))
-    reached = _scan(remaining, ["product_id"], _STEP_COLUMNS, _spread)
+    reached = _scan(remaining, ["product_id"], n_steps, _STEP_COLUMNS, _spread)
     return reached.select(*STOCK_KEY, "reached_by", "via_warehouse_id", "hops")
 
 
@@ -78,40 +79,45 @@ def carried_transfer_costs(batches: DataFrame, movements: DataFrame) -> DataFram
     drawn = draws(queue, ["movement_id", "moved", "unit_cost"], ["movement_id", "moved", "to_warehouse_id", "change"])
     # One term per transfer for all layers of known cost, and one per earlier transfer that it drew on.
     shares = materialize(
-        drawn.rows.where("issue.moved")
-        .groupBy(
-            "issue.movement_id",
-            "product_id",
-            F.expr("warehouse_id AS from_warehouse_id"),
-            "issue.to_warehouse_id",
-            F.expr("-issue.change AS quantity"),
-            F.expr("if(layer.moved AND units > 0, layer.movement_id, NULL) AS source_id"),
+        drawn.where("issue.moved")
+        .aggregate(
+            F.sum("units").alias("units"),
+            F.sum(value_of(F.col("units"), "layer.unit_cost")).alias("value"),
+            movement_id=F.col("issue.movement_id"),
+            to_warehouse_id=F.col("issue.to_warehouse_id"),
+            quantity=-F.col("issue.change"),
+            source_id=F.expr("if(layer.moved AND units > 0, layer.movement_id, NULL)"),
         )
-        .agg(F.sum("units").alias("units"), F.sum(value_of(F.col("units"), "layer.unit_cost")).alias("value"))
+        .withColumnRenamed("warehouse_id", "from_warehouse_id")
         .withColumn("weight", F.expr("if(source_id IS NULL, double(value), double(units)) / double(quantity)"))
     )
+    n_terms = shares.count()
     terms = Ordered.of(shares.select("product_id", *_TERM_COLUMNS), ["product_id"], ["movement_id"])
-    costs = _scan(terms.whole, ["product_id"], _TERM_COLUMNS, _add_up)
+    costs = _scan(terms.whole, ["product_id"], n_terms, _TERM_COLUMNS, _add_up)
     if terms.sliced is not None:
         costs = costs.unionByName(_costs_by_slice(materialize(terms.sliced), terms.slicing.n_slices))
-    transfers = shares.select(*_TRANSFER_COLUMNS).distinct().join(costs.select("movement_id", "weight"), "movement_id")
-    return transfers.selectExpr(*_TRANSFER_COLUMNS, "weight * quantity AS carried_value", "weight AS unit_cost")
+    # A task of the join holds its share of both sides.
+    sides = shares.select(*_TRANSFER_COLUMNS), costs.select("movement_id", "weight")
+    transfers, weights = (shuffle_by(side, ["movement_id"], 2 * n_terms) for side in sides)
+    costed = transfers.distinct().join(weights, "movement_id")
+    return costed.selectExpr(*_TRANSFER_COLUMNS, "weight * quantity AS carried_value", "weight AS unit_cost")
 
 
 def _costs_by_slice(terms: DataFrame, n_slices: int) -> DataFrame:
     """``_add_up`` for hot products: first the costs that cross from slice to slice, then all slices at once."""
+    n_terms, each_slice = terms.count(), ["product_id", SLICE]
     if n_slices <= 1:
-        return _scan(terms, ["product_id"], _TERM_COLUMNS, _add_up)
+        return _scan(terms, ["product_id"], n_terms, _TERM_COLUMNS, _add_up)
     uses = terms.where("source_id IS NOT NULL").groupBy(F.col("source_id").alias("used_id"))
     last_uses = uses.agg(F.max("movement_id"), F.max(SLICE)).toDF("movement_id", "last_use", "last_slice")
     marked = lookup(terms, last_uses, ["movement_id"], "inner").withColumn("leaves", F.col("last_slice") > F.col(SLICE))
-    summaries = _scan(marked, ["product_id", SLICE], _TERM_COLUMNS, _leaving_costs, ["last_use", "leaves"])
+    summaries = _scan(marked, each_slice, n_terms, _TERM_COLUMNS, _leaving_costs, ["last_use", "leaves"])
     crossing = _costs_by_slice(_joined_with_neighbours(summaries), -(-n_slices // FAN_IN))
     known = crossing.selectExpr("movement_id AS source_id", "weight AS cost")
     settled = lookup(terms, known, ["source_id"]).withColumns(
         {"weight": F.expr("weight * coalesce(cost, 1)"), "source_id": F.expr("if(cost IS NULL, source_id, NULL)")}
     )
-    return _scan(settled, ["product_id", SLICE], _TERM_COLUMNS, _add_up).drop(SLICE)
+    return _scan(settled, each_slice, n_terms, _TERM_COLUMNS, _add_up).drop(SLICE)
 
 
 def _joined_with_neighbours(summaries: DataFrame) -> DataFrame:
@@ -119,7 +125,12 @@ def _joined_with_neighbours(summaries: DataFrame) -> DataFrame:
 
 
 def _scan(
-    rows: DataFrame, group: list[str], columns: list[str], step: Callable[[_Rows], _Rows], also: Sequence[str] = ()
+    rows: DataFrame,
+    group: list[str],
+    n_rows: int,
+    columns: list[str],
+    step: Callable[[_Rows], _Rows],
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Stream each group through ``step``, in order of the first column. It is shown ``also``, but gives ``columns``."""
     ship_library(rows.sparkSession)
@@ -133,7 +144,7 @@ def _scan(
         for lot in batched(outgoing, 10_000):
             yield pa.record_batch(list(map(list, zip(*lot))), schema=fields)
 
-    in_order = rows.select(*group, *columns, *also).repartition(*group).sortWithinPartitions(*group, columns[0])
+    in_order = shuffle_by(rows.select(*group, *columns, *also), group, n_rows).sortWithinPartitions(*group, columns[0])
     return in_order.mapInArrow(scan, schema)
 
 

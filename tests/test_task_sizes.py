@@ -122,3 +122,8 @@ def test_count_reconciliation(spark, movements, sum_in_small_tasks):
 def test_cost_layers_drops_the_copies_of_a_hot_product_in_small_tasks(spark, long_ledger, sum_with_no_large_task):
     left = sum_with_no_large_task(lambda: layers.cost_layers(batch_rows(spark), long_ledger), "remaining_qty")
     assert left == 2 * N_LONG_CYCLES
+
+
+def test_transfer_costs_are_summed_and_scanned_in_small_tasks(spark, long_ledger, sum_with_no_large_task):
+    tables = batch_rows(spark), long_ledger
+    assert sum_with_no_large_task(lambda: tracing.carried_transfer_costs(*tables), "carried_value") == 4 * N_LONG_CYCLES
