@@ -19,7 +19,7 @@ from tallyhouse.model import STOCK_KEY
 from tallyhouse.operators.cleaning import conform_columns, drop_null_keys
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ledger import LEG_ORDER, legs_with_copies
-from tallyhouse.operators.ordered import Ordered, latest, lowest, nulls_last, total
+from tallyhouse.operators.ordered import Ordered, latest, lowest, total
 
 
 def open_batches(batches: DataFrame) -> DataFrame:
@@ -47,10 +47,12 @@ def layer_queue(batches: DataFrame, entries: DataFrame, drop_copies: bool = True
         f"CAST(remaining_qty AS {AMOUNT}) AS change",
         "unit_cost",
     )
-    order = [*LEG_ORDER, "booked_as", *nulls_last("received_at"), "batch_id"]
+    # Windows share a sort only if they are ordered by plain columns, and every sort holds a task's rows once more.
+    rows = stack([entries, opening]).withColumn("undated", F.isnull("received_at"))
+    order = [*LEG_ORDER, "booked_as", "undated", "received_at", "batch_id"]
     drawn_before = "received - (surplus - change) + least(lowest_surplus, 0)"
     return (
-        Ordered.of(stack([entries, opening]), STOCK_KEY, order, drop_copies)
+        Ordered.of(rows, STOCK_KEY, order, drop_copies)
         .running(received=total(F.expr("if(is_credit, change, 0)")), surplus=total("change"))
         .preceding(lowest_surplus=lowest("surplus"))
         .with_columns(start=F.expr(f"CAST(if(is_credit, received - change, {drawn_before}) AS {TOTAL})"))

@@ -44,6 +44,11 @@ def test_period_close_reads_each_table_once(spark, sample_dir):
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (4, 1)
 
 
+def test_monthly_statement_sorts_the_queue_of_layers_once(spark, sample_dir):
+    sorts = re.findall(r"Sort \[.*", _plan(costing.monthly_cost_statement(spark, sample_dir)))
+    assert sum("batch_id" in sort for sort in sorts) == 1
+
+
 def test_summary_reads_only_the_columns_it_needs(spark, sample_dir):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", _plan(summaries.inventory_summary(spark, sample_dir)))
     assert [re.findall(r"(\w+)#", scan) for scan in scans] == [
