@@ -149,7 +149,8 @@ class Ordered:
         """The ``results`` per group and values of ``by``. Only the hot groups are shuffled again."""
         keyed, names = self.with_columns(**by), [*self.keys, *by]
         whole, sliced = keyed.whole, keyed.sliced
-        if sliced is not None:
+        # Without ``by``, each task boils its part of a hot group down to one row before the shuffle.
+        if sliced is not None and by:
             sliced = sliced.repartition(tasks_for(sliced.sparkSession, self.slicing.n_rows), *names)
         return stack(part.groupBy(*names).agg(*results) for part in (whole, sliced) if part is not None)
 

@@ -87,13 +87,14 @@ def period_close(products: DataFrame, stock: DataFrame, batches: DataFrame, move
     # The stock rows go through the queue as layers without units, so that one shuffle serves everything.
     opening = opening_legs(stock, "quantity AS held").withColumn("change", F.lit(0))
     queue = layer_queue(batches, stack([costing_entries(movements).withColumn("held", F.col("change")), opening]))
-    rows = queue.overall(
+    stocked = queue.overall(
         is_stocked=highest(F.isnotnull("held")),
         total_qty=total("held"),
         drained=highest(F.expr("if(is_credit, 0, `end`)")),
         received=highest("end"),
-    ).rows.where("is_stocked")
-    closing = rows.groupBy(*STOCK_KEY, "total_qty").agg(
+    ).where("is_stocked")
+    closing = stocked.aggregate(
+        F.max("total_qty").alias("total_qty"),
         _value_between("drained", "drained + total_qty").alias("fifo_value"),
         _value_between("greatest(drained, received - total_qty)", "received").alias("lifo_value"),
     )

@@ -127,3 +127,9 @@ def test_cost_layers_drops_the_copies_of_a_hot_product_in_small_tasks(spark, lon
 def test_transfer_costs_are_summed_and_scanned_in_small_tasks(spark, long_ledger, sum_with_no_large_task):
     tables = batch_rows(spark), long_ledger
     assert sum_with_no_large_task(lambda: tracing.carried_transfer_costs(*tables), "carried_value") == 4 * N_LONG_CYCLES
+
+
+def test_closing_stock_is_valued_in_small_tasks(spark, long_ledger, sum_with_no_large_task):
+    tables = frame(spark, PRODUCTS), stock_rows(spark), batch_rows(spark), long_ledger
+    closing = sum_with_no_large_task(lambda: valuation.period_close(*tables), "fifo_value + lifo_value + total_qty")
+    assert closing == 2 * N_LONG_CYCLES
