@@ -133,3 +133,24 @@ def test_closing_stock_is_valued_in_small_tasks(spark, long_ledger, sum_with_no_
     tables = frame(spark, PRODUCTS), stock_rows(spark), batch_rows(spark), long_ledger
     closing = sum_with_no_large_task(lambda: valuation.period_close(*tables), "fifo_value + lifo_value + total_qty")
     assert closing == 2 * N_LONG_CYCLES
+
+
+def test_counts_of_products_that_nearly_fill_a_task_are_reconciled_in_small_tasks(spark, sum_with_no_large_task):
+    n_products, n_receipts = 60, 45 * LONG_TASK_ROWS
+    receipt = frame(spark, STOCK_MOVEMENTS, [(0, None, 0, None, 1, 5, "IN", 2)]).hint("broadcast")
+    receipts = spark.range(n_receipts).crossJoin(receipt).selectExpr(
+        "* EXCEPT (id, movement_id, product_id, created_at)",
+        "id AS movement_id",
+        f"id % {n_products} AS product_id",
+        "timestamp_seconds(id) AS created_at",
+    )
+    counts = spark.range(n_products).selectExpr(
+        "id AS inventory_id",
+        "id AS product_id",
+        "1L AS site_id",
+        "0 AS quantity",
+        f"timestamp_seconds({n_receipts // 2 - 1}) AS last_updated",
+    )
+    tables = counts, stock_rows(spark), receipts
+    with settings_of(spark, {MIN_HOT_ROWS_SETTING: str(LONG_TASK_ROWS // 4)}):
+        assert sum_with_no_large_task(lambda: history.count_reconciliation(*tables), "book_qty") == 5 * n_receipts // 2
